@@ -1,0 +1,229 @@
+"""Land, monitor and analyse vital-sign readings on Spark."""
+
+import inspect
+import logging
+import pkgutil
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from wardlight.models import forest
+from wardlight.plans.catalog import QUERIES
+from wardlight.settings import (
+    FILES_PER_TRIGGER,
+    RECORDS_PER_FILE,
+    TRIGGER_INTERVAL,
+    ForestSettings,
+    Limits,
+    MonitorSettings,
+    Style,
+    Windowing,
+)
+from wardlight.sources.publishers import FolderPublisher
+from wardlight.sources.raw_files import read_raw, stream_raw
+from wardlight.sources.tables import stream_queue
+from wardlight.streaming.landing import Landing
+from wardlight.streaming.monitor import Monitor, monitored_windows
+from wardlight.streaming.queries import Trigger, await_all
+
+# Each field of these settings is an option of the same name, apart from those renamed below.
+_SETTING_GROUPS = {"windowing": Windowing, "limits": Limits, "forest": ForestSettings}
+_OPTION_NAMES = {"length": "window"}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name, by default those of the process."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wardlight").setLevel(logging.INFO)
+    options.run(options)
+
+
+def land(options: Namespace) -> None:
+    """Land queue messages as raw JSON-lines files, and quarantine bodies that are not JSON."""
+    await_all(*_start_landing(options))
+
+
+def monitor(options: Namespace) -> None:
+    """Follow the raw folder: summarise, assess and store each patient's windows, and raise alerts."""
+    await_all(_follow_raw(_monitor(options), options))
+
+
+def chain(options: Namespace) -> None:
+    """Run the landing and the monitor together. Each resumes from its own progress."""
+    job = _monitor(options)
+    landing = _start_landing(options)
+    if options.once:
+        await_all(*landing)
+    await_all(*landing, _follow_raw(job, options))
+
+
+def backfill(options: Namespace) -> None:
+    """Assess the whole raw folder as one batch, in which nothing is late. A rerun replaces that batch."""
+    _monitor(options).backfill(read_raw(_session(), options.raw))
+
+
+def train(options: Namespace) -> None:
+    """Fit a forest on the whole raw folder and save it, so that a monitor's scores compare across batches."""
+    settings = _settings(options)
+    fitted, _ = forest.train(monitored_windows(read_raw(_session(), options.raw), settings), settings.forest)
+    if fitted is None:
+        raise SystemExit(f"{options.raw} has fewer than {settings.forest.min_rows} complete windows")
+    fitted.save(_session(), options.output)
+
+
+def query(options: Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    result = QUERIES[options.name](_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in QUERIES.items():
+        print(f"{name:<26}{_headline(function)}")
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("wardlight").getOrCreate()
+
+
+def _trigger(options: Namespace) -> Trigger:
+    return None if options.once else options.trigger
+
+
+def _start_landing(options: Namespace) -> list[StreamingQuery]:
+    messages = stream_queue(_session(), options.source, options.source_format, dict(options.source_option or ()))
+    landing = Landing(_session(), options.raw, f"{options.output}/landing", options.records_per_file)
+    return landing.start(messages, _trigger(options))
+
+
+def _follow_raw(job: Monitor, options: Namespace) -> StreamingQuery:
+    return job.start(stream_raw(job.spark, options.raw, options.files_per_trigger), _trigger(options))
+
+
+def _settings(options: Namespace) -> MonitorSettings:
+    try:
+        groups = {
+            name: group(**{field.name: getattr(options, field.name) for field in fields(group)})
+            for name, group in _SETTING_GROUPS.items()
+        }
+    except ValueError as error:
+        raise SystemExit(f"invalid settings: {error}") from error
+    return MonitorSettings(**groups, style=options.style, clean=options.clean)
+
+
+def _monitor(options: Namespace) -> Monitor:
+    settings, spark = _settings(options), _session()
+    saved = forest.load_forest(spark, options.model) if options.model else None
+    if options.model and saved is None:
+        raise SystemExit(f"there is no forest at {options.model}")
+    publisher = FolderPublisher(spark, f"{options.output}/published") if options.dry_run else options.publisher
+    return Monitor(spark, options.output, settings, publisher, options.fail_fast, saved)
+
+
+def _parser() -> ArgumentParser:
+    option_groups = {
+        land: (_folder_options, _landing_options, _trigger_options),
+        monitor: (_folder_options, _trigger_options, _intake_options, _setting_options, _alert_options),
+        chain: (_folder_options, _landing_options, _trigger_options, _intake_options, _setting_options, _alert_options),
+        backfill: (_folder_options, _setting_options, _alert_options),
+        train: (_folder_options, _setting_options),
+        query: (_query_options,),
+        queries: (),
+    }
+    parser = ArgumentParser(prog="wardlight", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for run, groups in option_groups.items():
+        about = _headline(run)
+        command = commands.add_parser(
+            run.__name__, help=about, description=about, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        command.set_defaults(run=run)
+        for add_options in groups:
+            add_options(command)
+    return parser
+
+
+def _folder_options(command: ArgumentParser) -> None:
+    command.add_argument("--raw", required=True, help="the folder of raw JSON-lines files")
+    command.add_argument("--output", required=True, help="the folder for this job's results and progress")
+
+
+def _landing_options(command: ArgumentParser) -> None:
+    group = command.add_argument_group("landing")
+    group.add_argument("--source", required=True, help="the path from which the queue's deliveries are streamed")
+    group.add_argument("--source-format", default="parquet", help="a Spark streaming source")
+    group.add_argument("--source-option", type=_assignment, action="append", metavar="NAME=VALUE")
+    group.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="0 for no limit")
+
+
+def _trigger_options(command: ArgumentParser) -> None:
+    timing = command.add_mutually_exclusive_group()
+    timing.add_argument("--trigger", type=_duration, default=TRIGGER_INTERVAL, help="how often to look for input")
+    timing.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
+
+
+def _intake_options(command: ArgumentParser) -> None:
+    command.add_argument("--files-per-trigger", type=int, default=FILES_PER_TRIGGER, help="0 for no limit")
+
+
+def _setting_options(command: ArgumentParser) -> None:
+    command.add_argument("--style", type=Style, choices=list(Style), default=Style.DETAILED, help="wording of findings")
+    command.add_argument("--clean", action="store_true", help="blank impossible values before averaging")
+    for title, settings in _SETTING_GROUPS.items():
+        group = command.add_argument_group(title, _headline(settings))
+        for field in fields(settings):
+            name = _OPTION_NAMES.get(field.name, field.name).replace("_", "-")
+            kind, metavar = (_duration, "DURATION") if field.type is timedelta else (field.type, "NUMBER")
+            group.add_argument(
+                f"--{name}", dest=field.name, type=kind, metavar=metavar, default=field.default, help="%(default)s"
+            )
+
+
+def _alert_options(command: ArgumentParser) -> None:
+    command.add_argument("--model", help="score with the forest that 'train' saved here instead of refitting")
+    group = command.add_argument_group("alerts", "Without a publisher or a dry run, alerts stay in the outbox.")
+    target = group.add_mutually_exclusive_group()
+    target.add_argument("--publisher", type=_named_object, metavar="MODULE:NAME", help="called for each alert")
+    target.add_argument("--dry-run", action="store_true", help="record alerts in <output>/published")
+    group.add_argument("--fail-fast", action="store_true", help="stop when an alert is not accepted")
+
+
+def _query_options(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=list(QUERIES), metavar="name", help="one of those that 'queries' lists")
+    command.add_argument("--data", required=True, help="the folder of the input tables")
+    command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+
+
+def _headline(documented: Callable) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def _duration(text: str) -> timedelta:
+    duration = pd.to_timedelta(text, errors="coerce")
+    if pd.isna(duration) or not text[-1].isalpha():
+        raise ArgumentTypeError(f"expected a duration such as '5 minutes' or 30s, not {text!r}")
+    return duration.to_pytimedelta()
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _named_object(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ArgumentTypeError(f"cannot import {name}: {error}") from error

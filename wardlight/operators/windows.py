@@ -6,15 +6,18 @@ The window is part of every key, so a patient id with very many readings is spre
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import interval
+from wardlight.functions.times import DAY, interval, shift
 from wardlight.schema import MEANS, PEAKS, SERIES_KEY, VITALS
 from wardlight.settings import SLIDING, Windowing
 
-_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
+# Spark's watermark starts in 1970, so even a first batch would lose the readings of a clock that was reset
+# to before then. Stateful steps, and their progress reports, therefore run exactly 2,000 years ahead.
+STATE_LEAD = 730_485 * DAY
 
 _TOTALS = {
     **{f"sum_{vital}": f"sum({vital})" for vital in VITALS},
@@ -29,7 +32,7 @@ _MEASURES = (*_MEANS, "reading_count", *(f"nanvl({peak}, NULL) AS {peak}" for pe
 
 def in_windows(readings: DataFrame, windowing: Windowing = SLIDING) -> DataFrame:
     """One row for each valid reading and window that holds it, with ``window_start`` and ``window_end``."""
-    return readings.select("*", _event_window(windowing)).selectExpr("* EXCEPT (window)", *_BOUNDS)
+    return readings.select("*", _event_window(windowing)).select(*readings.columns, *_bounds())
 
 
 def totals() -> list[Column]:
@@ -60,14 +63,25 @@ def summarize(
 
     On a stream the watermark bounds the state: a reading is left out of windows that it has closed.
     """
+    lead = timedelta(0)
     if readings.isStreaming:
-        readings = readings.withWatermark("event_time", interval(windowing.watermark_delay))
+        readings, lead = watermarked(readings, windowing.watermark_delay), STATE_LEAD
     return (
-        readings.groupBy(*key, _event_window(windowing))
+        readings.groupBy(*key, _event_window(windowing, lead))
         .agg(*totals(), *(aggregate.alias(name) for name, aggregate in extra.items()))
-        .selectExpr(*key, *_BOUNDS, *_MEASURES, *extra)
+        .select(*key, *_bounds(lead), *measures(), *extra)
     )
 
 
-def _event_window(windowing: Windowing) -> Column:
-    return F.window("event_time", interval(windowing.length), interval(windowing.slide))
+def watermarked(readings: DataFrame, delay: timedelta) -> DataFrame:
+    """A stream ready for a stateful step: its ``event_time`` has a watermark, and is `STATE_LEAD` ahead."""
+    ahead = readings.withColumn("event_time", shift("event_time", STATE_LEAD))
+    return ahead.withWatermark("event_time", interval(delay))
+
+
+def _event_window(windowing: Windowing, lead: timedelta = timedelta(0)) -> Column:
+    return F.window("event_time", *map(interval, (windowing.length, windowing.slide, lead % windowing.slide)))
+
+
+def _bounds(lead: timedelta = timedelta(0)) -> list[Column]:
+    return [shift(f"window.{bound}", -lead).alias(f"window_{bound}") for bound in ("start", "end")]

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``, in a data folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
@@ -32,6 +34,9 @@ SCHEMAS = {
     ),
 }
 
+# The sources that need to be told their schema; all others bring their own.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table. Its declared schema spares Spark a pass over the file footers."""
@@ -42,3 +47,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream of its files."""
     # A stream cannot start from the path of a single file, but a glob may match a file or a folder.
     return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
+def stream_queue(spark: SparkSession, path: str, source: str, options: Mapping[str, str]) -> DataFrame:
+    """Deliveries from any streaming ``source`` that has the columns of ``queue_messages``."""
+    schema = SCHEMAS["queue_messages"]
+    declared = schema if source in _FILE_FORMATS else None
+    return spark.readStream.load(path, source, declared, **options).select(*schema.names)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from wardlight.functions.times import MINUTE, interval, shift
+from wardlight.operators.windows import STATE_LEAD, watermarked
 from wardlight.schema import record
 from wardlight.settings import SLIDING
 from wardlight.sources import folders
@@ -40,7 +41,7 @@ class WearSessions:
     def start(self, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job."""
         closed = (
-            self.readings.withWatermark("event_time", interval(self.watermark_delay))
+            watermarked(self.readings, self.watermark_delay)
             .groupBy("patient_id", "device_id", F.session_window("event_time", interval(self.gap)))
             .count()
         )
@@ -60,7 +61,7 @@ class WearSessions:
         return sessions.select(
             "patient_id",
             "device_id",
-            F.col("session_window.start").alias("session_start"),
-            shift("session_window.end", -self.gap).alias("session_end"),
+            shift("session_window.start", -STATE_LEAD).alias("session_start"),
+            shift("session_window.end", -STATE_LEAD - self.gap).alias("session_end"),
             F.col("count").alias("reading_count"),
         )
