@@ -13,6 +13,9 @@ from wardlight.schema import READING, VITALS, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _CHECKSUM = "_checksum"
+_FAULT = "_fault"
+
+_REGULAR_READING = record(READING, **dict.fromkeys([_CHECKSUM, _FAULT], StringType()))
 
 # Vitals are read as variants, which remember their JSON type: a double would accept a quoted "NaN".
 _READING_ON_THE_WIRE = record(
@@ -47,6 +50,22 @@ def is_json(text: Column) -> Column:
     return F.get(_parse_pair(text, trailer, StringType()), 1).eqNullSafe(trailer)
 
 
+def quick_reading(text: Column) -> Column:
+    """Parse the reading fields at half the cost of `reading_pair`. They hold only where `is_regular` does.
+
+    The checksum goes inside the last brace, so it is found only if that brace closes the first object.
+    """
+    reopened = F.when(text.endswith("}"), F.left(text, F.length(text) - 1))
+    signed = F.concat(reopened, F.lit(f',"{_CHECKSUM}":"'), _checksum(text), F.lit('"}'))
+    return F.from_json(signed, _REGULAR_READING, {**_STRICT, "columnNameOfCorruptRecord": _FAULT})
+
+
+def is_regular(quick: Column, text: Column) -> Column:
+    """Whether a `quick_reading` came from exactly one object, whose vitals are all null or finite numbers."""
+    is_finite = F.greatest(F.lit(0.0), *(F.abs(quick[vital]) for vital in VITALS)) < float("inf")
+    return quick[_CHECKSUM].eqNullSafe(_checksum(text)) & quick[_FAULT].isNull() & is_finite
+
+
 def reading_pair(text: Column) -> Column:
     """Parse the reading fields of ``text``, for `sole_object` and then `reading_field`."""
     return _parse_pair(text, _trailer(text), _READING_ON_THE_WIRE)

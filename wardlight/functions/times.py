@@ -13,8 +13,6 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ISO_DATE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?\z"
-
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
@@ -27,12 +25,19 @@ def interval(span: timedelta) -> str:
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant that an ISO-8601 date and time names, or null. Text without a zone is UTC."""
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    """The instant that an ISO-8601 date and time names, or null. Text without a zone is UTC.
+
+    Spark's cast checks the calendar but would also take a bare year or time of day. Two separators in
+    their places rule those out, at a fraction of the cost of a regular expression.
+    """
+    has_date_and_time = (F.instr(text, "T") == 11) & (F.substring(text, 17, 1) == ":")
     # Spark resolves "Z" in half the time that it needs for the equivalent offset.
-    instant = F.replace(zoned, F.lit("+00:00"), F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(_ISO_DATE_TIME), instant)
+    zoned = (
+        F.when(text.endswith("+00:00"), F.replace(text, F.lit("+00:00"), F.lit("Z")))
+        .when(text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"), text)
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
+    return F.when(has_date_and_time, zoned.try_cast("timestamp"))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

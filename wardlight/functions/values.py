@@ -36,6 +36,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def counted_where(condition: Column) -> Column:
+    """An aggregate: how many rows meet ``condition``, where each row at hand stands for ``count`` of them."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def computed_once(value: Column) -> Column:
     """``value``, as a column that filters cannot be pushed through.
 

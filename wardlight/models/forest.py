@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
 from wardlight.models.trees import LEAF, Trees
-from wardlight.operators.keyed import exact_quantile, join_on
+from wardlight.operators.keyed import exact_quantile, join_on, lookup_table
 from wardlight.schema import FEATURES, WINDOW_KEY, record
 from wardlight.settings import FOREST, ForestSettings
 from wardlight.sources.parquet import read_or_empty
@@ -211,7 +211,7 @@ def detect_by_group(
     """
     summary = materialize(summary)
     sizes = materialize(summary.groupBy(*group).agg(F.count_if(is_complete()).alias("group_size")))
-    sized = join_on(summary, sizes, group)
+    sized = join_on(summary, lookup_table(sizes), group)
     is_scored = is_complete() & (F.col("group_size") >= settings.min_rows)
     columns = summary.columns
     schema = record(summary.schema, anomaly_score=DoubleType(), cut=DoubleType())
@@ -247,7 +247,7 @@ def detect_by_group(
         scored = materialize(scored)
         counts = scored.where(F.isnan("cut")).groupBy(*group, F.col("anomaly_score").alias("value")).count()
         cuts = materialize(exact_quantile(counts, group, settings.contamination, _SCORE_BUCKET))
-        scored = join_on(scored, cuts, group, "left").withColumn("cut", F.nanvl("cut", "quantile"))
+        scored = join_on(scored, lookup_table(cuts), group, "left").withColumn("cut", F.nanvl("cut", "quantile"))
     unscored = with_flags(with_scores(sized.where(~is_scored).select(*columns), None), None)
     return unscored.unionByName(
         scored.selectExpr(*columns, "true AS is_scored", "anomaly_score", "anomaly_score < cut AS is_ml_anomaly")

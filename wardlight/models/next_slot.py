@@ -7,10 +7,14 @@ slots from a cut-off onwards and trained only on those whose outcome was complet
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -92,9 +96,11 @@ def predict_breaches(readings: DataFrame, cutoff: Column, folder: str, rules: Se
     count, breaches = training.agg(F.count("*"), F.count_if("breached_next")).first()
     risk = F.lit((breaches + 1) / (count + 2))
     if 0 < breaches < count:
-        LogisticRegression(regParam=1e-3, tol=1e-5).fit(training.withColumn("label", label)).save(f"{folder}/model")
-        test = LogisticRegressionModel.load(f"{folder}/model").transform(test)
-        risk = stable(vector_to_array("probability")[1])
+        # Reweighted least squares needs about a tenth of the passes over the data that L-BFGS takes.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-4)
+        logistic.fit(training.withColumn("label", label)).save(f"{folder}/model")
+        test = GeneralizedLinearRegressionModel.load(f"{folder}/model").transform(test)
+        risk = stable(F.col("prediction"))
     predictions = test.select(*_KEY, "breached_next", risk.alias("risk"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(predictions.withColumn("label", label))
     report(predictions.agg(F.count("*").alias("examples"), F.lit(area).alias("area_under_roc")), folder)

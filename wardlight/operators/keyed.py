@@ -4,9 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from wardlight.functions.values import all_of
 
+# The largest table, in bytes, that is sent to every executor.
+BROADCAST_LIMIT = 32 * 2**20
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The result has the key columns of ``left``."""
@@ -15,6 +19,21 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def lookup_table(table: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """A flat table that is cheap to read, measured and marked as the small side of a join.
+
+    Up to ``limit`` bytes it is broadcast, so the large side stays where it is and its hot keys do no harm.
+    Beyond that both sides are shuffled, and adaptive execution splits the hot keys over several tasks.
+    """
+    lengths = [
+        F.coalesce(F.octet_length(field.name), F.lit(0))
+        for field in table.schema
+        if isinstance(field.dataType, StringType | BinaryType)
+    ]
+    size = table.agg(F.sum(sum(lengths, F.lit(16 * len(table.columns))))).first()[0]
+    return table.hint("broadcast" if (size or 0) <= limit else "merge")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the row that comes first in ``order``.
 

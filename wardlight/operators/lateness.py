@@ -11,18 +11,31 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import HOUR, MINUTE, floor_time, period_number, shift
-from wardlight.operators.keyed import join_on
-from wardlight.operators.readings import is_valid, valid_readings, with_event_time
+from wardlight.functions.times import HOUR, MINUTE, floor_time, micros, period_number, shift
+from wardlight.functions.values import counted_where
+from wardlight.operators.keyed import join_on, lookup_table
+from wardlight.operators.readings import valid_readings, with_event_time
 from wardlight.operators.rules import RULES, Rule, breaks_a_rule, first_match
 from wardlight.operators.series import with_earlier_maximum
-from wardlight.operators.windows import in_windows, measures, merged_totals, summarize, totals
+from wardlight.operators.windows import (
+    bounds,
+    first_window,
+    in_windows,
+    last_window,
+    measures,
+    merged_totals,
+    summarize,
+    totals,
+)
 from wardlight.schema import SERIES_KEY, WINDOW_KEY
 from wardlight.settings import SLIDING, TRIGGER_INTERVAL, Windowing
 from wardlight.workspace import materialize
 
 DELAYS_TO_TRY = tuple(minutes * MINUTE for minutes in (0, 1, 2, 5, 10, 20, 30, 60, 240))
 
+# Successive windows of a series that are worked out by the same task.
+_WINDOWS_PER_BLOCK = 64
+
 
 def window_versions(
     readings: DataFrame, windowing: Windowing = SLIDING, watermark: Column | None = None
@@ -30,27 +43,41 @@ def window_versions(
     """The change log of valid readings that carry a ``batch_start``.
 
     It has one summary per window and batch in which the window took a reading, over all that it has taken
-    so far. Readings are reduced to totals first, so a window has at most one row per batch to put in order.
+    so far. The readings of a batch that share their windows are first reduced to totals. These travel to
+    their block of windows once, and only there are they handed to each of the overlapping windows.
     """
-    taken = in_windows(readings, windowing)
+    first = first_window("event_time", windowing)
     if watermark is not None:
-        taken = taken.where(watermark.isNull() | (F.col("window_end") > watermark))
-    so_far = (
-        Window.partitionBy("window_start", *SERIES_KEY)
-        .orderBy("batch_start")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        first = F.greatest(first, first_window(watermark, windowing))
+    size = _WINDOWS_PER_BLOCK
+    additions = (
+        readings.withColumns({"first": first, "last": last_window("event_time", windowing)})
+        .where("first <= last")
+        .groupBy(*SERIES_KEY, "first", "last", "batch_start")
+        .agg(*totals())
+        .selectExpr("*", f"explode(sequence(floor(first / {size}), floor(last / {size}))) AS block")
+        .repartition(*SERIES_KEY, "block")
+        .selectExpr(
+            "*", f"explode(sequence(greatest(first, block * {size}), least(last, (block + 1) * {size} - 1))) AS number"
+        )
     )
-    window_end = shift("window_start", windowing.length).alias("window_end")
+    by_batch = Window.partitionBy("number", "block", *SERIES_KEY).orderBy("batch_start")
+    so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends_batch = ~F.lead("batch_start").over(by_batch).eqNullSafe(F.col("batch_start"))
+    start = F.timestamp_micros(F.col("number") * micros(windowing.slide))
     return (
-        taken.groupBy(*WINDOW_KEY, "batch_start")
-        .agg(*totals())
-        .select(*WINDOW_KEY, "batch_start", *merged_totals(so_far))
-        .select(*WINDOW_KEY, window_end, *measures(), "batch_start")
+        additions.select(*SERIES_KEY, "number", "batch_start", *merged_totals(so_far), ends_batch.alias("ends_batch"))
+        .where("ends_batch")
+        .select(*SERIES_KEY, *bounds(start, windowing), *measures(), "batch_start")
     )
 
 
 class LandingHistory:
-    """Landed rows, valid or not, as a stream with one batch per ``batch_length`` would have met them."""
+    """Landed rows, valid or not, as a stream with one batch per ``batch_length`` would have met them.
+
+    One pass counts the arrivals of each batch by the windows that they belong to. That table grows with the
+    length of the history but not with the number of patients, and it decides every watermark and every loss.
+    """
 
     def __init__(
         self, landed: DataFrame, batch_length: timedelta = TRIGGER_INTERVAL, windowing: Windowing = SLIDING
@@ -58,19 +85,19 @@ class LandingHistory:
         self.batch_length = batch_length
         self.windowing = windowing
         self._landed = landed.withColumn("batch_start", floor_time("landed_at", batch_length))
-        per_batch = materialize(
+        arrivals = materialize(
             with_event_time(self._landed)
-            .groupBy("batch_start")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(is_valid()).alias("valid_count"),
-                F.max(F.when(is_valid(), F.col("event_time"))).alias("newest"),
-            )
+            .withColumn("event_time", F.when(F.col("patient_id").isNotNull(), F.col("event_time")))
+            .groupBy("batch_start", first_window("event_time", windowing), last_window("event_time", windowing))
+            .agg(F.count("*").alias("count"), F.max("event_time").alias("event_time"))
+            .select("batch_start", "event_time", "count")
         )
-        self._batches = with_earlier_maximum(per_batch, "batch_start", "newest", "newest_before")
-        self._readings = valid_readings(self._landed).join(
-            self._batches.select("batch_start", "newest_before"), "batch_start"
+        batches = arrivals.groupBy("batch_start").agg(F.max("event_time").alias("newest"))
+        progress = lookup_table(
+            materialize(with_earlier_maximum(batches, "batch_start", "newest", "newest_before").drop("newest"))
         )
+        self._arrivals = arrivals.join(progress, "batch_start")
+        self._readings = valid_readings(self._landed).join(progress, "batch_start")
         self._watermark = shift("newest_before", -windowing.watermark_delay)
 
     def change_log(self) -> DataFrame:
@@ -82,9 +109,9 @@ class LandingHistory:
         return (
             in_windows(self._readings, self.windowing)
             .where(self._watermark.isNull() | (F.col("window_end") > self._watermark))
-            .groupBy(*WINDOW_KEY, "window_end")
+            .groupBy(*WINDOW_KEY)
             .agg(*totals())
-            .select(*WINDOW_KEY, "window_end", *measures())
+            .select(*SERIES_KEY, *bounds(F.col("window_start"), self.windowing), *measures())
         )
 
     def repaired_windows(self) -> DataFrame:
@@ -110,22 +137,18 @@ class LandingHistory:
 
     def trigger_report(self, rules: Sequence[Rule] = RULES) -> DataFrame:
         """Per batch: its rows, valid and late readings, updated windows and rule alerts."""
-        late = (
-            self._readings.where(windows_lost(self._watermark, self.windowing) > 0)
-            .groupBy("batch_start")
-            .agg(F.count("*").alias("late_count"))
+        is_late = windows_lost(self._watermark, self.windowing) > 0
+        arrived = self._arrivals.groupBy("batch_start").agg(
+            F.sum("count").alias("row_count"),
+            counted_where(F.col("event_time").isNotNull()).alias("valid_count"),
+            counted_where(is_late).alias("late_count"),
         )
         updates = (
             self.change_log()
             .groupBy("batch_start")
             .agg(F.count("*").alias("updated_windows"), F.count_if(breaks_a_rule(rules)).alias("rule_alerts"))
         )
-        return (
-            self._batches.select("batch_start", "row_count", "valid_count")
-            .join(late, "batch_start", "left")
-            .join(updates, "batch_start", "left")
-            .fillna(0)
-        )
+        return arrived.join(updates, "batch_start", "left").fillna(0)
 
     def alert_history(self, rules: Sequence[Rule] = RULES) -> DataFrame:
         """Per window that ever alerted: how soon, how often, and whether its last version still does."""
@@ -149,9 +172,11 @@ class LandingHistory:
     def delay_sweep(self, delays: Sequence[timedelta] = DELAYS_TO_TRY) -> DataFrame:
         """For each candidate delay, the readings that would keep all, some or none of their windows."""
         losses = [windows_lost(shift("newest_before", -delay), self.windowing) for delay in delays]
-        patterns = self._readings.groupBy(
-            windows_held(self.windowing).alias("held"), *(lost.alias(f"lost_{n}") for n, lost in enumerate(losses))
-        ).count()
+        patterns = self._arrivals.where(F.col("event_time").isNotNull()).select(
+            "count",
+            windows_held(self.windowing).alias("held"),
+            *(lost.alias(f"lost_{n}") for n, lost in enumerate(losses)),
+        )
         outcomes = ", ".join(
             f"""struct({delay // MINUTE} AS delay_minutes,
                 coalesce(sum(count) FILTER (WHERE lost_{n} = 0), 0) AS kept_count,
@@ -165,15 +190,10 @@ class LandingHistory:
 
 def windows_held(windowing: Windowing = SLIDING) -> Column:
     """How many windows hold a reading's ``event_time``."""
-    return _windows_ending_by(shift("event_time", windowing.length), windowing)
+    return last_window("event_time", windowing) - first_window("event_time", windowing) + 1
 
 
 def windows_lost(watermark: Column, windowing: Windowing = SLIDING) -> Column:
     """How many of a reading's windows end at or before ``watermark``; none if that is null."""
-    return F.least(F.greatest(_windows_ending_by(watermark, windowing), F.lit(0)), windows_held(windowing))
-
-
-def _windows_ending_by(time: Column, windowing: Windowing) -> Column:
-    """How many windows end after ``event_time`` and no later than ``time``."""
-    earlier, later = (shift(instant, -windowing.length) for instant in ("event_time", time))
-    return period_number(later, windowing.slide) - period_number(earlier, windowing.slide)
+    closed = first_window(watermark, windowing) - first_window("event_time", windowing)
+    return F.least(F.greatest(closed, F.lit(0)), windows_held(windowing))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions import json_text
 from wardlight.functions.times import parse_instant
 from wardlight.functions.values import computed_once
+from wardlight.operators.keyed import lookup_table
 from wardlight.schema import READING, VITALS
 
 
@@ -19,11 +20,20 @@ def with_reading_fields(rows: DataFrame, text_column: str = "body") -> DataFrame
 
     Names match exactly, unknown fields are ignored and a repeated name keeps its last value. A mistyped
     vital is null on its own; all ten fields are null unless the text is exactly one JSON object.
+    Nearly all texts are settled by a quick parse; only the irregular ones are parsed again, with more care.
     """
-    text, reading = F.col(text_column), F.col("_reading")
-    fields = {name: json_text.reading_field(reading, name) for name in READING.names}
-    parsed = _with_object(rows, "_reading", json_text.reading_pair(text), text)
-    return parsed.withColumns({"is_object": reading.isNotNull(), **fields}).drop("_reading")
+    text, quick, careful, is_regular = (F.col(name) for name in (text_column, "_quick", "_careful", "_is_regular"))
+    parsed = rows.withColumn("_quick", computed_once(json_text.quick_reading(text))).withColumn(
+        "_is_regular", json_text.is_regular(quick, text)
+    )
+    irregular = F.when(~is_regular, text)
+    parsed = _with_object(parsed, "_careful", json_text.reading_pair(irregular), irregular)
+    fields = {
+        name: F.when(is_regular, quick[name]).otherwise(json_text.reading_field(careful, name))
+        for name in READING.names
+    }
+    decoded = parsed.withColumns({"is_object": is_regular | careful.isNotNull(), **fields})
+    return decoded.drop("_quick", "_careful", "_is_regular")
 
 
 def with_all_fields(rows: DataFrame, text_column: str = "body") -> DataFrame:
@@ -52,7 +62,7 @@ def open_sealed(sealed: DataFrame, key_ring: DataFrame) -> DataFrame:
     """
     plain = F.try_aes_decrypt("payload", "key_bytes", F.lit("GCM"))
     opened = (
-        sealed.join(key_ring, "key_id", "left")
+        sealed.join(lookup_table(key_ring), "key_id", "left")
         .select(*sealed.columns, F.col("key_bytes").isNotNull().alias("has_key"), plain.alias("plain"))
         .withColumn("body", F.try_validate_utf8(F.col("plain").cast("string")))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import HOUR, SECOND, floor_time, micros, micros_between, utc_date
+from wardlight.operators.keyed import lookup_table
 from wardlight.schema import AGE_GROUPS, VITALS
 from wardlight.workspace import materialize
 
@@ -34,7 +35,7 @@ def deidentified_readings(readings: DataFrame, secret: str) -> DataFrame:
         .withColumn("origin", F.min("origin").over(Window.partitionBy("patient_id", month)))
     )
     elapsed = F.call_function("div", micros_between("origin", "event_time"), F.lit(micros(SECOND)))
-    return with_pseudonym(hourly.join(origins, ["patient_id", "hour"]), secret).select(
+    return with_pseudonym(hourly.join(lookup_table(origins), ["patient_id", "hour"]), secret).select(
         "pseudonym",
         F.when(F.col("age_group").isin(*AGE_GROUPS), F.col("age_group")).alias("age_group"),
         month.alias("event_month"),

@@ -6,17 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import (
-    DAY,
-    HOUR,
-    floor_time,
-    parse_instant,
-    seconds_between,
-    shift,
-    utc_date,
-)
-from wardlight.functions.values import any_of, nan_to_null
-from wardlight.operators.keyed import exact_quantile
+from wardlight.functions.times import DAY, HOUR, floor_time, parse_instant, seconds_between, shift, utc_date
+from wardlight.functions.values import any_of, counted_where, nan_to_null
+from wardlight.operators.keyed import exact_quantile, lookup_table
 from wardlight.operators.readings import PLAUSIBLE_RANGES, latest_landing, valid_readings
 from wardlight.operators.rules import RULES, Rule, breaks_a_rule, rule_name
 from wardlight.operators.series import as_of, unbroken_runs
@@ -31,11 +23,6 @@ def landing_delay() -> Column:
     return seconds_between("event_time", "landed_at")
 
 
-def _rows_where(condition: Column) -> Column:
-    """How many rows meet ``condition``, given distinct rows and their ``count``."""
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def quality_report(landed: DataFrame) -> DataFrame:
     """Per landing date and device: how many rows are unusable, incomplete, implausible or repeated."""
     is_incomplete = any_of(nan_to_null(vital).isNull() for vital in VITALS)
@@ -46,10 +33,10 @@ def quality_report(landed: DataFrame) -> DataFrame:
         .groupBy("landed_date", "device_id")
         .agg(
             F.sum("count").alias("row_count"),
-            _rows_where(F.col("patient_id").isNull()).alias("no_patient_count"),
-            _rows_where(parse_instant(F.col("timestamp")).isNull()).alias("bad_time_count"),
-            _rows_where(is_incomplete).alias("missing_vital_count"),
-            _rows_where(is_implausible).alias("implausible_count"),
+            counted_where(F.col("patient_id").isNull()).alias("no_patient_count"),
+            counted_where(parse_instant(F.col("timestamp")).isNull()).alias("bad_time_count"),
+            counted_where(is_incomplete).alias("missing_vital_count"),
+            counted_where(is_implausible).alias("implausible_count"),
             F.sum(F.col("count") - 1).alias("repeat_count"),
         )
     )
@@ -74,9 +61,9 @@ def clock_skew(
         .agg(
             F.sum("count").alias("reading_count"),
             F.min(delay).alias("min_delay_seconds"),
-            _rows_where(delay < 0).alias("ahead_count"),
-            _rows_where(delay < -windowing.watermark_delay.total_seconds()).alias("far_ahead_count"),
-            _rows_where(delay > reset_after.total_seconds()).alias("reset_count"),
+            counted_where(delay < 0).alias("ahead_count"),
+            counted_where(delay < -windowing.watermark_delay.total_seconds()).alias("far_ahead_count"),
+            counted_where(delay > reset_after.total_seconds()).alias("reset_count"),
         )
         .join(medians, "device_id")
         .select(
@@ -152,7 +139,7 @@ def age_mismatches(readings: DataFrame, roster: DataFrame) -> DataFrame:
     )
     probes = materialize(
         readings.withColumn("hour", floor_time("event_time", HOUR))
-        .join(changing_hours, ["patient_id", "hour"], "left")
+        .join(lookup_table(changing_hours), ["patient_id", "hour"], "left")
         .groupBy(
             "patient_id",
             F.col("age_group").alias("reported_age_group"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.text import quoted
 from wardlight.functions.times import period_number
-from wardlight.functions.values import nan_to_null
-from wardlight.operators.keyed import first_per_key, join_on
+from wardlight.functions.values import counted_where, nan_to_null
+from wardlight.operators.keyed import first_per_key, join_on, lookup_table
 from wardlight.operators.readings import plausible_values
 from wardlight.operators.rules import (
     RULES,
@@ -80,16 +80,23 @@ def apply_profiles(summary: DataFrame, rule_table: DataFrame) -> DataFrame:
     """For each profile of a rule table, the first rule by priority and id that each window breaks.
 
     A rule with a null age group applies to all. One with an unknown measure or comparison, or without a
-    limit, never matches. Spark broadcasts the rules when their table is under its size threshold.
+    limit, never matches. As long as the rules can be broadcast, the windows are not shuffled again.
     """
-    rules = rule_table.withColumnRenamed("age_group", "rule_age_group")
+    measures = [*MEANS.values(), *PEAKS.values()]
     value, limit, comparison = F.col("measured_value"), nan_to_null("limit_value"), F.col("comparison")
+    # Names and signs are resolved once per rule, which leaves only numbers to compare for each window.
+    rules = rule_table.withColumnRenamed("age_group", "rule_age_group").withColumns(
+        {
+            "measure": F.array_position(F.lit(measures), F.col("measure_name")) - 1,
+            "upper": F.when(comparison == ">", limit),
+            "lower": F.when(comparison == "<", limit),
+        }
+    )
     applies = F.col("rule_age_group").isNull() | (F.col("rule_age_group") == F.col("age_group"))
-    is_broken = ((comparison == ">") & (value > limit)) | ((comparison == "<") & (value < limit))
     matches = (
-        summary.unpivot(list(WINDOW_KEY), [*MEANS.values(), *PEAKS.values()], "measure_name", "measured_value")
-        .join(rules, "measure_name")
-        .where(is_broken & applies)
+        summary.select(*WINDOW_KEY, F.posexplode(F.array(*measures)).alias("measure", "measured_value"))
+        .join(lookup_table(rules), "measure")
+        .where(((value > F.col("upper")) | (value < F.col("lower"))) & applies)
     )
     first = first_per_key(matches, ["window_start", *SERIES_KEY, "profile"], ["priority", "rule_id"])
     return first.select("profile", *WINDOW_KEY, "rule_id", "rule_name", "measured_value")
@@ -165,14 +172,14 @@ def spike_recall(readings: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     expected = F.coalesce(
         *(F.when(F.col("anomaly_type") == label, bits.get(name, 0)) for label, name in EXPECTED_RULES.items())
     )
-    fired, count = F.col("fired"), F.col("count")
+    fired = F.col("fired")
     return (
         join_on(labelled_minutes, flagged_minutes, [*SERIES_KEY, "minute"], "left")
         .groupBy("anomaly_type")
         .agg(
-            F.sum(count).alias("reading_count"),
-            F.sum(F.when(fired.isNotNull(), count).otherwise(0)).alias("caught_count"),
-            F.sum(F.when(fired.bitwiseAND(expected) != 0, count).otherwise(0)).alias("expected_count"),
+            F.sum("count").alias("reading_count"),
+            counted_where(fired.isNotNull()).alias("caught_count"),
+            counted_where(fired.bitwiseAND(expected) != 0).alias("expected_count"),
         )
         .withColumn("caught_share", F.col("caught_count") / F.col("reading_count"))
     )

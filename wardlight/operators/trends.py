@@ -17,7 +17,6 @@ from wardlight.functions.times import (
     period_number,
     utc_date,
 )
-from wardlight.functions.values import any_of
 from wardlight.operators.readings import by_vital
 from wardlight.operators.series import with_neighbours
 from wardlight.schema import MEANS, VITALS
@@ -130,28 +129,34 @@ def range_times(readings: DataFrame, limits: Limits = LIMITS, hold: timedelta =
         "glucose": (limits.glucose_min, limits.glucose_max),
     }
 
-    def duration(in_order: WindowSpec) -> dict[str, Column]:
-        until_next = micros_between("event_time", F.lead("event_time").over(in_order))
-        return {"held": F.least(until_next, F.lit(micros(hold)))}
+    def durations(in_order: WindowSpec) -> dict[str, Column]:
+        next_value_at = "lead(if({0} IS NULL, NULL, event_time)) IGNORE NULLS"
+        until_next = {
+            vital: micros_between("event_time", F.expr(next_value_at.format(vital)).over(in_order)) for vital in ranges
+        }
+        return {f"held_{vital}": F.least(until_next[vital], F.lit(micros(hold))) for vital in ranges}
 
-    def held_while(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("held")).otherwise(0))
+    def times(vital: str, low: float, high: float) -> Column:
+        value = F.col(vital)
+        below, within, above = (
+            F.sum(F.when(condition, F.col(f"held_{vital}")).otherwise(0))
+            for condition in (value < low, value.between(low, high), value > high)
+        )
+        return F.struct(
+            F.lit(vital).alias("vital"),
+            (below / micros(SECOND)).alias("seconds_below"),
+            (within / micros(SECOND)).alias("seconds_within"),
+            (above / micros(SECOND)).alias("seconds_above"),
+            F.try_divide(within, below + within + above).alias("share_within"),
+        )
 
     instants = readings.groupBy("patient_id", "event_time").agg(*(F.avg(vital).alias(vital) for vital in ranges))
-    values = by_vital(instants, ["patient_id", "event_time"], list(ranges))
-    vital, value = F.col("vital"), F.col("value")
-    is_below = any_of((vital == name) & (value < low) for name, (low, _) in ranges.items())
-    is_above = any_of((vital == name) & (value > high) for name, (_, high) in ranges.items())
-    within = held_while(~is_below & ~is_above)
     return (
-        with_neighbours(values, ["patient_id", "vital"], "event_time", duration, block=12 * hold, ahead=hold)
-        .groupBy("patient_id", utc_date("event_time").alias("event_date"), "vital")
-        .agg(
-            (held_while(is_below) / micros(SECOND)).alias("seconds_below"),
-            (within / micros(SECOND)).alias("seconds_within"),
-            (held_while(is_above) / micros(SECOND)).alias("seconds_above"),
-            (within / F.sum("held")).alias("share_within"),
-        )
+        with_neighbours(instants, ["patient_id"], "event_time", durations, block=12 * hold, ahead=hold)
+        .groupBy("patient_id", utc_date("event_time").alias("event_date"))
+        .agg(F.array(*(times(vital, *bounds) for vital, bounds in ranges.items())).alias("per_vital"))
+        .select("patient_id", "event_date", F.inline("per_vital"))
+        .where(F.col("share_within").isNotNull())
     )
 
 

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import DAY, interval, shift
+from wardlight.functions.times import DAY, interval, period_number, shift
 from wardlight.schema import MEANS, PEAKS, SERIES_KEY, VITALS
 from wardlight.settings import SLIDING, Windowing
 
@@ -32,7 +32,23 @@ _MEASURES = (*_MEANS, "reading_count", *(f"nanvl({peak}, NULL) AS {peak}" for pe
 
 def in_windows(readings: DataFrame, windowing: Windowing = SLIDING) -> DataFrame:
     """One row for each valid reading and window that holds it, with ``window_start`` and ``window_end``."""
-    return readings.select("*", _event_window(windowing)).select(*readings.columns, *_bounds())
+    placed = readings.select("*", _event_window(windowing))
+    return placed.select(*readings.columns, *bounds(F.col("window.start"), windowing))
+
+
+def bounds(start: Column, windowing: Windowing = SLIDING) -> list[Column]:
+    """``window_start`` and ``window_end`` of the window that begins at ``start``."""
+    return [start.alias("window_start"), shift(start, windowing.length).alias("window_end")]
+
+
+def first_window(time: Column | str, windowing: Windowing = SLIDING) -> Column:
+    """The number, counted in slides from the epoch, of the first window that ends after ``time``."""
+    return period_number(shift(time, -windowing.length), windowing.slide) + 1
+
+
+def last_window(time: Column | str, windowing: Windowing = SLIDING) -> Column:
+    """The number of the last window that has started by ``time``."""
+    return period_number(time, windowing.slide)
 
 
 def totals() -> list[Column]:
@@ -63,14 +79,14 @@ def summarize(
 
     On a stream the watermark bounds the state: a reading is left out of windows that it has closed.
     """
-    lead = timedelta(0)
     if readings.isStreaming:
-        readings, lead = watermarked(readings, windowing.watermark_delay), STATE_LEAD
-    return (
-        readings.groupBy(*key, _event_window(windowing, lead))
-        .agg(*totals(), *(aggregate.alias(name) for name, aggregate in extra.items()))
-        .select(*key, *_bounds(lead), *measures(), *extra)
-    )
+        groups = watermarked(readings, windowing.watermark_delay).groupBy(*key, _event_window(windowing, STATE_LEAD))
+        start = shift("window.start", -STATE_LEAD)
+    else:
+        # Grouping by the plain start lets later steps on the same key reuse this shuffle.
+        groups, start = in_windows(readings, windowing).groupBy(*key, "window_start"), F.col("window_start")
+    aggregated = groups.agg(*totals(), *(aggregate.alias(name) for name, aggregate in extra.items()))
+    return aggregated.select(*key, *bounds(start, windowing), *measures(), *extra)
 
 
 def watermarked(readings: DataFrame, delay: timedelta) -> DataFrame:
@@ -81,7 +97,3 @@ def watermarked(readings: DataFrame, delay: timedelta) -> DataFrame:
 
 def _event_window(windowing: Windowing, lead: timedelta = timedelta(0)) -> Column:
     return F.window("event_time", *map(interval, (windowing.length, windowing.slide, lead % windowing.slide)))
-
-
-def _bounds(lead: timedelta = timedelta(0)) -> list[Column]:
-    return [shift(f"window.{bound}", -lead).alias(f"window_{bound}") for bound in ("start", "end")]

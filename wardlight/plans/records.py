@@ -1,7 +1,8 @@
 """Longitudinal records, and their de-identified exports."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlight.operators import privacy, records
 from wardlight.plans import inputs
@@ -10,6 +11,8 @@ from wardlight.sources.stores import DailyRecordTable
 from wardlight.sources.warehouse import Warehouse
 from wardlight.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 # Spark hides settings with "secret" in their name from its logs. The fallback protects nobody.
 SECRET_SETTING = "spark.wardlight.pseudonym.secret"
 DEMO_SECRET = "demo-only"
@@ -35,13 +38,21 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load de-identified daily records into the session's warehouse, and return them as stored there.
 
     The snapshot is numbered by how many readings had landed, so loading the same input again adds nothing.
+    A session that names no warehouse gets a Parquet table in the shared folder, ready for a bulk copy.
     """
+    warehouse, secret = Warehouse.from_session(spark), _secret(spark)
+    if warehouse is None:
+        warehouse = Warehouse("parquet", {"path": new_folder(spark, "warehouse")})
+    elif secret == DEMO_SECRET:
+        raise ValueError(f"set {SECRET_SETTING} before records leave for a warehouse")
     daily = records.combine(records.as_records(records.daily_loads(inputs.usable(spark, data_dir))))
-    export = privacy.deidentified_days(records.present(daily), _secret(spark))
-    warehouse = Warehouse.from_session(spark, fallback_folder=new_folder(spark, "warehouse"))
+    export = privacy.deidentified_days(records.present(daily), secret)
     key = ["pseudonym", "event_month", "elapsed_days"]
     return warehouse.load(export, key, load_id=inputs.landed(spark, data_dir).count())
 
 
 def _secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, DEMO_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, DEMO_SECRET)
+    if secret == DEMO_SECRET:
+        logger.warning("%s is not set, so anyone can work out these pseudonyms", SECRET_SETTING)
+    return secret

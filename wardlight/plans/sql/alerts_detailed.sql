@@ -10,7 +10,8 @@ SELECT patient_id, age_group, window_start,
     spo2 || '%' AS spo2_text,
     concat_ws(chr(10),
         'Patient ' || patient_id || ' needs attention now: ' || rule_anomaly || '.',
-        'In the window from ' || window_start || ' UTC, ' || reading_count || ' reading(s) averaged',
+        'In the window from ' || window_start || ' to ' || window_end || ' UTC, '
+            || reading_count || ' reading(s) averaged',
         '- heart rate ' || hr_text,
         '- blood pressure ' || bp_text,
         '- glucose ' || glucose_text,

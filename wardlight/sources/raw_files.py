@@ -14,10 +14,12 @@ from wardlight.settings import FILES_PER_TRIGGER
 from wardlight.sources import folders
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank ``line`` under ``folder``, with its ``file_path`` relative to it."""
+    _pool_listings(spark)
     return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
 
 
@@ -30,12 +32,19 @@ def stream_raw(
     spark: SparkSession, folder: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """`read_raw` as a stream that takes each file once, oldest first. ``None`` admits all waiting files."""
+    _pool_listings(spark)
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return with_reading_fields(_lines(reader.text(folder), folder), "line")
 
 
+def _pool_listings(spark: SparkSession) -> None:
+    """Look files up in two tasks per core, unless the session has its own number. Spark would start one per file."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+
+
 def _lines(text: DataFrame, folder: str) -> DataFrame:
     return text.where(F.col("value").rlike(r"(?U)\S")).select(
         _relative_path(folders.uri(text.sparkSession, folder)).alias("file_path"),
@@ -53,8 +62,9 @@ def _relative_path(folder_uri: str) -> Column:
 def restore_files(files: DataFrame, folder: str) -> int:
     """Turn a table of ``file_path``, ``landed_at`` and ``content`` back into files, and count them.
 
-    Tasks write the files side by side, and a retried task writes the same bytes again. Each file gets
-    ``landed_at`` as its modification time, by which streams order it; object stores keep their own.
+    Tasks write the files side by side, and a retried task writes the same bytes again. On a mounted file
+    system each file gets ``landed_at`` as its modification time, by which streams order it. Other stores
+    keep the time of writing.
     """
     spark = files.sparkSession
     folders.create(spark, folder)
@@ -76,8 +86,4 @@ def restore_files(files: DataFrame, folder: str) -> int:
             yield pa.record_batch({"files": [batch.num_rows]})
 
     dated = files.select("file_path", F.unix_millis("landed_at").alias("modified"), "content")
-    written = dated.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
-    if not is_mounted:
-        for file_path, modified in dated.drop("content").toLocalIterator():
-            folders.set_modified(spark, f"{folder}/{file_path}", modified)
-    return written
+    return dated.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0

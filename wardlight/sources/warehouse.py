@@ -23,18 +23,17 @@ class Warehouse:
     writers: int | None = None
 
     @classmethod
-    def from_session(cls, spark: SparkSession, fallback_folder: str) -> "Warehouse":
-        """The target named by ``spark.wardlight.warehouse.source``, ``.writers`` and ``.<option>``.
-
-        Without these settings it is a Parquet table in ``fallback_folder``, ready for a bulk copy.
-        """
+    def from_session(cls, spark: SparkSession) -> "Warehouse | None":
+        """The target that ``spark.wardlight.warehouse.source``, ``.writers`` and ``.<option>`` name, if any."""
         options = {
             name.removeprefix(_SETTING_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(_SETTING_PREFIX)
         }
+        if not options:
+            return None
         source, writers = options.pop("source", "parquet"), options.pop("writers", None)
-        return cls(source, options or {"path": fallback_folder}, int(writers) if writers else None)
+        return cls(source, options, int(writers) if writers else None)
 
     def load(self, rows: DataFrame, key: Sequence[str], load_id: int) -> DataFrame:
         """Append ``rows`` as the snapshot ``load_id``, check that all arrived once, and return them as stored.

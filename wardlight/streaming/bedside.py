@@ -9,8 +9,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Tim
 
 from wardlight.schema import VITALS, record
 from wardlight.sources.parquet import KeyedTable
-from wardlight.streaming.queries import Trigger
-from wardlight.streaming.windows import start_upserts
+from wardlight.streaming.queries import Trigger, start_query
+from wardlight.workspace import caching
 
 _BOARD = record(
     patient_id=StringType(),
@@ -47,12 +47,18 @@ class BedsideBoard:
 
     def start(self, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job."""
-        return start_upserts(latest_vitals(self.readings), self._table, f"{self.folder}/progress", trigger)
+        writer = latest_vitals(self.readings).writeStream.outputMode("update").foreachBatch(self._merge)
+        return start_query(self.readings.sparkSession, writer, f"{self.folder}/progress", trigger)
 
     def read(self) -> DataFrame:
         """One row per patient."""
         return self._table.read()
 
+    def _merge(self, changed: DataFrame, _batch_id: int) -> None:
+        with caching() as keep:
+            # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim and moves nothing.
+            self._table.upsert(keep(changed.coalesce(2**31 - 1)))
+
     @property
     def _table(self) -> KeyedTable:
         return KeyedTable(

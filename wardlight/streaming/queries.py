@@ -1,18 +1,28 @@
 """Starting streaming queries in the one way that all jobs share."""
 
+import logging
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlight.functions.times import interval
+from wardlight.workspace import is_local, session_settings
+
+logger = logging.getLogger(__name__)
 
 # How often a query looks for new input. With ``None`` it works off what is waiting and then stops.
 Trigger = timedelta | None
 
+# On a cluster, state may outgrow the executors' heaps. A session's own values take precedence.
+CLUSTER_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _starting = threading.Lock()
 
 
@@ -32,34 +42,36 @@ def start_query(
         # Merging sessions within each task first keeps a busy key's readings out of the shuffle.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if not is_local(spark):
+        settings |= {name: spark.conf.get(name, value) for name, value in CLUSTER_STATE_STORE.items()}
     timing = {"availableNow": True} if trigger is None else {"processingTime": interval(trigger)}
-    with _starting, _session_settings(spark, settings):
+    with _starting, session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for a moment. A query copies the session as it starts, and keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all ``queries`` have ended. If one fails, or the wait is interrupted, stop the others."""
+    """Wait until all ``queries`` have ended, and log what their watermarks drop.
+
+    If one fails, or the wait is interrupted, the others are stopped.
+    """
+    reported = {query.id: -1 for query in queries}
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not query.awaitTermination(5)]
+            for query in queries:
+                reported[query.id] = _report_late_rows(query, after=reported[query.id])
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
+
+
+def _report_late_rows(query: StreamingQuery, after: int) -> int:
+    """Log the losses of the batches that follow the batch ``after``, and return the last one with any."""
+    for progress in query.recentProgress:
+        dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+        if dropped and progress.batchId > after:
+            logger.warning("batch %d: %d updates came too late for the watermark", progress.batchId, dropped)
+            after = progress.batchId
+    return after

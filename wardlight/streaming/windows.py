@@ -7,44 +7,67 @@ under ``folder``. Sums, counts and peaks stay in the state store until the water
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
-from wardlight.functions.times import utc_date
-from wardlight.sources.parquet import BatchTable, KeyedTable, read_or_empty
-from wardlight.sources.stores import window_table
+from wardlight.functions.times import micros, utc_date
+from wardlight.operators.keyed import join_on
+from wardlight.schema import WINDOW_KEY, record
+from wardlight.settings import SLIDING, Windowing
+from wardlight.sources.parquet import BatchTable, read_or_empty, replace_partitions
 from wardlight.streaming.queries import Trigger, start_query
 from wardlight.workspace import caching
 
 
-def start_upserts(updates: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Merge the rows that each batch of a streaming aggregate changes into ``table``."""
-
-    def merge(changed: DataFrame, _batch_id: int) -> None:
-        with caching() as keep:
-            # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim and moves nothing.
-            table.upsert(keep(changed.coalesce(2**31 - 1)))
-
-    return start_query(table.spark, updates.writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger)
-
-
 @dataclass(frozen=True)
 class LiveWindows:
-    """A table with the latest version of every window, unfinished ones included."""
+    """A table with the latest version of every window, unfinished ones included.
+
+    A window that the watermark has passed can no longer change, and is written once, to ``settled``. Only
+    the ``open`` ones are rewritten, so a batch costs the same however long the table has grown. Even and odd
+    batches keep them in different partitions, and so a replayed batch finds its predecessor's intact.
+    ``windowing`` must be the one with which the summaries were made.
+    """
 
     summaries: DataFrame
     folder: str
+    windowing: Windowing = SLIDING
 
     def start(self, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job."""
-        return start_upserts(self.summaries, self._table, f"{self.folder}/progress", trigger)
+        writer = self.summaries.writeStream.outputMode("update").foreachBatch(self._merge)
+        return start_query(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger)
 
     def read(self) -> DataFrame:
-        """One row per window."""
-        return self._table.read()
+        """One row per window, as of the last batch that was stored completely."""
+        still_open, batch_id = self._stored("open"), F.col("batch_id")
+        newest = F.lit(still_open.agg(F.max(batch_id)).first()[0])
+        settled = self._stored("settled").where(batch_id <= newest)
+        return settled.unionByName(still_open.where(batch_id == newest)).drop("batch_id")
 
-    @property
-    def _table(self) -> KeyedTable:
-        return window_table(self.summaries.sparkSession, f"{self.folder}/windows", self.summaries.schema)
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
+        with caching() as keep:
+            current = keep(changed)
+            if batch_id > 0:
+                path = f"{self.folder}/open/parity={(batch_id - 1) % 2}"
+                before = read_or_empty(changed.sparkSession, path, changed.schema)
+                current = current.unionByName(join_on(before, changed, WINDOW_KEY, "left_anti"))
+            start = F.unix_micros("window_start")
+            newest_start = current.agg(F.max(start)).first()[0]
+            if newest_start is None:
+                return
+            # Some reading is at least as new as the newest start, so the next watermark is past these windows.
+            is_settled = start <= newest_start - micros(self.windowing.length + self.windowing.watermark_delay)
+            current = current.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            settled = current.where(is_settled).withColumn("window_date", utc_date("window_start"))
+            replace_partitions(settled, f"{self.folder}/settled", "window_date", "batch_id")
+            still_open = current.where(~is_settled).withColumn("parity", F.lit(batch_id % 2))
+            replace_partitions(still_open, f"{self.folder}/open", "parity")
+
+    def _stored(self, section: str) -> DataFrame:
+        schema = record(self.summaries.schema, batch_id=LongType())
+        return read_or_empty(self.summaries.sparkSession, f"{self.folder}/{section}", schema)
 
 
 @dataclass(frozen=True)
