@@ -1,6 +1,7 @@
 """Building small inputs. All patients, readings and keys are made up for the tests."""
 
 import json
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -92,8 +93,33 @@ def summaries(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(SUMMARY)))
 
 
-def write_tables(folder: Path, **tables: pa.Table) -> str:
+class Feed:
+    """A stream with the schema of an input table, to which a test adds one batch at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, name: str = "vital_readings") -> None:
+        self._folder, self._name = folder / "feed", name
+        self._folder.mkdir()
+        self.stream = spark.readStream.schema(SCHEMAS[name]).parquet(str(self._folder))
+
+    def add(self, *rows: dict) -> None:
+        """Make ``rows`` wait for the stream."""
+        pq.write_table(table(self._name, rows), self._folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Make a stopped query repeat its last batch, as if it had crashed just before finishing it."""
+    last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The modification time of every data file under ``folder``."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Make ``folder`` a data folder, in which every table that is not given is empty."""
     for name in SCHEMAS:
-        pq.write_table(tables.get(name, table(name)), folder / f"{name}.parquet")
+        pq.write_table(table(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)

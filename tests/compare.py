@@ -1,12 +1,15 @@
 """Comparing results as unordered collections of rows, allowing for rounding in the last digits."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from wardlight.plans import sql
@@ -16,13 +19,29 @@ from wardlight.sources.tables import SCHEMAS
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """A result as dictionaries, with every timestamp as a naive UTC time."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(naive)).to_pylist()
 
 
-def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+def input_records(data_dir: str | Path, table: str) -> list[dict]:
+    """An input table as `records`, read without Spark."""
+    return records(pq.read_table(f"{data_dir}/{table}.parquet"))
+
+
+def rows(result: DataFrame | pa.Table | Iterable[dict], *columns: str) -> list[tuple]:
     """A result, or some of its columns, as sorted tuples."""
-    return _in_order(tuple(record[name] for name in columns or record) for record in records(result))
+    found = records(result) if isinstance(result, DataFrame | pa.Table) else result
+    return _in_order(tuple(record[name] for name in columns or record) for record in found)
+
+
+def grouped(found: Iterable[dict], *columns: str) -> dict[object, list[dict]]:
+    """Records by their value of one column, or by the tuple of several."""
+    groups = defaultdict(list)
+    for record in found:
+        groups[itemgetter(*columns)(record)].append(record)
+    return dict(groups)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -33,14 +52,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def run_sql(data_dir: str | Path, name: str, **tables: pa.Table) -> pa.Table:
-    """The result of the SQL statement ``name`` over a data folder, in which ``tables`` replace their files."""
+    """The result of the SQL statement ``name`` over a data folder; ``tables`` replace inputs or building blocks."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            if table in tables:
-                database.register(table, tables[table])
-            else:
-                database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(sql.statement(name)).to_arrow_table()
+        for table in SCHEMAS.keys() - tables.keys():
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table, content in tables.items():
+            database.register(table, content)
+        return database.sql(sql.statement(name, given=tables)).to_arrow_table()
 
 
 def _in_order(unordered: Iterable[tuple]) -> list[tuple]:

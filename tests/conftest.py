@@ -4,12 +4,11 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.build import table, write_tables
+from tests.build import write_tables
+from tests.compare import input_records
 from tests.odd_rows import ODD_ROWS
 from wardlight.sources.tables import SCHEMAS
 
@@ -24,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -46,8 +46,5 @@ def data_root() -> Path:
 def data_dir(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The chosen data set together with the odd rows."""
     source = data_root / request.config.getoption("--data-set")
-    tables = {}
-    for name in SCHEMAS:
-        odd = table(name, ODD_ROWS[name])
-        tables[name] = pa.concat_tables([pq.read_table(source / f"{name}.parquet").cast(odd.schema), odd])
+    tables = {name: [*input_records(source, name), *ODD_ROWS[name]] for name in SCHEMAS}
     return write_tables(tmp_path_factory.mktemp("data"), **tables)

@@ -29,6 +29,14 @@ BODIES = [
     body("", at()),
     body('quote " colon : \\   \N{PILL}', at(), Heart_Rate=1, extra={"patient_id": "nested"}, **{"": 0}),
     body("repeated name", at())[:-1] + ', "heart_rate": 130, "device_id": 5}',
+    body("repeated and mistyped", at())[:-1] + ', "heart_rate": "130"}',
+    body("quoted infinity", at(), glucose="-Infinity"),
+    body("outer brace missing", at(), extra={"a": 1})[:-1],
+    body("one brace too many", at()) + "}",
+    body("trailing comma", at())[:-1] + ",}",
+    body("own checksum", at(), _checksum="0", _fault="none") + " }",
+    body("own fault", at(), _fault="none"),
+    f" {body('padded', at())} ",
 ]
 
 _READINGS = [
@@ -49,6 +57,8 @@ _READINGS = [
     reading("late", at("23:47"), heart_rate=200.0, landed_at=at("01:00", day=1)),
     reading("clock reset", datetime(1969, 12, 31, 23, 58, 1), landed_at=at("00:00", day=-1)),
     reading("clock ahead", at("03:00", day=4), landed_at=at("23:00", day=3)),
+    reading("bare year", at(), timestamp="2024"),
+    reading("time of day", at(), timestamp="T10:00:00.123+02:00"),
     reading("no such day", at(), timestamp="2023-02-29T10:00:00Z"),
     reading(None, at(), landed_at=at("07:07:07", day=-2)),
 ]

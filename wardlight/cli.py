@@ -24,7 +24,7 @@ from wardlight.settings import (
     Style,
     Windowing,
 )
-from wardlight.sources.publishers import FolderPublisher
+from wardlight.sources.publishers import FolderPublisher, Outbox, Publisher
 from wardlight.sources.raw_files import read_raw, stream_raw
 from wardlight.sources.tables import stream_queue
 from wardlight.streaming.landing import Landing
@@ -68,6 +68,15 @@ def backfill(options: Namespace) -> None:
     _monitor(options).backfill(read_raw(_session(), options.raw))
 
 
+def redeliver(options: Namespace) -> None:
+    """Publish the alerts in a stopped monitor's outbox that failed or were never offered."""
+    outbox, publisher = Outbox(_session(), options.output), _publisher(options)
+    if publisher is None:
+        raise SystemExit("give --publisher or --dry-run")
+    for batch_id in outbox.unfinished_batches():
+        outbox.deliver(batch_id, publisher, options.fail_fast)
+
+
 def train(options: Namespace) -> None:
     """Fit a forest on the whole raw folder and save it, so that a monitor's scores compare across batches."""
     settings = _settings(options)
@@ -126,16 +135,21 @@ def _monitor(options: Namespace) -> Monitor:
     saved = forest.load_forest(spark, options.model) if options.model else None
     if options.model and saved is None:
         raise SystemExit(f"there is no forest at {options.model}")
-    publisher = FolderPublisher(spark, f"{options.output}/published") if options.dry_run else options.publisher
-    return Monitor(spark, options.output, settings, publisher, options.fail_fast, saved)
+    return Monitor(spark, options.output, settings, _publisher(options), options.fail_fast, saved)
+
+
+def _publisher(options: Namespace) -> Publisher | None:
+    return FolderPublisher(_session(), f"{options.output}/published") if options.dry_run else options.publisher
 
 
 def _parser() -> ArgumentParser:
+    judging = (_setting_options, _model_options, _alert_options)
     option_groups = {
         land: (_folder_options, _landing_options, _trigger_options),
-        monitor: (_folder_options, _trigger_options, _intake_options, _setting_options, _alert_options),
-        chain: (_folder_options, _landing_options, _trigger_options, _intake_options, _setting_options, _alert_options),
-        backfill: (_folder_options, _setting_options, _alert_options),
+        monitor: (_folder_options, _trigger_options, _intake_options, *judging),
+        chain: (_folder_options, _landing_options, _trigger_options, _intake_options, *judging),
+        backfill: (_folder_options, *judging),
+        redeliver: (_output_options, _alert_options),
         train: (_folder_options, _setting_options),
         query: (_query_options,),
         queries: (),
@@ -155,6 +169,10 @@ def _parser() -> ArgumentParser:
 
 def _folder_options(command: ArgumentParser) -> None:
     command.add_argument("--raw", required=True, help="the folder of raw JSON-lines files")
+    _output_options(command)
+
+
+def _output_options(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="the folder for this job's results and progress")
 
 
@@ -189,8 +207,11 @@ def _setting_options(command: ArgumentParser) -> None:
             )
 
 
-def _alert_options(command: ArgumentParser) -> None:
+def _model_options(command: ArgumentParser) -> None:
     command.add_argument("--model", help="score with the forest that 'train' saved here instead of refitting")
+
+
+def _alert_options(command: ArgumentParser) -> None:
     group = command.add_argument_group("alerts", "Without a publisher or a dry run, alerts stay in the outbox.")
     target = group.add_mutually_exclusive_group()
     target.add_argument("--publisher", type=_named_object, metavar="MODULE:NAME", help="called for each alert")

@@ -5,6 +5,8 @@ parsed as the first element of an array whose second element is a checksum of th
 arrives in second place only if the text is exactly one JSON value. Bare NaN and Infinity are numbers.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
@@ -39,6 +41,10 @@ def _parse_pair(value: Column, trailer: Column, element: DataType) -> Column:
     return F.from_json(framed, ArrayType(element), _STRICT)
 
 
+def _are_null_or_finite(values: Iterable[Column]) -> Column:
+    return F.greatest(F.lit(0.0), *map(F.abs, values)) < float("inf")
+
+
 def sole_object(pair: Column, text: Column) -> Column:
     """The object in a `reading_pair` or `fields_pair`, or null unless ``text`` is exactly one object."""
     return F.when(F.get(pair, 1)[_CHECKSUM] == _checksum(text), F.get(pair, 0))
@@ -62,8 +68,8 @@ def quick_reading(text: Column) -> Column:
 
 def is_regular(quick: Column, text: Column) -> Column:
     """Whether a `quick_reading` came from exactly one object, whose vitals are all null or finite numbers."""
-    is_finite = F.greatest(F.lit(0.0), *(F.abs(quick[vital]) for vital in VITALS)) < float("inf")
-    return quick[_CHECKSUM].eqNullSafe(_checksum(text)) & quick[_FAULT].isNull() & is_finite
+    is_one_object = quick[_CHECKSUM].eqNullSafe(_checksum(text))
+    return is_one_object & quick[_FAULT].isNull() & _are_null_or_finite(quick[vital] for vital in VITALS)
 
 
 def reading_pair(text: Column) -> Column:
@@ -112,13 +118,21 @@ def string_value(value: Column) -> Column:
     return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
+def field_count(json: Column) -> Column:
+    """The number of top-level fields of a valid JSON object."""
+    return F.size(F.from_json(json, MapType(StringType(), StringType()), _STRICT))
+
+
 def single_line(json: Column) -> Column:
     """Valid JSON on one line. Raw line breaks can only stand between tokens, so the value is the same."""
     return F.replace(F.replace(json, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def reading_json() -> Column:
-    """The ten reading fields of a row as one line of JSON, null fields included."""
-    return F.to_json(
-        F.struct(*READING.names), {"ignoreNullFields": "false", "writeNonNumericNumbersAsStrings": "false"}
-    )
+    """The ten reading fields of a row as one line of JSON, null fields included.
+
+    Spark puts NaN and the infinities in quotes, in which they would be read back as mistyped values.
+    """
+    line = F.to_json(F.struct(*READING.names), {"ignoreNullFields": "false"})
+    bare = F.regexp_replace(line, f'(,"(?:{"|".join(VITALS)})":)"(NaN|-?Infinity)"', "$1$2")
+    return F.when(_are_null_or_finite(map(F.col, VITALS)), line).otherwise(bare)

@@ -72,7 +72,7 @@ def encode_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "export")
     inputs.landed(spark, data_dir).select(json_text.reading_json()).write.text(folder)
     return read_raw(spark, folder).select(
-        F.col("line").alias("body"), F.size(F.json_object_keys("line")).alias("field_count"), *READING.names
+        F.col("line").alias("body"), json_text.field_count(F.col("line")).alias("field_count"), *READING.names
     )
 
 

@@ -5,6 +5,7 @@ Each ``<name>.sql`` file reads the input tables, and other files here, by name.
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
@@ -21,13 +22,16 @@ def names() -> list[str]:
     return sorted(_texts())
 
 
-def statement(name: str) -> str:
-    """The statement ``name`` with all those that it builds on, ready to run over the input tables."""
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """The statement ``name`` with all those that it builds on, ready to run over the input tables.
+
+    Building blocks that are ``given`` are left out, and read as tables instead.
+    """
     reads, unread = {}, [name]
     while unread:
         current = unread.pop()
         sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[current])
-        reads[current] = [source for source in sources if source in _texts()]
+        reads[current] = [source for source in sources if source in _texts() and source not in given]
         unread += [source for source in reads[current] if source not in reads]
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in TopologicalSorter(reads).static_order())
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -16,6 +16,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The table at ``path``, which has no rows until something is written there."""
     if folders.exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _empty(spark, schema)
+
+
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
@@ -44,13 +48,21 @@ class BatchTable:
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
         replace_partitions(stamped, self.path, "batch_id")
 
+    def clear(self, batch_id: int) -> None:
+        """Empty a batch that was stored before, which writing no rows would not do."""
+        if folders.exists(self.spark, self._folder_of(batch_id)):
+            _empty(self.spark, self.schema).write.mode("overwrite").parquet(self._folder_of(batch_id))
+
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         return read_or_empty(self.spark, self.path, record(self.schema, batch_id=LongType()))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, found without listing the others."""
-        return read_or_empty(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
+        return read_or_empty(self.spark, self._folder_of(batch_id), self.schema)
+
+    def _folder_of(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
 
 
 @dataclass(frozen=True)

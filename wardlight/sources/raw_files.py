@@ -33,7 +33,8 @@ def stream_raw(
 ) -> DataFrame:
     """`read_raw` as a stream that takes each file once, oldest first. ``None`` admits all waiting files."""
     _pool_listings(spark)
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
+    # By default Spark would silently pass over a file that is a week older than the newest one.
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return with_reading_fields(_lines(reader.text(folder), folder), "line")
