@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.build import at, summaries, table, window
+from tests.build import at, reading, summaries, table, window, write_tables
 from tests.compare import assert_same_rows, grouped, input_records, records, rows, run_sql
 from tests.plain import is_near_rank, isolation_scores, mean_path
 from wardlight.models import forest, forest_audit
@@ -109,7 +109,7 @@ def test_few_or_identical_windows_raise_no_flags(spark):
     expected = {("too few", 0.0, False), ("identical", -0.5, False)}
     columns = ("patient_id", "anomaly_score", "is_ml_anomaly")
 
-    alone = [row for windows in (too_few, identical) for row in rows(forest.detect(summaries(spark, windows)), *columns)]
+    alone = [row for group in (too_few, identical) for row in rows(forest.detect(summaries(spark, group)), *columns)]
     together = rows(forest.detect_by_group(summaries(spark, too_few + identical), ["patient_id"]), *columns)
 
     assert set(alone) == set(together) == expected
@@ -186,8 +186,9 @@ def test_agreement_tallies_the_same_scores_by_rule_and_spike(spark, data_dir, de
     windows = [row | {"has_spike": key in spiked} for key, (row,) in grouped(detected, *WINDOW_KEY).items()]
     expected = []
     for (rule, has_spike), found in grouped(windows, "rule_name", "has_spike").items():
-        scores, hits = [row["anomaly_score"] for row in found if row["is_scored"]], [row["is_ml_anomaly"] for row in found]
-        expected.append((rule or "none", has_spike, len(found), len(scores), sum(hits), fmean(scores) if scores else None))
+        scores = [row["anomaly_score"] for row in found if row["is_scored"]]
+        counts = len(found), len(scores), sum(row["is_ml_anomaly"] for row in found)
+        expected.append((rule or "none", has_spike, *counts, fmean(scores) if scores else None))
 
     assert_same_rows(rows(plans.detector_agreement(spark, data_dir)), expected)
 
@@ -219,6 +220,33 @@ def test_the_reason_is_the_vital_that_was_moved(spark):
     ]
 
 
+def test_drift_singles_out_the_day_on_which_the_ward_changed(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    readings = [
+        reading(f"patient {n}", at(day=day), heart_rate=chance.normal(rate, 4), glucose=chance.normal(100, 9))
+        for day, rate in enumerate([75, 75, 95])
+        for n in range(150)
+    ]
+    folder = write_tables(tmp_path, vital_readings=[*readings, reading("incomplete", at(day=-5), spo2=None)])
+    windows = list(filter(point, records(run_sql(folder, "window_sliding_summary"))))
+    model, history = forest.train(summaries(spark, [row for row in windows if row["window_start"] < at("00:00", 2)]))
+    scored = records(forest.with_scores(summaries(spark, windows), model))
+
+    def cumulative_shares(found: list[dict]) -> np.ndarray:
+        return np.histogram([row["anomaly_score"] for row in found], 200, (-1, 0))[0].cumsum() / len(found)
+
+    expected = []
+    for day, found in grouped((row | {"day": row["window_start"].date()} for row in scored), "day").items():
+        scores = np.array([row["anomaly_score"] for row in found])
+        drift = np.abs(cumulative_shares(found) - cumulative_shares(records(history))).max()
+        expected.append((day, len(found), scores.mean(), np.mean(scores < model.score_cut), drift))
+
+    result = rows(plans.forest_score_drift(spark, folder))
+
+    assert_same_rows(result, expected)
+    assert [row[-1] > 0.3 for row in result] == [False, False, True]
+
+
 def test_a_stream_is_scored_by_the_forest_of_the_days_before(spark, data_dir):
     days = grouped((row | {"day": row["landed_at"].date()} for row in input_records(data_dir, "vital_readings")), "day")
     newest = days.pop(max(days))

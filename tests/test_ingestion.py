@@ -123,7 +123,7 @@ def test_landed_lines_keep_all_the_fields_of_their_messages(spark, data_dir):
     for message in input_records(data_dir, "queue_messages"):
         if isinstance(sent := json_value(message["body"]), dict):
             identity = (sent.get(name) for name in ("patient_id", "timestamp", "device_id"))
-            expected.append((*(value if isinstance(value, str) else None for value in identity), ",".join(sorted(sent))))
+            expected.append((*(text if isinstance(text, str) else None for text in identity), ",".join(sorted(sent))))
         elif sent is not NOT_JSON:
             expected.append((None,) * 4)
 
@@ -234,11 +234,12 @@ def test_the_latest_version_of_each_reading_wins(spark, data_dir, tmp_path):
     resent = delivery(-1, body("tie", at(), device_id=None, timestamp="2024-02-28T12:00:00+02:00"), at())
     queued = [*input_records(data_dir, "queue_messages"), resent]
     folder = write_tables(tmp_path, vital_readings=stored, queue_messages=queued)
+    feeds = [("stored", "landed_at", stored), ("queue", "received_at", queued_readings(folder))]
     versions = [
         row
         | {vital: None for vital in VITALS if row[vital] != row[vital]}
         | {"event_time": instant(row["timestamp"]), "arrived_at": row[arrival], "origin": origin}
-        for origin, arrival, feed in [("stored", "landed_at", stored), ("queue", "received_at", queued_readings(folder))]
+        for origin, arrival, feed in feeds
         for row in filter(is_valid, feed)
     ]
 

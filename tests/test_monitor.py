@@ -53,7 +53,8 @@ def assert_batch_is_judged_on_its_own(batch: list[dict]) -> None:
 
 
 def test_a_backfill_stores_every_window_of_the_raw_files(spark, data_dir):
-    windows = run_sql(data_dir, "window_sliding_summary", vital_readings=table("vital_readings", raw_readings(data_dir)))
+    readings = table("vital_readings", raw_readings(data_dir))
+    windows = run_sql(data_dir, "window_sliding_summary", vital_readings=readings)
 
     result = monitoring.monitor_backfill(spark, data_dir)
 
@@ -65,7 +66,8 @@ def test_a_backfill_stores_every_window_of_the_raw_files(spark, data_dir):
 
 
 def test_a_stream_of_raw_files_stores_every_version_of_every_window(spark, data_dir):
-    versions = run_sql(data_dir, "stream_window_updates", vital_readings=table("vital_readings", raw_readings(data_dir)))
+    readings = table("vital_readings", raw_readings(data_dir))
+    versions = run_sql(data_dir, "stream_window_updates", vital_readings=readings)
 
     stored = records(with_typed_bounds(monitoring.monitor_raw_stream(spark, data_dir)))
 

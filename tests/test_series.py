@@ -12,8 +12,9 @@ from tests.build import at, summaries, window
 from tests.compare import assert_same_rows, rows
 from wardlight.functions.times import DAY, HOUR, MINUTE, SECOND, micros
 from wardlight.operators.keyed import exact_quantile, first_per_key, join_on, lookup_table
-from wardlight.operators.series import as_of, unbroken_runs, with_earlier_maximum, with_neighbours
+from wardlight.operators.series import as_of, dense_block, unbroken_runs, with_earlier_maximum, with_neighbours
 from wardlight.operators.triage import pages
+from wardlight.workspace import session_settings
 
 SCHEMA = pa.schema({"key": pa.string(), "time": pa.timestamp("us", "UTC"), "value": pa.float64()})
 
@@ -33,13 +34,17 @@ def frame(spark, points: list[tuple]):
     return spark.createDataFrame(pa.table(list(zip(*points, strict=True)), schema=SCHEMA))
 
 
-def test_neighbours_are_seen_across_the_edges_of_blocks(spark):
+@pytest.mark.parametrize(("tasks", "minutes"), [(8, 84), (500, 14.4), (10_000, 7)])
+def test_neighbours_are_seen_across_blocks_that_shrink_as_the_cluster_grows(spark, tasks, minutes):
     points, behind, ahead = series(1, MINUTE, 200), 7 * MINUTE, 3 * MINUTE
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        block = dense_block(spark, behind)
+    assert block == minutes * MINUTE
 
     def nearby(in_order):
         return {"total": F.sum("value").over(in_order.rangeBetween(-micros(behind), micros(ahead)))}
 
-    result = with_neighbours(frame(spark, points), ["key"], "time", nearby, block=HOUR, behind=behind, ahead=ahead)
+    result = with_neighbours(frame(spark, points), ["key"], "time", nearby, block=block, behind=behind, ahead=ahead)
 
     assert_same_rows(
         rows(result, "key", "time", "total"),
@@ -87,8 +92,8 @@ def test_quantiles_from_a_histogram_are_exact(spark, fraction, bucket_width):
 
     result = exact_quantile(frame(spark, points).groupBy("key", "value").count(), ["key"], fraction, bucket_width)
 
-    keys = {key for key, _, _ in points}
-    assert_same_rows(rows(result), [(key, np.quantile([v for k, _, v in points if k == key], fraction)) for key in keys])
+    values = {key: [v for k, _, v in points if k == key] for key, _, _ in points}
+    assert_same_rows(rows(result), [(key, np.quantile(found, fraction)) for key, found in values.items()])
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])

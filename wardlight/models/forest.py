@@ -21,7 +21,7 @@ from wardlight.operators.keyed import exact_quantile, join_on, lookup_table
 from wardlight.schema import FEATURES, WINDOW_KEY, record
 from wardlight.settings import FOREST, ForestSettings
 from wardlight.sources.parquet import read_or_empty
-from wardlight.workspace import Keep, materialize
+from wardlight.workspace import Keep, materialize, shuffle_tasks
 
 # The most rows of one group that are scored, or put in order, by a single task.
 ROWS_PER_TASK = 250_000
@@ -226,7 +226,7 @@ def detect_by_group(
         return pa.table([*own.columns, scores, np.full(len(scores), cut)], schema=arrow_schema)
 
     # Growing trees costs far more than the bytes suggest, so the task count is not left to adaptive execution.
-    tasks = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(summary.sparkSession)
     scored = (
         sized.where(is_scored)
         .withColumn("draw", _draw(settings.seed))

@@ -1,11 +1,13 @@
-"""Understanding the forest: where its cut lies, what it adds to the rules, and why it flags a window."""
+"""Understanding the forest: where its cut lies, what it adds, when it goes stale and why it flags a window."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.text import fill, one_decimal
+from wardlight.functions.times import utc_date
 from wardlight.models.forest import Forest, with_flags
 from wardlight.operators.population import PERCENTILE_ACCURACY
 from wardlight.operators.rules import RULES, Rule, breaks_a_rule, rule_name_or_none
@@ -42,6 +44,41 @@ def agreement(detected: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
+def score_drift(detected: DataFrame, training: DataFrame, bins: int = 200) -> DataFrame:
+    """For each date of ``detected``, how its scores compare with the same forest's on its ``training`` windows.
+
+    ``drift`` is the Kolmogorov-Smirnov distance between the two histograms of scores: 0 if they are alike, 1
+    if they do not overlap. Drift that lasts, or a flagged share far from the contamination, calls for a refit.
+    """
+    score_bin = F.floor((F.col("anomaly_score") + 1) * bins).cast("int").alias("bin")
+    counts = dict(training.where("is_scored").groupBy(score_bin).count().collect())
+    below = np.cumsum([0, *(counts.get(place, 0) for place in range(bins))])
+    share_below = F.lit(below / max(below[-1], 1))
+
+    day, count = Window.partitionBy("window_date"), F.col("count")
+    through, total = F.sum(count).over(day.orderBy("bin")), F.sum(count).over(day)
+    gap = F.greatest(
+        through / total - F.get(share_below, F.col("bin") + 1), F.get(share_below, "bin") - (through - count) / total
+    )
+    return (
+        detected.where("is_scored")
+        .groupBy(utc_date("window_start").alias("window_date"), score_bin)
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("anomaly_score").alias("sum"),
+            F.count_if("is_ml_anomaly").alias("hits"),
+        )
+        .withColumn("gap", gap)
+        .groupBy("window_date")
+        .agg(
+            F.sum(count).alias("scored_count"),
+            (F.sum("sum") / F.sum(count)).alias("mean_score"),
+            (F.sum("hits") / F.sum(count)).alias("flagged_share"),
+            F.max("gap").alias("drift"),
+        )
+    )
+
+
 def flag_reasons(
     scored: DataFrame, forest: Forest | None, rules: Sequence[Rule] = RULES, min_share: float = 0.2
 ) -> DataFrame:

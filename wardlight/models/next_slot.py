@@ -22,8 +22,8 @@ from wardlight.functions.times import DAY, floor_time, micros, micros_between, s
 from wardlight.models.evaluation import report, stable
 from wardlight.operators.rules import RULES, Rule, breaks_a_rule
 from wardlight.operators.series import with_neighbours
-from wardlight.operators.trends import SLOT
 from wardlight.schema import AGE_GROUPS, MEANS
+from wardlight.settings import SLOT
 from wardlight.workspace import materialize
 
 _KEY = ("patient_id", "slot_start")

@@ -6,7 +6,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import DAY, HOUR, floor_time, parse_instant, seconds_between, shift, utc_date
+from wardlight.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    micros,
+    micros_between,
+    parse_instant,
+    seconds_between,
+    shift,
+    utc_date,
+)
 from wardlight.functions.values import any_of, counted_where, nan_to_null
 from wardlight.operators.keyed import exact_quantile, lookup_table
 from wardlight.operators.readings import PLAUSIBLE_RANGES, latest_landing, valid_readings
@@ -14,7 +25,7 @@ from wardlight.operators.rules import RULES, Rule, breaks_a_rule, rule_name
 from wardlight.operators.series import as_of, unbroken_runs
 from wardlight.operators.windows import in_windows, merged_totals, totals, with_means
 from wardlight.schema import MEANS, READING, SERIES_KEY, VITALS, WINDOW_KEY
-from wardlight.settings import SLIDING, Windowing
+from wardlight.settings import SLIDING, SLOT, Windowing
 from wardlight.workspace import materialize
 
 
@@ -96,6 +107,37 @@ def blind_spells(summary: DataFrame, windowing: Windowing = SLIDING) -> DataFram
     )
 
 
+def stuck_spells(readings: DataFrame, min_span: timedelta = 2 * MINUTE, min_slots: int = 2) -> DataFrame:
+    """Spells in which a device's usable readings repeat one value of a vital, as no living body does.
+
+    A five-minute slot is stuck if its values are all equal and cover at least ``min_span``. A spell is a run
+    of at least ``min_slots`` such slots with the same value. Zero is left to `blind_spells`.
+    """
+    key = ["patient_id", "device_id"]
+
+    def steadiness(vital: str) -> Column:
+        measured_at = F.when(F.col(vital).isNotNull(), F.col("event_time"))
+        span = micros_between(F.min(measured_at), F.max(measured_at))
+        is_stuck = (F.min(vital) == F.max(vital)) & (span >= micros(min_span))
+        return F.struct(F.lit(vital).alias("vital"), F.when(is_stuck, F.min(vital)).alias("stuck_value"))
+
+    slots = (
+        readings.groupBy(*key, floor_time("event_time", SLOT).alias("slot_start"))
+        .agg(F.array(*map(steadiness, VITALS)).alias("vitals"))
+        .select(*key, "slot_start", F.inline("vitals"))
+        .where("stuck_value != 0")
+    )
+    runs = unbroken_runs(slots, [*key, "vital", "stuck_value"], "slot_start", SLOT)
+    return runs.where(F.col("run_length") >= min_slots).select(
+        *key,
+        "vital",
+        F.col("run_first").alias("spell_start"),
+        shift("run_last", SLOT).alias("spell_end"),
+        "stuck_value",
+        F.col("run_length").alias("slot_count"),
+    )
+
+
 def split_windows(
     readings: DataFrame, rules: Sequence[Rule] = RULES, windowing: Windowing = SLIDING
 ) -> DataFrame:

@@ -7,10 +7,11 @@ Each operation here also partitions by a block of time and then restores exactly
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY, period_number, shift
+from wardlight.workspace import shuffle_tasks
 
 
 def with_neighbours(
@@ -38,6 +39,15 @@ def with_neighbours(
     )
 
 
+def dense_block(spark: SparkSession, reach: timedelta) -> timedelta:
+    """The block for `with_neighbours` where a series may have any number of rows per minute.
+
+    Long blocks lend few rows. The more tasks a shuffle has, the shorter they get, down to ``reach``, so that
+    a few days of one busy series still occupy the whole cluster.
+    """
+    return max(reach, min(12 * reach, 5 * DAY / shuffle_tasks(spark)))
+
+
 def unbroken_runs(
     rows: DataFrame, key: Sequence[str], time: str, step: timedelta, greatest: Sequence[str] = ()
 ) -> DataFrame:

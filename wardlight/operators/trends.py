@@ -3,26 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    SECOND,
-    floor_time,
-    micros,
-    micros_between,
-    period_number,
-    utc_date,
-)
+from wardlight.functions.times import DAY, HOUR, SECOND, floor_time, micros, micros_between, period_number, utc_date
 from wardlight.operators.readings import by_vital
-from wardlight.operators.series import with_neighbours
+from wardlight.operators.series import dense_block, with_neighbours
 from wardlight.schema import MEANS, VITALS
-from wardlight.settings import LIMITS, Limits
-
-SLOT = 5 * MINUTE
+from wardlight.settings import LIMITS, SLOT, Limits
 
 
 def slot_means(readings: DataFrame, vitals: Sequence[str] = VITALS) -> DataFrame:
@@ -65,9 +53,9 @@ def beat_irregularity(
         .groupBy(*key, "event_time")
         .agg(F.avg("heart_rate").alias("heart_rate"))
     )
-    change = F.col("change")
+    change, block = F.col("change"), dense_block(readings.sparkSession, max_gap)
     return (
-        with_neighbours(instants, key, "event_time", step, block=20 * max_gap, behind=max_gap)
+        with_neighbours(instants, key, "event_time", step, block=block, behind=max_gap)
         .where(F.col("gap") <= micros(max_gap))
         .groupBy(*key, floor_time("event_time", SLOT).alias("slot_start"))
         .agg(
@@ -151,8 +139,9 @@ def range_times(readings: DataFrame, limits: Limits = LIMITS, hold: timedelta =
         )
 
     instants = readings.groupBy("patient_id", "event_time").agg(*(F.avg(vital).alias(vital) for vital in ranges))
+    block = dense_block(readings.sparkSession, hold)
     return (
-        with_neighbours(instants, ["patient_id"], "event_time", durations, block=12 * hold, ahead=hold)
+        with_neighbours(instants, ["patient_id"], "event_time", durations, block=block, ahead=hold)
         .groupBy("patient_id", utc_date("event_time").alias("event_date"))
         .agg(F.array(*(times(vital, *bounds) for vital, bounds in ranges.items())).alias("per_vital"))
         .select("patient_id", "event_date", F.inline("per_vital"))

@@ -5,13 +5,14 @@ shuffle, across micro-batches in the state store, and across age groups or arriv
 The window is part of every key, so a patient id with very many readings is spread over time.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import DAY, interval, period_number, shift
+from wardlight.functions.times import DAY, interval, micros, period_number, shift
 from wardlight.schema import MEANS, PEAKS, SERIES_KEY, VITALS
 from wardlight.settings import SLIDING, Windowing
 
@@ -31,9 +32,19 @@ _MEASURES = (*_MEANS, "reading_count", *(f"nanvl({peak}, NULL) AS {peak}" for pe
 
 
 def in_windows(readings: DataFrame, windowing: Windowing = SLIDING) -> DataFrame:
-    """One row for each valid reading and window that holds it, with ``window_start`` and ``window_end``."""
-    placed = readings.select("*", _event_window(windowing))
-    return placed.select(*readings.columns, *bounds(F.col("window.start"), windowing))
+    """One row for each valid reading and window that holds it, with ``window_start`` and ``window_end``.
+
+    These are the windows of Spark's ``window``, which would align the time anew for each of them.
+    """
+    slide = windowing.slide
+    steps_back = F.lit(list(range(math.ceil(windowing.length / slide))))
+    start = F.timestamp_micros((F.col("_last") - F.col("_back")) * micros(slide))
+    placed = (
+        readings.withColumn("_last", last_window("event_time", windowing))
+        .withColumn("_back", F.explode(steps_back))
+        .select(*readings.columns, *bounds(start, windowing))
+    )
+    return placed.where("event_time < window_end") if windowing.length % slide else placed
 
 
 def bounds(start: Column, windowing: Windowing = SLIDING) -> list[Column]:
@@ -80,7 +91,9 @@ def summarize(
     On a stream the watermark bounds the state: a reading is left out of windows that it has closed.
     """
     if readings.isStreaming:
-        groups = watermarked(readings, windowing.watermark_delay).groupBy(*key, _event_window(windowing, STATE_LEAD))
+        spans = (windowing.length, windowing.slide, STATE_LEAD % windowing.slide)
+        window = F.window("event_time", *map(interval, spans))
+        groups = watermarked(readings, windowing.watermark_delay).groupBy(*key, window)
         start = shift("window.start", -STATE_LEAD)
     else:
         # Grouping by the plain start lets later steps on the same key reuse this shuffle.
@@ -93,7 +106,3 @@ def watermarked(readings: DataFrame, delay: timedelta) -> DataFrame:
     """A stream ready for a stateful step: its ``event_time`` has a watermark, and is `STATE_LEAD` ahead."""
     ahead = readings.withColumn("event_time", shift("event_time", STATE_LEAD))
     return ahead.withWatermark("event_time", interval(delay))
-
-
-def _event_window(windowing: Windowing, lead: timedelta = timedelta(0)) -> Column:
-    return F.window("event_time", *map(interval, (windowing.length, windowing.slide, lead % windowing.slide)))

@@ -79,6 +79,15 @@ def forest_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest_audit.flag_reasons(scored, model)
 
 
+def forest_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far scores stray under a forest of the days before the newest, to tell when to refit."""
+    windows = materialize(_features(spark, data_dir))
+    is_history = F.col("window_start") < inputs.newest_day(spark, data_dir)
+    model, history = forest.train(windows.where(is_history))
+    scored = history.unionByName(forest.with_scores(windows.where(~is_history), model))
+    return forest_audit.score_drift(forest.with_flags(scored, model), history)
+
+
 def stream_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the newest day as a stream with a forest saved from the days before, so that scores compare."""
     folder = new_folder(spark, "saved-forest")

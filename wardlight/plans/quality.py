@@ -22,6 +22,11 @@ def sensor_blind_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.blind_spells(inputs.sliding_windows(spark, data_dir))
 
 
+def stuck_sensor_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a device repeats one value of a vital, which can hide any change from the rules."""
+    return quality.stuck_spells(inputs.usable(spark, data_dir))
+
+
 def split_age_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows split because a patient's reported age group changed, with the finding once they are joined."""
     return quality.split_windows(inputs.valid(spark, data_dir))

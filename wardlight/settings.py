@@ -8,6 +8,9 @@ TRIGGER_INTERVAL = timedelta(seconds=30)
 FILES_PER_TRIGGER = 10
 RECORDS_PER_FILE = 100
 
+# Trends and predictions look at time in steps of this length.
+SLOT = timedelta(minutes=5)
+
 # A forest has fewer than two nodes per sampled row, so this bounds both the rows that one task fits
 # on and the model that every scoring task receives.
 MAX_FOREST_POOL = 1_000_000

@@ -41,12 +41,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, where the storage allows it."""
-    storage, location = _locate(spark, path)
-    storage.setTimes(location, epoch_millis, -1)
-
-
 def uri(spark: SparkSession, path: str) -> str:
     """``path`` as a full, percent-encoded URI, which means the same on every machine."""
     storage, location = _locate(spark, path)

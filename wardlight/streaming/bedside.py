@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Tim
 from wardlight.schema import VITALS, record
 from wardlight.sources.parquet import KeyedTable
 from wardlight.streaming.queries import Trigger, start_query
-from wardlight.workspace import caching
+from wardlight.workspace import caching, fenced
 
 _BOARD = record(
     patient_id=StringType(),
@@ -56,8 +56,8 @@ class BedsideBoard:
 
     def _merge(self, changed: DataFrame, _batch_id: int) -> None:
         with caching() as keep:
-            # Spark 4.1 cannot cache a batch that claims a sort order. This drops the claim and moves nothing.
-            self._table.upsert(keep(changed.coalesce(2**31 - 1)))
+            # Spark 4.1 cannot cache a batch that claims a sort order.
+            self._table.upsert(keep(fenced(changed)))
 
     @property
     def _table(self) -> KeyedTable:

@@ -16,6 +16,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` until the block ends. A streaming query copies them as it starts, and keeps them."""
@@ -61,6 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """``rows`` where they are, behind a step that moves nothing but ends Spark's fused code and sort order."""
+    return rows.coalesce(2**31 - 1)
+
+
 @contextmanager
 def caching() -> Iterator[Keep]:
     """Cache DataFrames until the block ends, for micro-batches, which should leave no files behind."""
