@@ -7,6 +7,7 @@ from tests.compare import rows
 from wardlight.cli import main
 from wardlight.plans.catalog import QUERIES
 from wardlight.sources.publishers import FolderPublisher
+from wardlight.sources.stores import DailyRecordTable
 from wardlight.streaming.monitor import Monitor
 
 
@@ -46,6 +47,39 @@ def test_a_backfill_can_use_a_trained_forest_and_leave_its_alerts_for_later(spar
     assert rows(FolderPublisher(spark, f"{monitor.folder}/published").received(spark), "alert_id") == alert_ids
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "row_count"),
+    [
+        (["follow", "live-windows", "--slide=5min"], "settled", 1),
+        (["follow", "closed-windows"], "windows", 5),
+        (["follow", "late-readings"], "late", 1),
+        (["follow", "bedside-board"], "board", 2),
+        (["follow", "wear-sessions"], "closed", 1),
+        (["archive"], "section=readings", 3),
+    ],
+)
+def test_side_tables_keep_up_with_the_raw_folder(spark, tmp_path, command, table, row_count):
+    (tmp_path / "raw").mkdir()
+    files = {"first.json": f"{body('a', at())}\n{body('a', at('11:00'))}", "late.json": body("b", at("09:00"))}
+    timing = ["--once"] if command[0] == "follow" else []
+
+    for name, content in files.items():
+        (tmp_path / "raw" / name).write_text(content)
+        main([*command, *timing, f"--raw={tmp_path}/raw", f"--output={tmp_path}/out"])
+
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == row_count
+
+
+def test_daily_records_are_loaded_one_landing_date_at_a_time(spark, tmp_path):
+    readings = [reading("a", at(), landed_at=at("00:00", day=day)) for day in (1, 2, 2, 3)]
+    folder = write_tables(tmp_path, vital_readings=readings)
+
+    for date in ("2024-02-29", "2024-03-01", "2024-03-01"):
+        main(["records", f"--data={folder}", f"--date={date}", f"--output={tmp_path}/records"])
+
+    assert rows(DailyRecordTable(spark, f"{tmp_path}/records").read(), "reading_count") == [(3,)]
+
+
 def test_queries_are_listed_and_can_be_run(spark, tmp_path, capsys):
     folder = write_tables(tmp_path, vital_readings=[reading("a", at())])
 

@@ -10,7 +10,11 @@ ROWS_WITHOUT_INPUT = {"rule_limit_sweep": 126, "watermark_delay_sweep": 9}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, tmp_path, name):
+def test_query_runs_on_empty_tables_and_leaves_the_session_as_it_was(spark, tmp_path, name):
+    settings = spark.conf.getAll
+
     result = QUERIES[name](spark, write_tables(tmp_path))
 
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert spark.conf.getAll == settings
+    assert not spark.streams.active

@@ -1,10 +1,13 @@
 """The whole monitor: what it stores and sends, and what a failure leaves behind."""
 
+import os
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.build import Feed, at, data_files, forget_last_commit, landed, reading, table
@@ -197,6 +200,36 @@ def test_failing_fast_lets_the_publishers_error_reach_the_caller(spark, monitor)
     assert monitor.outbox.alerts.read().count() == 2
 
 
+def test_alerts_survive_a_task_that_dies_while_publishing(spark, monitor):
+    recorder = monitor.publisher
+
+    def die_after_publishing(*alert: str) -> None:
+        with recorder:
+            recorder(*alert)
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    replace(monitor, publisher=die_after_publishing).backfill(landed(spark, WARD[:2]))
+
+    ((alert_id, status),) = rows(monitor.outbox.deliveries.read(), "alert_id", "status")
+    assert status == "sent"
+    assert rows(recorder.received(spark), "alert_id") == [(alert_id,)] * 2
+
+
+def test_a_batch_whose_cache_is_lost_is_computed_again_without_counting_twice(spark, monitor, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlight.streaming.monitor.caching", lambda: nullcontext(lambda uncached: uncached))
+    feed = Feed(spark, tmp_path)
+
+    for _ in range(2):
+        feed.add(*(reading(f"patient {n}", at(), heart_rate=60.0 + n * n) for n in range(6)))
+        await_all(monitor.start(feed.stream))
+
+    assert rows(monitor.store.latest(), "reading_count", "stored_versions") == [(2, 2)] * 6
+    assert rows(monitor.counters.read(), "scored_count", "model_hits") == [(6, 1)] * 2
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        monitor.backfill(landed(spark, WARD))
+
+
 def test_a_trained_forest_judges_even_a_lone_window(spark, monitor):
     history = [reading("a", at(minutes=5 * n), heart_rate=70.0 + n % 9, glucose=95.0 + n % 11) for n in range(99)]
     history += [reading("b", at(minutes=5 * n), heart_rate=110.0 + n, glucose=170.0 + n) for n in range(3)]

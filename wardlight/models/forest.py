@@ -103,7 +103,7 @@ class Forest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest as a new Parquet table of `NODES`."""
         heap = _to_heap(self.trees)
-        depth = np.log2(heap["position"].to_numpy() // self.trees.count).astype(np.int32)
+        depth = self.trees.depth_of(heap["position"].to_numpy())
         features, is_inner = F.lit(list(self.features)), F.col("feature") != LEAF
         described = {
             "tree_id": F.expr(f"int(shiftright(position, depth) - {self.trees.count})"),
@@ -183,11 +183,11 @@ def train(
     if forest is None:
         return None, with_scores(summary, None)
     scored = keep(with_scores(summary, forest))
-    scores = scored.where("is_scored").select(F.col("anomaly_score").alias("value"))
+    scores = scored.where("is_scored").selectExpr("anomaly_score AS value", "1 AS count")
     if forest.training_windows <= ROWS_PER_TASK:
         cut = scores.agg(F.percentile("value", settings.contamination))
     else:
-        cut = exact_quantile(scores.groupBy("value").count(), [], settings.contamination, _SCORE_BUCKET)
+        cut = exact_quantile(scores, [], settings.contamination, _SCORE_BUCKET, keep)
     return replace(forest, score_cut=cut.first()[0]), scored
 
 
@@ -245,8 +245,8 @@ def detect_by_group(
     )
     if not sizes.where(F.col("group_size") > shard_size).isEmpty():
         scored = materialize(scored)
-        counts = scored.where(F.isnan("cut")).groupBy(*group, F.col("anomaly_score").alias("value")).count()
-        cuts = materialize(exact_quantile(counts, group, settings.contamination, _SCORE_BUCKET))
+        scores = scored.where(F.isnan("cut")).selectExpr(*group, "anomaly_score AS value", "1 AS count")
+        cuts = materialize(exact_quantile(scores, group, settings.contamination, _SCORE_BUCKET))
         scored = join_on(scored, lookup_table(cuts), group, "left").withColumn("cut", F.nanvl("cut", "quantile"))
     unscored = with_flags(with_scores(sized.where(~is_scored).select(*columns), None), None)
     return unscored.unionByName(

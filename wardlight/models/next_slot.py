@@ -53,7 +53,8 @@ def _with_adjacent(slots: DataFrame, column: str) -> DataFrame:
 
 def _inputs(features: Sequence[str]) -> Column:
     """An array of the given expressions, in which a missing value is 0."""
-    return F.expr(f"array({', '.join(f'coalesce(double({feature}), 0D)' for feature in features)}) AS inputs")
+    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
+    return F.expr(f"array({values}) AS inputs")
 
 
 def _split(examples: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +68,7 @@ def breach_examples(readings: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
         readings,
         [
             *(f"avg({vital}) AS {mean}" for vital, mean in MEANS.items()),
-            *(f"avg({vital}) FILTER (WHERE {_IS_RECENT}) AS recent_{mean}" for vital, mean in MEANS.items()),
+            *(f"nanvl(avg(if({_IS_RECENT}, {vital}, NULL)), NULL) AS recent_{mean}" for vital, mean in MEANS.items()),
             *(f"avg(int(age_group <=> '{group}')) AS {group}" for group in AGE_GROUPS),
             "count(coalesce(heart_rate, glucose, bp_systolic)) AS measured",
         ],

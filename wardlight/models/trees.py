@@ -60,30 +60,28 @@ class Trees:
             drawn = np.concatenate([random.choice(len(pool), sample_size, replace=False) for _ in range(count)])
         else:
             drawn = np.tile(np.arange(len(pool)), count)
-        points = _without_noise(pool)[drawn]
-        position = np.repeat(np.arange(count, 2 * count), trees.sample_size)
+        pool, position = _without_noise(pool), np.repeat(np.arange(count, 2 * count), trees.sample_size)
         feature_draw, split_draw = random.random((2, len(trees.size) // 2))
+        trees.size[count : 2 * count] = trees.sample_size
 
-        for depth in range(trees.max_depth + 1):
-            order = np.argsort(position, kind="stable")
-            position, points = position[order], points[order]
-            nodes, starts, sizes = np.unique(position, return_index=True, return_counts=True)
-            trees.size[nodes] = sizes
-            if depth == trees.max_depth or not len(nodes):
-                break
+        for _ in range(trees.max_depth):
+            crowded = np.flatnonzero(trees.size[position] > 1)
+            crowded = crowded[np.argsort(position[crowded])]
+            position, drawn = position[crowded], drawn[crowded]
+            starts, points = np.flatnonzero(np.diff(position, prepend=0)), pool.take(drawn, axis=0)
             low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
             choices = np.cumsum(high > low, axis=1)
             inner = np.flatnonzero(choices[:, -1])
-            nodes, choices = nodes[inner], choices[inner]
+            nodes, choices = position[starts[inner]], choices[inner]
             feature = np.argmax(choices > (feature_draw[nodes] * choices[:, -1])[:, None], axis=1)
             low, high, weight = low[inner, feature], high[inner, feature], split_draw[nodes]
             trees.feature[nodes] = feature
             trees.split[nodes] = np.clip(low * (1 - weight) + high * weight, low, np.nextafter(high, low))
 
-            moving = np.flatnonzero(trees.feature[position] != LEAF)
-            position = position[moving]
-            position = 2 * position + (points[moving, trees.feature[position]] > trees.split[position])
-            points = points[moving]
+            moving = trees.feature[position] != LEAF
+            position, drawn = position[moving], drawn[moving]
+            position = 2 * position + (pool[drawn, trees.feature[position]] > trees.split[position])
+            np.add.at(trees.size, position, np.int32(1))
         return trees
 
     @property
@@ -91,14 +89,17 @@ class Trees:
         """The depth at which growth stops; roots have depth 0."""
         return (self.sample_size - 1).bit_length()
 
+    def depth_of(self, position: np.ndarray) -> np.ndarray:
+        """The depth of the nodes at these heap positions."""
+        return np.log2(position // self.count).astype(np.int32)
+
     def scores(self, points: np.ndarray) -> np.ndarray:
         """The anomaly score of each row, in [-1, 0). The sooner a row is isolated, the lower it scores."""
         # A leaf has an infinite split and so passes its rows on to the left, down to the last level.
-        path = np.zeros(self.count << self.max_depth, np.int64)
-        for depth in range(self.max_depth + 1):
-            level = slice(self.count << depth, self.count << (depth + 1))
-            leaves = np.flatnonzero((self.size[level] > 0) & (self.feature[level] == LEAF))
-            path[leaves << (self.max_depth - depth)] = int(depth / _PATH_UNIT) + _unbuilt_path(self.size[level][leaves])
+        leaves = np.flatnonzero((self.size > 0) & (self.feature == LEAF))
+        depth = self.depth_of(leaves)
+        path = np.zeros(len(self.size), np.int64)
+        path[leaves << (self.max_depth - depth)] = depth / _PATH_UNIT + _unbuilt_path(self.size[leaves])
 
         points, feature = _without_noise(points), np.maximum(self.feature, 0).astype(np.intp)
         total = np.empty(len(points), np.int64)
@@ -109,5 +110,5 @@ class Trees:
             for _ in range(self.max_depth):
                 goes_right = values.take(feature.take(position) + row_starts) > self.split.take(position)
                 position = position + position + goes_right
-            total[start : start + len(rows)] = path.take(position - len(path)).sum(axis=0)
+            total[start : start + len(rows)] = path.take(position).sum(axis=0)
         return -np.exp2(-total / (self.count * _unbuilt_path(np.array(self.sample_size))))

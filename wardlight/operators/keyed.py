@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from wardlight.functions.values import all_of
+from wardlight.workspace import Keep, materialize
 
 # The largest table, in bytes, that is sent to every executor.
 BROADCAST_LIMIT = 32 * 2**20
@@ -20,7 +21,12 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
 
 
 def lookup_table(table: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """A flat table that is cheap to read, measured and marked as the small side of a join.
+    """A flat table that is cheap to read, marked with its `join_strategy` as the small side of a join."""
+    return table.hint(join_strategy(table, limit))
+
+
+def join_strategy(table: DataFrame, limit: int = BROADCAST_LIMIT) -> str:
+    """Measure a flat table, and return the hint with which to join it to a larger one.
 
     Up to ``limit`` bytes it is broadcast, so the large side stays where it is and its hot keys do no harm.
     Beyond that both sides are shuffled, and adaptive execution splits the hot keys over several tasks.
@@ -31,7 +37,7 @@ def lookup_table(table: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
         if isinstance(field.dataType, StringType | BinaryType)
     ]
     size = table.agg(F.sum(sum(lengths, F.lit(16 * len(table.columns))))).first()[0]
-    return table.hint("broadcast" if (size or 0) <= limit else "merge")
+    return "broadcast" if (size or 0) <= limit else "merge"
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -43,16 +49,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def exact_quantile(counts: DataFrame, key: Sequence[str], fraction: float, bucket_width: float) -> DataFrame:
-    """Each key's linearly interpolated ``quantile``, from the ``count`` of each distinct ``value``.
+def exact_quantile(
+    counts: DataFrame, key: Sequence[str], fraction: float, bucket_width: float, keep: Keep = materialize
+) -> DataFrame:
+    """Each key's linearly interpolated ``quantile``, from rows that stand for ``count`` copies of a ``value``.
 
-    Spark's ``percentile`` gathers all values of a key in one task. Here a histogram finds the one or
-    two buckets that hold the wanted ranks, and only the values in those buckets are put in order.
+    Spark's ``percentile`` gathers all values of a key in one task. Here a first pass builds a histogram, which
+    finds the one or two buckets that hold the wanted ranks. A second puts only their distinct values in order.
     """
     bucketed = counts.withColumn("bucket", F.floor(F.col("value") / bucket_width))
     whole_key = Window.partitionBy(*key)
     position, before = F.col("position"), F.col("before")
-    wanted_buckets = (
+    wanted_buckets = keep(
         bucketed.groupBy(*key, "bucket")
         .agg(F.sum("count").alias("size"))
         .withColumns(
@@ -64,8 +72,11 @@ def exact_quantile(counts: DataFrame, key: Sequence[str], fraction: float, bucke
         .where((before <= F.ceil(position)) & (before + F.col("size") > F.floor(position)))
     )
     in_bucket = Window.partitionBy(*key, "bucket").orderBy("value")
-    ranked = join_on(bucketed, wanted_buckets, [*key, "bucket"]).withColumn(
-        "through", before + F.sum("count").over(in_bucket)
+    ranked = (
+        join_on(bucketed, lookup_table(wanted_buckets), [*key, "bucket"])
+        .groupBy(*key, "bucket", "before", "position", "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("through", before + F.sum("count").over(in_bucket))
     )
     low = F.min(F.when(F.col("through") > F.floor(position), F.col("value")))
     high = F.min(F.when(F.col("through") > F.ceil(position), F.col("value")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import HOUR, floor_time, utc_date
 from wardlight.functions.values import is_finite, varies
-from wardlight.operators.keyed import join_on
+from wardlight.operators.keyed import join_on, join_strategy
 from wardlight.operators.quality import landing_delay
 from wardlight.operators.readings import by_vital
 from wardlight.operators.rules import RULES, Rule
@@ -169,9 +169,10 @@ def clipped_ranges(readings: DataFrame, deviations: float = 3, max_passes: int =
         F.min(value).alias("keep_from"),
         F.max(value).alias("keep_to"),
     )
-    settled = []
+    # Groups only ever drop out, so their table is measured once.
+    strategy, settled = join_strategy(changing), []
     for passes in range(max_passes + 1):
-        remaining = join_on(counts, changing, key).where("value BETWEEN keep_from AND keep_to")
+        remaining = join_on(counts, changing.hint(strategy), key).where("value BETWEEN keep_from AND keep_to")
         state = materialize(remaining.groupBy(*key).agg(F.lit(passes).alias("rounds"), *statistics))
         settled.append(state if passes == max_passes else state.where("NOT has_outliers"))
         changing = state.where("has_outliers").selectExpr(

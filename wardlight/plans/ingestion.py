@@ -10,7 +10,7 @@ from wardlight.plans import inputs
 from wardlight.schema import READING
 from wardlight.sources.archive import Archive
 from wardlight.sources.parquet import write_and_read
-from wardlight.sources.raw_files import read_raw, restore_files, stream_raw
+from wardlight.sources.raw_files import pooled_listings, read_raw, restore_files, stream_raw
 from wardlight.sources.stores import reading_table, reading_versions
 from wardlight.sources.tables import read_table, stream_table
 from wardlight.streaming.admission import AdmissionLog, limit_for_backlog
@@ -98,7 +98,8 @@ def stream_file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "admission")
     file_limit = limit_for_backlog(restore_files(read_table(spark, data_dir, "raw_files"), f"{folder}/raw"))
     log = AdmissionLog(stream_raw(spark, f"{folder}/raw", file_limit), folder)
-    await_all(log.start())
+    with pooled_listings(spark):
+        await_all(log.start())
     return log.read().withColumn("file_limit", F.lit(file_limit))
 
 

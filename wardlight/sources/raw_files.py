@@ -3,6 +3,7 @@
 import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.messages import with_reading_fields
 from wardlight.settings import FILES_PER_TRIGGER
 from wardlight.sources import folders
+from wardlight.workspace import session_settings
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -19,8 +21,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank ``line`` under ``folder``, with its ``file_path`` relative to it."""
-    _pool_listings(spark)
-    return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
+    with pooled_listings(spark):
+        return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +34,6 @@ def stream_raw(
     spark: SparkSession, folder: str, files_per_trigger: int | None = FILES_PER_TRIGGER
 ) -> DataFrame:
     """`read_raw` as a stream that takes each file once, oldest first. ``None`` admits all waiting files."""
-    _pool_listings(spark)
     # By default Spark would silently pass over a file that is a week older than the newest one.
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
     if files_per_trigger:
@@ -40,10 +41,13 @@ def stream_raw(
     return with_reading_fields(_lines(reader.text(folder), folder), "line")
 
 
-def _pool_listings(spark: SparkSession) -> None:
-    """Look files up in two tasks per core, unless the session has its own number. Spark would start one per file."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+def pooled_listings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, look files up in two tasks per core, unless the session names its own number.
+
+    Spark would start one task for each file, and a stream does so in every batch.
+    """
+    tasks = spark.conf.get(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    return session_settings(spark, {_LISTING_TASKS: tasks})
 
 
 def _lines(text: DataFrame, folder: str) -> DataFrame:

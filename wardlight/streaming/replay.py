@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.sources import folders
-from wardlight.sources.raw_files import restore_files, stream_raw
+from wardlight.sources.raw_files import pooled_listings, restore_files, stream_raw
 from wardlight.streaming.queries import Trigger, await_all
 from wardlight.workspace import new_folder
 
@@ -50,8 +50,9 @@ class Replay:
         """Run the query that ``start`` makes once per part; return the part's name for a row's ``batch_id``."""
         part_of_batch = {}
         while part := self.release_next():
-            query = start(None)
-            await_all(query)
+            with pooled_listings(self._spark):
+                query = start(None)
+                await_all(query)
             part_of_batch |= {progress["batchId"]: part for progress in query.recentProgress}
         names = [part_of_batch.get(batch_id) for batch_id in range(max(part_of_batch, default=0) + 1)]
         return F.get(F.lit(names), F.col("batch_id").cast("int"))
