@@ -2,14 +2,17 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.build import write_tables
 from tests.compare import input_records
 from tests.odd_rows import ODD_ROWS
+from wardlight.plans.catalog import QUERIES
 from wardlight.sources.tables import SCHEMAS
 
 
@@ -27,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tests are too short to gain from the optimising compiler, or to afford tracing every column to its line.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Lets sessions and restarted streams share their generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -51,3 +56,17 @@ def data_dir(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory:
     source = data_root / request.config.getoption("--data-set")
     tables = {name: [*input_records(source, name), *ODD_ROWS[name]] for name in SCHEMAS}
     return write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture(scope="module")
+def query_runs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """The session and result of each query that the module's tests name. Small queries mostly wait, so they overlap."""
+
+    def run(name: str) -> tuple[SparkSession, pa.Table]:
+        session = spark.newSession()
+        return session, QUERIES[name](session, data_dir).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -9,12 +9,15 @@ from wardlight.plans.catalog import QUERIES
 ROWS_WITHOUT_INPUT = {"rule_limit_sweep": 126, "watermark_delay_sweep": 9}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables_and_leaves_the_session_as_it_was(spark, tmp_path, name):
-    settings = spark.conf.getAll
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
 
-    result = QUERIES[name](spark, write_tables(tmp_path))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables_and_leaves_its_session_as_it_was(spark, query_runs, name):
+    session, result = query_runs[name].result()
 
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert spark.conf.getAll == settings
-    assert not spark.streams.active
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert session.conf.getAll == spark.newSession().conf.getAll
+    assert not session.streams.active

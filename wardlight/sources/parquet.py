@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,33 +84,35 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._stored().drop(self.partition_column)
+        return read_or_empty(self.spark, self.path, self.schema).drop(self.partition_column)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and update known ones. ``changes`` is read twice, so it should be cheap to read."""
         rows = changes.withColumn(self.partition_column, self.partition_value).select(*self.schema.names)
-        if folders.exists(self.spark, self.path):
-            rows = rows.unionByName(partitions_touched(self._stored(), rows, self.partition_column))
-        winners = first_per_key(rows, self.key, [F.desc_nulls_last(column) for column in self.precedence])
+        versions = rows.unionByName(read_touched(self.path, self.schema, self.partition_column, rows))
+        winners = first_per_key(versions, self.key, [F.desc_nulls_last(column) for column in self.precedence])
         replace_partitions(winners, self.path, self.partition_column)
 
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.schema)
 
-
-def partitions_touched(table: DataFrame, changes: DataFrame, partition_column: str) -> DataFrame:
-    """The rows of ``table`` in the partitions that ``changes`` fall in."""
-    return table.where(F.col(partition_column).isin(_partition_names(changes, partition_column)))
+def read_touched(path: str, schema: StructType, partition_column: str, changes: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that ``changes`` fall in. The files of the others are not even listed."""
+    spark = changes.sparkSession
+    stored = folders.matching(spark, f"{path}/{partition_column}=*")
+    changed = _partition_names(changes, partition_column) if stored else set()
+    touched = [folder for folder in stored if unquote(folder.rpartition("=")[2]) in changed]
+    if not touched:
+        return _empty(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*touched).select(*schema.names)
 
 
 def each_partition(table: DataFrame, partition_column: str) -> Iterator[DataFrame]:
-    """The partitions of a stored table, in order."""
-    for name in _partition_names(table, partition_column):
-        yield table.where(F.col(partition_column) == name)
+    """The partitions of a stored table, in the order of their names."""
+    kind = table.schema[partition_column].dataType
+    for name in sorted(_partition_names(table, partition_column)):
+        yield table.where(F.col(partition_column) == F.lit(name).cast(kind))
 
 
-def _partition_names(rows: DataFrame, partition_column: str) -> list[Column]:
-    """The distinct values as literals. They travel as text, since Python's dates end at the year 9999."""
-    kind = rows.schema[partition_column].dataType
+def _partition_names(rows: DataFrame, partition_column: str) -> set[str]:
+    """The distinct values, one per folder. They travel as text, since Python's dates end at the year 9999."""
     names = rows.select(partition_column).distinct().select(F.col(partition_column).cast("string"))
-    return [F.lit(name).cast(kind) for (name,) in sorted(names.collect())]
+    return {name for (name,) in names.collect()}

@@ -52,7 +52,7 @@ class LiveWindows:
             if batch_id > 0:
                 path = f"{self.folder}/open/parity={(batch_id - 1) % 2}"
                 before = read_or_empty(changed.sparkSession, path, changed.schema)
-                current = current.unionByName(join_on(before, changed, WINDOW_KEY, "left_anti"))
+                current = keep(current.unionByName(join_on(before, changed, WINDOW_KEY, "left_anti")))
             start = F.unix_micros("window_start")
             newest_start = current.agg(F.max(start)).first()[0]
             if newest_start is None:
