@@ -8,19 +8,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlight.functions.times import interval
-from wardlight.workspace import is_local, session_settings
+from wardlight.workspace import session_settings
 
 logger = logging.getLogger(__name__)
 
 # How often a query looks for new input. With ``None`` it works off what is waiting and then stops.
 Trigger = timedelta | None
 
-# On a cluster, state may outgrow the executors' heaps. A session's own values take precedence.
-CLUSTER_STATE_STORE = {
+# A batch that works off a backlog opens more windows than a heap can hold. A session's own values win.
+STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = threading.Lock()
@@ -41,9 +42,8 @@ def start_query(
         "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
         # Merging sessions within each task first keeps a busy key's readings out of the shuffle.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **{name: spark.conf.get(name, value) for name, value in STATE_STORE.items()},
     }
-    if not is_local(spark):
-        settings |= {name: spark.conf.get(name, value) for name, value in CLUSTER_STATE_STORE.items()}
     timing = {"availableNow": True} if trigger is None else {"processingTime": interval(trigger)}
     with _starting, session_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
