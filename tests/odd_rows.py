@@ -30,11 +30,14 @@ BODIES = [
     body('quote " colon : \\   \N{PILL}', at(), Heart_Rate=1, extra={"patient_id": "nested"}, **{"": 0}),
     body("repeated name", at())[:-1] + ', "heart_rate": 130, "device_id": 5}',
     body("repeated and mistyped", at())[:-1] + ', "heart_rate": "130"}',
+    body("repeated and empty", at())[:-1] + ', "heart_rate": null, "glucose": "", "device_id": null}',
+    body("repeated and null", at())[:-1] + ', "heart_rate": null}',
     body("quoted infinity", at(), glucose="-Infinity"),
     body("outer brace missing", at(), extra={"a": 1})[:-1],
     body("one brace too many", at()) + "}",
     body("trailing comma", at())[:-1] + ",}",
     body("own checksum", at(), _checksum="0", _fault="none") + " }",
+    body("tab for a quote", at()).replace('adult"', "adult\t"),
     body("own fault", at(), _fault="none"),
     f" {body('padded', at())} ",
 ]

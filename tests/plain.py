@@ -32,8 +32,11 @@ def reading_fields(text: str) -> dict:
     for name in fields.keys() & (sent if isinstance(sent, dict) else ()):
         if name in VITALS:
             fields[name] = float(sent[name]) if type(sent[name]) in (int, float) else None
-        else:
-            fields[name] = sent[name] if isinstance(sent[name], str | None) else json.dumps(sent[name])
+        elif isinstance(sent[name], str):
+            # UTF-8 cannot hold half of a surrogate pair, which becomes a question mark.
+            fields[name] = sent[name].encode(errors="replace").decode()
+        elif sent[name] is not None:
+            fields[name] = json.dumps(sent[name])
     return fields
 
 

@@ -1,6 +1,7 @@
 """Decoding, landing and archiving, checked against Python's own JSON parser. Keys are made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -11,13 +12,14 @@ from tests.build import Feed, at, body, data_files, delivery, forget_last_commit
 from tests.compare import assert_same_rows, grouped, input_records, records, rows
 from tests.odd_rows import BODIES
 from tests.plain import NOT_JSON, instant, is_valid, json_value, queued_readings, raw_readings, reading_fields
-from wardlight.operators.messages import open_sealed
+from wardlight.functions import json_text
+from wardlight.operators.messages import open_sealed, with_all_fields, with_reading_fields
 from wardlight.plans import ingestion, recovery
 from wardlight.schema import READING, VITALS
 from wardlight.sources.archive import Archive
 from wardlight.sources.raw_files import restore_files, stream_raw
 from wardlight.streaming.admission import AdmissionLog
-from wardlight.streaming.landing import Landing
+from wardlight.streaming.landing import Landing, records_for_backlog
 from wardlight.streaming.queries import await_all
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
@@ -29,6 +31,24 @@ def test_decoding_keeps_exactly_the_bodies_that_are_one_object(spark, data_dir):
     assert_same_rows(rows(ingestion.decode_messages(spark, data_dir)), rows(objects, "receipt_id", *READING.names))
 
 
+def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    # Each made-up body has up to three characters replaced by a piece of JSON syntax.
+    chance, pieces = random.Random(5), [*'{}[]",:\\ \n-.e0', "", "null", "NaN", '"}', "\N{PILL}"]
+    texts = []
+    for text in chance.choices([text for text in BODIES if text], k=5000):
+        place = chance.choice([0, len(text) - 1, *(chance.randrange(len(text)) for _ in range(8))])
+        texts.append(text[:place] + chance.choice(pieces) + text[place + chance.randrange(4) :])
+    messages = frame(spark, "queue_messages", (delivery(n, text) for n, text in enumerate(texts)))
+
+    result = with_all_fields(with_reading_fields(messages)).withColumn("is_json", json_text.is_json(F.col("body")))
+
+    for row in records(result.withColumn("fields", F.map_keys("fields"))):
+        sent = json_value(row["body"])
+        assert (row["is_json"], row["is_object"]) == (sent is not NOT_JSON, isinstance(sent, dict)), row["body"]
+        assert set(row["fields"]) == set(sent) if row["is_object"] else row["fields"] is None, row["body"]
+        assert repr([row[name] for name in READING.names]) == repr(list(reading_fields(row["body"]).values()))
+
+
 def test_every_unusable_message_is_quarantined_with_its_first_fault(spark, data_dir):
     def reason(message: dict) -> str:
         faults = {
@@ -150,6 +170,10 @@ def test_landing_limits_file_size_and_takes_each_delivery_once(spark, tmp_path):
     assert rows(landing.quarantined(), "receipt_id", "body") == [(10, "not JSON")]
 
 
+def test_files_grow_only_for_a_backlog_that_would_flood_the_store():
+    assert [records_for_backlog(waiting) for waiting in (0, 100_000, 500_001, 10**12)] == [100, 100, 501, 1_000_000]
+
+
 def test_a_restarted_landing_accounts_for_every_delivery(spark, data_dir):
     messages = input_records(data_dir, "queue_messages")
     times = [message["received_at"] for message in messages]
@@ -213,16 +237,18 @@ def test_the_archive_accounts_for_every_line(spark, data_dir):
     assert_same_rows(rows(ingestion.archive_raw_files(spark, data_dir)), expected)
 
 
-def test_archiving_again_changes_nothing_and_keeps_the_text_of_bad_lines(spark, tmp_path):
-    (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "one.json").write_text(f"{body('a', at(), heart_rate=999)}\nnot JSON\r\n")
+def test_raw_folders_add_up_in_the_archive_and_a_repeat_changes_nothing(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
+    for name in "ab":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "one.json").write_text(f"{body(name, at(), heart_rate=999)}\nnot JSON {name}\r\n")
 
-    archive.compact(str(tmp_path / "raw"))
-    archive.compact(str(tmp_path / "raw"))
+    for name in ("a", "b", "a/"):
+        archive.compact(f"{tmp_path}/{name}")
 
-    assert rows(archive.readings(), "file_path", "heart_rate", "event_time") == [("one.json", 999.0, at())]
-    assert rows(archive.quarantined()) == [("one.json", "not JSON")]
+    assert rows(archive.readings(), "patient_id", "heart_rate", "event_time") == [(name, 999.0, at()) for name in "ab"]
+    assert rows(archive.quarantined(), "file_path", "line") == [("one.json", f"not JSON {name}") for name in "ab"]
+    assert rows(archive.inventory(), "line_count", "file_count") == [(2, 2)] * 2
 
 
 def test_the_latest_version_of_each_reading_wins(spark, data_dir, tmp_path):

@@ -1,15 +1,15 @@
 """Strict JSON handling on top of ``from_json``.
 
-On its own ``from_json`` stops after the first value and so accepts ``{...} junk``. Here a text is
-parsed as the first element of an array whose second element is a checksum of the text. The checksum
-arrives in second place only if the text is exactly one JSON value. Bare NaN and Infinity are numbers.
+On its own ``from_json`` stops after the first value, and so accepts ``{...} junk``, and it reads on past
+some syntax errors within an object. `is_json` has neither fault, and guards the other parsers here.
+Bare NaN and Infinity are numbers.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
 from wardlight.schema import READING, VITALS, record
 
@@ -20,9 +20,9 @@ _FAULT = "_fault"
 _REGULAR_READING = record(READING, **dict.fromkeys([_CHECKSUM, _FAULT], StringType()))
 
 # Vitals are read as variants, which remember their JSON type: a double would accept a quoted "NaN".
-_READING_ON_THE_WIRE = record(
-    **{name: VariantType() if name in VITALS else StringType() for name in (*READING.names, _CHECKSUM)}
-)
+_ANY_READING = record(**{name: VariantType() if name in VITALS else StringType() for name in READING.names})
+
+_FIELDS = MapType(StringType(), StringType())
 
 # A JSON string, with the colon before it if it is the value of a field.
 _JSON_STRING = r'(?:(:)\s*+)?"((?:[^"\\]++|\\.)*+)"'
@@ -32,32 +32,26 @@ def _checksum(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _trailer(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_CHECKSUM}":'), _checksum(text), F.lit("}"))
-
-
-def _parse_pair(value: Column, trailer: Column, element: DataType) -> Column:
-    framed = F.concat(F.lit("["), value, F.lit(","), trailer, F.lit("]"))
-    return F.from_json(framed, ArrayType(element), _STRICT)
-
-
 def _are_null_or_finite(values: Iterable[Column]) -> Column:
     return F.greatest(F.lit(0.0), *map(F.abs, values)) < float("inf")
 
 
-def sole_object(pair: Column, text: Column) -> Column:
-    """The object in a `reading_pair` or `fields_pair`, or null unless ``text`` is exactly one object."""
-    return F.when(F.get(pair, 1)[_CHECKSUM] == _checksum(text), F.get(pair, 0))
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value of any type.
+
+    It is parsed as the start of an array that ends with its checksum, which only then comes second.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(',"'), _checksum(text), F.lit('"]'))
+    return F.coalesce(F.get(F.from_json(framed, ArrayType(StringType()), _STRICT), 1) == _checksum(text), F.lit(False))
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value of any type."""
-    trailer = _trailer(text)
-    return F.get(_parse_pair(text, trailer, StringType()), 1).eqNullSafe(trailer)
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object."""
+    return is_json(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def quick_reading(text: Column) -> Column:
-    """Parse the reading fields at half the cost of `reading_pair`. They hold only where `is_regular` does.
+    """Parse the reading fields more cheaply than `careful_reading`. They hold only where `is_regular` does.
 
     The checksum goes inside the last brace, so it is found only if that brace closes the first object.
     """
@@ -72,27 +66,27 @@ def is_regular(quick: Column, text: Column) -> Column:
     return is_one_object & quick[_FAULT].isNull() & _are_null_or_finite(quick[vital] for vital in VITALS)
 
 
-def reading_pair(text: Column) -> Column:
-    """Parse the reading fields of ``text``, for `sole_object` and then `reading_field`."""
-    return _parse_pair(text, _trailer(text), _READING_ON_THE_WIRE)
+def careful_reading(text: Column) -> Column:
+    """Parse the reading fields of ``text`` for `reading_field`; null unless it is exactly one object."""
+    return F.when(is_object(text), F.from_json(text, _ANY_READING, _STRICT))
 
 
 def reading_field(reading: Column, name: str) -> Column:
-    """One typed field of a parsed reading. A vital is null unless it is a JSON number."""
+    """One typed field of a `careful_reading`. A vital is null unless it is a JSON number."""
     value = reading[name]
     if name not in VITALS:
         return value
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def fields_pair(text: Column) -> Column:
-    """Parse every top-level field of ``text``, known or not, for `sole_object` and then `field_value`.
+def all_fields(text: Column) -> Column:
+    """Parse every top-level field of ``text``, known or not, for `field_value`; null unless it is one object.
 
     A map of strings cannot tell ``"72"`` from ``72``, so each string value first gets the colon before
     it copied inside its quotes.
     """
     marked = F.regexp_replace(text, _JSON_STRING, '$1"$1$2"')
-    return _parse_pair(marked, _trailer(text), MapType(StringType(), StringType()))
+    return F.when(is_object(text), F.from_json(marked, _FIELDS, _STRICT))
 
 
 def field_value(fields: Column, name: Column) -> Column:
@@ -120,7 +114,7 @@ def string_value(value: Column) -> Column:
 
 def field_count(json: Column) -> Column:
     """The number of top-level fields of a valid JSON object."""
-    return F.size(F.from_json(json, MapType(StringType(), StringType()), _STRICT))
+    return F.size(F.from_json(json, _FIELDS, _STRICT))
 
 
 def single_line(json: Column) -> Column:

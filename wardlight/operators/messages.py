@@ -1,6 +1,6 @@
 """From message bodies to readings: decrypting, decoding, and saying why a body is of no use."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import json_text
@@ -10,11 +10,6 @@ from wardlight.operators.keyed import lookup_table
 from wardlight.schema import READING, VITALS
 
 
-def _with_object(rows: DataFrame, name: str, pair: Column, text: Column) -> DataFrame:
-    parsed = rows.withColumn(name, computed_once(pair))
-    return parsed.withColumn(name, json_text.sole_object(F.col(name), text))
-
-
 def with_reading_fields(rows: DataFrame, text_column: str = "body") -> DataFrame:
     """Add ``is_object`` and the ten reading fields, decoded from JSON.
 
@@ -23,11 +18,11 @@ def with_reading_fields(rows: DataFrame, text_column: str = "body") -> DataFrame
     Nearly all texts are settled by a quick parse; only the irregular ones are parsed again, with more care.
     """
     text, quick, careful, is_regular = (F.col(name) for name in (text_column, "_quick", "_careful", "_is_regular"))
-    parsed = rows.withColumn("_quick", computed_once(json_text.quick_reading(text))).withColumn(
-        "_is_regular", json_text.is_regular(quick, text)
+    parsed = (
+        rows.withColumn("_quick", computed_once(json_text.quick_reading(text)))
+        .withColumn("_is_regular", json_text.is_regular(quick, text))
+        .withColumn("_careful", computed_once(F.when(~is_regular, json_text.careful_reading(text))))
     )
-    irregular = F.when(~is_regular, text)
-    parsed = _with_object(parsed, "_careful", json_text.reading_pair(irregular), irregular)
     fields = {
         name: F.when(is_regular, quick[name]).otherwise(json_text.reading_field(careful, name))
         for name in READING.names
@@ -38,8 +33,7 @@ def with_reading_fields(rows: DataFrame, text_column: str = "body") -> DataFrame
 
 def with_all_fields(rows: DataFrame, text_column: str = "body") -> DataFrame:
     """Add ``fields``, a map of all top-level fields for `json_text.field_value`; null for a non-object."""
-    text = F.col(text_column)
-    return _with_object(rows, "fields", json_text.fields_pair(text), text)
+    return rows.withColumn("fields", computed_once(json_text.all_fields(F.col(text_column))))
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:

@@ -80,14 +80,18 @@ def trailing_means(readings: DataFrame, span: timedelta = SLOT) -> DataFrame:
         *(F.expr(f"{kind}({vital}) AS {kind}_{vital}") for vital in VITALS for kind in ("sum", "count")),
         F.count("*").alias("reading_count"),
     )
-    lent = instants.withColumn("is_lent", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "block": period_number("event_time", span) + F.col("is_lent").cast("int"),
-            # A lent row sorts just before an own row with the same offset, whose span no longer holds it.
-            "place": F.expr(f"2 * pmod(unix_micros(event_time), {micros(span)}) - int(is_lent)"),
-        }
+    # Successive blocks share a task, so most rows are lent to the next block only after the shuffle.
+    size = dense_block(readings.sparkSession, span) // span
+    lent = (
+        instants.withColumn("home", period_number("event_time", span))
+        .selectExpr("*", f"explode(sequence(floor(home / {size}), floor((home + 1) / {size}))) AS stretch")
+        .repartition("patient_id", "stretch")
+        .selectExpr("*", "stack(2, home, false, home + 1, true) AS (block, is_lent)")
+        .where(f"floor(block / {size}) = stretch")
+        # A lent row sorts just before an own row with the same offset, whose span no longer holds it.
+        .selectExpr("*", f"2 * pmod(unix_micros(event_time), {micros(span)}) - int(is_lent) AS place")
     )
-    frame = "PARTITION BY block, patient_id ORDER BY place {} ROWS UNBOUNDED PRECEDING"
+    frame = "PARTITION BY block, stretch, patient_id ORDER BY place {} ROWS UNBOUNDED PRECEDING"
     head, tail = frame.format("ASC"), frame.format("DESC")
     spans = lent.selectExpr(
         "patient_id",

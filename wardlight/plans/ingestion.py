@@ -15,15 +15,13 @@ from wardlight.sources.stores import reading_table, reading_versions
 from wardlight.sources.tables import read_table, stream_table
 from wardlight.streaming.admission import AdmissionLog, limit_for_backlog
 from wardlight.streaming.dedup import FirstDeliveries
-from wardlight.streaming.landing import Landing
 from wardlight.streaming.queries import await_all
 from wardlight.workspace import materialize, new_folder
 
 
 def land_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the queue as raw JSON-lines files, and list each landed line's identity and field names."""
-    folder = new_folder(spark, "landing")
-    landing = Landing(spark, f"{folder}/raw", folder)
+    landing = inputs.new_landing(spark, data_dir)
     await_all(*landing.start(stream_table(spark, data_dir, "queue_messages")))
     fields = F.col("fields")
     return messages.with_all_fields(landing.lines(), "line").select(

@@ -7,6 +7,7 @@ from wardlight.operators.readings import latest_landing, usable_readings, valid_
 from wardlight.operators.windows import summarize
 from wardlight.sources.raw_files import restore_files
 from wardlight.sources.tables import read_table
+from wardlight.streaming.landing import Landing, records_for_backlog
 from wardlight.workspace import new_folder
 
 
@@ -40,3 +41,10 @@ def raw_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "raw")
     restore_files(read_table(spark, data_dir, "raw_files"), folder)
     return folder
+
+
+def new_landing(spark: SparkSession, data_dir: str) -> Landing:
+    """A landing into new folders, with files sized for the whole ``queue_messages`` table as its backlog."""
+    folder = new_folder(spark, "landing")
+    waiting = read_table(spark, data_dir, "queue_messages").count()
+    return Landing(spark, f"{folder}/raw", folder, records_for_backlog(waiting))

@@ -11,7 +11,6 @@ from wardlight.schema import SERIES_KEY, SUMMARY, VITALS, WINDOW_KEY
 from wardlight.sources.publishers import FolderPublisher
 from wardlight.sources.stores import with_typed_bounds
 from wardlight.sources.tables import read_table
-from wardlight.streaming.landing import Landing
 from wardlight.streaming.monitor import Monitor
 from wardlight.streaming.queries import await_all
 from wardlight.streaming.replay import Replay
@@ -35,8 +34,7 @@ def land_queue_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     twice_the_midpoint = messages.agg(F.min(received) + F.max(received)).first()[0]
     replay = Replay(spark)
     queue = replay.stream_rows(messages, F.when(2 * received <= twice_the_midpoint, 1).otherwise(2))
-    folder = new_folder(spark, "landing")
-    landing = Landing(spark, f"{folder}/raw", folder)
+    landing = inputs.new_landing(spark, data_dir)
 
     def run() -> DataFrame:
         replay.release_next()

@@ -1,5 +1,6 @@
 """The typed archive into which the many small raw files are compacted."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import DateType, StringType, TimestampType
 from wardlight.functions.times import utc_date
 from wardlight.operators.readings import is_valid, with_event_time
 from wardlight.schema import READING, record
+from wardlight.sources import folders
 from wardlight.sources.parquet import read_or_empty, replace_partitions
 from wardlight.sources.raw_files import read_raw
 
@@ -19,6 +21,7 @@ _ARCHIVED = record(
     line=StringType(),
     section=StringType(),
     event_date=DateType(),
+    source=StringType(),
 )
 
 
@@ -33,15 +36,17 @@ class Archive:
     path: str
 
     def compact(self, raw_folder: str) -> None:
-        """Rebuild the archive's dates from a whole raw folder. Running again changes nothing."""
+        """Archive a whole raw folder. A repeat replaces what came from that folder, and from no other."""
+        digest = hashlib.sha256(folders.uri(self.spark, raw_folder).encode()).hexdigest()
         placement = {
+            "source": F.lit(f"raw-{digest[:16]}"),
             "section": F.when(is_valid(), "readings").otherwise("quarantine"),
             "event_date": F.when(is_valid(), utc_date("event_time")),
             "line": F.when(~is_valid(), F.col("line")),
         }
         lines = with_event_time(read_raw(self.spark, raw_folder)).withColumns(placement).select(*_ARCHIVED.names)
         # Rebalancing gathers each date into few files, and splits a date that is too large for one task.
-        replace_partitions(lines.hint("rebalance", "event_date"), self.path, "section", "event_date")
+        replace_partitions(lines.hint("rebalance", "event_date"), self.path, "section", "event_date", "source")
 
     def readings(self) -> DataFrame:
         """The archived readings, uncleaned, each with the file that it came from."""
@@ -49,14 +54,14 @@ class Archive:
 
     def quarantined(self) -> DataFrame:
         """The text and file of every line that holds no valid reading."""
-        return self._stored().where("section = 'quarantine'").select("file_path", "line")
+        return self._stored().where("section = 'quarantine'").select("source", "file_path", "line")
 
     def inventory(self) -> DataFrame:
         """Lines, source files, patients and time span per event date; the quarantine has a null date."""
         lines = self.readings().unionByName(self.quarantined(), allowMissingColumns=True)
         return lines.groupBy("event_date").agg(
             F.count("*").alias("line_count"),
-            F.count_distinct("file_path").alias("file_count"),
+            F.count_distinct("source", "file_path").alias("file_count"),
             F.nullif(F.count_distinct("patient_id"), F.lit(0)).alias("patient_count"),
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),

@@ -1,5 +1,6 @@
 """Landing queue messages durably as raw JSON-lines files."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,14 @@ from wardlight.sources.raw_files import read_lines
 from wardlight.sources.tables import SCHEMAS
 from wardlight.streaming.queries import Trigger, start_query
 
+# About 250 MB of readings, which is as much as one task should read from a file.
+_MOST_RECORDS_PER_FILE = 1_000_000
+
+
+def records_for_backlog(waiting_messages: int, usual_records: int = RECORDS_PER_FILE, max_files: int = 1000) -> int:
+    """Records per file: the usual number, raised where a backlog would fill more than ``max_files`` small files."""
+    return max(usual_records, min(math.ceil(waiting_messages / max_files), _MOST_RECORDS_PER_FILE))
+
 
 @dataclass(frozen=True)
 class Landing:

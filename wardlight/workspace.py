@@ -52,8 +52,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there.
 
-    This cuts the lineage and tells the planner their true size. A later join broadcasts them only if
-    they are under Spark's threshold; otherwise it shuffles, and adaptive execution splits hot keys.
+    Like ``checkpoint`` this cuts the lineage, but a later pass reads only the columns that it needs.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
