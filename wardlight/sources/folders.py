@@ -5,6 +5,9 @@ tasks have no JVM at hand; they open the same folder with `task_filesystem`.
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
@@ -28,6 +31,18 @@ def create(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``. It alone is removed when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``, sorted."""
     storage, location = _locate(spark, pattern)

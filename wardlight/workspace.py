@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.sources import folders
+
 # A way to hold on to a DataFrame that is about to be read several times.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -52,12 +54,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there.
 
-    Like ``checkpoint`` this cuts the lineage, but a later pass reads only the columns that it needs.
+    Like ``checkpoint`` this cuts the lineage, but a later pass reads only the columns that it needs. The files
+    stay, since the caller's result reads them. Steps that only lead up to a result belong in `scratch`.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Like `materialize`, into a new folder that is removed when the block ends."""
+    with folders.temporary(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def fenced(rows: DataFrame) -> DataFrame:
