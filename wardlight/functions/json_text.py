@@ -2,14 +2,15 @@
 
 On its own ``from_json`` stops after the first value, and so accepts ``{...} junk``, and it reads on past
 some syntax errors within an object. `is_json` has neither fault, and guards the other parsers here.
-Bare NaN and Infinity are numbers.
+Bare NaN, Infinity and -Infinity are numbers. Spark's parser gives up on nesting deeper than 1,000 levels and on
+numbers longer than 1,000 digits, so such texts count as not being JSON.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from wardlight.schema import READING, VITALS, record
 
@@ -19,13 +20,12 @@ _FAULT = "_fault"
 
 _REGULAR_READING = record(READING, **dict.fromkeys([_CHECKSUM, _FAULT], StringType()))
 
-# Vitals are read as variants, which remember their JSON type: a double would accept a quoted "NaN".
-_ANY_READING = record(**{name: VariantType() if name in VITALS else StringType() for name in READING.names})
-
 _FIELDS = MapType(StringType(), StringType())
 
 # A JSON string, with the colon before it if it is the value of a field.
 _JSON_STRING = r'(?:(:)\s*+)?"((?:[^"\\]++|\\.)*+)"'
+# The same in compact JSON in which `all_fields` has copied that colon inside the quotes.
+_MARKED_STRING = r'(?:(:"):|("))((?:[^"\\]++|\\.)*+")'
 
 
 def _checksum(text: Column) -> Column:
@@ -36,13 +36,20 @@ def _are_null_or_finite(values: Iterable[Column]) -> Column:
     return F.greatest(F.lit(0.0), *map(F.abs, values)) < float("inf")
 
 
+def _mentions_odd_infinity(text: Column) -> Column:
+    """Spark's parser also takes ``+INF``, ``-INF`` and ``+Infinity`` for numbers."""
+    return text.contains("INF") | text.contains("+Inf")
+
+
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any type.
 
     It is parsed as the start of an array that ends with its checksum, which only then comes second.
     """
     framed = F.concat(F.lit("["), text, F.lit(',"'), _checksum(text), F.lit('"]'))
-    return F.coalesce(F.get(F.from_json(framed, ArrayType(StringType()), _STRICT), 1) == _checksum(text), F.lit(False))
+    is_one_value = F.get(F.from_json(framed, ArrayType(StringType()), _STRICT), 1) == _checksum(text)
+    has_odd_number = _mentions_odd_infinity(text) & _mentions_odd_infinity(F.regexp_replace(text, _JSON_STRING, ""))
+    return F.coalesce(is_one_value & ~has_odd_number, F.lit(False))
 
 
 def is_object(text: Column) -> Column:
@@ -51,7 +58,7 @@ def is_object(text: Column) -> Column:
 
 
 def quick_reading(text: Column) -> Column:
-    """Parse the reading fields more cheaply than `careful_reading`. They hold only where `is_regular` does.
+    """Parse the reading fields more cheaply than `all_fields`. They hold only where `is_regular` does.
 
     The checksum goes inside the last brace, so it is found only if that brace closes the first object.
     """
@@ -62,23 +69,10 @@ def quick_reading(text: Column) -> Column:
 
 def is_regular(quick: Column, text: Column) -> Column:
     """Whether a `quick_reading` came from exactly one object, whose vitals are all null or finite numbers."""
-    is_one_object = quick[_CHECKSUM].eqNullSafe(_checksum(text))
+    is_one_object = quick[_CHECKSUM].eqNullSafe(_checksum(text)) & ~_mentions_odd_infinity(text)
     return is_one_object & quick[_FAULT].isNull() & _are_null_or_finite(quick[vital] for vital in VITALS)
 
 
-def careful_reading(text: Column) -> Column:
-    """Parse the reading fields of ``text`` for `reading_field`; null unless it is exactly one object."""
-    return F.when(is_object(text), F.from_json(text, _ANY_READING, _STRICT))
-
-
-def reading_field(reading: Column, name: str) -> Column:
-    """One typed field of a `careful_reading`. A vital is null unless it is a JSON number."""
-    value = reading[name]
-    if name not in VITALS:
-        return value
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
 def all_fields(text: Column) -> Column:
     """Parse every top-level field of ``text``, known or not, for `field_value`; null unless it is one object.
 
@@ -112,6 +106,30 @@ def string_value(value: Column) -> Column:
     return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 
 
+def careful_reading(text: Column) -> Column:
+    """The typed reading fields of ``text``, however irregular; null unless it is exactly one object.
+
+    A vital is null unless it is a JSON number. A text field that is no string keeps its JSON text.
+    """
+
+    def typed(value: Column, name: str) -> Column:
+        if name in VITALS:
+            # Of all values only numbers can be cast, and the parser hands back those that are not finite in quotes.
+            return F.btrim(value, F.lit('"')).try_cast("double")
+        return F.coalesce(string_value(value), F.regexp_replace(value, _MARKED_STRING, "$1$2$3"))
+
+    def last_values(fields: Column) -> Column:
+        values = F.transform(F.lit(READING.names), lambda name: field_value(fields, name))
+        return F.when(fields.isNotNull(), values)
+
+    def reading(values: Column) -> Column:
+        fields = (typed(values[place], name).alias(name) for place, name in enumerate(READING.names))
+        return F.when(values.isNotNull(), F.struct(*fields))
+
+    # As the argument of a lambda, each step is evaluated once however often the next one refers to it.
+    return F.transform(F.transform(F.array(all_fields(text)), last_values), reading)[0]
+
+
 def field_count(json: Column) -> Column:
     """The number of top-level fields of a valid JSON object."""
     return F.size(F.from_json(json, _FIELDS, _STRICT))

@@ -17,18 +17,16 @@ def with_reading_fields(rows: DataFrame, text_column: str = "body") -> DataFrame
     vital is null on its own; all ten fields are null unless the text is exactly one JSON object.
     Nearly all texts are settled by a quick parse; only the irregular ones are parsed again, with more care.
     """
-    text, quick, careful, is_regular = (F.col(name) for name in (text_column, "_quick", "_careful", "_is_regular"))
-    parsed = (
+    text, quick = F.col(text_column), F.col("_quick")
+    regular = F.expr(f"struct({', '.join(f'_quick.{name}' for name in READING.names)})")
+    reading = F.when(json_text.is_regular(quick, text), regular).otherwise(json_text.careful_reading(text))
+    fields = {name: F.col(f"_reading.{name}") for name in READING.names}
+    return (
         rows.withColumn("_quick", computed_once(json_text.quick_reading(text)))
-        .withColumn("_is_regular", json_text.is_regular(quick, text))
-        .withColumn("_careful", computed_once(F.when(~is_regular, json_text.careful_reading(text))))
+        .withColumn("_reading", computed_once(reading))
+        .withColumns({"is_object": F.col("_reading").isNotNull(), **fields})
+        .drop("_quick", "_reading")
     )
-    fields = {
-        name: F.when(is_regular, quick[name]).otherwise(json_text.reading_field(careful, name))
-        for name in READING.names
-    }
-    decoded = parsed.withColumns({"is_object": is_regular | careful.isNotNull(), **fields})
-    return decoded.drop("_quick", "_careful", "_is_regular")
 
 
 def with_all_fields(rows: DataFrame, text_column: str = "body") -> DataFrame:
