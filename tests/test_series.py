@@ -90,7 +90,8 @@ def test_as_of_finds_the_latest_version_that_is_not_in_the_future(spark):
 def test_quantiles_from_a_histogram_are_exact(spark, fraction, bucket_width):
     points = [*series(6, SECOND, 150), ("one", at(), -3.0), ("two", at(), -3.0), ("two", at(), 1e6)]
 
-    result = exact_quantile(frame(spark, points).withColumn("count", F.lit(1)), ["key"], fraction, bucket_width)
+    counts = frame(spark, points).withColumn("count", F.lit(1))
+    result = exact_quantile(counts, ["key"], fraction, bucket_width, rows_per_task=20)
 
     values = {key: [v for k, _, v in points if k == key] for key, _, _ in points}
     assert_same_rows(rows(result), [(key, np.quantile(found, fraction)) for key, found in values.items()])

@@ -12,6 +12,9 @@ from wardlight.workspace import Keep, materialize
 # The largest table, in bytes, that is sent to every executor.
 BROADCAST_LIMIT = 32 * 2**20
 
+# How much finer than the first each histogram of `exact_quantile` is. Doubles have few digits beyond the last.
+_REFINEMENTS = (1.0, 2.0**16, 2.0**32)
+
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The result has the key columns of ``left``."""
@@ -50,33 +53,45 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def exact_quantile(
-    counts: DataFrame, key: Sequence[str], fraction: float, bucket_width: float, keep: Keep = materialize
+    counts: DataFrame,
+    key: Sequence[str],
+    fraction: float,
+    bucket_width: float,
+    keep: Keep = materialize,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Each key's linearly interpolated ``quantile``, from rows that stand for ``count`` copies of a ``value``.
 
     Spark's ``percentile`` gathers all values of a key in one task. Here a first pass builds a histogram, which
-    finds the one or two buckets that hold the wanted ranks. A second puts only their distinct values in order.
+    finds the one or two buckets that hold the wanted ranks. A bucket of more than ``rows_per_task`` values gets a
+    finer histogram of its own. A last pass puts only the distinct values of the buckets found in order.
     """
-    bucketed = counts.withColumn("bucket", F.floor(F.col("value") / bucket_width))
-    whole_key = Window.partitionBy(*key)
-    position, before = F.col("position"), F.col("before")
-    wanted_buckets = keep(
-        bucketed.groupBy(*key, "bucket")
-        .agg(F.sum("count").alias("size"))
-        .withColumns(
-            {
-                "before": F.sum("size").over(whole_key.orderBy("bucket")) - F.col("size"),
-                "position": fraction * (F.sum("size").over(whole_key) - 1),
-            }
+    position, before, start = F.col("position"), F.col("before"), F.col("start")
+    # A stretch of a key's values is known by how many come before it.
+    stretch, rows = [*key, "before"], counts.withColumns({"before": F.lit(0), "position": F.lit(None).cast("double")})
+    whole = Window.partitionBy(*stretch)
+    for refinement in _REFINEMENTS:
+        bucketed = rows.withColumn("bucket", F.floor(F.col("value") / bucket_width * refinement))
+        wanted_buckets = keep(
+            bucketed.groupBy(*stretch, "position", "bucket")
+            .agg(F.sum("count").alias("size"), (F.min("value") < F.max("value")).alias("varies"))
+            .withColumns(
+                {
+                    "start": before + F.sum("size").over(whole.orderBy("bucket")) - F.col("size"),
+                    "position": F.coalesce(position, fraction * (F.sum("size").over(whole) - 1)),
+                }
+            )
+            .where((start <= F.ceil(position)) & (start + F.col("size") > F.floor(position)))
         )
-        .where((before <= F.ceil(position)) & (before + F.col("size") > F.floor(position)))
-    )
-    in_bucket = Window.partitionBy(*key, "bucket").orderBy("value")
+        rows = join_on(bucketed.drop("position"), lookup_table(wanted_buckets), [*stretch, "bucket"]).select(
+            *key, start.alias("before"), position, "value", "count"
+        )
+        if wanted_buckets.where(F.col("varies") & (F.col("size") > rows_per_task)).isEmpty():
+            break
     ranked = (
-        join_on(bucketed, lookup_table(wanted_buckets), [*key, "bucket"])
-        .groupBy(*key, "bucket", "before", "position", "value")
+        rows.groupBy(*stretch, "position", "value")
         .agg(F.sum("count").alias("count"))
-        .withColumn("through", before + F.sum("count").over(in_bucket))
+        .withColumn("through", before + F.sum("count").over(whole.orderBy("value")))
     )
     low = F.min(F.when(F.col("through") > F.floor(position), F.col("value")))
     high = F.min(F.when(F.col("through") > F.ceil(position), F.col("value")))

@@ -163,20 +163,37 @@ def baseline_outliers(
     """Slot means more than ``threshold`` deviations from the patient's own slots of the ``lookback`` before.
 
     The deviation counts as at least 1, so that a very steady baseline does not make small moves alarming.
+    As in `trailing_means`, a baseline is the head of one block of time plus the tail of the block before. Both are
+    running moments, so a slot costs the same however many slots its baseline has.
     """
-
-    def baseline(in_order: WindowSpec) -> dict[str, Column]:
-        earlier = in_order.rangeBetween(-micros(lookback), -1)
-        return {
-            "baseline_slots": F.count("*").over(earlier),
-            "baseline_mean": F.avg("value").over(earlier),
-            "spread": F.stddev_pop("value").over(earlier),
-        }
-
-    slots = by_vital(slot_means(readings, vitals), ["patient_id", "slot_start"], vitals)
-    z_score = (F.col("value") - F.col("baseline_mean")) / F.greatest("spread", F.lit(1.0))
+    lent = (
+        by_vital(slot_means(readings, vitals), ["patient_id", "slot_start"], vitals)
+        .withColumn("home", period_number("slot_start", lookback))
+        .selectExpr("*", "stack(2, home, false, home + 1, true) AS (block, is_lent)")
+        # A lent slot sorts just after an own slot with the same offset, whose baseline still holds it.
+        .selectExpr("*", f"2 * pmod(unix_micros(slot_start), {micros(lookback)}) + int(is_lent) AS place")
+    )
+    frame = "PARTITION BY block, patient_id, vital ORDER BY place {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    parts = {"head": ("NOT is_lent", frame.format("ASC")), "tail": ("is_lent", frame.format("DESC"))}
+    moments = lent.selectExpr(
+        "*",
+        *(
+            f"coalesce({moment}(if({belongs}, value, NULL)) OVER ({order}), 0) AS {part}_{moment}"
+            for part, (belongs, order) in parts.items()
+            for moment in ("count", "avg", "var_pop")
+        ),
+    )
+    z_score = (F.col("value") - F.col("baseline_mean")) / F.greatest(F.sqrt("variance"), F.lit(1.0))
     return (
-        with_neighbours(slots, ["patient_id", "vital"], "slot_start", baseline, block=2 * lookback, behind=lookback)
+        moments.where("NOT is_lent")
+        .selectExpr(
+            "*",
+            "head_count + tail_count AS baseline_slots",
+            "try_divide(head_count, baseline_slots) AS head",
+            "1 - head AS tail",
+            "head * head_avg + tail * tail_avg AS baseline_mean",
+            "head * head_var_pop + tail * tail_var_pop + head * tail * pow(head_avg - tail_avg, 2) AS variance",
+        )
         .where((F.col("baseline_slots") >= min_slots) & (F.abs(z_score) > threshold))
         .select(
             "patient_id",
