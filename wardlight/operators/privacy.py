@@ -4,10 +4,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import HOUR, SECOND, floor_time, micros, micros_between, utc_date
+from wardlight.functions.times import SECOND, micros, micros_between, utc_date
 from wardlight.operators.keyed import lookup_table
 from wardlight.schema import AGE_GROUPS, VITALS
-from wardlight.workspace import materialize
+from wardlight.workspace import Keep
 
 
 def with_pseudonym(rows: DataFrame, secret: str) -> DataFrame:
@@ -21,24 +21,19 @@ def with_pseudonym(rows: DataFrame, secret: str) -> DataFrame:
     return rows.withColumn("pseudonym", F.sha2(F.concat(prefix, "patient_id"), 256)).drop("patient_id")
 
 
-def deidentified_readings(readings: DataFrame, secret: str) -> DataFrame:
+def deidentified_readings(readings: DataFrame, secret: str, keep: Keep) -> DataFrame:
     """Usable readings whose time is reduced to the month and the seconds since the patient's first in it.
 
-    Rare spellings of an age group could single out a device, so only the standard ones are kept. The first
-    times are joined back by patient and hour, which spreads a busy patient id over many tasks.
+    Rare spellings of an age group could single out a device, so only the standard ones are kept. The first times
+    are a `lookup_table` of one row per patient and month. They identify patients, so ``keep`` should be a `scratch`.
     """
-    hourly = readings.withColumn("hour", floor_time("event_time", HOUR))
-    month = F.trunc(utc_date("hour"), "month")
-    origins = materialize(
-        hourly.groupBy("patient_id", "hour")
-        .agg(F.min("event_time").alias("origin"))
-        .withColumn("origin", F.min("origin").over(Window.partitionBy("patient_id", month)))
-    )
+    monthly = readings.withColumn("event_month", F.trunc(utc_date("event_time"), "month"))
+    origins = keep(monthly.groupBy("patient_id", "event_month").agg(F.min("event_time").alias("origin")))
     elapsed = F.call_function("div", micros_between("origin", "event_time"), F.lit(micros(SECOND)))
-    return with_pseudonym(hourly.join(lookup_table(origins), ["patient_id", "hour"]), secret).select(
+    return with_pseudonym(monthly.join(lookup_table(origins), ["patient_id", "event_month"]), secret).select(
         "pseudonym",
         F.when(F.col("age_group").isin(*AGE_GROUPS), F.col("age_group")).alias("age_group"),
-        month.alias("event_month"),
+        "event_month",
         elapsed.alias("elapsed_seconds"),
         *VITALS,
     )

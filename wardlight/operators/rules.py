@@ -107,6 +107,11 @@ def rule_label(rules: Sequence[Rule] = RULES, style: Style = Style.DETAILED) ->
     return first_match(lambda rule: rule.label(style), rules, style)
 
 
+def finding_name(label: Column | str) -> Column:
+    """A label without the values in brackets at its end, which is the name of its rule. Null for an empty label."""
+    return F.nullif(F.regexp_replace(label, r" \([^()]*\)$", ""), F.lit(""))
+
+
 def breaks_a_rule(rules: Sequence[Rule] = RULES, style: Style = Style.DETAILED) -> Column:
     """Whether any rule is broken; never null."""
     return F.expr(f"({' OR '.join(rule.is_broken(style) for rule in rules)}) IS TRUE")

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from wardlight.operators import triage
 from wardlight.operators.alerts import VITAL_TEXTS, compose_alerts
+from wardlight.operators.deliveries import delivery_report
 from wardlight.operators.rules import findings
 from wardlight.plans import inputs
 from wardlight.schema import WINDOW_KEY
 from wardlight.settings import Style
-from wardlight.sources.publishers import DeliveryError, FolderPublisher, Outbox
+from wardlight.sources.outbox import Outbox, RedeliveryLog
+from wardlight.sources.publishers import MAX_SUBJECT, DeliveryError, FolderPublisher
+from wardlight.sources.tables import read_table
 from wardlight.workspace import new_folder
 
 
@@ -30,7 +33,7 @@ def alert_delivery_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the delivery of all detailed alerts and return each one's status; a failure holds up no other."""
     outbox = Outbox(spark, new_folder(spark, "alerts"))
     outbox.alerts.write(_alerts(spark, data_dir, Style.DETAILED), batch_id=0)
-    outbox.deliver(0, FolderPublisher(spark, f"{outbox.folder}/published"))
+    outbox.deliver(0, FolderPublisher(spark, f"{outbox.folder}/published", MAX_SUBJECT))
     return outbox.deliveries.read_batch(0)
 
 
@@ -42,12 +45,12 @@ def alert_delivery_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Outbox(spark, new_folder(spark, "alerts"))
     outbox.alerts.write(_alerts(spark, data_dir, Style.BRIEF), batch_id=0)
     published = f"{outbox.folder}/published"
-    publisher, first_run_failed = FolderPublisher(spark, published), False
+    publisher, first_run_failed = FolderPublisher(spark, published, MAX_SUBJECT), False
     try:
         outbox.deliver(0, publisher, fail_fast=True)
     except DeliveryError:
         first_run_failed = True
-        outbox.deliver(0, FolderPublisher(spark, published, cut_subjects=True), fail_fast=True)
+        outbox.deliver(0, FolderPublisher(spark, published, MAX_SUBJECT, cut_subjects=True), fail_fast=True)
     received = publisher.received(spark).select("alert_id", "delivered_subject").distinct()
     return received.join(outbox.alerts.read_batch(0), "alert_id").select(
         *WINDOW_KEY,
@@ -58,6 +61,24 @@ def alert_delivery_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the redelivery of all queued alerts that failed or were never offered, and return the outcomes.
+
+    A second run on the same log then retries only those that failed again.
+    """
+    alerts, attempts = (read_table(spark, data_dir, table) for table in ("alert_outbox", "alert_attempts"))
+    folder = new_folder(spark, "redelivery")
+    log, publisher = RedeliveryLog(spark, f"{folder}/log"), FolderPublisher(spark, f"{folder}/published", MAX_SUBJECT)
+    outcomes = log.redeliver(alerts, attempts, publisher)
+    log.redeliver(alerts, attempts, publisher)
+    return outcomes.drop("attempted_at")
+
+
+def alert_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many queued alerts reached caregivers and how soon, failed, or went out twice."""
+    return delivery_report(read_table(spark, data_dir, "alert_outbox"), read_table(spark, data_dir, "alert_attempts"))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated alerts of overlapping windows as clinical episodes with a start, an end and a worst value."""
     return triage.episodes(inputs.sliding_windows(spark, data_dir))

@@ -18,6 +18,7 @@ from wardlight.plans import (
     recovery,
     rules,
     trends,
+    upkeep,
     windows,
 )
 
@@ -29,6 +30,7 @@ _TOPICS = (
     alerts,
     monitoring,
     recovery,
+    upkeep,
     lateness,
     quality,
     trends,

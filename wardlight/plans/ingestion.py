@@ -8,21 +8,23 @@ from wardlight.operators import messages
 from wardlight.operators.readings import cleaned_readings
 from wardlight.plans import inputs
 from wardlight.schema import READING
+from wardlight.settings import FILES_PER_TRIGGER, MAX_FILES_PER_TRIGGER, RECORDS_PER_FILE
 from wardlight.sources.archive import Archive
 from wardlight.sources.parquet import write_and_read
-from wardlight.sources.raw_files import pooled_listings, read_raw, restore_files, stream_raw
+from wardlight.sources.raw_files import read_raw
 from wardlight.sources.stores import reading_table, reading_versions
 from wardlight.sources.tables import read_table, stream_table
-from wardlight.streaming.admission import AdmissionLog, limit_for_backlog
+from wardlight.streaming.admission import AdmissionLog, limit_for_backlog, with_turns
 from wardlight.streaming.dedup import FirstDeliveries
 from wardlight.streaming.queries import await_all
-from wardlight.workspace import materialize, new_folder
+from wardlight.streaming.replay import Replay
+from wardlight.workspace import new_folder, scratch
 
 
-def land_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_queue_messages(spark: SparkSession, data_dir: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Land the queue as raw JSON-lines files, and list each landed line's identity and field names."""
-    landing = inputs.new_landing(spark, data_dir)
-    await_all(*landing.start(stream_table(spark, data_dir, "queue_messages")))
+    landing = inputs.new_landing(spark, records_per_file)
+    await_all(landing.start(stream_table(spark, data_dir, "queue_messages")))
     fields = F.col("fields")
     return messages.with_all_fields(landing.lines(), "line").select(
         *(
@@ -91,13 +93,19 @@ def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, inputs.raw_folder(spark, data_dir)).select("file_path", *READING.names)
 
 
-def stream_file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work through the raw folder, oldest first and a bounded number of files at a time, and log each file."""
-    folder = new_folder(spark, "admission")
-    file_limit = limit_for_backlog(restore_files(read_table(spark, data_dir, "raw_files"), f"{folder}/raw"))
-    log = AdmissionLog(stream_raw(spark, f"{folder}/raw", file_limit), folder)
-    with pooled_listings(spark):
-        await_all(log.start())
+def stream_file_admission(
+    spark: SparkSession, data_dir: str, file_limit: int = FILES_PER_TRIGGER, ceiling: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Work through the raw files, oldest first and a bounded number at a time, and log each file.
+
+    A large backlog raises ``file_limit``, at most to ``ceiling``. The job is restarted for every batch.
+    """
+    files, replay = read_table(spark, data_dir, "raw_files"), Replay(spark)
+    file_limit = limit_for_backlog(files.count(), file_limit, ceiling)
+    with scratch(spark) as keep:
+        raw = replay.stream_files(with_turns(files, file_limit, keep), F.col("turn"))
+    log = AdmissionLog(raw, new_folder(spark, "admission"))
+    replay.run(log.start)
     return log.read().withColumn("file_limit", F.lit(file_limit))
 
 
@@ -123,5 +131,6 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table = reading_table(spark, new_folder(spark, "readings"))
     table.upsert(reading_versions(inputs.landed(spark, data_dir), "landed_at", "stored"))
     queued = messages.with_reading_fields(read_table(spark, data_dir, "queue_messages"))
-    table.upsert(materialize(reading_versions(queued, "received_at", "queue")))
+    with scratch(spark) as keep:
+        table.upsert(keep(reading_versions(queued, "received_at", "queue")))
     return table.read()

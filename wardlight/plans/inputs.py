@@ -2,12 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardlight.functions.times import DAY, floor_time
+from wardlight.functions.times import DAY, HOUR, floor_time
+from wardlight.operators.lateness import window_versions
 from wardlight.operators.readings import latest_landing, usable_readings, valid_readings
 from wardlight.operators.windows import summarize
+from wardlight.settings import MONITOR, RECORDS_PER_FILE, MonitorSettings
+from wardlight.sources.publishers import FolderPublisher
 from wardlight.sources.raw_files import restore_files
 from wardlight.sources.tables import read_table
-from wardlight.streaming.landing import Landing, records_for_backlog
+from wardlight.streaming.landing import Landing
+from wardlight.streaming.monitor import Monitor
 from wardlight.workspace import new_folder
 
 
@@ -31,6 +35,12 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(valid(spark, data_dir))
 
 
+def hourly_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those windows as of each ``batch_hour`` in which one of their readings landed."""
+    readings = valid(spark, data_dir).withColumn("batch_start", floor_time("landed_at", HOUR))
+    return window_versions(readings).withColumnRenamed("batch_start", "batch_hour")
+
+
 def newest_day(spark: SparkSession, data_dir: str) -> Column:
     """The midnight that starts the last UTC date on which a reading landed."""
     return floor_time(latest_landing(landed(spark, data_dir)), DAY)
@@ -43,8 +53,13 @@ def raw_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def new_landing(spark: SparkSession, data_dir: str) -> Landing:
-    """A landing into new folders, with files sized for the whole ``queue_messages`` table as its backlog."""
+def new_landing(spark: SparkSession, records_per_file: int = RECORDS_PER_FILE) -> Landing:
+    """A landing into new folders."""
     folder = new_folder(spark, "landing")
-    waiting = read_table(spark, data_dir, "queue_messages").count()
-    return Landing(spark, f"{folder}/raw", folder, records_for_backlog(waiting))
+    return Landing(spark, f"{folder}/raw", folder, records_per_file)
+
+
+def dry_run_monitor(spark: SparkSession, settings: MonitorSettings = MONITOR, fail_fast: bool = False) -> Monitor:
+    """A monitor in a new folder, which publishes its alerts to ``published`` in there."""
+    folder = new_folder(spark, "monitor")
+    return Monitor(spark, folder, settings, FolderPublisher(spark, f"{folder}/published"), fail_fast)

@@ -11,7 +11,7 @@ from wardlight.plans import inputs
 from wardlight.schema import MEANS, WINDOW_KEY
 from wardlight.sources.parquet import each_partition, write_and_read
 from wardlight.sources.stores import window_table
-from wardlight.workspace import materialize, new_folder
+from wardlight.workspace import new_folder, scratch
 
 
 def replay_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,10 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     before = table.read().select(
         *WINDOW_KEY, F.col("reading_count").alias("stored_count"), rule_name().alias("rule_before")
     )
-    repairs = materialize(join_on(history.repaired_windows(), before, WINDOW_KEY, "left"))
-    table.upsert(repairs)
-    return repairs.select(
+    with scratch(spark) as keep:
+        table.upsert(keep(history.repaired_windows()))
+    repaired = join_on(table.read(), before, WINDOW_KEY, "left").where("NOT reading_count <=> stored_count")
+    return repaired.select(
         *WINDOW_KEY,
         *MEANS.values(),
         "reading_count",

@@ -9,7 +9,7 @@ from wardlight.plans import inputs
 from wardlight.sources.parquet import each_partition, write_and_read
 from wardlight.sources.stores import DailyRecordTable
 from wardlight.sources.warehouse import Warehouse
-from wardlight.workspace import new_folder
+from wardlight.workspace import new_folder, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -30,14 +30,15 @@ def patient_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deidentify_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the usable readings for research, by month, without patient ids, device ids or exact times."""
-    export = privacy.deidentified_readings(inputs.usable(spark, data_dir), _secret(spark))
-    return write_and_read(export, new_folder(spark, "research"), "event_month")
+    with scratch(spark) as keep:
+        export = privacy.deidentified_readings(inputs.usable(spark, data_dir), _secret(spark), keep)
+        return write_and_read(export, new_folder(spark, "research"), "event_month")
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """Load de-identified daily records into the session's warehouse, and return them as stored there.
 
-    The snapshot is numbered by how many readings had landed, so loading the same input again adds nothing.
+    Only new and changed records are written, under ``load_id``, which by default follows the warehouse's last.
     A session that names no warehouse gets a Parquet table in the shared folder, ready for a bulk copy.
     """
     warehouse, secret = Warehouse.from_session(spark), _secret(spark)
@@ -48,7 +49,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = records.combine(records.as_records(records.daily_loads(inputs.usable(spark, data_dir))))
     export = privacy.deidentified_days(records.present(daily), secret)
     key = ["pseudonym", "event_month", "elapsed_days"]
-    return warehouse.load(export, key, load_id=inputs.landed(spark, data_dir).count())
+    return warehouse.load(export, key, load_id)
 
 
 def _secret(spark: SparkSession) -> str:

@@ -8,13 +8,11 @@ from wardlight.operators.assessment import MODEL_FINDING
 from wardlight.operators.keyed import join_on
 from wardlight.plans import inputs
 from wardlight.schema import SERIES_KEY, SUMMARY, VITALS, WINDOW_KEY
-from wardlight.sources.publishers import FolderPublisher
 from wardlight.sources.stores import with_typed_bounds
 from wardlight.sources.tables import read_table
 from wardlight.streaming.monitor import Monitor
 from wardlight.streaming.queries import await_all
 from wardlight.streaming.replay import Replay
-from wardlight.workspace import new_folder
 
 _PLANNED_CRASH = "planned crash between storing and alerting"
 
@@ -34,11 +32,11 @@ def land_queue_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     twice_the_midpoint = messages.agg(F.min(received) + F.max(received)).first()[0]
     replay = Replay(spark)
     queue = replay.stream_rows(messages, F.when(2 * received <= twice_the_midpoint, 1).otherwise(2))
-    landing = inputs.new_landing(spark, data_dir)
+    landing = inputs.new_landing(spark)
 
     def run() -> DataFrame:
         replay.release_next()
-        await_all(*landing.start(queue))
+        await_all(landing.start(queue))
         outcomes = {"landed": landing.lines(), "quarantined": landing.quarantined()}
         return DataFrame.union(*(rows.select(F.lit(name).alias("outcome")) for name, rows in outcomes.items()))
 
@@ -66,11 +64,10 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     is_history = F.col("landed_at") < inputs.newest_day(spark, data_dir)
     readings = replay.stream_rows(landed, F.when(is_history, "history").otherwise("newest"))
-    folder = new_folder(spark, "monitor")
-    monitor = Monitor(spark, folder, publisher=FolderPublisher(spark, f"{folder}/published"))
+    monitor = inputs.dry_run_monitor(spark)
     while part := replay.release_next():
         if part == "newest":
-            _crash_after_storing(_CrashingMonitor(spark, folder), readings)
+            _crash_after_storing(_CrashingMonitor(spark, monitor.folder), readings)
         await_all(monitor.start(readings))
     await_all(monitor.start(readings))
 

@@ -6,8 +6,6 @@ tasks have no JVM at hand; they open the same folder with `task_filesystem`.
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
@@ -31,16 +29,46 @@ def create(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
-@contextmanager
-def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder in ``parent``. It alone is removed when the block ends."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and its parents. It appears in one step, which makes it fit to record a commit."""
+    storage, location = _locate(spark, path)
+    storage.create(location, False).close()
+
+
+class OwnFolder:
+    """A new folder of a unique name in ``parent``. Such folders are all that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put into it."""
+        self._storage.delete(self._location, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+
+def name(path: str) -> str:
+    """The last part of ``path``."""
+    return path.rpartition("/")[2]
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
     storage, location = _locate(spark, folder)
-    storage.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        storage.delete(location, True)
+    return storage.getContentSummary(location).getLength()
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob ``pattern``."""
+    storage, location = _locate(spark, pattern)
+    return bool(storage.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -50,9 +78,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    storage, location = _locate(spark, source)
-    if not storage.rename(location, _locate(spark, target)[1]):
+    """Give a file or folder a path that is still free, within one file system."""
+    (storage, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    storage.mkdirs(destination.getParent())
+    if storage.exists(destination) or not storage.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 

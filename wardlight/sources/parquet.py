@@ -1,14 +1,12 @@
 """Parquet tables whose writes can be repeated, as a job must after a failure."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from wardlight.operators.keyed import first_per_key
 from wardlight.schema import record
 from wardlight.sources import folders
 
@@ -17,11 +15,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The table at ``path``, which has no rows until something is written there."""
     if folders.exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    return _empty(spark, schema)
+    return no_rows(spark, schema)
 
 
-def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def checksum(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes, by which a copy can be checked whatever its order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))).first())
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -49,70 +54,23 @@ class BatchTable:
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
         replace_partitions(stamped, self.path, "batch_id")
 
-    def clear(self, batch_id: int) -> None:
-        """Empty a batch that was stored before, which writing no rows would not do."""
-        if folders.exists(self.spark, self._folder_of(batch_id)):
-            _empty(self.spark, self.schema).write.mode("overwrite").parquet(self._folder_of(batch_id))
-
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         return read_or_empty(self.spark, self.path, record(self.schema, batch_id=LongType()))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, found without listing the others."""
-        return read_or_empty(self.spark, self._folder_of(batch_id), self.schema)
-
-    def _folder_of(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, in which the version with the greatest ``precedence`` wins.
-
-    As the winner does not depend on the order of arrival, changes may be merged twice or out of order.
-    ``partition_value`` must follow from the key; a merge reads and rewrites only the partitions it touches.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: Sequence[str]
-    precedence: Sequence[Column | str]
-    partition_column: str
-    partition_value: Column
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return read_or_empty(self.spark, self.path, self.schema).drop(self.partition_column)
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and update known ones. ``changes`` is read twice, so it should be cheap to read."""
-        rows = changes.withColumn(self.partition_column, self.partition_value).select(*self.schema.names)
-        versions = rows.unionByName(read_touched(self.path, self.schema, self.partition_column, rows))
-        winners = first_per_key(versions, self.key, [F.desc_nulls_last(column) for column in self.precedence])
-        replace_partitions(winners, self.path, self.partition_column)
-
-
-def read_touched(path: str, schema: StructType, partition_column: str, changes: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that ``changes`` fall in. The files of the others are not even listed."""
-    spark = changes.sparkSession
-    stored = folders.matching(spark, f"{path}/{partition_column}=*")
-    changed = _partition_names(changes, partition_column) if stored else set()
-    touched = [folder for folder in stored if unquote(folder.rpartition("=")[2]) in changed]
-    if not touched:
-        return _empty(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*touched).select(*schema.names)
+        return read_or_empty(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
 
 def each_partition(table: DataFrame, partition_column: str) -> Iterator[DataFrame]:
     """The partitions of a stored table, in the order of their names."""
     kind = table.schema[partition_column].dataType
-    for name in sorted(_partition_names(table, partition_column)):
+    for name in sorted(partition_names(table, partition_column)):
         yield table.where(F.col(partition_column) == F.lit(name).cast(kind))
 
 
-def _partition_names(rows: DataFrame, partition_column: str) -> set[str]:
+def partition_names(rows: DataFrame, partition_column: str) -> set[str]:
     """The distinct values, one per folder. They travel as text, since Python's dates end at the year 9999."""
     names = rows.select(partition_column).distinct().select(F.col(partition_column).cast("string"))
     return {name for (name,) in names.collect()}

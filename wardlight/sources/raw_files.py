@@ -1,26 +1,47 @@
 """The raw landing folder: JSON-lines files of readings, at any depth."""
 
+import logging
 import os
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from urllib.parse import unquote, urlsplit
+from datetime import timedelta
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.functions.times import DAY, SECOND
 from wardlight.operators.messages import with_reading_fields
 from wardlight.settings import FILES_PER_TRIGGER
 from wardlight.sources import folders
 from wardlight.workspace import session_settings
 
+logger = logging.getLogger(__name__)
+
+# Where a landing writes files before they are complete.
+STAGING = "_staging"
+# For a stream's memory of the files that it has taken.
+FOREVER = 36_500 * DAY
+
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# The hidden names that writers use for their own purposes.
+_BOOKKEEPING = re.compile(rf"{STAGING}|_spark_metadata|_temporary|_SUCCESS|\.spark-staging-.*|\..*\.crc")
+# Names that Spark would hide, take for a URI or a pattern, or try to decompress. `restore_files` escapes them.
+_ESCAPED = "~escaped~"
+_AWKWARD = re.compile(rf"^[_.]|^{_ESCAPED}|[:*?\[\]{{}}\\]|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zstd?)$", re.I)
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-blank ``line`` under ``folder``, with its ``file_path`` relative to it."""
+    """Every non-blank ``line`` under ``folder``, with its ``file_path`` relative to it.
+
+    Any `hidden_entries` cannot be read, and are logged as a warning.
+    """
+    _report_hidden(spark, folder)
     with pooled_listings(spark):
         return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
 
@@ -31,16 +52,41 @@ def read_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_raw(
-    spark: SparkSession, folder: str, files_per_trigger: int | None = FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, files_per_trigger: int | None = FILES_PER_TRIGGER, remember: timedelta = FOREVER
 ) -> DataFrame:
-    """`read_raw` as a stream that takes each file once, oldest first. ``None`` admits all waiting files."""
-    # By default Spark would silently pass over a file that is a week older than the newest one.
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    """`read_raw` as a stream that takes each file once, oldest first. ``None`` admits all waiting files.
+
+    The stream holds the names of the files that it has taken in memory, until they are ``remember`` older than the
+    newest, and passes over new files that are as old. A landing's files are never backdated, so a day or two is
+    enough for its folder. For files from elsewhere, only the default is safe.
+    """
+    _report_hidden(spark, folder)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=f"{remember // SECOND}s")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return with_reading_fields(_lines(reader.text(folder), folder), "line")
 
 
+def taken_files(spark: SparkSession, progress: str, folder: str) -> DataFrame:
+    """The ``file_path`` below ``folder`` of each file in the finished batches of the stream with this ``progress``."""
+    finished = [int(folders.name(commit)) for commit in folders.matching(spark, f"{progress}/commits/[0-9]*")]
+    log = spark.read.schema("path string, batchId long").json([f"{progress}/sources/0"] if finished else [])
+    prefix = f"{_path_of(folders.uri(spark, folder))}/"
+    in_folder = _decoded(F.regexp_replace("path", "^[^/]*+(?://[^/]*+)?", "")).startswith(prefix)
+    return log.where((F.col("batchId") <= max(finished, default=-1)) & in_folder).select(
+        _relative_path("path", folders.uri(spark, folder)).alias("file_path")
+    )
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders that Spark skips since their names start with ``_`` or ``.``, but for writers' own."""
+    found, level = [], re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.rstrip("/"))
+    while folders.has_match(spark, level):
+        found += folders.matching(spark, f"{level}/[_.]*")
+        level += "/[^_.]*"
+    return [path for path in found if not _BOOKKEEPING.fullmatch(folders.name(path))]
+
+
 def pooled_listings(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, look files up in two tasks per core, unless the session names its own number.
 
@@ -50,26 +96,12 @@ def pooled_listings(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {_LISTING_TASKS: tasks})
 
 
-def _lines(text: DataFrame, folder: str) -> DataFrame:
-    return text.where(F.col("value").rlike(r"(?U)\S")).select(
-        _relative_path(folders.uri(text.sparkSession, folder)).alias("file_path"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
-    )
-
-
-def _relative_path(folder_uri: str) -> Column:
-    """The path of a row's file below a folder. Spark reports it as a URI, in which ``+`` is no space."""
-    depth = unquote(urlsplit(folder_uri).path).rstrip("/").count("/")
-    below = F.regexp_extract("_metadata.file_path", rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(.*)", 1)
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
-
-
 def restore_files(files: DataFrame, folder: str) -> int:
     """Turn a table of ``file_path``, ``landed_at`` and ``content`` back into files, and count them.
 
-    Tasks write the files side by side, and a retried task writes the same bytes again. On a mounted file
-    system each file gets ``landed_at`` as its modification time, by which streams order it. Other stores
-    keep the time of writing.
+    Tasks write the files side by side, and a retried task writes the same bytes again. Names that Spark could not
+    read are escaped, and the readers here report the original ones. On a mounted file system each file gets
+    ``landed_at`` as its modification time. Other stores keep the time of writing.
     """
     spark = files.sparkSession
     folders.create(spark, folder)
@@ -80,15 +112,53 @@ def restore_files(files: DataFrame, folder: str) -> int:
         storage, root = folders.task_filesystem(folder_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                if ".." in file["file_path"].split("/"):
+                names = file["file_path"].split("/")
+                if ".." in names:
                     raise ValueError(f"file path leaves the folder: {file['file_path']}")
-                path = f"{root}/{file['file_path']}"
+                path = "/".join([root, *map(_readable_name, names)])
                 storage.create_dir(posixpath.dirname(path))
                 with storage.open_output_stream(path, compression=None) as output:
                     output.write(file["content"].encode())
                 if is_mounted:
-                    os.utime(path, ns=(file["modified"] * 1_000_000,) * 2)
+                    os.utime(path, ns=(file["modified"] * 1000,) * 2)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    dated = files.select("file_path", F.unix_millis("landed_at").alias("modified"), "content")
+    dated = files.select("file_path", F.unix_micros("landed_at").alias("modified"), "content")
     return dated.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+
+
+def _report_hidden(spark: SparkSession, folder: str) -> None:
+    for path in hidden_entries(spark, folder):
+        logger.warning("%s is not read, since its name starts with _ or a dot", path)
+
+
+def _readable_name(name: str) -> str:
+    return _ESCAPED + quote(name).replace(".", "%2E") if _AWKWARD.search(name) else name
+
+
+def _lines(text: DataFrame, folder: str) -> DataFrame:
+    return text.where(F.col("value").rlike(r"(?U)\S")).select(
+        _relative_path("_metadata.file_path", folders.uri(text.sparkSession, folder)).alias("file_path"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+    )
+
+
+def _relative_path(file_uri: str, folder_uri: str) -> Column:
+    """The path below a folder, and without escapes, of the file that the column ``file_uri`` names."""
+    depth = _path_of(folder_uri).count("/")
+    path = _decoded(F.regexp_extract(file_uri, rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(.*)", 1))
+    escaped_part = F.lit(len(_ESCAPED) + 1)
+    names = F.transform(
+        F.split(path, "/"),
+        lambda name: F.when(name.startswith(_ESCAPED), _decoded(F.substr(name, escaped_part))).otherwise(name),
+    )
+    return F.when(F.col(file_uri).contains(_ESCAPED), F.array_join(names, "/")).otherwise(path)
+
+
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path).rstrip("/")
+
+
+def _decoded(text: Column) -> Column:
+    """Part of a URI as plain text. In a path, ``+`` is no space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from wardlight.schema import READING, record
@@ -32,6 +33,22 @@ SCHEMAS = {
         limit_value=DoubleType(),
         rule_name=StringType(),
     ),
+    "alert_outbox": record(
+        alert_id=LongType(),
+        batch_id=LongType(),
+        queued_at=TimestampType(),
+        patient_id=StringType(),
+        subject=StringType(),
+        message=StringType(),
+    ),
+    "alert_attempts": record(
+        attempt_id=LongType(),
+        alert_id=LongType(),
+        attempted_at=TimestampType(),
+        status=StringType(),
+        receipt=StringType(),
+        error_text=StringType(),
+    ),
 }
 
 # The sources that need to be told their schema; all others bring their own.
@@ -49,8 +66,25 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def stream_queue(spark: SparkSession, path: str, source: str, options: Mapping[str, str]) -> DataFrame:
-    """Deliveries from any streaming ``source`` that has the columns of ``queue_messages``."""
-    schema = SCHEMAS["queue_messages"]
-    declared = schema if source in _FILE_FORMATS else None
-    return spark.readStream.load(path, source, declared, **options).select(*schema.names)
+def as_deliveries(messages: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Any table or stream of messages in the shape of ``queue_messages``.
+
+    ``columns`` gives the source's own names, such as ``{"body": "value"}``. Only the body is needed: without a
+    ``received_at`` the time of the batch is taken, and other absent columns are null.
+    """
+    schema, sources = SCHEMAS["queue_messages"], {"body": "body", **(columns or {})}
+    if unknown := sources.keys() - set(schema.names):
+        raise ValueError(f"deliveries have no column {', '.join(sorted(unknown))}")
+    sources = {name: name for name in messages.columns} | sources
+    values = {name: F.col(sources[name]) if name in sources else F.lit(None) for name in schema.names}
+    typed = messages.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
+    return typed.withColumn("received_at", F.coalesce("received_at", F.current_timestamp()))
+
+
+def stream_queue(
+    spark: SparkSession, path: str | None, source: str, options: Mapping[str, str], columns: Mapping[str, str]
+) -> DataFrame:
+    """The messages of any streaming ``source``, `as_deliveries`."""
+    own_names = record(**{columns.get(field.name, field.name): field.dataType for field in SCHEMAS["queue_messages"]})
+    declared = own_names if source in _FILE_FORMATS else None
+    return as_deliveries(spark.readStream.load(path, source, declared, **options), columns)

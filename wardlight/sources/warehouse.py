@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.workspace import materialize
+from wardlight.operators.keyed import first_per_key, join_on
+from wardlight.workspace import scratch
 
 _SETTING_PREFIX = "spark.wardlight.warehouse."
 
@@ -35,25 +36,46 @@ class Warehouse:
         source, writers = options.pop("source", "parquet"), options.pop("writers", None)
         return cls(source, options, int(writers) if writers else None)
 
-    def load(self, rows: DataFrame, key: Sequence[str], load_id: int) -> DataFrame:
-        """Append ``rows`` as the snapshot ``load_id``, check that all arrived once, and return them as stored.
+    def load(self, rows: DataFrame, key: Sequence[str], load_id: int | None = None) -> DataFrame:
+        """Make ``rows`` the `current` records, check that they are, and return them as stored.
 
-        Keys that the snapshot already has are skipped, so an interrupted load is finished by repeating it.
+        The target is only ever appended to. It gets the records that are new or changed, and a row marked
+        ``is_withdrawn`` for each that is gone, so a repeated load adds nothing and an interrupted one is finished by
+        repeating it. ``load_id`` must rise from load to load, and by default follows the last one stored.
         """
-        snapshot = materialize(rows.withColumn("load_id", F.lit(load_id).cast("long")))
+        with scratch(rows.sparkSession) as keep:
+            wanted = keep(rows.withColumns({"record_hash": _record_hash(rows), "is_withdrawn": F.lit(False)}))
+            # Appending nothing creates the table if it is missing.
+            self._append(wanted.withColumn("load_id", F.lit(0).cast("long")).limit(0))
+            stored = self._read(rows.sparkSession)
+            if load_id is None:
+                load_id = (stored.agg(F.max("load_id")).first()[0] or 0) + 1
+            changes = keep(self._changes(wanted, key).withColumn("load_id", F.lit(load_id).cast("long")))
+            if not join_on(changes, stored.where(F.col("load_id") >= load_id), key, "left_semi").isEmpty():
+                raise ValueError(f"load {load_id} would change records that are as new or newer; give it a higher id")
+            self._append(changes)
+            if missing := self._changes(wanted, key).count():
+                raise RuntimeError(f"{missing} records of load {load_id} did not reach the warehouse")
+        return self.current(rows.sparkSession, key).select(*rows.columns, "load_id")
 
-        def stored() -> DataFrame:
-            table = rows.sparkSession.read.format(self.source).options(**self.options).load()
-            return table.where(F.col("load_id") == load_id)
+    def current(self, spark: SparkSession, key: Sequence[str]) -> DataFrame:
+        """The newest version of each record that is not withdrawn."""
+        return first_per_key(self._read(spark), key, [F.desc("load_id")]).where(~F.col("is_withdrawn"))
 
-        # Appending nothing creates the table if it is missing.
-        self._append(snapshot.limit(0))
-        self._append(snapshot.join(stored(), list(key), "left_anti").select(*snapshot.columns))
-        loaded = stored()
-        if (found := loaded.count()) != (expected := snapshot.count()):
-            raise RuntimeError(f"load {load_id} should have {expected} rows in the warehouse but has {found}")
-        return loaded
+    def _changes(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        current = self.current(wanted.sparkSession, key).select(*wanted.columns)
+        gone = join_on(current, wanted.select(*key), key, "left_anti").withColumn("is_withdrawn", F.lit(True))
+        return join_on(wanted, current, [*key, "record_hash"], "left_anti").unionByName(gone)
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.source).options(**self.options).load()
 
     def _append(self, rows: DataFrame) -> None:
         limited = rows.repartition(self.writers) if self.writers else rows
         limited.write.format(self.source).options(**self.options).mode("append").save()
+
+
+def _record_hash(rows: DataFrame) -> Column:
+    """Tells whether a record changed, other than in the last digits of a mean, which vary from run to run."""
+    values = (F.format_string("%.11e", name).alias(name) if kind == "double" else name for name, kind in rows.dtypes)
+    return F.xxhash64(F.to_json(F.struct(*values)))

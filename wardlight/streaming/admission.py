@@ -8,18 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
+from wardlight.operators.ordering import numbered
 from wardlight.operators.readings import is_valid, with_event_time
 from wardlight.schema import record
-from wardlight.settings import FILES_PER_TRIGGER
+from wardlight.settings import FILES_PER_TRIGGER, MAX_FILES_PER_TRIGGER
 from wardlight.sources.parquet import BatchTable
 from wardlight.streaming.queries import Trigger, start_query
+from wardlight.workspace import Keep
 
 _ADMITTED = record(file_path=StringType(), record_count=LongType(), valid_count=LongType())
 
 
-def limit_for_backlog(waiting_files: int, usual_limit: int = FILES_PER_TRIGGER, max_batches: int = 8) -> int:
-    """Files per trigger: the usual limit, raised as far as needed to clear a backlog in ``max_batches``."""
-    return max(usual_limit, math.ceil(waiting_files / max_batches))
+def limit_for_backlog(
+    waiting_files: int, file_limit: int = FILES_PER_TRIGGER, ceiling: int = MAX_FILES_PER_TRIGGER, batches: int = 8
+) -> int:
+    """Files per trigger: ``file_limit``, raised up to ``ceiling`` to clear a backlog in so many ``batches``."""
+    if file_limit < 1:
+        raise ValueError("file_limit must be at least 1")
+    return max(file_limit, min(math.ceil(waiting_files / batches), ceiling))
+
+
+def with_turns(files: DataFrame, file_limit: int, keep: Keep) -> DataFrame:
+    """Add to a table of raw files the ``turn`` in which each is admitted, as text that sorts in their order.
+
+    Files go by ``landed_at`` and then by path. Spark's own order follows modification times, which it cuts to
+    milliseconds and which not every store lets one set.
+    """
+    order = ["landed_at", "file_path"]
+    turn = F.expr(f"lpad(place div {file_limit}, 12, '0')").alias("turn")
+    return files.join(numbered(files.select(*order), order, keep).select("file_path", turn), "file_path")
 
 
 @dataclass(frozen=True)

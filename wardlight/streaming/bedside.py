@@ -5,19 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
+from wardlight.operators.keyed import first_per_key
 from wardlight.schema import VITALS, record
-from wardlight.sources.parquet import KeyedTable
+from wardlight.sources.parquet import read_or_empty, replace_partitions
 from wardlight.streaming.queries import Trigger, start_query
-from wardlight.workspace import caching, fenced
 
 _BOARD = record(
     patient_id=StringType(),
     **dict.fromkeys(VITALS, DoubleType()),
     last_event_time=TimestampType(),
     reading_count=LongType(),
-    bucket=IntegerType(),
 )
 
 
@@ -37,13 +36,15 @@ def latest_vitals(readings: DataFrame) -> DataFrame:
 class BedsideBoard:
     """A table of `latest_vitals` over a stream of usable readings, of which none is too late.
 
-    The state is one small row per patient. The table is split into ``buckets`` by patient, a number that
-    is fixed for its lifetime, and a batch rewrites only the buckets in which a patient changed.
+    The state is one small row per patient. A batch writes only the patients that it changed, and readers take each
+    patient's fullest row. After every ``cycle`` batches the whole board is written, to one of two places in turn,
+    and the next batches reuse the partitions of the last ones. So the table stays bounded, and no write replaces
+    the only copy of a row. ``cycle`` must stay the same for the table's lifetime.
     """
 
     readings: DataFrame
     folder: str
-    buckets: int = 8
+    cycle: int = 120
 
     def start(self, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -52,21 +53,15 @@ class BedsideBoard:
 
     def read(self) -> DataFrame:
         """One row per patient."""
-        return self._table.read()
+        versions = read_or_empty(self.readings.sparkSession, self._path, _BOARD)
+        return first_per_key(versions, ["patient_id"], [F.desc("reading_count")])
 
-    def _merge(self, changed: DataFrame, _batch_id: int) -> None:
-        with caching() as keep:
-            # Spark 4.1 cannot cache a batch that claims a sort order.
-            self._table.upsert(keep(fenced(changed)))
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
+        turn, place = divmod(batch_id, self.cycle)
+        replace_partitions(changed.withColumn("part", F.lit(f"changes-{place}")), self._path, "part")
+        if place == self.cycle - 1:
+            replace_partitions(self.read().withColumn("part", F.lit(f"whole-{turn % 2}")), self._path, "part")
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(
-            self.readings.sparkSession,
-            f"{self.folder}/board",
-            _BOARD,
-            key=["patient_id"],
-            precedence=["reading_count"],
-            partition_column="bucket",
-            partition_value=F.pmod(F.hash("patient_id"), F.lit(self.buckets)),
-        )
+    def _path(self) -> str:
+        return f"{self.folder}/board"

@@ -1,6 +1,5 @@
 """Landing queue messages durably as raw JSON-lines files."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,59 +9,74 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlight.functions import json_text
 from wardlight.functions.times import utc_date
 from wardlight.settings import RECORDS_PER_FILE
-from wardlight.sources.parquet import read_or_empty
-from wardlight.sources.raw_files import read_lines
+from wardlight.sources import folders
+from wardlight.sources.parquet import BatchTable
+from wardlight.sources.raw_files import STAGING, read_lines
+from wardlight.sources.retirement import Retirement
 from wardlight.sources.tables import SCHEMAS
 from wardlight.streaming.queries import Trigger, start_query
-
-# About 250 MB of readings, which is as much as one task should read from a file.
-_MOST_RECORDS_PER_FILE = 1_000_000
-
-
-def records_for_backlog(waiting_messages: int, usual_records: int = RECORDS_PER_FILE, max_files: int = 1000) -> int:
-    """Records per file: the usual number, raised where a backlog would fill more than ``max_files`` small files."""
-    return max(usual_records, min(math.ceil(waiting_messages / max_files), _MOST_RECORDS_PER_FILE))
+from wardlight.workspace import caching
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Writes each body that is valid JSON as one line under ``raw_folder``, and quarantines the others.
+    """Writes each body that is valid JSON as one line under ``raw_folder``, by date, and quarantines the others.
 
-    Nothing else is checked or removed: unknown fields stay, and a redelivery lands again. Both outputs use
-    Spark's file sink, which lists a file in its log only when its batch is complete. Readers follow that
-    log, so after any failure they see every delivery exactly once. ``folder`` holds quarantine and progress.
+    Nothing else is checked or removed: unknown fields stay, and a redelivery lands again. A batch is read and
+    classified once. Its files are written out of sight and then moved into place, and a replayed batch only moves
+    what is left, so a stream on the raw folder sees every delivery exactly once. That takes a file system that
+    renames folders atomically. ``folder`` holds quarantine and progress. A ``retirement`` runs after each batch.
     """
 
     spark: SparkSession
     raw_folder: str
     folder: str
     records_per_file: int = RECORDS_PER_FILE
+    retirement: Retirement | None = None
 
-    def start(self, messages: DataFrame, trigger: Trigger = None) -> list[StreamingQuery]:
-        """Start landing a stream of queue messages, which must be one that Spark can read twice."""
-        # With a partition column, a batch without rows leaves no empty file behind.
-        dated = messages.withColumn("received_date", utc_date("received_at"))
-        is_json = json_text.is_json(F.col("body"))
-        lines = dated.where(is_json).select(json_text.single_line(F.col("body")).alias("line"), "received_date")
-        writers = {
-            "raw": lines.writeStream.format("text").options(
-                path=self.raw_folder, maxRecordsPerFile=self.records_per_file
-            ),
-            "quarantine": dated.where(~is_json).writeStream.format("parquet").options(path=self._quarantine),
-        }
-        return [
-            start_query(self.spark, writer.partitionBy("received_date"), f"{self.folder}/progress/{name}", trigger)
-            for name, writer in writers.items()
-        ]
+    def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Start or resume landing a stream of queue messages, such as `as_deliveries` makes of any source."""
+        folders.create(self.spark, self.raw_folder)
+        return start_query(self.spark, messages.writeStream.foreachBatch(self._land), self._progress, trigger)
 
     def lines(self) -> DataFrame:
-        """The lines landed so far."""
+        """The lines in the raw folder."""
         return read_lines(self.spark, self.raw_folder)
 
     def quarantined(self) -> DataFrame:
         """The deliveries set aside so far, with all their columns."""
-        return read_or_empty(self.spark, self._quarantine, SCHEMAS["queue_messages"])
+        return self._quarantine.read().drop("batch_id")
+
+    @property
+    def _quarantine(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/quarantine", SCHEMAS["queue_messages"])
 
     @property
-    def _quarantine(self) -> str:
-        return f"{self.folder}/quarantine"
+    def _progress(self) -> str:
+        return f"{self.folder}/progress"
+
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        # Holds the name of the batch's staging folder, once both outputs are complete.
+        markers = f"{self._progress}/staged/{batch_id}"
+        with caching() as keep:
+            judged = keep(batch.withColumn("is_json", json_text.is_json(F.col("body"))))
+            if earlier := folders.matching(self.spark, f"{markers}/*"):
+                self._move_into_place(folders.name(earlier[0]), batch_id)
+            else:
+                staging = folders.OwnFolder(self.spark, f"{self.raw_folder}/{STAGING}")
+                self._write_lines(judged.where("is_json"), f"{staging.path}/lines")
+                self._quarantine.write(judged.where("NOT is_json"), batch_id)
+                folders.mark(self.spark, f"{markers}/{folders.name(staging.path)}")
+                self._move_into_place(folders.name(staging.path), batch_id)
+                staging.remove()
+            if self.retirement and (newest := judged.agg(utc_date(F.max("received_at"))).first()[0]):
+                self.retirement.retire(self.raw_folder, today=newest)
+
+    def _write_lines(self, messages: DataFrame, folder: str) -> None:
+        lines = messages.select(json_text.single_line(F.col("body")), utc_date("received_at").alias("received_date"))
+        # With a partition column, a batch without rows leaves no empty file behind.
+        lines.write.option("maxRecordsPerFile", self.records_per_file).partitionBy("received_date").text(folder)
+
+    def _move_into_place(self, staging: str, batch_id: int) -> None:
+        for dated in folders.matching(self.spark, f"{self.raw_folder}/{STAGING}/{staging}/lines/received_date=*"):
+            folders.move(self.spark, dated, f"{self.raw_folder}/{folders.name(dated)}/batch-{batch_id:010d}-{staging}")

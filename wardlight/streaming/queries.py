@@ -34,8 +34,8 @@ def start_query(
 
     By default Spark tests rows against the watermark of the batch before, which chains of stateful steps
     need, and so what is late depends on whether an empty batch came between. Here a batch's watermark
-    always follows from all earlier batches. Empty batches are then needed only to ``flush`` results that
-    wait for the watermark.
+    always follows from all earlier batches. Empty batches are then needed only to ``flush`` results, and closed
+    windows' state, that wait for the watermark.
     """
     settings = {
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",

@@ -18,24 +18,25 @@ from wardlight.workspace import new_folder
 
 
 class Replay:
-    """Recorded input, whose parts reach a stream in the order of their names."""
+    """Recorded input, whose parts reach a stream in the order of their names, by moving to its ``inbox``."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         folder = new_folder(spark, "replay")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        folders.create(spark, self._inbox)
+        self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
+        folders.create(spark, self.inbox)
 
     def stream_rows(self, rows: DataFrame, part: Column) -> DataFrame:
         """Split ``rows`` by ``part`` and return the stream on which they will arrive."""
         rows.withColumn("part", part).write.partitionBy("part").parquet(self._waiting)
-        return self._spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
+        return self._spark.readStream.schema(rows.schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def stream_files(self, files: DataFrame, part: Column) -> DataFrame:
         """Split a table of raw files by ``part`` and return the stream on which their readings will arrive."""
         file_path = F.concat(F.lit("part="), part, F.lit("/"), "file_path")
         restore_files(files.withColumn("file_path", file_path), self._waiting)
-        return stream_raw(self._spark, self._inbox, files_per_trigger=None)
+        readings = stream_raw(self._spark, self.inbox, files_per_trigger=None)
+        return readings.withColumn("file_path", F.expr("substr(file_path, instr(file_path, '/') + 1)"))
 
     def release_next(self) -> str | None:
         """Hand the next part to the stream and return its name, or ``None`` if all have been handed over."""
@@ -43,7 +44,7 @@ class Replay:
         if not waiting:
             return None
         part = waiting[0].rpartition("=")[2]
-        folders.move(self._spark, waiting[0], f"{self._inbox}/{part}")
+        folders.move(self._spark, waiting[0], f"{self.inbox}/{part}")
         return part
 
     def run(self, start: Callable[[Trigger], StreamingQuery]) -> Column:

@@ -12,6 +12,8 @@ from wardlight.sources import folders
 # A way to hold on to a DataFrame that is about to be read several times.
 Keep = Callable[[DataFrame], DataFrame]
 
+_JOB_FOLDER = "spark.wardlight.job.folder"
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle."""
@@ -55,15 +57,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there.
 
     Like ``checkpoint`` this cuts the lineage, but a later pass reads only the columns that it needs. The files
-    stay, since the caller's result reads them. Steps that only lead up to a result belong in `scratch`.
+    stay until the `job_scope` ends, if there is one, since the caller's result reads them. Steps that only lead up
+    to a stored result belong in `scratch`.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    return _write_and_read(rows, f"{spark.conf.get(_JOB_FOLDER, None) or shared_folder(spark)}/step-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that `materialize` writes within the block when it ends. Results must be used or stored by then."""
+    with folders.OwnFolder(spark, shared_folder(spark)) as folder, session_settings(spark, {_JOB_FOLDER: folder}):
+        yield
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
     """Like `materialize`, into a new folder that is removed when the block ends."""
-    with folders.temporary(spark, shared_folder(spark)) as folder:
+    with folders.OwnFolder(spark, shared_folder(spark)) as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
