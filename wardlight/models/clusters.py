@@ -1,12 +1,14 @@
 """Grouping patients by their mean vitals with k-means.
 
-A few patients with a dead sensor lie far from all others, so a single start often ends in a poor optimum,
-and MLlib's start also depends on how the rows are partitioned. Here many starts are tried side by side on
-a bounded sample chosen by hash, and the best one is refined by Lloyd's iteration over all patients.
+A few patients with a dead sensor lie far from all others, so a single start often ends in a poor optimum, and
+MLlib's start also depends on how the rows are partitioned. Here many starts run side by side over all patients.
+Each step of all of them is one aggregation, and only their centres are collected.
 """
 
-import numpy as np
-import pyarrow as pa
+import json
+import logging
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ from wardlight.models.scaling import z_scores
 from wardlight.schema import MEANS
 from wardlight.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+# The centres of each start, by its number.
+Fits = dict[int, list[list[float]]]
+_FITS = "array<struct<start: int, centres: array<array<double>>>>"
+
 _AXES = tuple(f"z_{vital}" for vital in MEANS)
 
 # Centres have settled once none moves further than this many standard deviations.
@@ -25,16 +33,12 @@ _SAME_PROFILE = 1e-9
 
 
 def cluster_patients(
-    readings: DataFrame,
-    clusters: int = 4,
-    starts: int = 16,
-    sample_size: int = 20_000,
-    max_passes: int = 100,
-    seed: int = 42,
+    readings: DataFrame, clusters: int = 4, starts: int = 16, max_passes: int = 300, seed: int = 42
 ) -> DataFrame:
     """Each patient's mean vitals, ``cluster_id`` and ``distance`` to the cluster's standardised mean.
 
-    Patients who lack a finite mean are left out. There are fewer clusters only with fewer distinct profiles.
+    Patients who lack a finite mean are left out. There are fewer clusters only with fewer distinct profiles. The
+    start with the least summed squared distance wins. Starts that are still moving after ``max_passes`` are logged.
     """
     means = list(MEANS.values())
     profiles = materialize(
@@ -42,75 +46,73 @@ def cluster_patients(
         .agg(*(F.avg(vital).alias(mean) for vital, mean in MEANS.items()))
         .where(is_complete(means))
     )
-    count = profiles.count()
-    if count == 0:
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumns(dict(zip(_AXES, z_scores(profiles, means), strict=True)))
-    sample = points.withColumn("draw", F.xxhash64(F.lit(seed), "patient_id")).where(
-        f"pmod(draw, {count}) < {sample_size}"
-    )
 
-    centres = _best_start(sample, clusters, starts, seed)
+    moving: Fits = {start: [] for start in range(starts)}
+    outcomes = {}
     for _ in range(max_passes):
-        assigned = _with_distances(points, centres).withColumn(
-            "cluster_id", F.expr("int(array_position(distances, array_min(distances)) - 1)")
-        )
-        found = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, _AXES)), F.max(F.array_min("distances")))
-        ids, cluster_means, radii = zip(*sorted(found.collect()), strict=True)
-        previous, centres = centres, np.array(cluster_means)
-        if len(centres) < clusters and max(radii) > _SAME_PROFILE:
-            farthest = assigned.orderBy(F.desc(F.array_min("distances")), "patient_id").select(*_AXES).first()
-            centres = np.vstack([centres, farthest])
-        elif centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
+        fits, moving = _with_enough_centres(points, moving, clusters, seed), {}
+        for start, (cost, used, cluster_means) in _assign_and_average(points, fits, clusters).items():
+            # The last digits of a cost depend on the order of summation, and must not choose between equal fits.
+            outcomes[start] = float(f"{cost:.9e}"), start, used, cluster_means
+            if used != fits[start] or max(map(math.dist, used, cluster_means)) >= _SETTLED:
+                moving[start] = cluster_means
+        if not moving:
             break
-
-    cluster_id = (F.array_position(F.lit(list(ids)), F.col("cluster_id")) - 1).cast("int")
-    return _with_distances(assigned.withColumn("cluster_id", cluster_id), np.array(cluster_means)).select(
-        *profiles.columns, "cluster_id", F.get("distances", "cluster_id").alias("distance")
+    else:
+        logger.warning("%d of %d k-means starts had not settled after %d passes", len(moving), starts, max_passes)
+
+    _, start, centres, cluster_means = min(outcomes.values())
+    cluster_means, centres = zip(*sorted(zip(cluster_means, centres, strict=True)), strict=True)
+    assigned = _with_nearest(points, {start: centres}, clusters).select(*points.columns, F.col("nearest").alias("own"))
+    return _with_nearest(assigned, {start: cluster_means}, clusters).selectExpr(
+        *profiles.columns, "own AS cluster_id", "sqrt(squares[own]) AS distance"
     )
 
 
-def _with_distances(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``distances``, the array of a point's Euclidean distances to ``centres``."""
+def _with_nearest(points: DataFrame, fits: Fits, clusters: int) -> DataFrame:
+    """Each point once per ``start``, with its ``squares`` of distance, the ``least`` and its ``nearest`` centre."""
+    # As one constant, the centres can change from pass to pass without new code being generated.
+    listed = json.dumps([{"start": start, "centres": centres} for start, centres in fits.items()])
     squares = (
-        " + ".join(f"pow({axis} - double('{at}'), 2)" for axis, at in zip(_AXES, centre, strict=True))
-        for centre in centres
+        " + ".join(f"pow({axis} - get(centres, {centre})[{place}], 2)" for place, axis in enumerate(_AXES))
+        for centre in range(clusters)
     )
-    return points.withColumn("distances", F.array(*(F.expr(f"sqrt({square})") for square in squares)))
-
-
-def _best_start(sample: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
-    """The centres of the tightest of ``starts`` independent fits on ``sample``, each in its own group."""
-
-    def fit(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        points = np.column_stack(rows.sort_by("draw").select(_AXES).columns)
-        start = key[0].as_py()
-        centres, cost = _fit_sample(points, clusters, np.random.default_rng([seed, start]))
-        return pa.table({"cost": [round(cost, 6)], "start": [start], "centres": [sorted(centres.tolist())]})
-
-    fits = (
-        sample.select("draw", *_AXES, F.explode(F.lit(list(range(starts)))).alias("start"))
-        .repartition(starts, "start")
-        .groupBy("start")
-        .applyInArrow(fit, "cost double, start long, centres array<array<double>>")
+    return (
+        points.selectExpr("*", f"inline(from_json('{listed}', '{_FITS}'))")
+        .selectExpr("*", f"array({', '.join(squares)}) AS squares")
+        .selectExpr("*", "array_min(squares) AS least", "int(array_position(squares, least)) - 1 AS nearest")
     )
-    return np.array(min(fits.collect()).centres)
-
-
-def _fit_sample(
-    points: np.ndarray, clusters: int, random: np.random.Generator, max_passes: int = 300
-) -> tuple[np.ndarray, float]:
-    """One k-means++ fit (Arthur and Vassilvitskii, SODA 2007): its centres and summed squared distance."""
 
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points.T - centres[:, :, None]) ** 2).sum(axis=1)
 
-    centres = random.choice(points, 1)
-    while len(centres) < clusters and (nearest := squares(centres).min(axis=0)).max() > _SAME_PROFILE**2:
-        centres = np.vstack([centres, random.choice(points, p=nearest / nearest.sum())])
-    for _ in range(max_passes):
-        labels = squares(centres).argmin(axis=0)
-        previous, centres = centres, np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
-        if np.array_equal(centres, previous):
-            break
-    return centres, float(squares(centres).min(axis=0).sum())
+def _with_enough_centres(points: DataFrame, fits: Fits, clusters: int, seed: int) -> Fits:
+    """Draw missing centres in proportion to squared distance (k-means++: Arthur and Vassilvitskii, SODA 2007)."""
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, start, size(centres), patient_id), 11) + 1) / pow(2, 53)"
+    # The least of exponential variables falls on each in proportion to its rate.
+    draw = F.expr(f"min_by(array({', '.join(_AXES)}), -ln({uniform}) / coalesce(least, 1))")
+    fits, short = dict(fits), list(fits)
+    while short := [start for start in short if len(fits[start]) < clusters]:
+        candidates = _with_nearest(points, {start: fits[start] for start in short}, clusters)
+        drawn = dict(candidates.where(f"coalesce(least, 1) > {_SAME_PROFILE**2}").groupBy("start").agg(draw).collect())
+        fits |= {start: [*fits[start], centre] for start, centre in drawn.items()}
+        short = list(drawn)
+    return fits
+
+
+def _assign_and_average(points: DataFrame, fits: Fits, clusters: int) -> dict[int, tuple[float, list, list]]:
+    """One pass of Lloyd's iteration: each start's cost, those of its centres that have points, and their means."""
+    cost = " + ".join(f"var_pop({axis})" for axis in _AXES)
+    averages = ", ".join(f"avg({axis})" for axis in _AXES)
+    found = (
+        _with_nearest(points, fits, clusters)
+        .groupBy("start", "nearest")
+        .agg(F.expr(f"count(*) * ({cost}) AS cost"), F.expr(f"array({averages}) AS mean"))
+        .collect()
+    )
+    by_start = {start: sorted(row for row in found if row.start == start) for start in fits}
+    return {
+        start: (sum(row.cost for row in own), [fits[start][row.nearest] for row in own], [row.mean for row in own])
+        for start, own in by_start.items()
+    }

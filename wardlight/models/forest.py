@@ -1,12 +1,11 @@
 """Isolation Forests over window summaries: one for all windows, or one for each group of them.
 
-Trees only ever see a few hundred rows each. Spark therefore sets aside a bounded pool by a hash of the
-window's key, one task grows the trees from it, and all rows are scored where they lie. The same windows
-give the same forest however they are ordered or partitioned. Splits are uniform between a feature's
+Each tree sees a few hundred rows, which it draws from all windows (see `lottery`), and all rows are scored where
+they lie. The same windows give the same forest however they are arranged. Splits are uniform between a feature's
 extremes, so scaling the features would change nothing and the forest works in the original units.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
+from wardlight.models.lottery import lowest_lots, may_be_sampled, window_draw
 from wardlight.models.trees import LEAF, Trees
 from wardlight.operators.keyed import exact_quantile, join_on, lookup_table
-from wardlight.schema import FEATURES, WINDOW_KEY, record
+from wardlight.schema import FEATURES, record
 from wardlight.settings import FOREST, ForestSettings
 from wardlight.sources.parquet import read_or_empty
-from wardlight.workspace import Keep, materialize, shuffle_tasks
+from wardlight.workspace import Keep, materialize, scratch, shuffle_tasks
 
 # The most rows of one group that are scored, or put in order, by a single task.
 ROWS_PER_TASK = 250_000
@@ -29,7 +29,8 @@ ROWS_PER_TASK = 250_000
 # Scores lie in [-1, 0), so a histogram with buckets this wide has at most 65,536 rows.
 _SCORE_BUCKET = 2.0**-16
 
-# A saved forest has one row per node. The last four columns describe the whole forest.
+# A saved forest has one row per node. The last five columns describe the whole forest, and the very last is
+# filled in only at the first root.
 NODES = record(
     tree_id=IntegerType(),
     depth=IntegerType(),
@@ -41,6 +42,7 @@ NODES = record(
     training_windows=LongType(),
     sample_size=IntegerType(),
     score_cut=DoubleType(),
+    score_counts=ArrayType(LongType()),
 )
 _HEAP = "position long, size int, feature tinyint, split double"
 
@@ -54,14 +56,12 @@ def _points(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def _draw(seed: int) -> Column:
-    """A window's fixed random number. Modulo the number of rows, it serves as a place in a shuffle of them."""
-    return F.xxhash64(F.lit(seed), *WINDOW_KEY)
-
-
-def _grow(pool: pa.Table, settings: ForestSettings) -> Trees:
-    in_order = pool.select(["draw", *FEATURES]).sort_by("draw").drop_columns("draw")
-    return Trees.grow(_points(in_order.columns), settings.trees, settings.sample_size, settings.seed)
+def _grow(candidates: pa.Table, tree_ids: np.ndarray, settings: ForestSettings) -> Trees:
+    """Grow these trees from windows that include their samples. A window may be given more than once."""
+    draws, first = np.unique(candidates["draw"].to_numpy(), return_index=True)
+    samples = lowest_lots(draws, tree_ids, settings.sample_size)
+    rows = _points(candidates.select(FEATURES).columns)[first]
+    return Trees.grow(rows, samples, tree_ids, settings.trees, settings.seed)
 
 
 def _to_heap(trees: Trees) -> pa.Table:
@@ -79,12 +79,16 @@ def _from_heap(heap: pa.Table) -> Trees:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. `ForestSettings` bounds its size, to under a megabyte by default."""
+    """A fitted forest. `ForestSettings` bounds its size, to under a megabyte by default.
+
+    ``score_counts`` is the histogram of its training scores, against which drift is measured.
+    """
 
     trees: Trees
     training_windows: int
     features: Sequence[str] = FEATURES
     score_cut: float | None = None
+    score_counts: Sequence[int] = ()
 
     def score(self, values: Sequence[Column | str] | None = None) -> Column:
         """The score of a row's features, or of other ``values`` in their place; 0.0 unless all are finite."""
@@ -113,6 +117,7 @@ class Forest:
             "training_windows": F.lit(self.training_windows).cast("long"),
             "sample_size": F.lit(self.trees.sample_size),
             "score_cut": F.lit(self.score_cut).cast("double"),
+            "score_counts": F.when(F.col("position") == self.trees.count, F.lit(np.array(self.score_counts, np.int64))),
         }
         nodes = spark.createDataFrame(heap.append_column("depth", [depth])).coalesce(1)
         nodes.withColumns(described).select(*NODES.names).write.parquet(path)
@@ -121,7 +126,7 @@ class Forest:
 def load_forest(spark: SparkSession, path: str) -> Forest | None:
     """The forest saved at ``path``, or ``None`` if there is none."""
     nodes = read_or_empty(spark, path, NODES)
-    about = nodes.select("training_windows", "features", "score_cut").first()
+    about = nodes.where("tree_id = 0 AND depth = 0").first()
     if about is None:
         return None
     heap = nodes.selectExpr(
@@ -130,7 +135,8 @@ def load_forest(spark: SparkSession, path: str) -> Forest | None:
         f"coalesce(array_position(features, feature) - 1, {LEAF}) AS feature",
         "coalesce(split, double('Infinity')) AS split",
     )
-    return Forest(_from_heap(heap.toArrow()), about.training_windows, tuple(about.features), about.score_cut)
+    trees, score_counts = _from_heap(heap.toArrow()), tuple(about.score_counts or ())
+    return Forest(trees, about.training_windows, tuple(about.features), about.score_cut, score_counts)
 
 
 def describe_forest(spark: SparkSession, path: str) -> DataFrame:
@@ -154,10 +160,19 @@ def fit_forest(summary: DataFrame, settings: ForestSettings = FOREST) -> Forest
     count = complete.count()
     if count < settings.min_rows:
         return None
-    pool = complete.select(_draw(settings.seed).alias("draw"), *FEATURES).where(
-        f"pmod(draw, {count}) < {settings.pool_size}"
+
+    def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            candidates = pa.Table.from_batches(batches)
+            yield from _to_heap(_grow(candidates, np.unique(candidates["tree_id"]), settings)).to_batches()
+
+    heap = (
+        complete.select(window_draw(settings.seed).alias("draw"), *FEATURES)
+        .withColumn("tree_id", F.expr(f"explode(sequence(0L, {settings.trees - 1}L))"))
+        .where(may_be_sampled(F.col("tree_id"), count, settings.sample_size))
+        .repartition("tree_id")
+        .mapInArrow(grow_trees, _HEAP)
     )
-    heap = pool.groupBy().applyInArrow(lambda rows: _to_heap(_grow(rows, settings)), _HEAP)
     return Forest(_from_heap(heap.toArrow()), count)
 
 
@@ -206,11 +221,17 @@ def detect_by_group(
     """`detect` for each group on its own, for any number of groups of any size.
 
     For a small group a forest is larger than its rows, so forests are never shuffled. A group is cut into
-    random shards of about ``shard_size`` rows, each shard receives a copy of the group's pool, and each
-    task grows the same trees from it. Only groups of several shards need a second pass to find their cut.
+    random shards of about ``shard_size`` rows, each shard receives a copy of the rows that some tree may sample,
+    and each task grows the same trees from them. Only groups of several shards need a second pass for their cut.
     """
-    summary = materialize(summary)
-    sizes = materialize(summary.groupBy(*group).agg(F.count_if(is_complete()).alias("group_size")))
+    with scratch(summary.sparkSession) as keep:
+        return materialize(_detect_in_shards(keep(summary), group, settings, shard_size, keep))
+
+
+def _detect_in_shards(
+    summary: DataFrame, group: Sequence[str], settings: ForestSettings, shard_size: int, keep: Keep
+) -> DataFrame:
+    sizes = keep(summary.groupBy(*group).agg(F.count_if(is_complete()).alias("group_size")))
     sized = join_on(summary, lookup_table(sizes), group)
     is_scored = is_complete() & (F.col("group_size") >= settings.min_rows)
     columns = summary.columns
@@ -218,7 +239,7 @@ def detect_by_group(
     arrow_schema = to_arrow_schema(schema)
 
     def score_shard(rows: pa.Table) -> pa.Table:
-        trees = _grow(rows.filter(rows["in_pool"]), settings)
+        trees = _grow(rows.filter(rows["is_candidate"]), np.arange(settings.trees), settings)
         own = rows.select(columns).filter(rows["is_own"])
         scores = trees.scores(_points(own.select(FEATURES).columns))
         is_whole_group = len(scores) == rows["group_size"][0].as_py()
@@ -227,26 +248,25 @@ def detect_by_group(
 
     # Growing trees costs far more than the bytes suggest, so the task count is not left to adaptive execution.
     tasks = shuffle_tasks(summary.sparkSession)
+    is_candidate = (F.col("group_size") <= shard_size) | F.exists(
+        F.expr(f"sequence(0, {settings.trees - 1})"),
+        lambda tree_id: may_be_sampled(tree_id, F.col("group_size"), settings.sample_size),
+    )
+    shards = f"if(is_candidate, sequence(0, (group_size - 1) div {shard_size}), array(home))"
     scored = (
         sized.where(is_scored)
-        .withColumn("draw", _draw(settings.seed))
-        .selectExpr(
-            "*",
-            f"pmod(draw, group_size) < {settings.pool_size} AS in_pool",
-            f"pmod(draw, group_size) div {shard_size} AS home",
-        )
-        .withColumn(
-            "shard", F.expr(f"explode(if(in_pool, sequence(0, (group_size - 1) div {shard_size}), array(home)))")
-        )
+        .withColumn("draw", window_draw(settings.seed))
+        .withColumns({"is_candidate": is_candidate, "home": F.expr(f"pmod(draw, group_size) div {shard_size}")})
+        .withColumn("shard", F.explode(F.expr(shards)))
         .withColumn("is_own", F.expr("shard = home"))
         .repartition(tasks, *group, "shard")
         .groupBy(*group, "shard")
         .applyInArrow(score_shard, schema)
     )
     if not sizes.where(F.col("group_size") > shard_size).isEmpty():
-        scored = materialize(scored)
+        scored = keep(scored)
         scores = scored.where(F.isnan("cut")).selectExpr(*group, "anomaly_score AS value", "1 AS count")
-        cuts = materialize(exact_quantile(scores, group, settings.contamination, _SCORE_BUCKET))
+        cuts = keep(exact_quantile(scores, group, settings.contamination, _SCORE_BUCKET, keep))
         scored = join_on(scored, lookup_table(cuts), group, "left").withColumn("cut", F.nanvl("cut", "quantile"))
     unscored = with_flags(with_scores(sized.where(~is_scored).select(*columns), None), None)
     return unscored.unionByName(

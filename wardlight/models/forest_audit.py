@@ -1,6 +1,7 @@
 """Understanding the forest: where its cut lies, what it adds, when it goes stale and why it flags a window."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.text import fill, one_decimal
 from wardlight.functions.times import utc_date
-from wardlight.models.forest import Forest, with_flags
+from wardlight.models.forest import Forest, train, with_flags, with_scores
 from wardlight.operators.population import PERCENTILE_ACCURACY
 from wardlight.operators.rules import RULES, Rule, breaks_a_rule, rule_name_or_none
 from wardlight.schema import FEATURES, MEANS, WINDOW_KEY
+from wardlight.settings import FOREST, ForestSettings
+from wardlight.workspace import scratch
 
 
 def approximate_cuts(scored: DataFrame, percentages: Sequence[int] = (1, 2, 5, 10)) -> DataFrame:
@@ -44,16 +47,33 @@ def agreement(detected: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
-def score_drift(detected: DataFrame, training: DataFrame, bins: int = 200) -> DataFrame:
-    """For each date of ``detected``, how its scores compare with the same forest's on its ``training`` windows.
+def train_and_save(summary: DataFrame, path: str, settings: ForestSettings = FOREST, bins: int = 200) -> bool:
+    """Save a forest with its cut and the histogram of its training scores, unless the windows are too few."""
+    with scratch(summary.sparkSession) as keep:
+        forest, scored = train(summary, settings, keep)
+        if forest is None:
+            return False
+        counts = dict(scored.where("is_scored").groupBy(_score_bin(bins)).count().collect())
+    replace(forest, score_counts=[counts.get(place, 0) for place in range(bins)]).save(summary.sparkSession, path)
+    return True
+
+
+def _score_bin(bins: int) -> Column:
+    return F.floor((F.col("anomaly_score") + 1) * bins).cast("int").alias("bin")
+
+
+def score_drift(summary: DataFrame, forest: Forest | None) -> DataFrame:
+    """For each date of ``summary``, how a forest's scores compare with those of its training windows.
 
     ``drift`` is the Kolmogorov-Smirnov distance between the two histograms of scores: 0 if they are alike, 1
     if they do not overlap. Drift that lasts, or a flagged share far from the contamination, calls for a refit.
+    Without a forest there are no rows.
     """
-    score_bin = F.floor((F.col("anomaly_score") + 1) * bins).cast("int").alias("bin")
-    counts = dict(training.where("is_scored").groupBy(score_bin).count().collect())
-    below = np.cumsum([0, *(counts.get(place, 0) for place in range(bins))])
-    share_below = F.lit(below / max(below[-1], 1))
+    if forest and not forest.score_counts:
+        raise ValueError("this forest was saved without the histogram of its training scores")
+    detected = with_flags(with_scores(summary, forest), forest)
+    below = np.cumsum([0, *(forest.score_counts if forest else ())])
+    score_bin, share_below = _score_bin(len(below) - 1), F.lit(below / max(below[-1], 1))
 
     day, count = Window.partitionBy("window_date"), F.col("count")
     through, total = F.sum(count).over(day.orderBy("bin")), F.sum(count).over(day)

@@ -7,59 +7,46 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.values import is_finite
 from wardlight.models.evaluation import report
-from wardlight.schema import AGE_GROUPS
-from wardlight.workspace import caching, materialize
+from wardlight.schema import AGE_GROUPS, VITALS
+from wardlight.workspace import caching, materialize, shuffle_tasks
 
 NO_SPIKE = "none"
 
-# The tree sees each vital on a grid: the width of a step, and the value from which all steps are one.
-_GRID = {
-    "heart_rate": (5, 300),
-    "bp_systolic": (5, 300),
-    "bp_diastolic": (20, 200),
-    "glucose": (10, 600),
-    "spo2": (5, 105),
-}
-_MAX_BINS = max(top // step for step, top in _GRID.values()) + 2
+_INPUTS = (*VITALS, *(f"has_{vital}" for vital in VITALS), *AGE_GROUPS)
 
-# MLlib samples by partition, so the grid's cells are always dealt out in the same way.
-_TRAINING_PARTITIONS = 8
 
-
-def _label() -> Column:
-    return F.coalesce("anomaly_type", F.lit(NO_SPIKE)).alias("actual_label")
-
-
-def _on_grid(readings: DataFrame, *keep: str) -> DataFrame:
-    """The label and the model's inputs as whole numbers; a missing vital is -1."""
+def _labelled_inputs(readings: DataFrame, *keep: str) -> DataFrame:
+    """The label and the model's inputs. MLlib takes only finite numbers, so any other vital is 0 and marked."""
     return readings.select(
         *keep,
-        _label(),
-        *(
-            F.expr(f"if({vital} IS NULL, -1, floor(least(greatest({vital}, 0), {top}) / {step})) AS {vital}")
-            for vital, (step, top) in _GRID.items()
-        ),
-        *(F.col("age_group").eqNullSafe(group).cast("long").alias(group) for group in AGE_GROUPS),
+        F.coalesce("anomaly_type", F.lit(NO_SPIKE)).alias("actual_label"),
+        *(F.when(is_finite(vital), F.col(vital)).otherwise(0.0).alias(vital) for vital in VITALS),
+        *(is_finite(vital).cast("double").alias(f"has_{vital}") for vital in VITALS),
+        *(F.col("age_group").eqNullSafe(group).cast("double").alias(group) for group in AGE_GROUPS),
     )
 
 
 def _features() -> Column:
-    return array_to_vector(F.array(*_GRID, *AGE_GROUPS).cast("array<double>"))
+    return array_to_vector(F.array(*_INPUTS))
 
 
-def fit_spike_model(readings: DataFrame, max_depth: int = 8, seed: int = 42) -> PipelineModel | None:
-    """Learn ``anomaly_type`` from vitals and age group, or return ``None`` without readings.
+def fit_spike_model(
+    readings: DataFrame, max_depth: int = 8, max_bins: int = 256, seed: int = 42
+) -> PipelineModel | None:
+    """Learn ``anomaly_type`` from the vitals as measured and the age group, or return ``None`` without readings.
 
-    Readings are first counted per grid cell and label. The tree learns from all of them through those
-    weights, while its passes run over a table that stops growing once the occupied cells are known.
+    Equal readings are counted first, and enter with that weight. MLlib looks for split points partition by
+    partition, so the rows are dealt out by their values, which makes reruns in like sessions agree.
     """
-    on_grid = _on_grid(readings)
-    cells = on_grid.groupBy(*on_grid.columns).count()
-    in_order = cells.repartition(_TRAINING_PARTITIONS, *on_grid.columns).sortWithinPartitions(*on_grid.columns)
+    examples = _labelled_inputs(readings)
+    weighted = examples.groupBy(*examples.columns).count()
+    dealt = weighted.repartition(shuffle_tasks(readings.sparkSession), *examples.columns)
+    in_order = dealt.sortWithinPartitions(*examples.columns)
     stages = [
         StringIndexer(inputCol="actual_label", outputCol="label", stringOrderType="alphabetAsc"),
-        DecisionTreeClassifier(weightCol="count", maxDepth=max_depth, maxBins=_MAX_BINS, seed=seed),
+        DecisionTreeClassifier(weightCol="count", maxDepth=max_depth, maxBins=max_bins, seed=seed),
     ]
     with caching() as keep:
         training = keep(in_order.withColumn("features", _features()))
@@ -69,7 +56,7 @@ def fit_spike_model(readings: DataFrame, max_depth: int = 8, seed: int = 42) ->
 def predict_spikes(readings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each reading's ``actual_label``, ``predicted_label`` and the ``confidence`` in that prediction."""
     identity = ("patient_id", "device_id", "event_time")
-    rows = _on_grid(readings, *identity)
+    rows = _labelled_inputs(readings, *identity)
     label, confidence = F.lit(NO_SPIKE), F.lit(1.0)
     if model is not None:
         indexer, tree = model.stages

@@ -49,26 +49,23 @@ class Trees:
         )
 
     @classmethod
-    def grow(cls, pool: np.ndarray, count: int, sample_size: int, seed: int) -> "Trees":
-        """Grow each tree on its own sample of ``pool``, drawn without replacement.
+    def grow(cls, rows: np.ndarray, samples: np.ndarray, tree_ids: np.ndarray, count: int, seed: int) -> "Trees":
+        """Grow some of a forest's ``count`` trees, each on the ``rows`` that its line of ``samples`` numbers.
 
-        A node picks a feature that is not constant in it and splits it uniformly between its extremes.
+        A node picks a feature that is not constant in it and splits it uniformly between its extremes. Its random
+        numbers follow from its position, so a tree is the same whichever others are grown with it.
         """
         random = np.random.default_rng(seed)
-        trees = cls.empty(count, min(sample_size, len(pool)))
-        if len(pool) > sample_size:
-            drawn = np.concatenate([random.choice(len(pool), sample_size, replace=False) for _ in range(count)])
-        else:
-            drawn = np.tile(np.arange(len(pool)), count)
-        pool, position = _without_noise(pool), np.repeat(np.arange(count, 2 * count), trees.sample_size)
+        trees, drawn = cls.empty(count, samples.shape[1]), samples.ravel()
+        rows, position = _without_noise(rows), np.repeat(count + tree_ids, trees.sample_size)
         feature_draw, split_draw = random.random((2, len(trees.size) // 2))
-        trees.size[count : 2 * count] = trees.sample_size
+        trees.size[count + tree_ids] = trees.sample_size
 
         for _ in range(trees.max_depth):
             crowded = np.flatnonzero(trees.size[position] > 1)
             crowded = crowded[np.argsort(position[crowded])]
             position, drawn = position[crowded], drawn[crowded]
-            starts, points = np.flatnonzero(np.diff(position, prepend=0)), pool.take(drawn, axis=0)
+            starts, points = np.flatnonzero(np.diff(position, prepend=0)), rows.take(drawn, axis=0)
             low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
             choices = np.cumsum(high > low, axis=1)
             inner = np.flatnonzero(choices[:, -1])
@@ -80,7 +77,7 @@ class Trees:
 
             moving = trees.feature[position] != LEAF
             position, drawn = position[moving], drawn[moving]
-            position = 2 * position + (pool[drawn, trees.feature[position]] > trees.split[position])
+            position = 2 * position + (rows[drawn, trees.feature[position]] > trees.split[position])
             np.add.at(trees.size, position, np.int32(1))
         return trees
 

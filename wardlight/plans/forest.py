@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import HOUR, floor_time
+from wardlight.functions.times import DAY, shift
 from wardlight.models import forest, forest_audit
 from wardlight.models.scaling import z_scores
 from wardlight.operators.assessment import counters, fuse
-from wardlight.operators.lateness import window_versions
 from wardlight.operators.readings import valid_readings
 from wardlight.operators.rules import rule_name
 from wardlight.operators.windows import summarize
 from wardlight.plans import inputs
 from wardlight.schema import FEATURES, WINDOW_KEY
 from wardlight.settings import TUMBLING
+from wardlight.sources import folders
 from wardlight.sources.parquet import write_and_read
 from wardlight.sources.tables import stream_table
 from wardlight.streaming.queries import await_all
 from wardlight.streaming.windows import LiveWindows
-from wardlight.workspace import materialize, new_folder
+from wardlight.workspace import materialize, new_folder, scratch
+
+MODEL_SETTING = "spark.wardlight.forest.path"
 
 _VERDICT = ("is_scored", "anomaly_score", "is_ml_anomaly")
 
@@ -33,14 +35,16 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an Isolation Forest on the windows of all patients, save it, and describe the saved trees."""
     path = new_folder(spark, "forest")
-    if model := forest.fit_forest(materialize(_features(spark, data_dir))):
-        model.save(spark, path)
+    with scratch(spark) as keep:
+        if model := forest.fit_forest(keep(_features(spark, data_dir))):
+            model.save(spark, path)
     return forest.describe_forest(spark, path)
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's anomaly score, with the strangest 5% flagged."""
-    return forest.detect(_features(spark, data_dir)).select(*WINDOW_KEY, *_VERDICT)
+    with scratch(spark) as keep:
+        return materialize(forest.detect(_features(spark, data_dir), keep=keep).select(*WINDOW_KEY, *_VERDICT))
 
 
 def forest_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,30 +66,43 @@ def batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_approx_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated score cuts for several contamination rates, for a history too large to sort."""
-    windows = materialize(_features(spark, data_dir))
-    scores = forest.with_scores(windows, forest.fit_forest(windows)).select("is_scored", "anomaly_score")
-    return forest_audit.approximate_cuts(materialize(scores))
+    with scratch(spark) as keep:
+        windows = keep(_features(spark, data_dir))
+        scores = forest.with_scores(windows, forest.fit_forest(windows)).select("is_scored", "anomaly_score")
+        return materialize(forest_audit.approximate_cuts(keep(scores)))
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forest adds to the rules, and how both relate to the labelled spikes."""
     windows = summarize(inputs.valid(spark, data_dir), has_spike=F.count("anomaly_type") > 0)
-    return forest_audit.agreement(forest.detect(windows.select(*WINDOW_KEY, *FEATURES, "has_spike")))
+    with scratch(spark) as keep:
+        detected = forest.detect(windows.select(*WINDOW_KEY, *FEATURES, "has_spike"), keep=keep)
+        return materialize(forest_audit.agreement(detected))
 
 
 def forest_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For caregivers: which vitals made the forest flag a window that broke no rule."""
-    model, scored = forest.train(_features(spark, data_dir))
-    return forest_audit.flag_reasons(scored, model)
+    with scratch(spark) as keep:
+        model, scored = forest.train(_features(spark, data_dir), keep=keep)
+        return materialize(forest_audit.flag_reasons(scored, model))
+
 
+def forest_score_drift(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, age_days: int = 3
+) -> DataFrame:
+    """Day by day, how far a saved forest's scores stray from those it was trained on, to tell when to refit.
 
-def forest_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how far scores stray under a forest of the days before the newest, to tell when to refit."""
-    windows = materialize(_features(spark, data_dir))
-    is_history = F.col("window_start") < inputs.newest_day(spark, data_dir)
-    model, history = forest.train(windows.where(is_history))
-    scored = history.unionByName(forest.with_scores(windows.where(~is_history), model))
-    return forest_audit.score_drift(forest.with_flags(scored, model), history)
+    The forest is the one at ``model_path`` or in the session's ``spark.wardlight.forest.path``. If neither names
+    one, a forest is first trained on the windows before the newest ``age_days`` days, and saved.
+    """
+    windows = _features(spark, data_dir)
+    if not (model_path := model_path or spark.conf.get(MODEL_SETTING, None)):
+        model_path = new_folder(spark, "forest")
+        deployed = shift(inputs.newest_day(spark, data_dir), (1 - age_days) * DAY)
+        forest_audit.train_and_save(windows.where(F.col("window_start") < deployed), model_path)
+    elif not folders.exists(spark, model_path):
+        raise FileNotFoundError(f"there is no forest at {model_path}")
+    return forest_audit.score_drift(windows, forest.load_forest(spark, model_path))
 
 
 def stream_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +110,7 @@ def stream_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "saved-forest")
     is_history = F.col("landed_at") < inputs.newest_day(spark, data_dir)
     history = summarize(inputs.valid(spark, data_dir).where(is_history))
-    trained, _ = forest.train(history.select(*WINDOW_KEY, *FEATURES))
-    if trained:
-        trained.save(spark, f"{folder}/model")
+    forest_audit.train_and_save(history.select(*WINDOW_KEY, *FEATURES), f"{folder}/model")
 
     model = forest.load_forest(spark, f"{folder}/model")
     live = summarize(valid_readings(stream_table(spark, data_dir, "vital_readings").where(~is_history)))
@@ -111,8 +126,5 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detect_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = inputs.valid(spark, data_dir).withColumn("batch_start", floor_time("landed_at", HOUR))
-    versions = window_versions(readings).selectExpr(
-        "batch_start AS batch_hour", *WINDOW_KEY, *FEATURES, "reading_count"
-    )
+    versions = inputs.hourly_versions(spark, data_dir).select("batch_hour", *WINDOW_KEY, *FEATURES, "reading_count")
     return forest.detect_by_group(versions, ["batch_hour"])

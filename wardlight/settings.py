@@ -6,14 +6,15 @@ from enum import StrEnum
 
 TRIGGER_INTERVAL = timedelta(seconds=30)
 FILES_PER_TRIGGER = 10
+# How far that may be raised to work off a backlog.
+MAX_FILES_PER_TRIGGER = 1000
 RECORDS_PER_FILE = 100
 
 # Trends and predictions look at time in steps of this length.
 SLOT = timedelta(minutes=5)
 
-# A forest has fewer than two nodes per sampled row, so this bounds both the rows that one task fits
-# on and the model that every scoring task receives.
-MAX_FOREST_POOL = 1_000_000
+# A forest has fewer than two nodes per sampled row, so this bounds the model that every scoring task receives.
+MAX_SAMPLED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,11 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.trees < 1 or min(self.sample_size, self.min_rows) < 2:
             raise ValueError("a forest needs at least one tree and two rows")
-        if self.pool_size > MAX_FOREST_POOL:
-            raise ValueError(f"a forest may sample at most {MAX_FOREST_POOL} rows")
+        if self.trees * self.sample_size > MAX_SAMPLED_ROWS:
+            raise ValueError(f"a forest may sample at most {MAX_SAMPLED_ROWS} rows")
         if not 0 < self.contamination <= 0.5:
             raise ValueError("contamination must be above 0 and at most 0.5")
 
-    @property
-    def pool_size(self) -> int:
-        """How many rows are set aside for the trees to draw their samples from."""
-        return max(self.trees, 32) * self.sample_size
-
 
 FOREST = ForestSettings()
 
