@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from wardlight.cli import commands, options
 from wardlight.plans.catalog import QUERIES
 from wardlight.sources.raw_files import pooled_listings
+from wardlight.workspace import job_scope
 
 _FOLLOWING = (options.add_folders, options.add_trigger, options.add_intake)
 _ASSESSING = (options.add_settings, options.add_model, options.add_alerts)
@@ -19,7 +20,9 @@ _COMMANDS = {
     commands.monitor: (*_FOLLOWING, *_ASSESSING),
     commands.chain: (options.add_landing, *_FOLLOWING, *_ASSESSING),
     commands.backfill: (options.add_folders, *_ASSESSING),
-    commands.redeliver: (options.add_output, options.add_alerts),
+    commands.repair: (options.add_folders, *_ASSESSING),
+    commands.compact: (options.add_output, options.add_file_size),
+    commands.redeliver: (options.add_output, options.add_outbox, options.add_alerts),
     commands.train: (options.add_folders, options.add_settings),
     commands.follow: (options.one_of(commands.SIDE_TABLES, "%(choices)s"), *_FOLLOWING, options.add_windowing),
     commands.archive: (options.add_folders,),
@@ -39,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     # Spark's web page shows query plans and paths without asking who is looking, so it is opt-in.
     spark = SparkSession.builder.appName("wardlight").config("spark.ui.enabled", chosen.spark_ui).getOrCreate()
-    with pooled_listings(spark):
+    with pooled_listings(spark), job_scope(spark):
         chosen.run(spark, chosen)
 
 

@@ -1,15 +1,17 @@
 """What each command does. The first line of its docstring is its help text."""
 
 from argparse import Namespace
+from collections.abc import Sequence
 from datetime import UTC, datetime, time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.cli.options import chosen_group, chosen_settings, headline
 from wardlight.functions.times import DAY
 from wardlight.models import forest
+from wardlight.models.forest_audit import train_and_save
 from wardlight.operators.readings import usable_readings, valid_readings
 from wardlight.operators.records import daily_loads
 from wardlight.operators.windows import summarize
@@ -17,8 +19,10 @@ from wardlight.plans.catalog import QUERIES
 from wardlight.schema import READING
 from wardlight.settings import Windowing
 from wardlight.sources.archive import Archive
-from wardlight.sources.publishers import FolderPublisher, Outbox, Publisher
+from wardlight.sources.outbox import Outbox, RedeliveryLog
+from wardlight.sources.publishers import FolderPublisher, Publisher
 from wardlight.sources.raw_files import read_raw, stream_raw
+from wardlight.sources.retirement import Retirement
 from wardlight.sources.stores import DailyRecordTable
 from wardlight.sources.tables import read_table, stream_queue
 from wardlight.streaming.bedside import BedsideBoard
@@ -26,6 +30,7 @@ from wardlight.streaming.landing import Landing
 from wardlight.streaming.late import LateReadings
 from wardlight.streaming.monitor import Monitor, monitored_windows
 from wardlight.streaming.queries import Trigger, await_all
+from wardlight.streaming.repair import Repair
 from wardlight.streaming.sessions import WearSessions
 from wardlight.streaming.windows import ClosedWindows, LiveWindows
 from wardlight.workspace import materialize
@@ -44,7 +49,7 @@ SIDE_TABLES = {
 
 def land(spark: SparkSession, options: Namespace) -> None:
     """Land queue messages as raw JSON-lines files, and quarantine bodies that are not JSON."""
-    await_all(*_start_landing(spark, options))
+    await_all(_start_landing(spark, options))
 
 
 def monitor(spark: SparkSession, options: Namespace) -> None:
@@ -55,10 +60,10 @@ def monitor(spark: SparkSession, options: Namespace) -> None:
 def chain(spark: SparkSession, options: Namespace) -> None:
     """Run the landing and the monitor together. Each resumes from its own progress."""
     job = _monitor(spark, options)
-    landing = _start_landing(spark, options)
+    landing = _start_landing(spark, options, followers=[job.progress])
     if options.once:
-        await_all(*landing)
-    await_all(*landing, _follow_raw(job, options))
+        await_all(landing)
+    await_all(landing, _follow_raw(job, options))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -66,27 +71,46 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     _monitor(spark, options).backfill(read_raw(spark, options.raw))
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Restore to a stopped monitor's store what its watermark dropped, and alert on the findings that are new."""
+    report = Repair(_monitor(spark, options)).run(read_raw(spark, options.raw))
+    report.groupBy("rule_before", "rule_after", "alert_raised").count().show(100, truncate=False)
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Gather a monitor's finished days into few files, and list the folders that are no longer read."""
+    job = Monitor(spark, options.output)
+    job.compact(options.target_mb * 2**20)
+    for folder in (folder for table in job.tables for folder in table.superseded()):
+        print(folder)
+
+
 def redeliver(spark: SparkSession, options: Namespace) -> None:
-    """Publish the alerts in a stopped monitor's outbox that failed or were never offered."""
-    outbox, publisher = Outbox(spark, options.output), _publisher(spark, options)
+    """Publish the alerts that failed or were never offered, from a stopped monitor's outbox or another."""
+    publisher = _publisher(spark, options)
     if publisher is None:
         raise SystemExit("give --publisher or --dry-run")
-    for batch_id in outbox.unfinished_batches():
-        outbox.deliver(batch_id, publisher, options.fail_fast)
+    if bool(options.outbox) != bool(options.attempts):
+        raise SystemExit("give --outbox and --attempts together")
+    if options.outbox:
+        alerts, attempts = spark.read.parquet(options.outbox), spark.read.parquet(options.attempts)
+        log = RedeliveryLog(spark, f"{options.output}/redeliveries", alerts.drop("message").schema)
+        outcomes = log.redeliver(alerts, attempts, publisher, options.fail_fast)
+    else:
+        outcomes = Outbox(spark, options.output).redeliver(publisher, options.fail_fast)
+    outcomes.groupBy("status").count().show()
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit a forest on the whole raw folder and save it, so that a monitor's scores compare across batches."""
     settings = chosen_settings(options)
-    fitted, _ = forest.train(monitored_windows(read_raw(spark, options.raw), settings), settings.forest)
-    if fitted is None:
+    if not train_and_save(monitored_windows(read_raw(spark, options.raw), settings), options.output, settings.forest):
         raise SystemExit(f"{options.raw} has fewer than {settings.forest.min_rows} complete windows")
-    fitted.save(spark, options.output)
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Follow the raw folder with one of the side tables, which run independently of the monitor."""
-    readings = stream_raw(spark, options.raw, options.files_per_trigger).select("file_path", *READING.names)
+    readings = _raw_stream(spark, options).select("file_path", *READING.names)
     job = SIDE_TABLES[options.name](readings, options.output, chosen_group(Windowing, options))
     await_all(job.start(_trigger(options)))
 
@@ -125,14 +149,21 @@ def _trigger(options: Namespace) -> Trigger:
     return None if options.once else options.trigger
 
 
-def _start_landing(spark: SparkSession, options: Namespace) -> list[StreamingQuery]:
-    messages = stream_queue(spark, options.source, options.source_format, dict(options.source_option or ()))
-    landing = Landing(spark, options.raw, f"{options.output}/landing", options.records_per_file)
+def _start_landing(spark: SparkSession, options: Namespace, followers: Sequence[str] = ()) -> StreamingQuery:
+    source_options, columns = dict(options.source_option or ()), dict(options.column or ())
+    messages = stream_queue(spark, options.source, options.source_format, source_options, columns)
+    retired_to = options.archive or f"{options.output}/archive"
+    retirement = options.keep_days and Retirement(spark, retired_to, options.keep_days, [*followers, *options.wait_for])
+    landing = Landing(spark, options.raw, f"{options.output}/landing", options.records_per_file, retirement)
     return landing.start(messages, _trigger(options))
 
 
+def _raw_stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_raw(spark, options.raw, options.files_per_trigger, options.remember)
+
+
 def _follow_raw(job: Monitor, options: Namespace) -> StreamingQuery:
-    return job.start(stream_raw(job.spark, options.raw, options.files_per_trigger), _trigger(options))
+    return job.start(_raw_stream(job.spark, options), _trigger(options))
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> Monitor:

@@ -19,6 +19,8 @@ from wardlight.settings import (
     Style,
     Windowing,
 )
+from wardlight.sources.daily_batches import TARGET_FILE_BYTES
+from wardlight.sources.raw_files import FOREVER
 
 # Each field of these settings is an option of the same name, apart from those renamed below.
 _SETTING_GROUPS = {"windowing": Windowing, "limits": Limits, "forest": ForestSettings}
@@ -51,12 +53,18 @@ def add_output(command: ArgumentParser) -> None:
 
 
 def add_landing(command: ArgumentParser) -> None:
-    """Where queue messages come from, and how many go into a file."""
+    """Where queue messages come from, how many go into a file, and how long files stay in the raw folder."""
     group = command.add_argument_group("landing")
-    group.add_argument("--source", required=True, help="the path from which the queue's deliveries are streamed")
+    group.add_argument("--source", help="the path from which messages are streamed, if the source has one")
     group.add_argument("--source-format", default="parquet", help="a Spark streaming source")
     group.add_argument("--source-option", type=_assignment, action="append", metavar="NAME=VALUE")
+    group.add_argument("--column", type=_assignment, action="append", metavar="OURS=THEIRS", help="such as body=value")
     group.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="0 for no limit")
+    group.add_argument("--keep-days", type=_positive, help="retire raw folders that are so many days old")
+    group.add_argument("--archive", help="where retired folders go, instead of <output>/archive")
+    group.add_argument(
+        "--wait-for", action="append", default=[], metavar="PROGRESS", help="retire only what this stream has read"
+    )
 
 
 def add_trigger(command: ArgumentParser) -> None:
@@ -67,8 +75,21 @@ def add_trigger(command: ArgumentParser) -> None:
 
 
 def add_intake(command: ArgumentParser) -> None:
-    """How many raw files a batch takes."""
+    """How many raw files a batch takes, and how long the stream remembers them."""
     command.add_argument("--files-per-trigger", type=int, default=FILES_PER_TRIGGER, help="0 for no limit")
+    command.add_argument("--remember", type=_duration, default=FOREVER, help="forget, and pass over, older files")
+
+
+def add_file_size(command: ArgumentParser) -> None:
+    """The size of compacted files."""
+    command.add_argument("--target-mb", type=_positive, default=TARGET_FILE_BYTES // 2**20, help="size of a file")
+
+
+def add_outbox(command: ArgumentParser) -> None:
+    """An outbox other than a monitor's own."""
+    group = command.add_argument_group("another outbox", "Its redeliveries are logged in <output>/redeliveries.")
+    group.add_argument("--outbox", help="a Parquet table like alert_outbox")
+    group.add_argument("--attempts", help="a Parquet table like alert_attempts, with the offers made so far")
 
 
 def add_settings(command: ArgumentParser) -> None:
@@ -140,6 +161,12 @@ def _duration(text: str) -> timedelta:
     return duration.to_pytimedelta()
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError(f"expected a whole number from 1, not {text!r}")
+    return int(text)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
