@@ -2,12 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -113,6 +116,21 @@ def forget_last_commit(checkpoint: Path) -> None:
         (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
+@contextmanager
+def interrupted(owner: object, step: str, after: int = 0, seen_as: type = InterruptedError) -> Iterator[None]:
+    """Expect the block to be ended by a made-up crash, when ``owner.step`` has been called ``after`` times."""
+    original, calls = getattr(owner, step), count()
+
+    def crash_when_due(*arguments: object) -> object:
+        if next(calls) == after:
+            raise InterruptedError("made-up crash")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as, match="made-up crash"):
+        patch.setattr(owner, step, crash_when_due)
+        yield
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The modification time of every data file under ``folder``."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}

@@ -10,10 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.plans import sql
 from wardlight.sources.tables import SCHEMAS
+from wardlight.workspace import shared_folder
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -30,6 +31,11 @@ def input_records(data_dir: str | Path, table: str) -> list[dict]:
     return records(pq.read_table(f"{data_dir}/{table}.parquet"))
 
 
+def newest_output(spark: SparkSession, purpose: str) -> str:
+    """The folder that a query made last for this ``purpose``."""
+    return str(max(Path(shared_folder(spark)).glob(f"{purpose}-*"), key=lambda folder: folder.stat().st_mtime_ns))
+
+
 def rows(result: DataFrame | pa.Table | Iterable[dict], *columns: str) -> list[tuple]:
     """A result, or some of its columns, as sorted tuples."""
     found = records(result) if isinstance(result, DataFrame | pa.Table) else result

@@ -40,6 +40,10 @@ BODIES = [
     body("tab for a quote", at()).replace('adult"', "adult\t"),
     body("own fault", at(), _fault="none"),
     f" {body('padded', at())} ",
+    '{"heart_rate":{"x":{"a":1,"a":2},"patient_id":"INNER","glucose":999},"patient_id":"a","glucose":5}',
+    '{"patient_id":"a","heart_rate":80,"heart_rate":{"a":1,"a":2}}',
+    *(f'{{"patient_id":"a","{name}":{odd}}}' for name in ("spo2", "extra") for odd in ("+INF", "-INF", "+Infinity")),
+    body("+INF in a text", at()),
 ]
 
 _READINGS = [
@@ -75,6 +79,10 @@ ODD_ROWS = {
     "raw_files": [
         {"file_path": "vitals/empty.json", "landed_at": at(day=-2), "content": ""},
         {"file_path": "vitals/blank.json", "landed_at": at(), "content": "\n \t\r\n"},
+        *(
+            {"file_path": f"vitals/{name}", "landed_at": at(day=1), "content": body(name, at(), heart_rate=150.0)}
+            for name in ("_retry/a.json", ".old/_b.json", "_temporary/10:00.json.gz", "~escaped~%41/[c].json")
+        ),
         {
             "file_path": "vitals/ward=3/a b+c%20é/odd.json",
             "landed_at": at(seconds=1),
@@ -94,6 +102,14 @@ ODD_ROWS = {
         *[{"patient_id": "two ages", "age_group": "adult", "listed_at": at(day=-400)}] * 50,
         {"patient_id": "no such day", "age_group": None, "listed_at": at()},
     ],
+    "alert_outbox": [
+        {"alert_id": -n, "batch_id": 0, "queued_at": at(day=-9), "patient_id": "", "subject": subject, "message": "\n"}
+        for n, subject in enumerate(["", "\N{PILL}" * 99, "\N{PILL}" * 100], start=1)
+    ],
+    "alert_attempts": [
+        {"attempt_id": -n, "alert_id": -1, "attempted_at": at(day=-9), "status": [None, "SENT"][n % 2]}
+        for n in range(1, 500)
+    ],
     "alert_rules": [
         {"rule_id": -n, "profile": "odd", "priority": 1, "rule_name": f"rule {n}", "age_group": age_group}
         | {"measure_name": measure, "comparison": comparison, "limit_value": limit}

@@ -1,12 +1,15 @@
 """The command line. Messages are made up for the tests, and one is broken on purpose."""
 
+import json
+
 import pytest
 
-from tests.build import Feed, at, body, delivery, reading, write_tables
+from tests.build import Feed, at, body, delivery, landed, reading, write_tables
 from tests.compare import rows
 from wardlight.cli import main
 from wardlight.plans.catalog import QUERIES
 from wardlight.sources.publishers import FolderPublisher
+from wardlight.sources.raw_files import read_raw
 from wardlight.sources.stores import DailyRecordTable
 from wardlight.streaming.monitor import Monitor
 
@@ -47,6 +50,43 @@ def test_a_backfill_can_use_a_trained_forest_and_leave_its_alerts_for_later(spar
     assert rows(FolderPublisher(spark, f"{monitor.folder}/published").received(spark), "alert_id") == alert_ids
 
 
+def test_bare_messages_are_landed_and_retired(spark, tmp_path):
+    (tmp_path / "source").mkdir()
+    messages = [{"value": body("old", at()), "received_at": "2024-02-28T10:00:00Z"}, {"value": body("now", at())}]
+    (tmp_path / "source" / "messages.json").write_text("\n".join(map(json.dumps, messages)))
+    source = [f"--source={tmp_path}/source", "--source-format=json", "--column=body=value"]
+
+    main(["land", *source, f"--raw={tmp_path}/raw", f"--output={tmp_path}/out", "--keep-days=2", "--once"])
+
+    assert rows(spark.read.parquet(f"{tmp_path}/out/archive/lines"), "line") == [(messages[0]["value"],)]
+    assert rows(read_raw(spark, f"{tmp_path}/raw"), "patient_id") == [("now",)]
+
+
+def test_a_monitors_store_is_repaired_and_compacted(spark, tmp_path, capsys):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "readings.json").write_text(f"{body('a', at())}\n{body('a', at(), heart_rate=200.0)}")
+    monitor = Monitor(spark, f"{tmp_path}/out", clock=at)
+    monitor.backfill(landed(spark, [reading("a", at())]))
+
+    main(["repair", f"--raw={tmp_path}/raw", f"--output={monitor.folder}", "--dry-run"])
+    main(["compact", f"--output={monitor.folder}", "--target-mb=1"])
+
+    assert rows(monitor.store.latest(), "avg_hr", "stored_versions") == [(140.0, 2)] * 5
+    assert FolderPublisher(spark, f"{monitor.folder}/published").received(spark).count() == 5
+    assert "windows/processed_date=2024-02-28" in capsys.readouterr().out
+
+
+def test_another_outbox_is_redelivered_once(spark, tmp_path):
+    outbox = [{"alert_id": n, "batch_id": n, "subject": "subject", "message": "message"} for n in range(2)]
+    write_tables(tmp_path, alert_outbox=outbox, alert_attempts=[{"alert_id": 0, "status": "sent"}])
+    tables = [f"--outbox={tmp_path}/alert_outbox.parquet", f"--attempts={tmp_path}/alert_attempts.parquet"]
+
+    for _ in range(2):
+        main(["redeliver", *tables, f"--output={tmp_path}/out", "--dry-run"])
+
+    assert rows(FolderPublisher(spark, f"{tmp_path}/out/published").received(spark), "alert_id") == [("1",)]
+
+
 @pytest.mark.parametrize(
     ("command", "table", "row_count"),
     [

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.build import at, reading, summaries, table, window, write_tables
-from tests.compare import assert_same_rows, grouped, input_records, records, rows, run_sql
+from tests.compare import assert_same_rows, grouped, input_records, newest_output, records, rows, run_sql
 from tests.plain import is_near_rank, isolation_scores, mean_path
-from wardlight.models import forest, forest_audit
+from wardlight.models import forest, forest_audit, lottery
 from wardlight.plans import forest as plans
 from wardlight.schema import FEATURES, VITALS, WINDOW_KEY
 from wardlight.settings import ForestSettings
@@ -119,7 +119,6 @@ def test_a_group_gets_the_same_verdicts_alone_among_others_and_in_shards(spark,
     settings = ForestSettings(trees=10, sample_size=8)
     hot = varied_windows(900, "hot")
     everyone = summaries(spark, [*hot, *varied_windows(5, "five", 1), *varied_windows(40, "forty", 2)])
-    assert len(hot) > 3 * settings.pool_size
 
     whole = records(forest.detect_by_group(everyone, ["patient_id"], settings))
     sharded = forest.detect_by_group(everyone, ["patient_id"], settings, shard_size=100)
@@ -132,6 +131,19 @@ def test_a_group_gets_the_same_verdicts_alone_among_others_and_in_shards(spark,
         assert_flags_the_strangest(group)
 
 
+def test_every_tree_draws_from_all_windows_and_spark_drops_no_winning_lot(spark):
+    draws = spark.range(60_000).select(F.xxhash64("id").alias("draw"))
+    lots = draws.withColumn("tree_id", F.explode(F.lit(list(range(100)))))
+    candidates = lots.where(lottery.may_be_sampled(F.col("tree_id"), 60_000, 256)).toPandas()
+    everyone = draws.toPandas().draw.to_numpy()
+
+    samples = everyone[lottery.lowest_lots(everyone, np.arange(100), 256)]
+
+    assert len(candidates) < 2 * samples.size
+    assert all(set(sample) <= set(candidates.draw[candidates.tree_id == n]) for n, sample in enumerate(samples))
+    assert len(np.unique(samples)) == pytest.approx(60_000 * (1 - (1 - 256 / 60_000) ** 100), rel=0.02)
+
+
 def test_the_saved_model_is_described_tree_by_tree(spark, data_dir, detected):
     scored = [row for row in detected if row["is_scored"]]
 
@@ -220,11 +232,11 @@ def test_the_reason_is_the_vital_that_was_moved(spark):
     ]
 
 
-def test_drift_singles_out_the_day_on_which_the_ward_changed(spark, tmp_path):
+def test_drift_singles_out_the_days_since_the_ward_changed(spark, tmp_path):
     chance = np.random.default_rng(3)
     readings = [
         reading(f"patient {n}", at(day=day), heart_rate=chance.normal(rate, 4), glucose=chance.normal(100, 9))
-        for day, rate in enumerate([75, 75, 95])
+        for day, rate in enumerate([75, 75, 75, 95, 105])
         for n in range(150)
     ]
     folder = write_tables(tmp_path, vital_readings=[*readings, reading("incomplete", at(day=-5), spo2=None)])
@@ -244,7 +256,11 @@ def test_drift_singles_out_the_day_on_which_the_ward_changed(spark, tmp_path):
     result = rows(plans.forest_score_drift(spark, folder))
 
     assert_same_rows(result, expected)
-    assert [row[-1] > 0.3 for row in result] == [False, False, True]
+    assert [row[-1] > 0.3 for row in result] == [False, False, False, True, True]
+    later_days = write_tables(tmp_path, vital_readings=readings[300:])
+    assert_same_rows(rows(plans.forest_score_drift(spark, later_days, newest_output(spark, "forest"))), result[2:])
+    with pytest.raises(FileNotFoundError):
+        plans.forest_score_drift(spark, later_days, f"{tmp_path}/nowhere")
 
 
 def test_a_stream_is_scored_by_the_forest_of_the_days_before(spark, data_dir):

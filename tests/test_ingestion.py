@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.build import Feed, at, body, data_files, delivery, forget_last_commit, frame, reading, write_tables
-from tests.compare import assert_same_rows, grouped, input_records, records, rows
+from tests.compare import assert_same_rows, grouped, input_records, newest_output, records, rows
 from tests.odd_rows import BODIES
 from tests.plain import NOT_JSON, instant, is_valid, json_value, queued_readings, raw_readings, reading_fields
 from wardlight.functions import json_text
@@ -17,9 +17,9 @@ from wardlight.operators.messages import open_sealed, with_all_fields, with_read
 from wardlight.plans import ingestion, recovery
 from wardlight.schema import READING, VITALS
 from wardlight.sources.archive import Archive
-from wardlight.sources.raw_files import restore_files, stream_raw
-from wardlight.streaming.admission import AdmissionLog
-from wardlight.streaming.landing import Landing, records_for_backlog
+from wardlight.sources.raw_files import read_raw, restore_files, stream_raw
+from wardlight.streaming.admission import AdmissionLog, limit_for_backlog
+from wardlight.streaming.landing import Landing
 from wardlight.streaming.queries import await_all
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
@@ -29,6 +29,34 @@ def test_decoding_keeps_exactly_the_bodies_that_are_one_object(spark, data_dir):
     objects = [message for message in queued_readings(data_dir) if isinstance(json_value(message["body"]), dict)]
 
     assert_same_rows(rows(ingestion.decode_messages(spark, data_dir)), rows(objects, "receipt_id", *READING.names))
+    rejected = spark.read.parquet(f"{newest_output(spark, 'decoded')}/outcome=rejected")
+    others = set(rows(queued_readings(data_dir), "receipt_id", "body")) - set(rows(objects, "receipt_id", "body"))
+    assert_same_rows(rows(rejected, "receipt_id", "rejected_body"), others)
+
+
+def test_nested_and_repeated_names_never_leak_into_a_reading(spark):
+    # Made-up bodies that use the same few names at every depth.
+    chance, names = random.Random(6), ["patient_id", "heart_rate", "glucose", "a", ":"]
+    scalars = ["80", "-0", "1.5e2", "1e999", "9" * 30, "NaN", "-Infinity", "null", "true", '"72"', '":"', '"\\":\\""']
+
+    def value(depth: int) -> str:
+        kind = chance.randrange(4) if depth else 0
+        return [chance.choice(scalars), f'"p{depth}"'][kind] if kind < 2 else nested(depth - 1, is_array=kind == 2)
+
+    def nested(depth: int, is_array: bool = False) -> str:
+        values = [value(depth) for _ in range(chance.randrange(5))]
+        members = ",".join(f'"{chance.choice(names)}" : {one}' for one in values)
+        return f"[{','.join(values)}]" if is_array else f"{{{members}}}"
+
+    messages = frame(spark, "queue_messages", (delivery(n, nested(3)) for n in range(5000)))
+
+    for row in records(with_reading_fields(messages)):
+        expected, sent = reading_fields(row["body"]), json_value(row["body"]).get("patient_id")
+        assert repr([row[vital] for vital in VITALS]) == repr([expected[vital] for vital in VITALS]), row["body"]
+        if isinstance(sent, dict | list):
+            assert row["patient_id"][0] == expected["patient_id"][0], row["body"]
+        elif not isinstance(sent, float):
+            assert row["patient_id"] == expected["patient_id"], row["body"]
 
 
 def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
@@ -136,6 +164,10 @@ def test_every_sealed_message_gets_a_status_and_only_good_ones_a_reading(spark,
     assert sorted((row["receipt_id"], row["status"] != "no_key") for row in result) == sorted(has_key.items())
     assert all(row[name] is None for row in result if row["status"] != "ok" for name in READING.names)
     assert sum(map(is_valid, result)) > len(result) / 2
+    failed = {row["receipt_id"] for row in result if row["status"] != "ok"}
+    sealed = [row for row in input_records(data_dir, "sealed_messages") if row["receipt_id"] in failed]
+    quarantine = spark.read.parquet(f"{newest_output(spark, 'decrypted')}/outcome=quarantined")
+    assert rows(quarantine, "receipt_id", "key_id", "payload") == rows(sealed, "receipt_id", "key_id", "payload")
 
 
 def test_landed_lines_keep_all_the_fields_of_their_messages(spark, data_dir):
@@ -155,23 +187,24 @@ def test_landing_limits_file_size_and_takes_each_delivery_once(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "raw"), str(tmp_path / "job"), records_per_file=4)
     good = [body(f"patient {n}", at()) for n in range(10)]
     feed.add(*(delivery(n, text) for n, text in enumerate(good)))
-    await_all(*landing.start(feed.stream))
+    await_all(first_run := landing.start(feed.stream))
     feed.add(delivery(10, "not JSON"))
-    await_all(*landing.start(feed.stream))
+    await_all(landing.start(feed.stream))
     files = data_files(tmp_path)
 
-    for output in ("raw", "quarantine"):
-        forget_last_commit(tmp_path / "job" / "progress" / output)
-    await_all(*landing.start(feed.stream))
+    forget_last_commit(tmp_path / "job" / "progress")
+    await_all(landing.start(feed.stream))
 
+    assert first_run.lastProgress.numInputRows == len(good)
     assert data_files(tmp_path) == files
     assert sorted(len(path.read_text().splitlines()) for path in data_files(tmp_path / "raw")) == [2, 4, 4]
     assert rows(landing.lines(), "line") == [(text,) for text in good]
     assert rows(landing.quarantined(), "receipt_id", "body") == [(10, "not JSON")]
 
 
-def test_files_grow_only_for_a_backlog_that_would_flood_the_store():
-    assert [records_for_backlog(waiting) for waiting in (0, 100_000, 500_001, 10**12)] == [100, 100, 501, 1_000_000]
+def test_a_backlog_raises_the_file_limit_only_up_to_its_ceiling():
+    assert [limit_for_backlog(waiting) for waiting in (0, 80, 81, 10**12)] == [10, 10, 11, 1000]
+    assert limit_for_backlog(10**12, file_limit=3, ceiling=3) == 3
 
 
 def test_a_restarted_landing_accounts_for_every_delivery(spark, data_dir):
@@ -215,6 +248,27 @@ def test_files_are_admitted_whole_oldest_first_and_within_the_limit(spark, data_
     assert max(Counter(batch_ids).values()) <= result[0]["file_limit"]
 
 
+def test_admission_follows_microseconds_whatever_the_files_own_times(spark, tmp_path):
+    files = [
+        {"file_path": f"vitals/{n * 7 % 30}.json", "landed_at": at(microseconds=10 * n), "content": "{}"}
+        for n in range(30)
+    ]
+
+    result = ingestion.stream_file_admission(spark, write_tables(tmp_path, raw_files=files[::-1]), file_limit=12)
+
+    expected = [(file["file_path"], n // 12, 12) for n, file in enumerate(files)]
+    assert_same_rows(rows(result, "file_path", "batch_id", "file_limit"), expected)
+
+
+def test_what_spark_hides_in_a_users_folder_is_reported(spark, tmp_path, caplog):
+    for name in ("a/b/_retry/one.json", ".two.json", "a/three.json", "_temporary/four.json", "a/_SUCCESS"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+
+    assert rows(read_raw(spark, str(tmp_path)), "file_path") == [("a/three.json",)]
+    assert [entry.args[0].removeprefix(f"file:{tmp_path}/") for entry in caplog.records] == [".two.json", "a/b/_retry"]
+
+
 def test_a_restart_admits_new_files_only_however_old_they_are(spark, tmp_path):
     raw = str(tmp_path / "raw")
     for name, day in [("first.json", 0), ("deep/down/last year.json", -365)]:

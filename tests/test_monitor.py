@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.build import Feed, at, data_files, forget_last_commit, landed, reading, table
-from tests.compare import assert_same_rows, grouped, input_records, records, rows, run_sql
+from tests.compare import assert_same_rows, grouped, input_records, newest_output, records, rows, run_sql
 from tests.plain import is_valid, queued_readings, raw_readings
 from wardlight.functions.times import DAY
 from wardlight.models import forest
@@ -20,7 +20,7 @@ from wardlight.operators.rules import diastolic_rule
 from wardlight.plans import monitoring, recovery
 from wardlight.schema import FEATURES, SUMMARY, WINDOW_KEY
 from wardlight.settings import TUMBLING, MonitorSettings
-from wardlight.sources.publishers import DeliveryError, FolderPublisher
+from wardlight.sources.publishers import MAX_SUBJECT, DeliveryError, FolderPublisher
 from wardlight.sources.stores import SCORED, with_typed_bounds
 from wardlight.streaming.monitor import Monitor, monitored_windows
 from wardlight.streaming.queries import await_all
@@ -31,7 +31,7 @@ WARD = [reading("calm", at()), reading("racing", at(), heart_rate=150.0), readin
 
 @pytest.fixture
 def monitor(spark, tmp_path) -> Monitor:
-    publisher = FolderPublisher(spark, str(tmp_path / "published"))
+    publisher = FolderPublisher(spark, str(tmp_path / "published"), MAX_SUBJECT)
     return Monitor(spark, str(tmp_path), MonitorSettings(TUMBLING), publisher, clock=lambda: at().replace(tzinfo=UTC))
 
 
@@ -96,6 +96,10 @@ def test_the_cleaned_brief_monitor_publishes_exactly_its_findings(spark, data_di
     for row in result:
         finding = row["rule_anomaly"] or MODEL_FINDING * row["is_ml_anomaly"]
         assert row["subject"] == (f"ALERT: {finding} — {row['patient_id']}" if finding else None)
+    received = FolderPublisher(spark, f"{newest_output(spark, 'monitor')}/published").received(spark)
+    subjects = rows((row for row in result if row["subject"]), "subject")
+    assert rows(received, "delivered_subject") == subjects
+    assert max(len(subject) for (subject,) in subjects) > 300
 
 
 def test_the_chain_from_queue_to_alerts_adds_up_for_each_patient(spark, data_dir):
@@ -136,10 +140,10 @@ def test_a_batch_is_stored_counted_and_alerted_and_a_failed_publish_holds_up_no_
         (row["patient_id"], "2024-02-28 10:05:00", row is not WARD[0], "2024-02-28T10:00:00+00:00", 0) for row in WARD
     ]
     assert rows(monitor.counters.read()) == [(3, 2, 0, 0, 2, 0)]
-    sent, failed = rows(monitor.outbox.deliveries.read(), "patient_id", "status", "error_text", "alert_id")
+    sent, failed = rows(monitor.outbox.deliveries.read(), "patient_id", "status", "error_text", "alert_id", "receipt")
     assert sent[:3] == ("racing", "sent", None)
     assert failed[1] == "failed" and failed[2].startswith("ValueError")
-    assert rows(monitor.publisher.received(spark), "alert_id") == [sent[3:]]
+    assert rows(monitor.publisher.received(spark), "alert_id", "receipt") == [sent[3:]]
 
 
 def test_a_replay_on_a_later_day_leaves_one_copy_and_sends_only_what_had_failed(spark, monitor, tmp_path):
@@ -148,7 +152,7 @@ def test_a_replay_on_a_later_day_leaves_one_copy_and_sends_only_what_had_failed(
     await_all(monitor.start(feed.stream))
     alert_ids = rows(monitor.outbox.alerts.read(), "alert_id")
     forget_last_commit(tmp_path / "progress")
-    lenient = FolderPublisher(spark, str(tmp_path / "published"), cut_subjects=True)
+    lenient = FolderPublisher(spark, str(tmp_path / "published"))
 
     await_all(replace(monitor, publisher=lenient, clock=lambda: at(day=3)).start(feed.stream))
 
@@ -158,6 +162,21 @@ def test_a_replay_on_a_later_day_leaves_one_copy_and_sends_only_what_had_failed(
     assert rows(monitor.outbox.deliveries.read(), "status") == [("sent",)] * 2
 
 
+def test_a_rerun_publishes_a_changed_finding_once_and_an_unchanged_one_never(spark, monitor):
+    first = [reading("a", at(), glucose=300.0)]
+    worse = [*first, reading("a", at(), glucose=320.0)]
+    racing = [*worse, reading("a", at(), heart_rate=290.0)]
+
+    for readings in (first, worse, racing, racing):
+        monitor.backfill(landed(spark, readings))
+
+    assert rows(monitor.publisher.received(spark), "delivered_subject") == [
+        ("ALERT: Hyperglycemia (Glucose=300.0 mg/dL) — Patient a",),
+        ("ALERT: Tachycardia (HR=150.0 bpm) — Patient a",),
+    ]
+    assert monitor.outbox.redeliver(monitor.publisher).isEmpty()
+
+
 def test_a_rerun_that_finds_nothing_withdraws_the_earlier_alerts(spark, monitor):
     replace(monitor, publisher=None).backfill(landed(spark, WARD))
 

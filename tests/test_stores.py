@@ -1,16 +1,19 @@
 """Maintained tables and exports: loads may be repeated or reordered. Secrets are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tests.build import at, data_files, landed, reading, summaries, window, write_tables
-from tests.compare import assert_same_rows, rows
+from tests.build import at, data_files, interrupted, landed, reading, summaries, window, write_tables
+from tests.compare import assert_same_rows, newest_output, rows, run_sql
 from wardlight import workspace
 from wardlight.operators import privacy, records
 from wardlight.operators.readings import usable_readings
-from wardlight.plans.records import SECRET_SETTING, warehouse_load
+from wardlight.plans.lateness import repair_late_windows
+from wardlight.plans.records import SECRET_SETTING, deidentify_readings, warehouse_load
+from wardlight.sources import folders
 from wardlight.sources.stores import DailyRecordTable, window_table
 from wardlight.sources.warehouse import Warehouse
 
@@ -44,15 +47,57 @@ def test_a_late_load_corrects_an_earlier_day_exactly_once(spark, tmp_path):
     ]
 
 
-def test_an_interrupted_warehouse_load_is_finished_by_repeating_it(spark, tmp_path):
+def test_a_merge_that_is_interrupted_at_its_commit_loses_nothing(spark, tmp_path):
+    table = window_table(spark, str(tmp_path))
+    table.upsert(summaries(spark, [window(), window(patient_id="b")]))
+    before, changes = rows(table.read()), summaries(spark, [window(reading_count=2), window(at(day=1))])
+
+    with interrupted(folders, "mark"):
+        table.upsert(changes)
+
+    assert rows(table.read()) == before
+    table.upsert(changes)
+    assert rows(table.read(), "patient_id", "reading_count") == [("a", 1), ("a", 2), ("b", 1)]
+    assert len(table.versions.superseded()) == 3
+
+
+def test_files_per_date_do_not_grow_with_the_tasks(spark, tmp_path):
+    table = window_table(spark, str(tmp_path))
+    many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    with workspace.session_settings(spark, many_tasks):
+        for first in (0, 100):
+            table.upsert(summaries(spark, [window(at(day=n % 2), f"p{n}") for n in range(first, first + 200)]))
+
+    assert table.read().count() == 300
+    assert len(table.read().inputFiles()) == 4
+
+
+def test_the_repaired_table_holds_every_window_in_full(spark, data_dir):
+    repair_late_windows(spark, data_dir)
+
+    table = window_table(spark, newest_output(spark, "windows"))
+    assert_same_rows(rows(table.read()), rows(run_sql(data_dir, "window_sliding_summary")))
+
+
+def test_a_warehouse_gets_only_what_is_new_changed_or_gone(spark, tmp_path):
     warehouse = Warehouse("orc", {"path": str(tmp_path / "target")}, writers=2)
 
-    warehouse.load(spark.range(3), ["id"], load_id=1)
-    warehouse.load(spark.range(4), ["id"], load_id=2)
+    def load(rates: dict[int, float], load_id: int | None = None) -> list[tuple]:
+        return rows(warehouse.load(spark.createDataFrame(list(rates.items()), "id long, rate double"), ["id"], load_id))
 
-    assert rows(warehouse.load(spark.range(6), ["id"], load_id=2)) == [(n, 2) for n in range(6)]
-    with pytest.raises(RuntimeError, match="should have 2 rows"):
-        warehouse.load(spark.range(2), ["id"], load_id=1)
+    load({1: 80.0}, load_id=5)
+    assert load({1: 80.0, 2: 0.1 + 0.2, 3: 70.0}, load_id=5) == [(1, 80.0, 5), (2, 0.1 + 0.2, 5), (3, 70.0, 5)]
+    with pytest.raises(ValueError, match="higher id"):
+        load({1: 150.0}, load_id=5)
+    for _ in range(2):
+        assert load({1: 150.0, 2: 0.3, 4: None}) == [(1, 150.0, 6), (2, 0.1 + 0.2, 5), (4, None, 6)]
+
+    assert rows(spark.read.orc(str(tmp_path / "target")).where("load_id > 5"), "id", "is_withdrawn") == [
+        (1, False),
+        (3, True),
+        (4, False),
+    ]
 
 
 def test_records_leave_for_a_warehouse_only_under_a_secret_of_ones_own(spark, tmp_path):
@@ -64,9 +109,11 @@ def test_records_leave_for_a_warehouse_only_under_a_secret_of_ones_own(spark, tm
             warehouse_load(spark, folder)
         with workspace.session_settings(spark, {SECRET_SETTING: "made-up secret"}):
             warehouse_load(spark, folder)
+            corrected = write_tables(tmp_path, vital_readings=[reading("a", at(), heart_rate=150.0)])
+            assert rows(warehouse_load(spark, corrected), "avg_hr", "load_id") == [(150.0, 2)]
 
     stored = spark.read.orc(str(tmp_path / "target"))
-    assert rows(stored, "event_month", "elapsed_days", "reading_count") == [(date(2024, 2, 1), 0, 1)]
+    assert rows(stored, "event_month", "elapsed_days", "reading_count") == [(date(2024, 2, 1), 0, 1)] * 2
     assert not {"patient_id", "event_date"} & set(stored.columns)
 
 
@@ -88,6 +135,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_leaves_only_its_outputs_in_the_shared_folder(spark, data_dir):
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.iterdir())
+
+    with workspace.job_scope(spark):
+        assert workspace.materialize(spark.range(5)).count() == 5
+    deidentify_readings(spark, data_dir)
+
+    assert set(shared.iterdir()) == before | {Path(newest_output(spark, "research"))}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
