@@ -1,15 +1,8 @@
-"""DataFrame steps that several operators share. All are built-in expressions."""
+"""Telling rows and columns apart in tables about which little may be assumed."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.workspace import Keep
-
-# monotonically_increasing_id puts a row's number within its partition below this bit, and the partition above.
-_PARTITION_BIT = 33
-
 
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     """What tells rows apart, and puts them in order, even if ids are null or repeated.
@@ -26,37 +19,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def rising_id(rows: DataFrame, name: str, spread: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
-    """Add an id that rises with the unique key ``spread + then``, and has no gaps within a value of ``spread``."""
-    in_order = rows.repartitionByRange(*spread).sortWithinPartitions(*spread, *then)
-    return in_order.withColumn(name, F.monotonically_increasing_id())
-
-
-def numbered(rows: DataFrame, order: Sequence[str], keep: Keep) -> DataFrame:
-    """Add each row's ``place``, from 0, in a unique ``order``, and the ``block`` of places that one task sorted."""
-    ordered = keep(rising_id(rows, "place", order)).withColumn("block", F.shiftright("place", _PARTITION_BIT))
-    earlier = keep(_totals_of_earlier_blocks(ordered, {"rows": F.lit(1)}))
-    place = F.col("rows_in_earlier_blocks") + F.col("place") % 2**_PARTITION_BIT
-    return ordered.join(F.broadcast(earlier), "block").withColumn("place", place).drop("rows_in_earlier_blocks")
-
-
-def running_totals(rows: DataFrame, order: Column | str, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add the sums of ``amounts`` up to and including each row, by ``block`` and then by ``order``.
-
-    ``rows`` are read twice. Only one row per block meets in one task and is broadcast, so the number of blocks
-    must be bounded, as that of a shuffle's tasks is.
-    """
-    so_far = Window.partitionBy("block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(f"{name}_in_earlier_blocks") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    earlier = F.broadcast(_totals_of_earlier_blocks(rows, amounts))
-    return rows.join(earlier, "block").withColumns(totals).select(*rows.columns, *amounts)
-
-
-def _totals_of_earlier_blocks(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    blocks = rows.groupBy("block").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    so_far = Window.orderBy("block")
-    return blocks.select(
-        "block", *((F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_in_earlier_blocks") for name in amounts)
-    )

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.frames import rising_id, row_key, running_totals, unused_name
+from wardlight.llm.frames import row_key, unused_name
 from wardlight.llm.suffix_array import sort_suffixes, with_common_prefixes
 from wardlight.operators.keyed import join_strategy
+from wardlight.operators.ordering import rising_id, running_totals
 from wardlight.workspace import Keep, materialize, scratch
 
 _WHITE_SPACE = " \t\n\v\f\r"

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.frames import numbered, rising_id
+from wardlight.operators.ordering import numbered, rising_id
 from wardlight.workspace import Keep
 
 # The rank of what lies beyond the end of a sequence.

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.frames import running_totals
 from wardlight.llm.tasks import sliced_udf
 from wardlight.llm.tokenizing import ENCODER_SLICE_BYTES, Tokenizer
+from wardlight.operators.ordering import running_totals
 from wardlight.workspace import materialize
 
 # Lengths are below 2**31, so this bounds both a block of the suffix sums and the number of blocks.

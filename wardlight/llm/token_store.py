@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import binary_column, bounded_slices, list_column, offsets_of, run_offsets
 from wardlight.llm.direct_codes import Shard, write_shard
-from wardlight.llm.frames import running_totals
 from wardlight.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder, Tokenizer
 from wardlight.operators.keyed import lookup_table
+from wardlight.operators.ordering import running_totals
 from wardlight.sources import folders
 from wardlight.workspace import scratch, shuffle_tasks
 
