@@ -5,7 +5,7 @@ words. Both directions are projections: nothing is shuffled, and a lost task is
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import binary_column, flat_bytes, offsets_of, struct_column
+from wardlight.llm.arrays import as_objects, binary_column, flat_bytes, list_column, offsets_of, struct_column
 from wardlight.llm.piece_lattice import PieceLattice
 from wardlight.llm.tasks import per_worker, sliced_udf
 from wardlight.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder
@@ -64,26 +64,27 @@ class PieceCodec(Encoder):
             self._within_piece[list(piece[:-1]), list(piece[1:])] = True
         if not self._byte_ids:
             # A run of unknown characters is one token.
-            self._within_piece[:, [ord(gap) for gap in " \n" if gap not in scores]] = True
+            self._within_piece[:, [byte for byte in range(128) if chr(byte) not in scores]] = True
 
-    def safe_cuts(self, data: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        return ~self._within_piece[data[gaps - 1], data[gaps]]
+    def safe_cuts(self, data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+        return ~self._within_piece[data[breaks - 1], data[breaks]]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normal = [self._model.normalize(text or "").replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         return super().encode(pa.array(normal, pa.large_string()))
 
-    def encode_parts(self, parts: Sequence[str]) -> Iterator[list[int]]:
-        for part in parts:
-            ids = []
+    def encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for part in as_objects(parts):
             for piece in self._lattice.divide(part):
                 if piece in self._piece_ids:
                     ids.append(self._piece_ids[piece])
                 elif self._byte_ids:
                     ids += [self._byte_ids[byte] for byte in piece.encode()]
-                elif ids[-1:] != [self._unknown]:
+                elif len(ids) == offsets[-1] or ids[-1] != self._unknown:
                     ids.append(self._unknown)
-            yield ids
+            offsets.append(len(ids))
+        return list_column(np.array(ids, np.int32), offsets)
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

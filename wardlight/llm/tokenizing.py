@@ -3,16 +3,16 @@
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
-from wardlight.llm.arrays import binary_column, flat_bytes, list_column
+from wardlight.llm.arrays import as_objects, binary_column, flat_bytes, list_column, offsets_of
 from wardlight.llm.tasks import per_worker
 
 # Larger slices repeat more words, so encoders take more text at a time than other kernels.
@@ -29,6 +29,9 @@ _WORDWISE_NORMALIZERS = (
 )
 # For each byte, whether no white space character starts with it in UTF-8.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_GAP = np.array([byte in b" \n" for byte in range(256)])
+_IS_BREAK = bytes(byte in b" \n.,;:!?" for byte in range(256))
 
 
 class Encoder(ABC):
@@ -38,39 +41,40 @@ class Encoder(ABC):
     _ENTRY_BYTES = 128
 
     def __init__(self) -> None:
-        self._memo: dict[str, bytes] = {}
+        self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     @abstractmethod
-    def safe_cuts(self, data: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        """Which ``gaps``, the inner positions of spaces and line feeds in UTF-8 ``data``, a part may start at."""
+    def safe_cuts(self, data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+        """At which ``breaks``, inner positions of white space and punctuation in UTF-8 ``data``, a part may start."""
 
     @abstractmethod
-    def encode_parts(self, parts: Sequence[str]) -> Iterable[Sequence[int]]:
-        """The ids of each part."""
+    def encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        """The 32-bit ids of each part."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
         data, offsets = flat_bytes(texts)
-        gaps = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n"))) + 1
+        breaks = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_IS_BREAK), bool)) + 1
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps[self.safe_cuts(data, gaps)]] = is_cut[offsets] = True
+        is_cut[breaks[self.safe_cuts(data, breaks)]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_column(data, cuts).dictionary_encode()
-        ids, ends = flat_bytes(self._packed_ids(parts.dictionary.cast(pa.string()).to_pylist()).take(parts.indices))
+        ids, ends = flat_bytes(self._packed_ids(parts.dictionary).take(parts.indices))
         return list_column(ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
 
-    def _packed_ids(self, parts: list[str]) -> pa.Array:
-        packed = list(map(self._memo.get, parts))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(unknown, self.encode_parts([parts[number] for number in unknown]), strict=True):
-            packed[number] = self._memo[parts[number]] = array("i", ids).tobytes()
-            self._memo_bytes += self._ENTRY_BYTES + len(parts[number]) + len(packed[number])
+    def _packed_ids(self, parts: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self._memo.get, as_objects(parts))), pa.binary())
+        new_parts = parts.filter(known.is_null())
+        encoded = self.encode_parts(new_parts.cast(pa.string()))
+        new_ids = binary_column(encoded.values.to_numpy(), encoded.offsets.to_numpy())
+        self._memo.update(zip(as_objects(new_parts), as_objects(new_ids), strict=True))
+        self._memo_bytes += self._ENTRY_BYTES * len(new_parts) + len(flat_bytes(new_parts)[0]) + 4 * len(encoded.values)
         # The latest entries go first: common words were met early.
         while self._memo_bytes > self.MEMO_BYTES:
             part, ids = self._memo.popitem()
             self._memo_bytes -= self._ENTRY_BYTES + len(part) + len(ids)
-        return pa.array(packed, pa.large_binary())
+        return pc.replace_with_mask(known, known.is_null(), new_ids).cast(pa.large_binary())
 
 
 # Gives a task its worker's encoder.
@@ -80,27 +84,37 @@ Tokenizer = Callable[[], Encoder]
 class JsonEncoder(Encoder):
     """A tokenizer of the ``tokenizers`` library. Unless it is known to work word by word, texts stay uncut."""
 
-    _PARTS_PER_CALL = 2048
+    _WORDS_PER_CALL = 256
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._may_follow_cut = _STARTS_VISIBLE & _works_word_by_word(settings)
+        settings = json.loads(definition) | dict.fromkeys(["truncation", "padding", "post_processor"])
+        self._tokenizer = tokenizers.Tokenizer.from_str(json.dumps(settings))
+        self._starts_word = _STARTS_VISIBLE & _works_word_by_word(settings)
+        self._ends_word = _IS_LETTER & _works_word_by_word(settings)
         # White space before a special token is one token, whereas a word takes the last space for itself.
-        self._may_follow_cut[[token["content"].encode()[0] for token in settings.get("added_tokens", [])]] = False
+        self._starts_word[[token["content"].encode()[0] for token in settings.get("added_tokens", [])]] = False
 
-    def safe_cuts(self, data: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        return self._may_follow_cut[data[gaps + 1]]
+    def safe_cuts(self, data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+        return np.where(_IS_GAP[data[breaks]], self._starts_word[data[breaks + 1]], self._ends_word[data[breaks - 1]])
 
-    def encode_parts(self, parts: Sequence[str]) -> Iterator[list[int]]:
-        for start in range(0, len(parts), self._PARTS_PER_CALL):
-            some = parts[start : start + self._PARTS_PER_CALL]
-            yield from [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    def encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        # A call costs as much as a word. Words with their gap are safe after anything, so they share calls.
+        data, offsets = flat_bytes(parts)
+        starts, is_long = offsets[:-1], np.diff(offsets) > 1
+        is_word = is_long & _IS_GAP[data[starts]] & self._starts_word[data[starts + is_long]]
+        words, others = as_objects(parts.filter(is_word)), as_objects(parts.filter(~is_word))
+        alone = (self._tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids for part in others)
+        calls = (words[first : first + self._WORDS_PER_CALL] for first in range(0, len(words), self._WORDS_PER_CALL))
+        encoded = pa.concat_arrays([pa.array(alone, pa.list_(pa.int32())), *map(self._encode_together, calls)])
+        return encoded.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], offsets_of(list(map(len, words))))
+        return list_column(np.array(encoding.ids, np.int32), first_tokens)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -122,7 +136,7 @@ def _works_word_by_word(definition: dict) -> bool:
 
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     added = definition.get("added_tokens", [])
-    if not splitters or any(token["lstrip"] or token["rstrip"] or _has_gap(token["content"]) for token in added):
+    if not splitters or any(map(_reaches_across_breaks, added)):
         return False
     if any(step["type"] != "ByteLevel" or step["add_prefix_space"] for step in splitters if step != _WORD_SPLIT):
         return False
@@ -131,5 +145,5 @@ def _works_word_by_word(definition: dict) -> bool:
     return splitters[0].get("use_regex", True) and not normalizers
 
 
-def _has_gap(text: str) -> bool:
-    return " " in text or "\n" in text
+def _reaches_across_breaks(token: dict) -> bool:
+    return token["lstrip"] or token["rstrip"] or any(token["content"].encode().translate(_IS_BREAK))
