@@ -22,7 +22,7 @@ from wardlight.llm.token_counts import length_histogram, length_quantiles, trunc
 from wardlight.llm.token_store import TokenStore
 from wardlight.llm.tokenizing import JsonEncoder, json_tokenizer, vocabulary_file
 
-FRAGMENTS = [*"  \n\t\u00a0\u2003\x1c\u0301aé7.", "The", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u2003\x1c\u0301aéİ7.,;=\u0338\u0344", "The", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -61,6 +61,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert encoder(name).encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
+def test_neighbouring_texts_of_a_large_batch_do_not_affect_each_other(name):
+    draw = random.Random(0)
+    texts = ["a\n\n", "b", *("".join(draw.choices(FRAGMENTS, k=draw.randint(0, 25))) for _ in range(5000))]
+
+    assert encoder(name).encode(pa.array(texts)).to_pylist() == [ids_of(text, name) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(vocabulary_file(BYTE_VOCABULARY).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -57,7 +57,9 @@ class Encoder(ABC):
         data, offsets = flat_bytes(texts)
         breaks = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_IS_BREAK), bool)) + 1
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[breaks[self.safe_cuts(data, breaks)]] = is_cut[offsets] = True
+        is_cut[breaks[self.safe_cuts(data, breaks)]] = True
+        # What follows a text's last byte belongs to the next text, and so cannot make a cut safe.
+        is_cut[offsets - 1], is_cut[offsets] = False, True
         cuts = np.flatnonzero(is_cut)
         parts = binary_column(data, cuts).dictionary_encode()
         ids, ends = flat_bytes(self._packed_ids(parts.dictionary).take(parts.indices))
