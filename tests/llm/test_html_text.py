@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, frame, records
 from wardlight.llm import queries
+from wardlight.llm.__main__ import main
 from wardlight.llm.html_text import page_texts, render
 
 CASES = {
@@ -102,6 +103,14 @@ def test_odd_rows_pass_through(spark):
     assert page_texts(frame(spark, [], "page_id", "html")).collect() == []
 
 
+def test_the_query_runs_from_the_command_line(spark, tmp_path):
+    frame(spark, [(1, "<p>a")], "page_id", "html").write.parquet(str(tmp_path / "pages.parquet"))
+
+    main(["visible_page_texts", f"--data={tmp_path}", f"--output={tmp_path}/texts"])
+
+    assert bag(spark.read.parquet(f"{tmp_path}/texts")) == bag([(1, "a", 1)])
+
+
 def test_the_query_keeps_every_visible_character_in_order(spark, corpus_dir):
     texts = {row.page_id: row.text for row in queries.visible_page_texts(spark, corpus_dir).collect()}
 
