@@ -53,8 +53,8 @@ def test_output_links_report_every_piece_that_ends_at_a_position():
 def test_merging_differs_from_the_best_sum_of_scores():
     scores = {"a": -9, "b": -9, "c": -9, "d": -9, "bc": -1, "ab": -2, "cd": -3}
 
-    assert PieceLattice(scores, merging=False).divide("abcd") == ["ab", "cd"]
-    assert PieceLattice(scores, merging=True).divide("abcd") == ["a", "bc", "d"]
+    assert next(PieceLattice(scores, merging=False).divide(["abcd"])) == ["ab", "cd"]
+    assert next(PieceLattice(scores, merging=True).divide(["abcd"])) == ["a", "bc", "d"]
 
 
 @settings(deadline=None, max_examples=300)

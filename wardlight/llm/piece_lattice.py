@@ -1,8 +1,8 @@
 """Finds the best division of a word into pieces in one pass over its characters."""
 
 from collections import deque
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -55,16 +55,39 @@ class PieceLattice:
         self._scores, self._merging = scores, merging
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._automaton = PieceAutomaton(scores)
+        self._merges_of = cache(self._merge)
         self._may_follow = lru_cache(maxsize=2**17)(self._survive_merging)
 
-    def divide(self, word: str) -> list[str]:
-        """The best pieces for ``word``. A character that the vocabulary lacks stands for itself."""
-        step, spelled, output = self._automaton.step, self._automaton.piece, self._automaton.output
+    def divide(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The best pieces for each word. A character that the vocabulary lacks stands for itself.
+
+        The search goes on from where a word starts to differ from the one before, so sorted words cost least.
+        """
+        previous, states, best, last = "", [0], [0.0], [""]
+        for word in words:
+            shared = 0
+            for own, other in zip(word, previous, strict=False):
+                if own != other:
+                    break
+                shared += 1
+            del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
+            self._extend(word[shared:], states, best, last)
+            previous, pieces, end = word, [], len(word)
+            while end:
+                pieces.append(last[end])
+                end -= len(last[end])
+            yield pieces[::-1]
+
+    def _extend(self, characters: str, states: list[int], best: list[float], last: list[str]) -> None:
+        """Add for each longer prefix the automaton's state, the best score, and the last piece on the way to it."""
+        automaton = self._automaton
+        moves, failure, spelled, output = automaton.moves, automaton.failure, automaton.piece, automaton.output
         scores, merging, may_follow = self._scores, self._merging, self._may_follow
-        # For each prefix of the word: its best score, and the last piece on the way to it.
-        best, last, state = [0.0], [""], 0
-        for end, character in enumerate(word, 1):
-            state = step(state, character)
+        state = states[-1]
+        for end, character in enumerate(characters, len(states)):
+            while state and character not in moves[state]:
+                state = failure[state]
+            state = moves[state].get(character, 0)
             match = state if spelled[state] else output[state]
             top, chosen = -inf, character
             while match:
@@ -73,24 +96,45 @@ class PieceLattice:
                 score = best[start] + scores[piece]
                 if score > top and (not merging or may_follow(last[start], piece)):
                     top, chosen = score, piece
+                    if merging:
+                        # A prefix has only one encoding, so no other piece can be allowed here.
+                        break
                 match = output[match]
             if character not in scores and (top == -inf or not merging and best[-1] + self._unknown_score > top):
                 top, chosen = best[-1] + self._unknown_score, character
             best.append(top)
             last.append(chosen)
-
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
+            states.append(state)
 
     def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best pair first and leftmost among equals, gives just these two."""
-        symbols = list(left + right)
+        """Whether merging the characters of both gives just these two. ``left`` is known to form on its own.
+
+        Each side merges as it would alone, in the order of the scores, unless the pair across the seam comes first.
+        """
+        if not (right_merges := self._merges_of(right)) or not left:
+            return bool(right_merges)
+        left_merges, left_done, right_done = self._merges_of(left), 0, 0
+        while True:
+            (left_score, _, before), (right_score, after, _) = left_merges[left_done], right_merges[right_done]
+            if left_score < self._scores.get(before + after, -inf) >= right_score:
+                return False
+            if left_score < right_score:
+                right_done += 1
+            elif left_score > -inf:
+                left_done += 1
+            else:
+                return True
+
+    def _merge(self, piece: str) -> list[tuple[float, str, str]]:
+        """How a piece forms, best pair first and leftmost among equals; empty if merging never yields it.
+
+        Each stage has the score of the next merge, and the first and last symbol until then.
+        """
+        symbols, stages = list(piece), []
         while True:
             scores = [self._scores.get(first + second, -inf) for first, second in pairwise(symbols)]
-            if (top := max(scores, default=-inf)) == -inf:
-                return symbols == ([left, right] if left else [right])
+            stages.append((top := max(scores, default=-inf), symbols[0], symbols[-1]))
+            if top == -inf:
+                return stages if len(symbols) == 1 else []
             at = scores.index(top)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]

@@ -74,9 +74,9 @@ class PieceCodec(Encoder):
         return super().encode(pa.array(normal, pa.large_string()))
 
     def encode_parts(self, parts: pa.Array) -> pa.ListArray:
-        ids, offsets = [], [0]
-        for part in as_objects(parts):
-            for piece in self._lattice.divide(part):
+        ids, offsets, in_order = [], [0], pc.sort_indices(parts).to_numpy()
+        for pieces in self._lattice.divide(as_objects(parts.take(in_order))):
+            for piece in pieces:
                 if piece in self._piece_ids:
                     ids.append(self._piece_ids[piece])
                 elif self._byte_ids:
@@ -84,7 +84,7 @@ class PieceCodec(Encoder):
                 elif len(ids) == offsets[-1] or ids[-1] != self._unknown:
                     ids.append(self._unknown)
             offsets.append(len(ids))
-        return list_column(np.array(ids, np.int32), offsets)
+        return list_column(np.array(ids, np.int32), offsets).take(np.argsort(in_order))
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
