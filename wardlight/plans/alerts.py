@@ -34,7 +34,7 @@ def alert_delivery_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Outbox(spark, new_folder(spark, "alerts"))
     outbox.alerts.write(_alerts(spark, data_dir, Style.DETAILED), batch_id=0)
     outbox.deliver(0, FolderPublisher(spark, f"{outbox.folder}/published", MAX_SUBJECT))
-    return outbox.deliveries.read_batch(0)
+    return outbox.deliveries.read_batch(0).drop("receipt", "attempted_at")
 
 
 def alert_delivery_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:

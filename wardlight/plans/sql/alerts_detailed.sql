@@ -1,6 +1,6 @@
 SELECT patient_id, age_group, window_start,
     sha256(json_object('style', 'detailed', 'patient_id', patient_id, 'age_group', age_group,
-        'window_start', epoch_us(window_start), 'batch_id', 0)::VARCHAR) AS alert_id,
+        'window_start', epoch_us(window_start), 'batch_id', 0, 'finding', rule_name)::VARCHAR) AS alert_id,
     rule_anomaly AS alert_type,
     'ALERT: ' || rule_anomaly || ' — Patient ' || patient_id AS subject,
     reading_count,
