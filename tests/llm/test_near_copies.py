@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, bag, documents, frame, random_words, records
-from wardlight.llm import queries
+from wardlight.llm import near_vectors, queries
 from wardlight.llm.arrays import unpack_rows
 from wardlight.llm.components import LINKS, connected_roots
 from wardlight.llm.minhash import MinHash
@@ -18,6 +18,7 @@ from wardlight.llm.near_copies import drop_near_copies, near_copy_groups
 from wardlight.llm.near_vectors import near_vector_groups
 from wardlight.llm.rotated_codes import RotatedCodes
 from wardlight.llm.tiles import deal_tiles
+from wardlight.llm.vector_cliques import find_cliques
 from wardlight.workspace import materialize
 
 
@@ -162,6 +163,22 @@ def test_every_link_around_the_threshold_is_counted_once(spark, scattered):
     assert bag(near_vector_groups(vector_frame(spark, rows), bucket_vectors=20)) == bag(expected)
 
 
+def test_a_huge_tight_group_is_counted_as_a_clique_with_its_fringe(spark, scattered, monkeypatch):
+    draw, found = np.random.default_rng(1), []
+    spread = np.repeat([0.05, 0.3, 5.0], [500, 60, 140])[:, None]
+    vectors = draw.standard_normal(32) + spread * draw.standard_normal((700, 32))
+    rows = list(enumerate([*vectors.tolist(), *vectors[:10].tolist(), [1.0, 2.0]]))
+
+    def find_and_keep_cliques(*arguments):
+        found.append(materialize(find_cliques(*arguments)))
+        return found[0]
+
+    monkeypatch.setattr(near_vectors, "find_cliques", find_and_keep_cliques)
+
+    assert bag(near_vector_groups(vector_frame(spark, rows), bucket_vectors=30)) == bag(plain_vector_groups(rows))
+    assert found[0].where("clique = 0").count() >= 500
+
+
 def test_groups_of_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2.1e-300], [-1.0, -2.0], [1.0, 2.0, 0.0], [3.0], [4.0]]

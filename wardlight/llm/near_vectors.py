@@ -4,8 +4,8 @@ Equal vectors become one node. Nodes that share a key meet in a bucket, and keys
 buckets stay about the same size. Only the codes travel to the buckets. Full vectors follow for those members whose
 error bounds leave some partner possible, and each tile returns counts and spanning links, not pairs.
 
-Counting the links of n distinct vectors that are all alike takes n² comparisons. They are spread over tiles of
-bounded size, so such a group costs time, but neither memory nor completeness.
+A huge, tight group of distinct vectors is recognised as a clique, and its links are counted without comparing its
+pairs. Only a huge group that is spread out around the threshold takes quadratic time, in tiles of bounded size.
 """
 
 import math
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from wardlight.llm.arrays import run_offsets, unpack_rows
 from wardlight.llm.components import LINKS, connected_roots, distinct_nodes, smallest_reachable, with_keepers
 from wardlight.llm.frames import row_key
-from wardlight.llm.rotated_codes import CODE, RotatedCodes, in_safe_range
+from wardlight.llm.rotated_codes import CODE, RotatedCodes, as_matrix, in_safe_range
 from wardlight.llm.tiles import Pairs, deal_tiles, search_tiles, sides
-from wardlight.workspace import materialize, scratch
+from wardlight.llm.vector_cliques import find_cliques
+from wardlight.operators.keyed import lookup_table
+from wardlight.workspace import Keep, materialize, scratch
 
 # A bucket's number is made of the vectors' length, the table and the key, with so many bits for the last two.
 _TABLE_BITS, _KEY_BITS = 14, 32
@@ -64,12 +66,7 @@ def near_vector_groups(
         codes = RotatedCodes(threshold, key_bits, miss_probability, seed)
         if codes.tables > 2**_TABLE_BITS:
             raise ValueError("so low a threshold needs larger buckets")
-        vectors = nodes.select("node", "copies", "embedding")
-        coded = keep(vectors.mapInArrow(partial(_encode, codes), f"node long, size long, {CODE}"))
-
-        tiles = deal_tiles(_bucket_members(coded, codes.tables), 2 * bucket_vectors, keep)
-        screen, verify = partial(_screen, codes), partial(_verify, threshold)
-        found = keep(search_tiles(tiles, vectors, screen, verify, f"{LINKS}, partners long", keep))
+        found = keep(_find_links(nodes.select("node", "copies", "embedding"), codes, 2 * bucket_vectors, keep))
 
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         roots = connected_roots(found.where("node != root"), keep)
@@ -92,12 +89,34 @@ def _fingerprint(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), digest)
 
 
+def _find_links(vectors: DataFrame, codes: RotatedCodes, block_vectors: int, keep: Keep) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected with, and some of its ``partners``, which add up."""
+    coded = keep(vectors.mapInArrow(partial(_encode, codes), f"node long, size long, {CODE}"))
+    cliques = find_cliques(vectors, _bucket_members(coded, 1), codes.threshold, block_vectors, keep)
+    in_cliques = vectors.join(cliques, "node")
+    totals = in_cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    within_cliques = in_cliques.join(F.broadcast(totals), "clique").selectExpr("node", "root", "rows - copies")
+
+    members = _bucket_members(coded.join(cliques, "node", "left"), codes.tables)
+    sizes = members.where("clique IS NOT NULL").groupBy("bucket", "clique").count()
+    largest = keep(sizes.groupBy("bucket").agg(F.max_by("clique", "count").alias("largest")))
+    dealing = {
+        "clique": F.coalesce("clique", F.lit(-1)),
+        "settled": F.expr("(clique = largest) IS TRUE"),
+        "weight": F.lit(1),
+    }
+    members = members.join(lookup_table(largest), "bucket", "left").withColumns(dealing).drop("largest")
+    screen, verify = partial(_screen, codes), partial(_verify, codes.threshold)
+    tiles = deal_tiles(members, block_vectors, keep)
+    return search_tiles(tiles, vectors, screen, verify, f"{LINKS}, partners long", keep).union(within_cliques)
+
+
 def _encode(codes: RotatedCodes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.list_value_length(batch["embedding"]).to_numpy()
         for size in np.unique(sizes):
             alike = batch.filter(sizes == size)
-            coded = pa.RecordBatch.from_struct_array(codes.encode(_matrix(alike["embedding"])))
+            coded = pa.RecordBatch.from_struct_array(codes.encode(as_matrix(alike["embedding"])))
             yield coded.add_column(0, "node", alike["node"]).add_column(1, "size", pa.repeat(int(size), len(alike)))
 
 
@@ -105,16 +124,16 @@ def _bucket_members(coded: DataFrame, tables: int) -> DataFrame:
     table = F.col("table")
     key = F.conv(F.hex(F.col("keys").substr(table * 4 + 1, F.lit(4))), 16, 10).cast("long")
     bucket = F.shiftleft(F.shiftleft("size", _TABLE_BITS) + table, _KEY_BITS) + key
-    return (
-        coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
-        .withColumns({"bucket": bucket, "weight": F.lit(1), "settled": F.lit(False)})
-        .drop("size")
-    )
+    in_tables = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
+    return in_tables.withColumn("bucket", bucket).drop("size")
 
 
 def _screen(codes: RotatedCodes, tile: pa.RecordBatch) -> Pairs:
     """A tile's pairs that the bounds cannot rule out. A pair is left to the first table in which it shares a key."""
     left, right, open_pairs = sides(tile)
+    clique = tile["clique"].to_numpy()
+    if clique.max() >= 0:
+        open_pairs &= (clique[left][:, None] != clique[right]) | (clique[right] < 0)
     if not open_pairs.any():
         return left[:0], right[:0]
     cosines, margin = codes.estimates(tile.take(left), tile.take(right))
@@ -128,7 +147,7 @@ def _screen(codes: RotatedCodes, tile: pa.RecordBatch) -> Pairs:
 
 def _verify(threshold: float, tile: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
     """For each node with a link among ``pairs``: a root that it is connected with, and the rows that it links to."""
-    vectors = in_safe_range(_matrix(tile["embedding"]))
+    vectors = in_safe_range(as_matrix(tile["embedding"]))
     lengths = np.linalg.norm(vectors, axis=1)
     left, right = pairs
     products = np.empty(len(left))
@@ -142,7 +161,3 @@ def _verify(threshold: float, tile: pa.RecordBatch, pairs: Pairs) -> pa.RecordBa
     np.add.at(partners, right, copies[left])
     roots = nodes[smallest_reachable(len(nodes), left, right)]
     return pa.record_batch({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -20,12 +20,23 @@ CODE = "signs binary, factor float, levels binary, step float, keys binary"
 _PADDING = 64
 
 
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """One or more vectors of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def in_safe_range(vectors: np.ndarray) -> np.ndarray:
     """Each vector in double precision, scaled exactly by a power of two so that its length cannot overflow."""
     vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Each finite, non-zero vector at length 1."""
+    vectors = in_safe_range(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class RotatedCodes:
     """Codes for finding pairs with a cosine of at least ``threshold``.
@@ -49,8 +60,8 @@ class RotatedCodes:
     def encode(self, vectors: np.ndarray) -> pa.Array:
         """The `CODE` of each row of a matrix of finite, non-zero vectors."""
         rotation, dither, planes = self._random_parts(vectors.shape[1])
-        vectors = in_safe_range(vectors)
-        rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation
+        vectors = unit_vectors(vectors)
+        rotated = vectors @ rotation
         step = np.abs(rotated).max(axis=1) / 126
         above = (vectors @ planes > 0).reshape(len(vectors), self.tables, self.key_bits)
         return struct_column(
