@@ -85,7 +85,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def _overlap_by_row(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, keep: Keep) -> DataFrame:
     windows = keep(_item_windows(benchmark, overlap))
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
-    prefixes = keep(_prefixes(windows, _corpus_counts(docs, windows, widths), overlap))
+    prefixes = keep(_prefixes(windows, keep(_corpus_counts(docs, windows, widths)), overlap))
 
     in_prefix = _shingle_filter(prefixes)
     probe = sliced_udf(lambda texts: _probe(texts, in_prefix, widths, overlap), _PROBES)

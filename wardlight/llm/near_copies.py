@@ -131,7 +131,8 @@ def _links_to_leaders(
 
 def _pairs_that_pass(pairs: DataFrame, values: DataFrame, test: Callable[..., Column]) -> DataFrame:
     """The pairs for which ``test`` holds of both nodes' values, from a table of node and value."""
-    both = pairs.join(values.toDF("root", "other"), "root").join(values.toDF("node", "own"), "node")
+    # Spark splits a join by its bytes, so the pairs of a much-used root should have gained their weight by then.
+    both = pairs.join(values.toDF("node", "own"), "node").join(values.toDF("root", "other"), "root")
     return both.where(test("own", "other")).select("node", "root")
 
 
