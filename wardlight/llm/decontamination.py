@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import bounded_slices, list_column, offsets_of, ranges, struct_column, tally
+from wardlight.llm.arrays import list_column, offsets_of, ranges, struct_column, tally
 from wardlight.llm.frames import row_key, unused_name
-from wardlight.llm.tasks import SLICE_BYTES, sliced_udf
+from wardlight.llm.tasks import sliced_udf, text_slices, use_small_batches
 from wardlight.llm.words import Words, folding, shingle_hashes
 from wardlight.operators.keyed import lookup_table
 from wardlight.workspace import Keep, materialize, scratch
@@ -83,6 +83,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def _overlap_by_row(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, keep: Keep) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     windows = keep(_item_windows(benchmark, overlap))
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     prefixes = keep(_prefixes(windows, keep(_corpus_counts(docs, windows, widths)), overlap))
@@ -137,10 +138,9 @@ def _corpus_counts(docs: DataFrame, windows: DataFrame, widths: Sequence[int]) -
     in_items = _shingle_filter(windows.select(F.explode("shingles").alias("shingle")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            for part in bounded_slices(texts, SLICE_BYTES):
-                shingles, counts = tally(_find(Words.split(texts[part], _FOLDING), in_items, widths)[0])
-                yield pa.record_batch({"shingle": shingles, "count": counts})
+        for rows in text_slices(batches):
+            shingles, counts = tally(_find(Words.split(rows["text"], _FOLDING), in_items, widths)[0])
+            yield pa.record_batch({"shingle": shingles, "count": counts})
 
     counts = docs.select("text").mapInArrow(count, "shingle long, count long")
     return counts.groupBy("shingle").agg(F.sum("count").alias("frequency"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
-from wardlight.llm.tasks import sliced_udf
+from wardlight.llm.tasks import sliced_udf, use_small_batches
 from wardlight.llm.text_layout import Cell, Flow, table_lines
 
 # Elements whose content a browser does not show.
@@ -41,6 +41,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Null ids and repeated rows pass through.
     """
+    use_small_batches(pages.sparkSession)
     texts = pages.select("page_id", visible_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -1,4 +1,4 @@
-"""Language identification by bit-sliced Bloom filters of character n-grams.
+"""Language identification by bit-sliced Bloom filters of byte n-grams.
 
 Each language has a Bloom filter of its typical n-grams, and all filters share their hash functions. They are stored
 side by side, one bit per language in each slot, so the AND of an n-gram's slots is the mask of all languages that
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import bounded_slices, eight_bytes_at, flat_bytes, list_column, scramble, struct_column, tally
-from wardlight.llm.tasks import SLICE_BYTES, per_worker, sliced_udf
+from wardlight.llm.arrays import eight_bytes_at, flat_bytes, list_column, scramble, struct_column, tally
+from wardlight.llm.tasks import per_worker, sliced_udf, text_slices, use_small_batches
 from wardlight.llm.words import SPACE, folding
 from wardlight.workspace import scratch
 
@@ -28,6 +28,7 @@ MAX_LANGUAGES = 512
 _ORDERS = (3, 5)
 _FOLDING = folding(bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters))
 _SLOT_BITS, _HASHES = 20, 3
+_COUNTED_BYTES, _COUNTS_IN_MEMORY = 2**21, 2**21
 # The bits of every byte value.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -47,6 +48,7 @@ class LanguageModel:
         the fill, and is at least ``dominance`` times as frequent there as in any other. The second rule keeps
         quotations and boilerplate in foreign languages out. Only the filters' slots are collected.
         """
+        use_small_batches(docs.sparkSession)
         labelled = docs.select("lang", "text").dropna().where(F.col("lang") != UNDETERMINED)
         with scratch(docs.sparkSession) as keep:
             partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, count long")
@@ -80,6 +82,7 @@ class LanguageModel:
         a text with no known n-gram gets the commonest one and 0. A text that is null or has no letter gets ``und``
         and 0, as all do if nothing was learned. Null ids and repeated rows pass through.
         """
+        use_small_batches(docs.sparkSession)
         judge = per_worker(docs.sparkSession, _Judge, self.languages, self.filters)
         verdict = sliced_udf(lambda texts: judge().decide(texts), "lang_pred string, score double")
         return docs.select("doc_id", verdict("text").alias("verdict")).select("doc_id", "verdict.*")
@@ -137,14 +140,20 @@ def _slot_lists(ngrams: pa.Array) -> pa.Array:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            tallies = [
-                pa.record_batch(list(tally(ngrams.view(np.int64))), names=["ngram", "count"])
-                for part in bounded_slices(texts, SLICE_BYTES)
-                for ngrams, _ in _ngrams(texts[part])
-            ]
-            merged = pa.Table.from_batches(tallies).group_by("ngram", use_threads=False).aggregate([("count", "sum")])
-            columns = {"lang": pa.repeat(lang, len(merged)), "ngram": merged["ngram"], "count": merged["count_sum"]}
-            yield from pa.table(columns).to_batches()
+    """Counts by language and n-gram. Those of many slices are added up before they leave the worker."""
+    held = []
+    for rows in text_slices(batches, _COUNTED_BYTES):
+        for lang in rows["lang"].unique():
+            for ngrams, _ in _ngrams(rows["text"].filter(pc.equal(rows["lang"], lang))):
+                distinct, counts = tally(ngrams.view(np.int64))
+                held.append(pa.record_batch({"lang": pa.repeat(lang, len(counts)), "ngram": distinct, "count": counts}))
+        if sum(map(len, held)) > _COUNTS_IN_MEMORY:
+            yield from _added_up(held)
+            held = []
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    sums = pa.Table.from_batches(counts).group_by(["lang", "ngram"], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"}).to_batches()

@@ -22,7 +22,7 @@ from wardlight.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets, un
 from wardlight.llm.components import LINKS, connected_roots, distinct_nodes, with_keepers
 from wardlight.llm.frames import row_key, unused_name
 from wardlight.llm.minhash import SKETCH, MinHash
-from wardlight.llm.tasks import sliced_udf
+from wardlight.llm.tasks import sliced_udf, use_small_batches
 from wardlight.llm.tiles import Pairs, deal_tiles, search_tiles, sides
 from wardlight.operators.keyed import lookup_table
 from wardlight.workspace import Keep, materialize, scratch
@@ -67,6 +67,7 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_docs:
 
 
 def _rows_with_keepers(docs: DataFrame, minhash: MinHash, block_docs: int, keep: Keep) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), "text")
     sketched = texts.select("key", sliced_udf(minhash.sketch, SKETCH)("text").alias("sketch"))
     rows = keep(sketched.select("key", F.monotonically_increasing_id().alias("row"), "sketch.*"))
@@ -75,7 +76,7 @@ def _rows_with_keepers(docs: DataFrame, minhash: MinHash, block_docs: int, keep:
     candidates = keep(nodes.join(members, "node", "semi"))
     sets = keep(_full_sets(texts, candidates, minhash))
 
-    roots = connected_roots(_links_to_leaders(members, candidates, sets, minhash, keep), keep)
+    roots = connected_roots(keep(_links_to_leaders(members, candidates, sets, minhash, keep)), keep)
     unresolved = _unresolved_members(members, roots, keep).join(candidates, "node")
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOC)).alias("weight")
     tiles = deal_tiles(

@@ -1,14 +1,17 @@
 """Finds the best division of a word into pieces in one pass over its characters."""
 
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 from math import inf
 
 # How far a character outside the vocabulary scores below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+# For each stage of merging: the score of the next merge, and the first and last symbol until then.
+_Stages = list[tuple[float, str, str]]
+
 
 class PieceAutomaton:
     """An Aho-Corasick automaton. State 0 is the root, and each other state a prefix of some piece."""
@@ -55,8 +58,7 @@ class PieceLattice:
         self._scores, self._merging = scores, merging
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._automaton = PieceAutomaton(scores)
-        self._merges_of = cache(self._merge)
-        self._may_follow = lru_cache(maxsize=2**17)(self._survive_merging)
+        self._may_follow = lru_cache(maxsize=2**16)(partial(_survive_merging, scores, cache(partial(_merges, scores))))
 
     def divide(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The best pieces for each word. A character that the vocabulary lacks stands for itself.
@@ -106,35 +108,34 @@ class PieceLattice:
             last.append(chosen)
             states.append(state)
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both gives just these two. ``left`` is known to form on its own.
 
-        Each side merges as it would alone, in the order of the scores, unless the pair across the seam comes first.
-        """
-        if not (right_merges := self._merges_of(right)) or not left:
-            return bool(right_merges)
-        left_merges, left_done, right_done = self._merges_of(left), 0, 0
-        while True:
-            (left_score, _, before), (right_score, after, _) = left_merges[left_done], right_merges[right_done]
-            if left_score < self._scores.get(before + after, -inf) >= right_score:
-                return False
-            if left_score < right_score:
-                right_done += 1
-            elif left_score > -inf:
-                left_done += 1
-            else:
-                return True
-
-    def _merge(self, piece: str) -> list[tuple[float, str, str]]:
-        """How a piece forms, best pair first and leftmost among equals; empty if merging never yields it.
-
-        Each stage has the score of the next merge, and the first and last symbol until then.
-        """
-        symbols, stages = list(piece), []
-        while True:
-            scores = [self._scores.get(first + second, -inf) for first, second in pairwise(symbols)]
-            stages.append((top := max(scores, default=-inf), symbols[0], symbols[-1]))
-            if top == -inf:
-                return stages if len(symbols) == 1 else []
-            at = scores.index(top)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+def _survive_merging(scores: Mapping[str, float], merges_of: Callable[[str], _Stages], left: str, right: str) -> bool:
+    """Whether merging the characters of both gives just these two. ``left`` is known to form on its own.
+
+    Each side merges as it would alone, in the order of the scores, unless the pair across the seam comes first.
+    """
+    if not (right_merges := merges_of(right)) or not left:
+        return bool(right_merges)
+    left_merges, left_done, right_done = merges_of(left), 0, 0
+    while True:
+        (left_score, _, before), (right_score, after, _) = left_merges[left_done], right_merges[right_done]
+        if left_score < scores.get(before + after, -inf) >= right_score:
+            return False
+        if left_score < right_score:
+            right_done += 1
+        elif left_score > -inf:
+            left_done += 1
+        else:
+            return True
+
+
+def _merges(scores: Mapping[str, float], piece: str) -> _Stages:
+    """How a piece forms, best pair first and leftmost among equals. No stages if merging never yields it."""
+    symbols, stages = list(piece), []
+    while True:
+        pairs = [scores.get(first + second, -inf) for first, second in pairwise(symbols)]
+        stages.append((top := max(pairs, default=-inf), symbols[0], symbols[-1]))
+        if top == -inf:
+            return stages if len(symbols) == 1 else []
+        at = pairs.index(top)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]

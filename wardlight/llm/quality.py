@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import flat_bytes, pack_rows, scramble, unpack_rows
-from wardlight.llm.tasks import per_worker, sliced_udf
+from wardlight.llm.tasks import per_worker, sliced_udf, use_small_batches
 from wardlight.llm.words import WHITE_SPACE, Words, folding, shingle_hashes
 
 # The score from which a document counts as good.
@@ -58,6 +58,7 @@ class QualityModel(NamedTuple):
         The examples are those with the lowest hashes of their ids. Null ids and labels, and texts without words,
         teach nothing. Several labels of one id are averaged, and of its several texts one is taken.
         """
+        use_small_batches(docs.sparkSession)
         terms = sliced_udf(lambda texts: pack_rows(term_frequencies(texts).astype(np.float16)), "binary")
         sample = (
             docs.select("doc_id", "text")
@@ -112,6 +113,7 @@ class QualityModel(NamedTuple):
         return np.round(scores, 9) * terms.any(axis=1)
 
     def _score_of_text(self, spark: SparkSession) -> Column:
+        use_small_batches(spark)
         model = per_worker(spark, QualityModel, *self)
         return sliced_udf(lambda texts: pa.array(model().vote(texts)), "double")("text")
 

@@ -15,9 +15,9 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import as_objects, binary_column, flat_bytes, list_column, offsets_of, struct_column
+from wardlight.llm.arrays import as_objects, binary_column, flat_bytes, list_column, offsets_of
 from wardlight.llm.piece_lattice import PieceLattice
-from wardlight.llm.tasks import per_worker, sliced_udf
+from wardlight.llm.tasks import per_worker, sliced_udf, text_slices, use_small_batches
 from wardlight.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder
 
 # How pieces write a space.
@@ -33,8 +33,6 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 class PieceCodec(Encoder):
     """Encodes and decodes with one model, which must have no user-defined or unused pieces."""
 
-    MEMO_BYTES = 64 * 2**20
-
     def __init__(self, model_file: bytes) -> None:
         super().__init__()
         kind = _model_type(model_file)
@@ -110,16 +108,19 @@ def encode_pieces(docs: DataFrame, model_path: str | Path) -> DataFrame:
     loses something, as it does a literal U+2581. A null text counts as empty, and has no ids. Null ids and
     repeated rows pass through.
     """
+    use_small_batches(docs.sparkSession)
     codec = piece_tokenizer(docs.sparkSession, model_path)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = codec().encode(texts)
-        return struct_column(ids=ids, round_trip=pc.equal(codec().decode(ids), texts.fill_null("")))
+    # The ids are larger than the text, so they go back slice by slice.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, ENCODER_SLICE_BYTES):
+            ids = codec().encode(rows["text"])
+            n_tokens = pc.list_value_length(ids).cast(pa.int64())
+            round_trip = pc.equal(codec().decode(ids), rows["text"].fill_null(""))
+            yield pa.record_batch(dict(doc_id=rows["doc_id"], ids=ids, n_tokens=n_tokens, round_trip=round_trip))
 
-    encoded = sliced_udf(encode, "ids array<int>, round_trip boolean", ENCODER_SLICE_BYTES)
-    return docs.select("doc_id", encoded("text").alias("encoded")).select(
-        "doc_id", "encoded.ids", F.size("encoded.ids").cast("long").alias("n_tokens"), "encoded.round_trip"
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, round_trip boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
@@ -128,6 +129,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     Null and empty lists give an empty text. Control ids write nothing, an id that is null or outside the
     vocabulary reads as the unknown piece, and each byte that is not part of valid UTF-8 as U+FFFD.
     """
+    use_small_batches(encoded.sparkSession)
     codec = piece_tokenizer(encoded.sparkSession, model_path)
     decoded = sliced_udf(lambda ids: codec().decode(ids), "string")
     return encoded.select("doc_id", decoded("ids").alias("text"))

@@ -17,6 +17,18 @@ Model = TypeVar("Model")
 # Kernels make arrays many times the size of their input. At this size those still fit a processor's cache.
 SLICE_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_900_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have Spark hand Python about 2 MB at a time, unless the session names a size of its own.
+
+    Batches live outside the heap, where those of the default size leave each executor hundreds of megabytes larger.
+    Results are computed after an operator has returned, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def sliced_udf(
     kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
@@ -24,11 +36,21 @@ def sliced_udf(
     """A column function that hands ``kernel`` about ``slice_bytes`` of whole values at a time."""
 
     def apply(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(column[part]) for part in bounded_slices(column, slice_bytes)])
+        results = pa.concat_arrays([kernel(column[part]) for part in bounded_slices(column, slice_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply, returns)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows, with about ``slice_bytes`` of ``text`` at a time."""
+    for batch in batches:
+        yield from (batch[part] for part in bounded_slices(batch["text"], slice_bytes))
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Model], *plain_data: object) -> Callable[[], Model]:
     """Broadcast ``plain_data``. The function returned builds a model from it once in each worker, and keeps it."""
     shared = spark.sparkContext.broadcast({"data": plain_data})

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.tasks import sliced_udf
+from wardlight.llm.tasks import sliced_udf, use_small_batches
 from wardlight.llm.tokenizing import ENCODER_SLICE_BYTES, Tokenizer
 from wardlight.operators.ordering import running_totals
 from wardlight.workspace import materialize
@@ -30,6 +30,7 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Null and empty texts have length 0, each repeat of a row counts, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     length = sliced_udf(lambda texts: pc.list_value_length(tokenizer().encode(texts)), "int", ENCODER_SLICE_BYTES)
     lengths = docs.select(length("text").cast("long").alias("n_tokens"))
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

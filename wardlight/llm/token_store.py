@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import binary_column, bounded_slices, list_column, offsets_of, run_offsets
+from wardlight.llm.arrays import binary_column, list_column, offsets_of, run_offsets
 from wardlight.llm.direct_codes import Shard, write_shard
+from wardlight.llm.tasks import text_slices, use_small_batches
 from wardlight.llm.tokenizing import ENCODER_SLICE_BYTES, Encoder, Tokenizer
 from wardlight.operators.keyed import lookup_table
 from wardlight.operators.ordering import running_totals
@@ -48,6 +49,7 @@ class TokenStore:
         """
         if folders.exists(self.spark, self._manifest_path):
             raise FileExistsError(f"{self.folder} already holds a token store")
+        use_small_batches(docs.sparkSession)
         folders.create(self.spark, f"{self.folder}/shards")
         shards = self._shards_uri
 
@@ -136,7 +138,7 @@ class TokenStore:
 def _shards_of(batches: Iterator[pa.RecordBatch], encoder: Encoder, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     """The encoded documents, in order, regrouped into one batch per shard."""
     held, room = [], shard_tokens
-    for docs in (batch[part] for batch in batches for part in bounded_slices(batch["text"], ENCODER_SLICE_BYTES)):
+    for docs in text_slices(batches, ENCODER_SLICE_BYTES):
         encoded = pa.record_batch({"doc_id": docs["doc_id"], "ids": encoder.encode(docs["text"])})
         while len(encoded):
             ends = np.cumsum(pc.list_value_length(encoded["ids"]).to_numpy() + 1)

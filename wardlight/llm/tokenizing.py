@@ -16,7 +16,8 @@ from wardlight.llm.arrays import as_objects, binary_column, flat_bytes, list_col
 from wardlight.llm.tasks import per_worker
 
 # Larger slices repeat more words, so encoders take more text at a time than other kernels.
-ENCODER_SLICE_BYTES = 2**22
+ENCODER_SLICE_BYTES = 2**21
+_MAX_MEMO_CHUNKS = 256
 
 # The pre-tokenizer pattern of word-end vocabularies, which drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,12 +38,11 @@ _IS_BREAK = bytes(byte in b" \n.,;:!?" for byte in range(256))
 class Encoder(ABC):
     """Cuts texts where no token can span the cut, and remembers the ids of up to ``MEMO_BYTES`` of the parts."""
 
-    MEMO_BYTES = 96 * 2**20
-    _ENTRY_BYTES = 128
+    MEMO_BYTES = 24 * 2**20
 
     def __init__(self) -> None:
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        # In Arrow an entry takes a quarter of what it would in a dictionary.
+        self._memo = pa.schema({"part": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @abstractmethod
     def safe_cuts(self, data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
@@ -66,17 +66,23 @@ class Encoder(ABC):
         return list_column(ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4)
 
     def _packed_ids(self, parts: pa.Array) -> pa.Array:
-        known = pa.array(list(map(self._memo.get, as_objects(parts))), pa.binary())
-        new_parts = parts.filter(known.is_null())
-        encoded = self.encode_parts(new_parts.cast(pa.string()))
+        """The ids of distinct ``parts``, each as one binary value."""
+        places = pc.index_in(self._memo["part"], value_set=parts)
+        known_ids, known = self._memo["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(parts)), known)
+        encoded = self.encode_parts(parts.take(new).cast(pa.string()))
         new_ids = binary_column(encoded.values.to_numpy(), encoded.offsets.to_numpy())
-        self._memo.update(zip(as_objects(new_parts), as_objects(new_ids), strict=True))
-        self._memo_bytes += self._ENTRY_BYTES * len(new_parts) + len(flat_bytes(new_parts)[0]) + 4 * len(encoded.values)
-        # The latest entries go first: common words were met early.
-        while self._memo_bytes > self.MEMO_BYTES:
-            part, ids = self._memo.popitem()
-            self._memo_bytes -= self._ENTRY_BYTES + len(part) + len(ids)
-        return pc.replace_with_mask(known, known.is_null(), new_ids).cast(pa.large_binary())
+        self._remember(pa.table({"part": parts.take(new), "ids": new_ids}))
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids]).cast(pa.large_binary())
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, entries: pa.Table) -> None:
+        self._memo = pa.concat_tables([self._memo, entries])
+        # The later half goes: common words were met early.
+        while self._memo.nbytes > self.MEMO_BYTES:
+            self._memo = self._memo[: len(self._memo) // 2]
+        if self._memo["part"].num_chunks > _MAX_MEMO_CHUNKS:
+            self._memo = self._memo.combine_chunks()
 
 
 # Gives a task its worker's encoder.
