@@ -31,15 +31,15 @@ def connected_roots(links: DataFrame, keep: Keep) -> DataFrame:
     """From ``links`` between ``node`` and ``root``, each node with the smallest of its component, if that is another.
 
     In each pass, tasks replace the links that they hold by stars, and links then skip to their root's own root.
-    Links are dealt out by their larger end, so the centre of a huge star gathers nothing in one task.
+    Stars are dealt out by their leaves, so a node receives at most one link from each task, however many it has.
     """
-    links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    links = links.select("node", "root").mapInArrow(_contract, LINKS)
     while True:
         stars = keep(links.repartition("node").mapInArrow(_contract, LINKS))
         if _are_separate(stars):
             return stars
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = stars.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        links = stars.join(_reshuffled(above), "root", "left").withColumn("root", F.coalesce("above", "root"))
 
 
 def distinct_nodes(rows: DataFrame, *shared: str) -> DataFrame:
@@ -63,8 +63,12 @@ def with_keepers(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """`distinct_nodes` with their ``key`` replaced by the ``keeper``: the first key of the whole component."""
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keepers = rooted.groupBy("root").agg(F.min("key").alias("keeper"))
-    # Spark splits a huge component over tasks only if both sides are shuffled for this join alone.
-    return rooted.join(keepers.hint("rebalance"), "root").drop("key", "root")
+    return rooted.join(_reshuffled(keepers), "root").drop("key", "root")
+
+
+def _reshuffled(by_root: DataFrame) -> DataFrame:
+    """Spark splits a huge component over tasks only if both sides of a join are shuffled for that join alone."""
+    return by_root.hint("rebalance")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
