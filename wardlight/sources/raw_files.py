@@ -33,7 +33,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BOOKKEEPING = re.compile(rf"{STAGING}|_spark_metadata|_temporary|_SUCCESS|\.spark-staging-.*|\..*\.crc")
 # Names that Spark would hide, take for a URI or a pattern, or try to decompress. `restore_files` escapes them.
 _ESCAPED = "~escaped~"
-_AWKWARD = re.compile(rf"^[_.]|^{_ESCAPED}|[:*?\[\]{{}}\\]|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zstd?)$", re.I)
+_AWKWARD = re.compile(rf"^[_.]|{_ESCAPED}|[%:*?\[\]{{}}\\]|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zstd?)$", re.I)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _report_hidden(spark: SparkSession, folder: str) -> None:
 
 
 def _readable_name(name: str) -> str:
-    return _ESCAPED + quote(name).replace(".", "%2E") if _AWKWARD.search(name) else name
+    return _ESCAPED + quote(name).replace(".", "%2E").replace("~", "%7E") if _AWKWARD.search(name) else name
 
 
 def _lines(text: DataFrame, folder: str) -> DataFrame:
@@ -147,12 +147,8 @@ def _relative_path(file_uri: str, folder_uri: str) -> Column:
     """The path below a folder, and without escapes, of the file that the column ``file_uri`` names."""
     depth = _path_of(folder_uri).count("/")
     path = _decoded(F.regexp_extract(file_uri, rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(.*)", 1))
-    escaped_part = F.lit(len(_ESCAPED) + 1)
-    names = F.transform(
-        F.split(path, "/"),
-        lambda name: F.when(name.startswith(_ESCAPED), _decoded(F.substr(name, escaped_part))).otherwise(name),
-    )
-    return F.when(F.col(file_uri).contains(_ESCAPED), F.array_join(names, "/")).otherwise(path)
+    unescaped = _decoded(F.replace(path, F.lit(_ESCAPED)))
+    return F.coalesce(F.when(F.col(file_uri).contains(_ESCAPED), unescaped), path)
 
 
 def _path_of(uri: str) -> str:
@@ -160,5 +156,5 @@ def _path_of(uri: str) -> str:
 
 
 def _decoded(text: Column) -> Column:
-    """Part of a URI as plain text. In a path, ``+`` is no space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    """Part of a URI as plain text, or null if it is none. In a path, ``+`` is no space."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
