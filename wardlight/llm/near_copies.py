@@ -28,7 +28,7 @@ from wardlight.operators.keyed import lookup_table
 from wardlight.workspace import Keep, materialize, scratch
 
 # A block of a crowded bucket holds about so many documents, or fewer if they have more shingles than this each.
-BLOCK_DOCS = 512
+BLOCK_DOCS = 256
 _SHINGLES_PER_DOC = 1024
 
 
