@@ -38,6 +38,13 @@ CASES = {
     "nested lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f", "* a\n  9. b\n     c\n  10. d\n* e\n\nf"),
     "list in a bare item": ("<ul><li><ul><li><p>a</ul><li></ul>", "* * a"),
     "reversed list": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    "lettered list": ("<ol type=a start=0><li>a<li>b<li value=26>c<li>d</ol>", "0. a\na. b\nz. c\naa. d"),
+    "roman list": ("<ol type=I start=1994><li>a<li value=4000>b</ol>", "MCMXCIV. a\n4000. b"),
+    "list styles": (
+        "<ul style='list-style:none'><li>a<ul style='list-style-type:lower-roman'><li>b</ul></ul>"
+        "<ol style='list-style:inside'><li>c",
+        "a\ni. b\n\n1. c",
+    ),
     "hidden item": ("<ol><li>a<li hidden>b<li>c</ol>", "1. a\n2. c"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e</blockquote>", "a\n  b\nc\n\n  d\n  e"),
     "table": (
@@ -56,6 +63,23 @@ CASES = {
     "strays in a table": ("<table>a<tr><b>b<td>c</table>", "ab\n\nc"),
     "cells without a table": ("<tr><td>a</td> <td>b", "a b"),
 }
+STYLED_BODY = '<b class="x y">a</b> <i class=x id=k>b</i> <b class=X style="display:inline">c</b>'
+SHEETS = {
+    "class": (".x { color: red; display: none }", "c"),
+    "compound and list": ("B.y.x, .x.z {display:none}", "b c"),
+    "later rule": (".x{display:none} .y{display:inline}", "a c"),
+    "specificity": ("#k{display:inline} i.x{display:none} .y{display:none} b{display:inline}", "b c"),
+    "inline style": ("b{display:none}", "b c"),
+    "important": ("b{display:none ! important; display:inline} .y{display:inline}", "b"),
+    "layout": ("i{display:block}", "a\nb\nc"),
+    "visibility": ("*{visibility:hidden} #k{visibility:visible}", "b"),
+    "conditions hide nothing": ("p .x, b:hover, i[a], :is(p, b){display:none} @media print{i{display:none}}", "a b c"),
+    "conditions may show": (".x{display:none} @media (min-width:9em){.y{display:inline}} p>#k{display:block}", "a b c"),
+    "comments and strings": ('@import "a{"; /* i{display:none} */ .y{content:"}";display:none}', "b c"),
+    "unfinished": ("}} i{display:none", "a c"),
+    "page that waits for a script": ("body{display:none}", "a b c"),
+}
+SHEET_FRAGMENTS = [*"{}();:,.#*>[]\"' ", "/*", "*/", "@media", "b", "x", "display:none", "display:block", "!important"]
 SHOWN_TAGS = "p div b a span ul ol li dl dd table tbody tfoot tr td th caption h1 h2 pre br option button svg".split()
 TAG_FORMS = ["<{}>", "</{}>", "<{}/>", "<{} colspan=2 rowspan=3>"]
 FRAGMENTS = ["<", "</", ">", "<![", "<!--", "&#", "=", " ", "'", "<template>", "<table>", "<td>", "<tr>", *SHOWN_TAGS]
@@ -80,6 +104,30 @@ def test_any_markup_renders(fragments):
     assert isinstance(render("".join(fragments)), str)
 
 
+@pytest.mark.parametrize("sheet, expected", SHEETS.values(), ids=SHEETS)
+def test_style_sheets_apply_wherever_they_stand(sheet, expected):
+    assert render(f"<style>{sheet}</style>{STYLED_BODY}") == expected
+    assert render(f"{STYLED_BODY}<style>{sheet}</style>") == expected
+
+
+@pytest.mark.parametrize("wrapper", ["<style media=print>{}</style>", "<template><style>{}</style></template>"])
+def test_sheets_that_are_not_in_force_hide_nothing(wrapper):
+    assert render(wrapper.format(".x{display:none}") + STYLED_BODY) == "a b c"
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SHEET_FRAGMENTS)))
+def test_no_sheet_hides_text_outside_all_elements(fragments):
+    assert render(f"<style>{''.join(fragments)}</style>{STYLED_BODY} end").endswith("end")
+
+
+def test_many_rules_and_elements_render_together():
+    sheet = "".join(f".all.n{number}{{display:none}}" for number in range(0, 30_000, 2))
+    body = "".join(f"<p class='all n{number}'>{number}" for number in range(30_000))
+
+    assert render(f"<style>{sheet}</style>{body}").split() == list(map(str, range(1, 30_000, 2)))
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<p>", "<blockquote>"])
 def test_deep_and_long_pages_keep_all_their_text(opening):
     text = render(f"{opening}word " * 30_000)

@@ -1,20 +1,21 @@
 """Renders web pages as the plain text that a reader would see, navigation and footers included.
 
 Paragraphs and headings are set off by a blank line and other blocks by a line end. Lists are marked, numbered and
-indented, preformatted text stays as it is, and table cells are aligned. Tags, attributes and inline styles decide
-what is visible; style sheets and scripts are not evaluated.
+indented, preformatted text stays as it is, and table cells are aligned. Tags, attributes and the page's own styles
+(see `html_styles`) decide what is visible; scripts are not run.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.llm.html_styles import Styles
 from wardlight.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
+from wardlight.llm.list_markers import BULLET, STYLE_OF_TYPE, Numbering
 from wardlight.llm.tasks import sliced_udf, use_small_batches
 from wardlight.llm.text_layout import Cell, Flow, table_lines
 
@@ -32,7 +33,6 @@ _SPACING = {
 _BLOCK_STYLES = frozenset(["block", "flex", "grid", "list-item", "table", "table-row"])
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _LEANS = {"center": 0.5, "right": 1.0}
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -53,37 +53,38 @@ def visible_text(html: Column | str) -> Column:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    flow = Flow()
+    page, flow = parse_html(html), Flow()
+    styles = Styles(page.sheets)
     # Each open element is a suspended visit, which spares the call stack.
-    visits = [_visit(parse_html(html), _Context(flow))]
+    # A sheet that hides the whole page only waits for a script to show it, so the root goes by its own style.
+    visits = [_visit(page.root, Styles([]).of(page.root), _Context(flow))]
     while visits:
         child, context = next(visits[-1], (None, None))
         if child is None:
             visits.pop()
         elif isinstance(child, Element):
-            visits.append(_visit(child, context))
+            visits.append(_visit(child, styles.of(child), context))
         elif context.visible:
             (context.flow.write_verbatim if context.verbatim else context.flow.write)(child)
     return flow.text()
 
 
 class _Context(NamedTuple):
-    """What an element inherits: where text goes, the ``markers`` of its list and the ``rows`` of its table."""
+    """What an element inherits: where text goes, the ``numbering`` of its list and the ``rows`` of its table."""
 
     flow: Flow
     visible: bool = True
     verbatim: bool = False
-    markers: Iterator[str] | None = None
+    numbering: Numbering | None = None
     rows: list[list[Cell]] | None = None
 
 
 _Visit = Iterator[tuple[Element | str, _Context]]
 
 
-def _visit(element: Element, context: _Context) -> _Visit:
+def _visit(element: Element, style: dict[str, str], context: _Context) -> _Visit:
     """Lay out ``element`` around its children, which are yielded to be rendered in turn."""
     tag, attributes, flow = element.tag, element.attributes, context.flow
-    style = dict(_DECLARATION.findall(attributes["style"].lower())) if attributes.get("style") else {}
     closed_dialog = tag == "dialog" and "open" not in attributes
     if tag in _UNSEEN or "hidden" in attributes or style.get("display") == "none" or closed_dialog:
         return
@@ -92,10 +93,10 @@ def _visit(element: Element, context: _Context) -> _Visit:
     if tag in _VERBATIM or "white-space" in style:
         context = context._replace(verbatim=style.get("white-space", "pre").startswith(("pre", "break")))
 
-    spacing = 1 if tag in LISTS and context.markers else _SPACING.get(tag, 0)
+    spacing = 1 if tag in LISTS and context.numbering else _SPACING.get(tag, 0)
     if "display" in style and tag != "table":
         spacing = 0 if style["display"].startswith("inline") else max(spacing, style["display"] in _BLOCK_STYLES)
-    marker = spacing and (_item_marker(context) if tag == "li" else _INDENTS.get(tag))
+    marker = spacing and (_item_marker(element, context.numbering) if tag == "li" else _INDENTS.get(tag))
 
     for stray in element.strays:
         yield stray, context
@@ -118,7 +119,7 @@ def _visit(element: Element, context: _Context) -> _Visit:
 def _inner_context(element: Element, style: dict[str, str], context: _Context) -> _Context:
     tag = element.tag
     if tag in LISTS:
-        return context._replace(markers=_markers(element))
+        return context._replace(numbering=_numbering(element, style))
     if tag == "table":
         return context._replace(rows=[])
     if tag == "tr":
@@ -127,7 +128,7 @@ def _inner_context(element: Element, style: dict[str, str], context: _Context) -
         lean = _LEANS.get(style.get("text-align") or element.attributes.get("align", "").lower(), 0.0)
         cell = Cell(max(_integer(element, "colspan", 1), 1), max(_integer(element, "rowspan", 1), 1), lean)
         context.rows[-1].append(cell)
-        return context._replace(flow=cell.flow, markers=None)
+        return context._replace(flow=cell.flow, numbering=None)
     return context
 
 
@@ -144,15 +145,21 @@ def _shown_children(element: Element) -> list[Element | str]:
     return children
 
 
-def _markers(element: Element) -> Iterator[str]:
+def _numbering(element: Element, style: dict[str, str]) -> Numbering:
     step, first = 1, 1
     if "reversed" in element.attributes:
         step, first = -1, sum(isinstance(child, Element) and child.tag == "li" for child in element.children)
-    return (f"{number}. " if element.tag == "ol" else "* " for number in count(_integer(element, "start", first), step))
+    by_default = STYLE_OF_TYPE.get(element.attributes.get("type"), "decimal") if element.tag == "ol" else "disc"
+    chosen = style.get("list-style", "")
+    is_known = chosen.startswith(("none", "disc", "circle", "square", "decimal", "lower", "upper"))
+    return Numbering(chosen if is_known else by_default, _integer(element, "start", first), step)
 
 
-def _item_marker(context: _Context) -> str:
-    return next(context.markers) if context.markers else "* "
+def _item_marker(item: Element, numbering: Numbering | None) -> str:
+    if numbering is None:
+        return BULLET
+    numbering.number = _integer(item, "value", numbering.number)
+    return numbering.next_marker()
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -107,8 +108,15 @@ class Element:
     ended: bool = False
 
 
-def parse_html(html: str) -> Element:
-    """The tree of ``html``, under one root that stands for both ``html`` and ``body``."""
+class Page(NamedTuple):
+    """A tree under one ``root`` that stands for both ``html`` and ``body``, and the style ``sheets`` in force."""
+
+    root: Element
+    sheets: list[Element]
+
+
+def parse_html(html: str) -> Page:
+    """The page that ``html`` describes."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
@@ -126,7 +134,7 @@ def parse_html(html: str) -> Element:
                 start, at = at, _RAW_TEXT_ENDS[tag].search(html, at).start()
                 builder.add_text(_unescaped(html[start:at]) if tag == "textarea" else html[start:at])
     builder.add_text(_unescaped(html[at:]))
-    return builder.root
+    return Page(builder.root, builder.sheets)
 
 
 def _unescaped(text: str) -> str:
@@ -136,6 +144,7 @@ def _unescaped(text: str) -> str:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.root = Element("body", {})
+        self.sheets: list[Element] = []
         self._open = [self.root]
         # For each tag and kind, the depths at which such elements are open.
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -158,6 +167,8 @@ class _TreeBuilder:
         if tag in _TABLE_PARTS:
             self._prepare_table_for(tag)
         self._start(Element(tag, attributes))
+        if tag == "style" and not self._depth("template"):
+            self.sheets.append(self._open[-1])
 
     def end_tag(self, tag: str) -> None:
         if self._end("#heading" if tag in HEADINGS else tag, _END_BARRIERS.get(tag, "#block")):
