@@ -16,6 +16,9 @@ from wardlight.llm.sentence_pieces import PieceCodec, decode_pieces, encode_piec
 from wardlight.llm.tables import PIECE_MODEL
 from wardlight.llm.tokenizing import vocabulary_file
 
+UNIGRAM, BPE, CHARACTERS = 1, 2, 4
+NORMAL, USER_DEFINED, UNUSED = 1, 4, 5
+
 
 @pytest.fixture(scope="module")
 def codec():
@@ -27,8 +30,8 @@ def library():
     return SentencePieceProcessor(model_file=str(vocabulary_file(PIECE_MODEL)))
 
 
-def made_up_model(scores: dict[str, float], model_type: int, piece_type: int = 1) -> bytes:
-    """A model file with the given pieces, written by hand."""
+def made_up_model(scores: dict[str, float], model_type: int, piece_types: dict[str, int] | None = None) -> bytes:
+    """A model file with the given pieces, written by hand. They are normal unless ``piece_types`` says otherwise."""
 
     def message(field: int, body: bytes) -> bytes:
         return bytes([field * 8 + 2, len(body)]) + body
@@ -36,7 +39,7 @@ def made_up_model(scores: dict[str, float], model_type: int, piece_type: int = 1
     def piece(text: str, score: float, kind: int) -> bytes:
         return message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    pieces = b"".join(piece(text, score, piece_type) for text, score in scores.items())
+    pieces = b"".join(piece(text, score, (piece_types or {}).get(text, NORMAL)) for text, score in scores.items())
     return piece("<unk>", 0, 2) + pieces + message(2, bytes([0x18, model_type])) + message(3, message(1, b"identity"))
 
 
@@ -71,7 +74,7 @@ def test_any_ids_decode_as_in_the_library(codec, library, sequences):
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in sequences]
 
 
-@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE], ids=["unigram", "bpe"])
 def test_made_up_models_without_byte_fallback_encode_as_in_the_library(model_type):
     draw = random.Random(model_type)
     pieces = sorted({"".join(draw.choices("abc▁", k=draw.randint(1, 4))) for _ in range(150)} | set("abc▁"))
@@ -82,7 +85,31 @@ def test_made_up_models_without_byte_fallback_encode_as_in_the_library(model_typ
     assert ours == [library.encode(text) for text in texts]
 
 
-@pytest.mark.parametrize("model", [made_up_model({"a": -1.0}, 4), made_up_model({"a": 0.0}, 1, piece_type=4)])
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE], ids=["unigram", "bpe"])
+def test_user_defined_and_unused_pieces_act_as_in_the_library(model_type):
+    draw = random.Random(model_type)
+    learned = sorted({"".join(draw.choices("abc<▁", k=draw.randint(1, 3))) for _ in range(150)} | set("abc<▁"))
+    reserved = ["<sep>", "<sep><sep>", "<é.1>", "\n", "\n\n\n", "▁▁▁▁", "abca", "cab▁c"]
+    unused = learned[::7] if model_type == UNIGRAM else []
+    scores = {piece: -draw.uniform(1, 9) for piece in learned} | dict.fromkeys(reserved, 0.0)
+    model = made_up_model(scores, model_type, dict.fromkeys(reserved, USER_DEFINED) | dict.fromkeys(unused, UNUSED))
+    fragments = [*"aabbcc  x<", *(piece.replace("▁", " ") for piece in reserved)]
+    texts = ["".join(draw.choices(fragments, k=draw.randint(0, 12))) for _ in range(1000)]
+    library, codec = SentencePieceProcessor(model_proto=model), PieceCodec(model)
+    encoded, expected = codec.encode(pa.array(texts)), [library.encode(text) for text in texts]
+
+    for text, ids, wanted in zip(texts, encoded.to_pylist(), expected, strict=True):
+        # These runs divide into a short and a long piece, which score the same in either order.
+        may_tie = model_type == UNIGRAM and ("<sep>" * 3 in text or "\n" * 4 in text)
+        assert sorted(ids) == sorted(wanted) if may_tie else ids == wanted
+    assert codec.decode(encoded).to_pylist() == [library.decode(ids) if ids else "" for ids in expected]
+
+
+@pytest.mark.parametrize(
+    "model",
+    [made_up_model({"a": -1.0}, CHARACTERS), made_up_model({"a": 0.0}, BPE, {"a": UNUSED})],
+    ids=["characters", "unused merges"],
+)
 def test_models_that_follow_other_rules_are_refused(model):
     with pytest.raises(ValueError, match="supported"):
         PieceCodec(model)

@@ -1,7 +1,8 @@
 """Finds the best division of a word into pieces in one pass over its characters."""
 
+import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import cache, lru_cache, partial
 from itertools import pairwise
 from math import inf
@@ -52,11 +53,15 @@ class PieceLattice:
     A unigram model's scores are log probabilities, and any piece may follow any other. The scores of a ``merging``
     (BPE) model only rank its merges, and their best sum is not its encoding. But a division is that encoding
     exactly if merging would leave each two neighbours as they are, so all other transitions are ruled out.
+
+    ``reserved`` pieces are set apart before the search, leftmost and then longest, and join nothing.
     """
 
-    def __init__(self, scores: Mapping[str, float], merging: bool) -> None:
+    def __init__(self, scores: Mapping[str, float], merging: bool, reserved: Collection[str] = ()) -> None:
         self._scores, self._merging = scores, merging
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        longest_first = "|".join(map(re.escape, sorted(reserved, key=len, reverse=True)))
+        self._set_apart = re.compile(f"({longest_first})") if reserved else None
         self._automaton = PieceAutomaton(scores)
         self._may_follow = lru_cache(maxsize=2**16)(partial(_survive_merging, scores, cache(partial(_merges, scores))))
 
@@ -65,6 +70,18 @@ class PieceLattice:
 
         The search goes on from where a word starts to differ from the one before, so sorted words cost least.
         """
+        return self._search_between_reserved(words) if self._set_apart else self._search(words)
+
+    def _search_between_reserved(self, words: Iterable[str]) -> Iterator[list[str]]:
+        splits = list(map(self._set_apart.split, words))
+        between = self._search(stretch for split in splits for stretch in split[::2])
+        for split in splits:
+            pieces = next(between)
+            for reserved in split[1::2]:
+                pieces += [reserved, *next(between)]
+            yield pieces
+
+    def _search(self, words: Iterable[str]) -> Iterator[list[str]]:
         previous, states, best, last = "", [0], [0.0], [""]
         for word in words:
             shared = 0

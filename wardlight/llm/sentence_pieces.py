@@ -26,16 +26,22 @@ _SPACE_MARK = "▁"
 _PIECE, _TRAINER, _TYPE = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
+# What a user-defined piece of a unigram model scores for each byte after its first. Learned pieces score below zero.
+_USER_BONUS = 0.1
 # What the error handler "surrogateescape" makes of a byte that is not UTF-8.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class PieceCodec(Encoder):
-    """Encodes and decodes with one model, which must have no user-defined or unused pieces."""
+    """Encodes and decodes with one model. A BPE model must have no pieces that are marked as unused.
+
+    Of a unigram model's divisions with equal scores, such as the same pieces in another order, rounding picks one.
+    It need not be the one that the library picks.
+    """
 
     def __init__(self, model_file: bytes) -> None:
         super().__init__()
-        kind = _model_type(model_file)
+        kind, piece_types = _types(model_file)
         model = self._model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
         self._unknown = model.unk_id()
         self._piece_ids: dict[str, int] = {}
@@ -49,20 +55,31 @@ class PieceCodec(Encoder):
                 self._byte_ids[first[0]] = number
             elif not (model.is_control(number) or model.is_unknown(number)):
                 later = piece.encode()
-                self._piece_ids[piece] = number
+                if piece_types[number] != _UNUSED:
+                    self._piece_ids[piece] = number
             opening.append(first)
             inner.append(later)
         # Each id's bytes within a text, and then at the start of one, where the added space is left out.
         self._spellings = pa.array(inner + opening, pa.large_binary())
         self._is_written = np.array([bool(spelling) for spelling in inner])
-        scores = {piece: model.get_score(number) for piece, number in self._piece_ids.items()}
-        self._lattice = PieceLattice(scores, merging=kind == _BPE)
+        self._lattice = self._build_lattice(kind, piece_types)
         self._within_piece = np.zeros((256, 256), bool)
-        for piece in map(str.encode, scores):
+        for piece in map(str.encode, self._piece_ids):
             self._within_piece[list(piece[:-1]), list(piece[1:])] = True
         if not self._byte_ids:
             # A run of unknown characters is one token.
-            self._within_piece[:, [byte for byte in range(128) if chr(byte) not in scores]] = True
+            self._within_piece[:, [byte for byte in range(128) if chr(byte) not in self._piece_ids]] = True
+
+    def _build_lattice(self, kind: int, piece_types: list[int | None]) -> PieceLattice:
+        learned, user_defined = {}, {}
+        for piece, number in self._piece_ids.items():
+            if piece_types[number] == _USER_DEFINED:
+                user_defined[piece] = _USER_BONUS * (len(self._model.id_to_piece(number).encode()) - 1)
+            else:
+                learned[piece] = self._model.get_score(number)
+        if kind == _BPE:
+            return PieceLattice(learned, merging=True, reserved=user_defined)
+        return PieceLattice(learned | user_defined, merging=False)
 
     def safe_cuts(self, data: np.ndarray, breaks: np.ndarray) -> np.ndarray:
         return ~self._within_piece[data[breaks - 1], data[breaks]]
@@ -142,13 +159,13 @@ def _as_text(data: bytes) -> str:
         return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
-def _model_type(model_file: bytes) -> int:
-    """The type of a model that can be used. The library tells neither this nor the types of pieces."""
+def _types(model_file: bytes) -> tuple[int, list[int | None]]:
+    """The type of a model that can be used, and that of each piece. The library tells neither."""
     kind = dict(_fields(dict(_fields(model_file)).get(_TRAINER, b""))).get(_TYPE, _UNIGRAM)
-    piece_types = {dict(_fields(value)).get(_TYPE) for number, value in _fields(model_file) if number == _PIECE}
-    if kind not in (_UNIGRAM, _BPE) or piece_types & {_USER_DEFINED, _UNUSED}:
-        raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
-    return kind
+    piece_types = [dict(_fields(value)).get(_TYPE) for number, value in _fields(model_file) if number == _PIECE]
+    if kind != _UNIGRAM and (kind != _BPE or _UNUSED in piece_types):
+        raise ValueError("only unigram models, and BPE models without unused pieces, are supported")
+    return kind, piece_types
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
