@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, bag, documents, frame, records
@@ -141,6 +142,17 @@ def test_tied_neighbours_all_vote_and_odd_labels_teach_nothing(spark):
     assert model.score(docs).first()[1:] == (0.5, 1)
 
 
+def test_saved_models_judge_as_they_did_and_are_not_overwritten(spark, tmp_path, twelve_languages, quality_model):
+    docs = frame(spark, enumerate([*ODD_TEXTS, *(made_up_text(number, 1, 50) for number in range(12))]))
+    twelve_languages.save(spark, f"{tmp_path}/languages")
+    quality_model.save(spark, f"{tmp_path}/quality")
+
+    assert bag(LanguageModel.load(spark, f"{tmp_path}/languages").predict(docs)) == bag(twelve_languages.predict(docs))
+    assert bag(QualityModel.load(spark, f"{tmp_path}/quality").score(docs)) == bag(quality_model.score(docs))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        quality_model.save(spark, f"{tmp_path}/languages")
+
+
 def test_the_examples_are_bounded_and_may_be_none(spark, corpus_dir):
     docs, labels = (read_corpus_table(spark, corpus_dir, table) for table in ("documents", "labels"))
     untaught = QualityModel.fit(docs, labels.limit(0))

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import eight_bytes_at, flat_bytes, list_column, scramble, struct_column, tally
+from wardlight.llm.saved_arrays import load_arrays, save_arrays
 from wardlight.llm.tasks import per_worker, sliced_udf, text_slices, use_small_batches
 from wardlight.llm.words import SPACE, folding
 from wardlight.workspace import scratch
@@ -75,6 +76,16 @@ class LanguageModel:
         filters[filled["row"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
         return cls(languages, filters)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` wrote to ``path``."""
+        saved = load_arrays(spark, path)
+        return cls(saved["languages"].tolist(), saved["filters"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora can be judged alike and without labels."""
+        save_arrays(spark, path, languages=self.languages, filters=self.filters)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``lang_pred`` and ``score``, from all n-grams of its text.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import flat_bytes, pack_rows, scramble, unpack_rows
+from wardlight.llm.saved_arrays import load_arrays, save_arrays
 from wardlight.llm.tasks import per_worker, sliced_udf, use_small_batches
 from wardlight.llm.words import WHITE_SPACE, Words, folding, shingle_hashes
 
@@ -80,6 +81,16 @@ class QualityModel(NamedTuple):
         examples = _unit_rows((matrix @ projection.astype(np.float32)).astype(np.float64))
         return cls(projection, examples, sample["quality"].to_numpy()[has_words], settings.neighbours)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` wrote to ``path``."""
+        saved = load_arrays(spark, path)
+        return cls(saved["projection"], saved["examples"], saved["labels"], int(saved["neighbours"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora can be judged alike and without labels."""
+        save_arrays(spark, path, **self._asdict())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the ``score`` of its whole text from 0 to 1, and the ``predicted`` label.
 
