@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -260,6 +261,23 @@ def test_admission_follows_microseconds_whatever_the_files_own_times(spark, tmp_
     assert_same_rows(rows(result, "file_path", "batch_id", "file_limit"), expected)
 
 
+def test_a_longer_backlog_means_neither_longer_listings_nor_more_restarts(spark, tmp_path, monkeypatch):
+    files = [{"file_path": f"{n}.json", "landed_at": at(minutes=n), "content": body("a", at())} for n in range(9)]
+    listed, runs, record = [], set(), AdmissionLog._record
+
+    def watched(log, lines, batch_id):
+        listed.append(len(list(Path(newest_output(spark, "replay"), "inbox").rglob("*.json"))))
+        runs.update(query.runId for query in spark.streams.active)
+        record(log, lines, batch_id)
+
+    monkeypatch.setattr(AdmissionLog, "_record", watched)
+    admitted = ingestion.stream_file_admission(spark, write_tables(tmp_path, raw_files=files), file_limit=1, ceiling=1)
+
+    assert rows(admitted, "file_path", "batch_id") == [(f"{n}.json", n) for n in range(9)]
+    assert listed == [1] + [2] * 8
+    assert len(runs) == 5
+
+
 def test_what_spark_hides_in_a_users_folder_is_reported(spark, tmp_path, caplog):
     for name in ("a/b/_retry/one.json", ".two.json", "a/three.json", "_temporary/four.json", "a/_SUCCESS"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)

@@ -98,14 +98,15 @@ def stream_file_admission(
 ) -> DataFrame:
     """Work through the raw files, oldest first and a bounded number at a time, and log each file.
 
-    A large backlog raises ``file_limit``, at most to ``ceiling``. The job is restarted for every batch.
+    A large backlog raises ``file_limit``, at most to ``ceiling``. The job is stopped and restarted on the way:
+    after every batch if there are up to eight, else after each eighth of them.
     """
     files, replay = read_table(spark, data_dir, "raw_files"), Replay(spark)
     file_limit = limit_for_backlog(files.count(), file_limit, ceiling)
     with scratch(spark) as keep:
         raw = replay.stream_files(with_turns(files, file_limit, keep), F.col("turn"))
     log = AdmissionLog(raw, new_folder(spark, "admission"))
-    replay.run(log.start)
+    replay.run_backlog(log.start)
     return log.read().withColumn("file_limit", F.lit(file_limit))
 
 

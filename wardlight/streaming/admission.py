@@ -1,6 +1,7 @@
 """Keeping track of which micro-batch took each raw file."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,10 +47,15 @@ class AdmissionLog:
     raw: DataFrame
     folder: str
 
-    def start(self, trigger: Trigger = None) -> StreamingQuery:
-        """Start or resume the job."""
+    def start(self, trigger: Trigger = None, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
+        """Start or resume the job. It calls ``after_batch`` once a batch is logged, before it looks for more files."""
+
+        def on_batch(lines: DataFrame, batch_id: int) -> None:
+            self._record(lines, batch_id)
+            after_batch()
+
         lines = with_event_time(self.raw).select("file_path", is_valid().alias("is_valid"))
-        writer = lines.writeStream.foreachBatch(self._record)
+        writer = lines.writeStream.foreachBatch(on_batch)
         return start_query(self.raw.sparkSession, writer, f"{self.folder}/progress", trigger)
 
     def read(self) -> DataFrame:
