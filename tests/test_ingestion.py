@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -18,10 +19,12 @@ from wardlight.operators.messages import open_sealed, with_all_fields, with_read
 from wardlight.plans import ingestion, recovery
 from wardlight.schema import READING, VITALS
 from wardlight.sources.archive import Archive
-from wardlight.sources.raw_files import read_raw, restore_files, stream_raw
+from wardlight.sources.line_files import write_lines
+from wardlight.sources.raw_files import read_lines, read_raw, restore_files, stream_raw
 from wardlight.streaming.admission import AdmissionLog, limit_for_backlog
 from wardlight.streaming.landing import Landing
 from wardlight.streaming.queries import await_all
+from wardlight.workspace import session_settings
 
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -203,6 +206,36 @@ def test_landing_limits_file_size_and_takes_each_delivery_once(spark, tmp_path):
     assert rows(landing.quarantined(), "receipt_id", "body") == [(10, "not JSON")]
 
 
+def test_small_files_cost_neither_a_second_file_nor_a_task_each(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    queue = [delivery(n, body(f"patient {n}", at())) for n in range(5 * cores)]
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        lines = ingestion.land_queue_messages(spark, write_tables(tmp_path, queue_messages=queue), records_per_file=1)
+        tasks = rows(lines.select(F.spark_partition_id()))
+
+    files = [path for path in Path(newest_output(spark, "landing"), "raw").rglob("*") if path.is_file()]
+    assert len(files) == len(tasks) == len(queue)
+    assert len(set(tasks)) <= 2 * cores
+
+
+def test_a_task_that_fails_halfway_leaves_each_line_once_in_full_files(spark, tmp_path):
+    @F.udf("string")
+    def line(number):
+        if number == 900 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("made-up crash")
+        return str(number)
+
+    days = F.expr("if(id % 2 = 0, DATE'2024-02-28', NULL) AS day")
+    lines, folder = spark.range(0, 1000, numPartitions=1).select(line("id").alias("line"), days), tmp_path / "a b%"
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        write_lines(lines, str(folder), "day", lines_per_file=200)
+
+    assert sorted(int(text) for (text,) in rows(read_lines(spark, str(folder)), "line")) == list(range(1000))
+    for dated in folder.glob("day=*"):
+        assert sorted(len(path.read_text().splitlines()) for path in data_files(dated)) == [100, 200, 200]
+
+
 def test_a_backlog_raises_the_file_limit_only_up_to_its_ceiling():
     assert [limit_for_backlog(waiting) for waiting in (0, 80, 81, 10**12)] == [10, 10, 11, 1000]
     assert limit_for_backlog(10**12, file_limit=3, ceiling=3) == 3

@@ -1,6 +1,7 @@
 """The raw landing folder: JSON-lines files of readings, at any depth."""
 
 import logging
+import math
 import os
 import posixpath
 import re
@@ -17,7 +18,7 @@ from wardlight.functions.times import DAY, SECOND
 from wardlight.operators.messages import with_reading_fields
 from wardlight.settings import FILES_PER_TRIGGER
 from wardlight.sources import folders
-from wardlight.workspace import session_settings
+from wardlight.workspace import TASK_BYTES, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -39,11 +40,14 @@ _AWKWARD = re.compile(rf"^[_.]|{_ESCAPED}|[%:*?\[\]{{}}\\]|\.(_COPYING_|gz|gzip|
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank ``line`` under ``folder``, with its ``file_path`` relative to it.
 
-    Any `hidden_entries` cannot be read, and are logged as a warning.
+    Any `hidden_entries` cannot be read, and are logged as a warning. The number of tasks follows the bytes, where
+    Spark would start one for every 32 files, however small.
     """
     _report_hidden(spark, folder)
     with pooled_listings(spark):
-        return _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
+        lines = _lines(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
+    tasks = math.ceil(folders.size(spark, folder) / TASK_BYTES)
+    return lines.coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:

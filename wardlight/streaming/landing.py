@@ -10,6 +10,7 @@ from wardlight.functions import json_text
 from wardlight.functions.times import utc_date
 from wardlight.settings import RECORDS_PER_FILE
 from wardlight.sources import folders
+from wardlight.sources.line_files import write_lines
 from wardlight.sources.parquet import BatchTable
 from wardlight.sources.raw_files import STAGING, read_lines
 from wardlight.sources.retirement import Retirement
@@ -73,9 +74,8 @@ class Landing:
                 self.retirement.retire(self.raw_folder, today=newest)
 
     def _write_lines(self, messages: DataFrame, folder: str) -> None:
-        lines = messages.select(json_text.single_line(F.col("body")), utc_date("received_at").alias("received_date"))
-        # With a partition column, a batch without rows leaves no empty file behind.
-        lines.write.option("maxRecordsPerFile", self.records_per_file).partitionBy("received_date").text(folder)
+        line, day = json_text.single_line(F.col("body")).alias("line"), utc_date("received_at").alias("received_date")
+        write_lines(messages.select(line, day), folder, "received_date", self.records_per_file)
 
     def _move_into_place(self, staging: str, batch_id: int) -> None:
         for dated in folders.matching(self.spark, f"{self.raw_folder}/{STAGING}/{staging}/lines/received_date=*"):

@@ -12,6 +12,9 @@ from wardlight.sources import folders
 # A way to hold on to a DataFrame that is about to be read several times.
 Keep = Callable[[DataFrame], DataFrame]
 
+# The input of one task. Sorts and aggregations hold rows unpacked, at up to twenty times their size in Parquet.
+TASK_BYTES = 16 * 2**20
+
 _JOB_FOLDER = "spark.wardlight.job.folder"
 
 
