@@ -27,9 +27,9 @@ from wardlight.operators.windows import (
     summarize,
     totals,
 )
-from wardlight.schema import SERIES_KEY, WINDOW_KEY
+from wardlight.schema import SERIES_KEY, VITALS, WINDOW_KEY
 from wardlight.settings import SLIDING, TRIGGER_INTERVAL, Windowing
-from wardlight.workspace import materialize
+from wardlight.workspace import materialize, spread
 
 DELAYS_TO_TRY = tuple(minutes * MINUTE for minutes in (0, 1, 2, 5, 10, 20, 30, 60, 240))
 
@@ -43,8 +43,8 @@ def window_versions(
     """The change log of valid readings that carry a ``batch_start``.
 
     It has one summary per window and batch in which the window took a reading, over all that it has taken
-    so far. The readings of a batch that share their windows are first reduced to totals. These travel to
-    their block of windows once, and only there are they handed to each of the overlapping windows.
+    so far. Readings travel to their block of windows once. There, those of a batch that share their windows
+    are reduced to totals, which are handed to each of the overlapping windows.
     """
     first = first_window("event_time", windowing)
     if watermark is not None:
@@ -53,10 +53,11 @@ def window_versions(
     additions = (
         readings.withColumns({"first": first, "last": last_window("event_time", windowing)})
         .where("first <= last")
-        .groupBy(*SERIES_KEY, "first", "last", "batch_start")
-        .agg(*totals())
+        .select(*SERIES_KEY, *VITALS, "first", "last", "batch_start")
         .selectExpr("*", f"explode(sequence(floor(first / {size}), floor(last / {size}))) AS block")
-        .repartition(*SERIES_KEY, "block")
+        .transform(spread, *SERIES_KEY, "block")
+        .groupBy(*SERIES_KEY, "block", "first", "last", "batch_start")
+        .agg(*totals())
         .selectExpr(
             "*", f"explode(sequence(greatest(first, block * {size}), least(last, (block + 1) * {size} - 1))) AS number"
         )
