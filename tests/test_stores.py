@@ -13,7 +13,7 @@ from wardlight.operators import privacy, records
 from wardlight.operators.readings import usable_readings
 from wardlight.plans.lateness import repair_late_windows
 from wardlight.plans.records import SECRET_SETTING, deidentify_readings, warehouse_load
-from wardlight.sources import folders
+from wardlight.sources import folders, versioned
 from wardlight.sources.stores import DailyRecordTable, window_table
 from wardlight.sources.warehouse import Warehouse
 
@@ -61,6 +61,37 @@ def test_a_merge_that_is_interrupted_at_its_commit_loses_nothing(spark, tmp_path
     assert len(table.versions.superseded()) == 3
 
 
+def test_a_date_with_many_changes_is_resolved_whole_and_one_with_few_only_where_it_changes(
+    spark, tmp_path, monkeypatch
+):
+    table, resolved, resolve = window_table(spark, str(tmp_path)), [], versioned.first_per_key
+    stored = [window(at(day=day), f"p{n}") for day in range(3) for n in range(30)]
+    changes = [window(at(day=min(n, 1)), f"p{n}", reading_count=2) for n in range(20)]
+    table.upsert(summaries(spark, stored))
+
+    def watched(candidates, key, order):
+        resolved.append(candidates.count())
+        return resolve(candidates, key, order)
+
+    monkeypatch.setattr(versioned, "BROADCAST_LIMIT", 500, raising=False)
+    monkeypatch.setattr(versioned, "first_per_key", watched)
+    table.upsert(summaries(spark, changes))
+
+    latest = {(row["patient_id"], row["window_start"]): row for row in stored + changes}
+    assert rows(table.read()) == rows(latest.values())
+    assert resolved == [len(changes) + 1 + 30]
+
+
+def test_records_without_a_load_survive_when_their_date_is_resolved_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BROADCAST_LIMIT", 0)
+    table = DailyRecordTable(spark, str(tmp_path))
+
+    for load in ([reading("a", at()), reading("b", at())], [reading("a", at("11:00"), landed_at=at(day=1))]):
+        table.merge(records.daily_loads(usable_readings(landed(spark, load))))
+
+    assert rows(table.read(), "patient_id", "reading_count", "monitored_minutes") == [("a", 2, 2), ("b", 1, 1)]
+
+
 def test_files_per_date_do_not_grow_with_the_tasks(spark, tmp_path):
     table = window_table(spark, str(tmp_path))
     many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -34,13 +34,18 @@ def join_strategy(table: DataFrame, limit: int = BROADCAST_LIMIT) -> str:
     Up to ``limit`` bytes it is broadcast, so the large side stays where it is and its hot keys do no harm.
     Beyond that both sides are shuffled, and adaptive execution splits the hot keys over several tasks.
     """
+    size = table.agg(F.sum(row_bytes(table))).first()[0]
+    return "broadcast" if (size or 0) <= limit else "merge"
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how much room a row of a flat table takes in a broadcast."""
     lengths = [
         F.coalesce(F.octet_length(field.name), F.lit(0))
         for field in table.schema
         if isinstance(field.dataType, StringType | BinaryType)
     ]
-    size = table.agg(F.sum(sum(lengths, F.lit(16 * len(table.columns))))).first()[0]
-    return "broadcast" if (size or 0) <= limit else "merge"
+    return sum(lengths, F.lit(16 * len(table.columns)))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -4,18 +4,24 @@ A merge writes a new version of each partition that it touches beside the old on
 readers to all of them at once. Nothing is overwritten or deleted, and there may be only one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.operators.keyed import first_per_key, join_on, lookup_table
+from wardlight.operators.keyed import BROADCAST_LIMIT, first_per_key, join_on, row_bytes
 from wardlight.sources import folders
-from wardlight.sources.parquet import no_rows, partition_names
+from wardlight.sources.parquet import no_rows
+from wardlight.workspace import bounded_tasks, session_settings, shuffle_tasks
+
+# How many rows one task of a merge is to sort.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -35,26 +41,48 @@ class VersionedTable:
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows that share a key with ``changes`` by what ``resolve`` makes of them.
 
-        ``changes`` is read several times, so it should be cheap to read. The other rows of its partitions are
-        copied without a shuffle, unless the changed keys are too many to broadcast. Other partitions are not read.
+        ``changes`` is read several times, so it should be cheap to read. In partitions whose changed keys are few
+        enough to broadcast, the other rows are copied without a shuffle. Partitions with more go to ``resolve`` whole,
+        which must leave rows without a change as they are. Partitions without changes are not read.
         """
         current = self._current()
-        touched = partition_names(changes, self.partition_column) & current.keys() if current else ()
-        unchanged = matches = stored = self._rows(current[name] for name in touched)
-        if touched:
-            changed_keys = lookup_table(changes.select(*self.key).distinct())
-            unchanged, matches = (join_on(stored, changed_keys, self.key, how) for how in ("left_anti", "left_semi"))
+        counts, key_bytes = self._measure(changes) if current else ({}, {})
+        touched = sorted(counts.keys() & current.keys(), key=key_bytes.get)
+        few = sum(size <= BROADCAST_LIMIT for size in accumulate(map(key_bytes.get, touched)))
+        patched, rebuilt = touched[:few], touched[few:]
+
+        unchanged = matches = stored = self._rows(current[name] for name in patched)
+        if patched:
+            keys = F.broadcast(changes.where(self._partition_name.isin(patched)).select(*self.key).distinct())
+            unchanged, matches = (join_on(stored, keys, self.key, how) for how in ("left_anti", "left_semi"))
+        sorted_rows = sum(counts.values())
+        if rebuilt:
+            whole = self._rows(current[name] for name in rebuilt)
+            matches, sorted_rows = matches.unionByName(whole), sorted_rows + whole.count()
         resolved = resolve(matches).select(*self.schema.names).hint("rebalance", self.partition_column)
 
         version = f"v{len(self._committed()):09d}-{uuid.uuid4().hex[:12]}"
         rows = unchanged.unionByName(resolved).withColumn("version", F.lit(version))
-        rows.write.mode("append").partitionBy(self.partition_column, "version").parquet(self.path)
+        tasks = max(shuffle_tasks(self.spark), math.ceil(sorted_rows / ROWS_PER_TASK))
+        with bounded_tasks(self.spark), session_settings(self.spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            rows.write.mode("append").partitionBy(self.partition_column, "version").parquet(self.path)
         folders.mark(self.spark, f"{self.path}/_commits/{version}")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer use. Whether to keep them is for the table's owner to decide."""
         return sorted(set(self._version_folders()) - set(self._current().values()))
 
+    @property
+    def _partition_name(self) -> Column:
+        return F.col(self.partition_column).cast("string")
+
+    def _measure(self, changes: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+        """For each partition with changes: their number, and the bytes of their keys."""
+        sizes = [F.count("*").alias("rows"), F.sum(row_bytes(changes.select(*self.key))).alias("bytes")]
+        found = changes.groupBy(self.partition_column).agg(*sizes).select(self._partition_name, "rows", "bytes")
+        found = found.collect()
+        return {name: rows for name, rows, _ in found}, {name: size for name, _, size in found}
+
     def _current(self) -> dict[str, str]:
         """The folder of each partition's newest committed version."""
         committed, current = self._committed(), {}
