@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.build import at, reading, table, write_tables
 from tests.compare import assert_same_rows, rows
 from wardlight import workspace
-from wardlight.plans import inputs
+from wardlight.operators.readings import valid_readings
+from wardlight.plans import inputs, windows
 from wardlight.sources.daily_batches import DailyBatchTable
 
 READINGS = [reading(f"patient {n % 40}", at(seconds=7 * n), heart_rate=60.0 + n * 37 % 90) for n in range(1200)]
@@ -61,3 +62,13 @@ def test_a_sessions_own_task_size_holds_only_if_it_is_lower(spark, own, used):
         with workspace.bounded_tasks(spark):
             assert spark.conf.get(setting) == str(used)
         assert spark.conf.get(setting) == own
+
+
+def test_a_backlog_of_wear_sessions_is_sorted_in_pieces(spark, ward, monkeypatch):
+    task = F.spark_partition_id().cast("string")
+    monkeypatch.setattr(windows, "valid_readings", lambda stream: valid_readings(stream).withColumn("device_id", task))
+
+    sessions = rows(windows.stream_wear_sessions(spark, ward), "device_id", "reading_count")
+
+    assert len({device_id for device_id, _ in sessions}) > 4
+    assert sum(count for _, count in sessions) == len(READINGS)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from wardlight.cli import commands, options
 from wardlight.plans.catalog import QUERIES
 from wardlight.sources.raw_files import pooled_listings
-from wardlight.workspace import job_scope
+from wardlight.workspace import bounded_tasks, job_scope
 
 _FOLLOWING = (options.add_folders, options.add_trigger, options.add_intake)
 _ASSESSING = (options.add_settings, options.add_model, options.add_alerts)
@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     # Spark's web page shows query plans and paths without asking who is looking, so it is opt-in.
     spark = SparkSession.builder.appName("wardlight").config("spark.ui.enabled", chosen.spark_ui).getOrCreate()
-    with pooled_listings(spark), job_scope(spark):
+    with pooled_listings(spark), bounded_tasks(spark), job_scope(spark):
         chosen.run(spark, chosen)
 
 

@@ -17,7 +17,7 @@ from wardlight.streaming.queries import await_all
 from wardlight.streaming.replay import Replay
 from wardlight.streaming.sessions import WearSessions
 from wardlight.streaming.windows import ClosedWindows, LiveWindows, WindowChangeLog
-from wardlight.workspace import new_folder
+from wardlight.workspace import bounded_tasks, new_folder
 
 
 def window_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def stream_wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of continuous monitoring per patient and device, and whether the signal has since been lost."""
     readings = valid_readings(stream_table(spark, data_dir, "vital_readings"))
     sessions = WearSessions(readings, new_folder(spark, "sessions"))
-    await_all(sessions.start())
+    with bounded_tasks(spark):
+        await_all(sessions.start())
     return sessions.read(now=latest_landing(inputs.landed(spark, data_dir)))
 
 

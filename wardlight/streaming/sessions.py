@@ -30,7 +30,8 @@ class WearSessions:
     """Sessions in a stream of valid readings; a silence of more than ``gap`` starts a new one.
 
     A session is appended to a table once the watermark has passed it. Until then it lives only in the
-    checkpoint, from which `read` fetches it, so the state holds just the devices being worn.
+    checkpoint, from which `read` fetches it, so the state holds just the devices being worn. Each task sorts
+    all the readings that it reads, so a backlog of files is best worked off within `bounded_tasks`.
     """
 
     readings: DataFrame
