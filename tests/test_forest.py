@@ -1,6 +1,7 @@
 """The Isolation Forest, checked against its definition and against a forest grown node by node."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 from statistics import fmean
 
@@ -131,6 +132,20 @@ def test_a_group_gets_the_same_verdicts_alone_among_others_and_in_shards(spark,
         assert_flags_the_strangest(group)
 
 
+def test_drawing_samples_takes_no_more_memory_for_more_trees():
+    draws = np.arange(100_000)
+
+    tracemalloc.start()
+    try:
+        samples = lottery.lowest_lots(draws, np.arange(100), 256)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert samples.shape == (100, 256)
+    assert peak < 10 * draws.nbytes
+
+
 def test_every_tree_draws_from_all_windows_and_spark_drops_no_winning_lot(spark):
     draws = spark.range(60_000).select(F.xxhash64("id").alias("draw"))
     lots = draws.withColumn("tree_id", F.explode(F.lit(list(range(100)))))

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,8 @@ from wardlight.workspace import Keep, materialize, scratch, shuffle_tasks
 
 # The most rows of one group that are scored, or put in order, by a single task.
 ROWS_PER_TASK = 250_000
+# How many of them are unpacked for scoring at a time.
+_ROWS_PER_PIECE = 10_000
 
 # Scores lie in [-1, 0), so a histogram with buckets this wide has at most 65,536 rows.
 _SCORE_BUCKET = 2.0**-16
@@ -56,12 +59,18 @@ def _points(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def _marked(rows: pa.Table, mark: str, columns: Sequence[str]) -> pa.Table:
+    """These columns of the rows for which ``mark`` holds. If it holds for all, nothing is copied."""
+    return rows.select(columns) if pc.all(rows[mark]).as_py() else rows.select(columns).filter(rows[mark])
+
+
 def _grow(candidates: pa.Table, tree_ids: np.ndarray, settings: ForestSettings) -> Trees:
     """Grow these trees from windows that include their samples. A window may be given more than once."""
     draws, first = np.unique(candidates["draw"].to_numpy(), return_index=True)
     samples = lowest_lots(draws, tree_ids, settings.sample_size)
-    rows = _points(candidates.select(FEATURES).columns)[first]
-    return Trees.grow(rows, samples, tree_ids, settings.trees, settings.seed)
+    sampled, places = np.unique(samples, return_inverse=True)
+    rows = _points(candidates.select(FEATURES).take(first[sampled]).columns)
+    return Trees.grow(rows, places.reshape(samples.shape), tree_ids, settings.trees, settings.seed)
 
 
 def _to_heap(trees: Trees) -> pa.Table:
@@ -239,9 +248,10 @@ def _detect_in_shards(
     arrow_schema = to_arrow_schema(schema)
 
     def score_shard(rows: pa.Table) -> pa.Table:
-        trees = _grow(rows.filter(rows["is_candidate"]), np.arange(settings.trees), settings)
-        own = rows.select(columns).filter(rows["is_own"])
-        scores = trees.scores(_points(own.select(FEATURES).columns))
+        trees = _grow(_marked(rows, "is_candidate", ["draw", *FEATURES]), np.arange(settings.trees), settings)
+        own = _marked(rows, "is_own", columns)
+        pieces = own.select(FEATURES).to_batches(_ROWS_PER_PIECE)
+        scores = np.concatenate([np.empty(0), *(trees.scores(_points(piece.columns)) for piece in pieces)])
         is_whole_group = len(scores) == rows["group_size"][0].as_py()
         cut = np.quantile(scores, settings.contamination) if is_whole_group else np.nan
         return pa.table([*own.columns, scores, np.full(len(scores), cut)], schema=arrow_schema)

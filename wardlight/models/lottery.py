@@ -38,8 +38,11 @@ def lowest_lots(draws: np.ndarray, tree_ids: np.ndarray, sample_size: int) -> np
     """For each tree, the places in ``draws`` of its sample."""
     if len(draws) <= sample_size:
         return np.tile(np.arange(len(draws)), (len(tree_ids), 1))
-    seeds = _xxhash64(tree_ids, _SPARK_SEED)[:, None]
-    return np.stack([np.argpartition(_xxhash64(draws, seed), sample_size)[:sample_size] for seed in seeds])
+    # Each sample is copied out at once, since a slice would keep its tree's ranking of all draws alive.
+    samples = np.empty((len(tree_ids), sample_size), np.intp)
+    for sample, seed in zip(samples, _xxhash64(tree_ids, _SPARK_SEED)[:, None], strict=True):
+        sample[:] = np.argpartition(_xxhash64(draws, seed), sample_size)[:sample_size]
+    return samples
 
 
 def _xxhash64(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
