@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.build import at, reading, table, write_tables
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, rows, run_sql
 from wardlight import workspace
 from wardlight.operators.readings import valid_readings
-from wardlight.plans import inputs, windows
+from wardlight.plans import inputs, trends, windows
 from wardlight.sources.daily_batches import DailyBatchTable
 
 READINGS = [reading(f"patient {n % 40}", at(seconds=7 * n), heart_rate=60.0 + n * 37 % 90) for n in range(1200)]
@@ -72,3 +72,10 @@ def test_a_backlog_of_wear_sessions_is_sorted_in_pieces(spark, ward, monkeypatch
 
     assert len({device_id for device_id, _ in sessions}) > 4
     assert sum(count for _, count in sessions) == len(READINGS)
+
+
+def test_trailing_means_are_worked_out_in_as_many_tasks_as_the_input_needs(spark, ward):
+    means = trends.rolling_smoothing(spark, ward)
+
+    assert tasks(means) > 4
+    assert_same_rows(rows(means), rows(run_sql(ward, "rolling_smoothing")))

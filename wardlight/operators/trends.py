@@ -11,6 +11,7 @@ from wardlight.operators.readings import by_vital
 from wardlight.operators.series import dense_block, with_neighbours
 from wardlight.schema import MEANS, VITALS
 from wardlight.settings import LIMITS, SLOT, Limits
+from wardlight.workspace import spread
 
 
 def slot_means(readings: DataFrame, vitals: Sequence[str] = VITALS) -> DataFrame:
@@ -76,16 +77,19 @@ def trailing_means(readings: DataFrame, span: timedelta = SLOT) -> DataFrame:
     and both are running sums. Nothing is subtracted, so an extreme value leaves no trace once it is out.
     """
     amounts = [f"{kind}_{vital}" for vital in VITALS for kind in ("sum", "count")] + ["reading_count"]
-    instants = readings.groupBy("patient_id", "event_time").agg(
-        *(F.expr(f"{kind}({vital}) AS {kind}_{vital}") for vital in VITALS for kind in ("sum", "count")),
-        F.count("*").alias("reading_count"),
-    )
     # Successive blocks share a task, so most rows are lent to the next block only after the shuffle.
     size = dense_block(readings.sparkSession, span) // span
+    home = period_number("event_time", span)
+    stretches = F.sequence(F.floor(home / size), F.floor((home + 1) / size))
     lent = (
-        instants.withColumn("home", period_number("event_time", span))
-        .selectExpr("*", f"explode(sequence(floor(home / {size}), floor((home + 1) / {size}))) AS stretch")
-        .repartition("patient_id", "stretch")
+        readings.select("patient_id", "event_time", *VITALS, F.explode(stretches).alias("stretch"))
+        .transform(spread, "patient_id", "stretch")
+        .groupBy("patient_id", "stretch", "event_time")
+        .agg(
+            *(F.expr(f"{kind}({vital}) AS {kind}_{vital}") for vital in VITALS for kind in ("sum", "count")),
+            F.count("*").alias("reading_count"),
+        )
+        .withColumn("home", home)
         .selectExpr("*", "stack(2, home, false, home + 1, true) AS (block, is_lent)")
         .where(f"floor(block / {size}) = stretch")
         # A lent row sorts just before an own row with the same offset, whose span no longer holds it.
