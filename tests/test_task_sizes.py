@@ -12,7 +12,7 @@ from tests.build import at, reading, table, write_tables
 from tests.compare import assert_same_rows, rows, run_sql
 from wardlight import workspace
 from wardlight.operators.readings import valid_readings
-from wardlight.plans import inputs, trends, windows
+from wardlight.plans import inputs, lateness, trends, windows
 from wardlight.sources.daily_batches import DailyBatchTable
 
 READINGS = [reading(f"patient {n % 40}", at(seconds=7 * n), heart_rate=60.0 + n * 37 % 90) for n in range(1200)]
@@ -79,3 +79,10 @@ def test_trailing_means_are_worked_out_in_as_many_tasks_as_the_input_needs(spark
 
     assert tasks(means) > 4
     assert_same_rows(rows(means), rows(run_sql(ward, "rolling_smoothing")))
+
+
+def test_a_windows_alerts_are_counted_in_the_task_that_made_its_versions(spark, ward):
+    history = lateness.repeated_alerts(spark, ward)
+
+    assert tasks(history) > 4
+    assert_same_rows(rows(history), rows(run_sql(ward, "repeated_alerts")))

@@ -46,6 +46,11 @@ def window_versions(
     so far. Readings travel to their block of windows once. There, those of a batch that share their windows
     are reduced to totals, which are handed to each of the overlapping windows.
     """
+    return _versions_in_blocks(readings, windowing, watermark).drop("block")
+
+
+def _versions_in_blocks(readings: DataFrame, windowing: Windowing, watermark: Column | None) -> DataFrame:
+    """`window_versions` with their ``block``. Grouping them by window and block takes no further shuffle."""
     first = first_window("event_time", windowing)
     if watermark is not None:
         first = F.greatest(first, first_window(watermark, windowing))
@@ -66,10 +71,11 @@ def window_versions(
     so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends_batch = ~F.lead("batch_start").over(by_batch).eqNullSafe(F.col("batch_start"))
     start = F.timestamp_micros(F.col("number") * micros(windowing.slide))
+    version = (*SERIES_KEY, "block", "number", "batch_start")
     return (
-        additions.select(*SERIES_KEY, "number", "batch_start", *merged_totals(so_far), ends_batch.alias("ends_batch"))
+        additions.select(*version, *merged_totals(so_far), ends_batch.alias("ends_batch"))
         .where("ends_batch")
-        .select(*SERIES_KEY, *bounds(start, windowing), *measures(), "batch_start")
+        .select(*SERIES_KEY, *bounds(start, windowing), *measures(), "batch_start", "block")
     )
 
 
@@ -156,9 +162,9 @@ class LandingHistory:
         names = F.lit([rule.name for rule in rules])
         alerted_at = F.when(F.col("place").isNotNull(), F.col("batch_start"))
         return (
-            self.change_log()
+            _versions_in_blocks(self._readings, self.windowing, self._watermark)
             .withColumn("place", first_match(rules.index, rules))
-            .groupBy(*WINDOW_KEY)
+            .groupBy(*WINDOW_KEY, "block")
             .agg(
                 F.count("*").alias("version_count"),
                 F.count("place").alias("alert_count"),
@@ -167,6 +173,7 @@ class LandingHistory:
                 F.get(names, F.max_by("place", "batch_start")).alias("final_rule"),
             )
             .where("alert_count > 0")
+            .drop("block")
             .withColumn("is_withdrawn", F.col("final_rule").isNull())
         )
 
