@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.build import at, reading, table, write_tables
+from tests.build import at, reading, summaries, table, window, write_tables
 from tests.compare import assert_same_rows, rows, run_sql
 from wardlight import workspace
+from wardlight.models.forest import detect_by_group
 from wardlight.operators.readings import valid_readings
 from wardlight.plans import inputs, lateness, trends, windows
 from wardlight.sources.daily_batches import DailyBatchTable
@@ -86,3 +87,12 @@ def test_a_windows_alerts_are_counted_in_the_task_that_made_its_versions(spark,
 
     assert tasks(history) > 4
     assert_same_rows(rows(history), rows(run_sql(ward, "repeated_alerts")))
+
+
+def test_groups_are_scored_in_as_many_tasks_as_their_rows_need(spark, ward):
+    groups = [window(at(minutes=n), f"patient {n % 40}", avg_hr=60.0 + n) for n in range(400)]
+
+    scored = detect_by_group(summaries(spark, groups), ["patient_id"], shard_size=40)
+
+    rows_per_task = [pq.read_table(file).num_rows for file in scored.inputFiles()]
+    assert sum(rows_per_task) == len(groups) and max(rows_per_task) <= 120

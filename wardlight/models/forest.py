@@ -5,6 +5,7 @@ they lie. The same windows give the same forest however they are arranged. Split
 extremes, so scaling the features would change nothing and the forest works in the original units.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,7 +23,7 @@ from wardlight.operators.keyed import exact_quantile, join_on, lookup_table
 from wardlight.schema import FEATURES, record
 from wardlight.settings import FOREST, ForestSettings
 from wardlight.sources.parquet import read_or_empty
-from wardlight.workspace import Keep, materialize, scratch, shuffle_tasks
+from wardlight.workspace import Keep, bounded_tasks, materialize, scratch, shuffle_tasks
 
 # The most rows of one group that are scored, or put in order, by a single task.
 ROWS_PER_TASK = 250_000
@@ -233,7 +234,7 @@ def detect_by_group(
     random shards of about ``shard_size`` rows, each shard receives a copy of the rows that some tree may sample,
     and each task grows the same trees from them. Only groups of several shards need a second pass for their cut.
     """
-    with scratch(summary.sparkSession) as keep:
+    with bounded_tasks(summary.sparkSession), scratch(summary.sparkSession) as keep:
         return materialize(_detect_in_shards(keep(summary), group, settings, shard_size, keep))
 
 
@@ -256,8 +257,9 @@ def _detect_in_shards(
         cut = np.quantile(scores, settings.contamination) if is_whole_group else np.nan
         return pa.table([*own.columns, scores, np.full(len(scores), cut)], schema=arrow_schema)
 
+    total, largest = sizes.agg(F.sum("group_size"), F.max("group_size")).fillna(0).first()
     # Growing trees costs far more than the bytes suggest, so the task count is not left to adaptive execution.
-    tasks = shuffle_tasks(summary.sparkSession)
+    tasks = max(shuffle_tasks(summary.sparkSession), math.ceil(total / shard_size))
     is_candidate = (F.col("group_size") <= shard_size) | F.exists(
         F.expr(f"sequence(0, {settings.trees - 1})"),
         lambda tree_id: may_be_sampled(tree_id, F.col("group_size"), settings.sample_size),
@@ -273,7 +275,7 @@ def _detect_in_shards(
         .groupBy(*group, "shard")
         .applyInArrow(score_shard, schema)
     )
-    if not sizes.where(F.col("group_size") > shard_size).isEmpty():
+    if largest > shard_size:
         scored = keep(scored)
         scores = scored.where(F.isnan("cut")).selectExpr(*group, "anomaly_score AS value", "1 AS count")
         cuts = keep(exact_quantile(scores, group, settings.contamination, _SCORE_BUCKET, keep))
