@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.build import at, reading, summaries, table, window, write_tables
+from tests.build import at, body, frame, reading, summaries, table, window, write_tables
 from tests.compare import assert_same_rows, rows, run_sql
 from wardlight import workspace
 from wardlight.models.forest import detect_by_group
 from wardlight.operators.readings import valid_readings
 from wardlight.plans import inputs, lateness, trends, windows
 from wardlight.sources.daily_batches import DailyBatchTable
+from wardlight.streaming.queries import start_query
+from wardlight.streaming.replay import Replay
 
 READINGS = [reading(f"patient {n % 40}", at(seconds=7 * n), heart_rate=60.0 + n * 37 % 90) for n in range(1200)]
 
@@ -96,3 +98,15 @@ def test_groups_are_scored_in_as_many_tasks_as_their_rows_need(spark, ward):
 
     rows_per_task = [pq.read_table(file).num_rows for file in scored.inputFiles()]
     assert sum(rows_per_task) == len(groups) and max(rows_per_task) <= 120
+
+
+def test_a_replay_reads_many_small_files_in_one_task(spark, tmp_path):
+    files = [{"file_path": f"{n}.json", "landed_at": at(), "content": body("a", at())} for n in range(200)]
+    replay, seen = Replay(spark), []
+    lines = replay.stream_files(frame(spark, "raw_files", files), F.lit("all")).select(F.spark_partition_id())
+    writer = lines.writeStream.foreachBatch(lambda batch, _: seen.extend(rows(batch)))
+
+    with workspace.session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        replay.run(lambda trigger: start_query(spark, writer, str(tmp_path), trigger))
+
+    assert seen == [(0,)] * len(files)
