@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.build import at, body, frame, reading, summaries, table, window, write_tables
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.build import at, body, data_files, frame, reading, summaries, table, window, write_tables
+from tests.compare import assert_same_rows, newest_output, rows, run_sql
 from wardlight import workspace
 from wardlight.models.forest import detect_by_group
 from wardlight.operators.readings import valid_readings
@@ -110,3 +111,10 @@ def test_a_replay_reads_many_small_files_in_one_task(spark, tmp_path):
         replay.run(lambda trigger: start_query(spark, writer, str(tmp_path), trigger))
 
     assert seen == [(0,)] * len(files)
+
+
+def test_recorded_readings_are_split_into_parts_piece_by_piece(spark, ward):
+    assert windows.stream_late_readings(spark, ward).isEmpty()
+
+    pieces = [pq.read_metadata(file).num_rows for file in data_files(Path(newest_output(spark, "replay")))]
+    assert sum(pieces) == len(READINGS) and max(pieces) <= len(READINGS) / 4

@@ -38,7 +38,9 @@ class Replay:
 
     def stream_rows(self, rows: DataFrame, part: Column) -> DataFrame:
         """Split ``rows`` by ``part`` and return the stream on which they will arrive."""
-        rows.withColumn("part", part).write.partitionBy("part").parquet(self._waiting)
+        # Each task sorts its rows by part.
+        with bounded_tasks(self._spark):
+            rows.withColumn("part", part).write.partitionBy("part").parquet(self._waiting)
         return self._spark.readStream.schema(rows.schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def stream_files(self, files: DataFrame, part: Column) -> DataFrame:
