@@ -104,6 +104,18 @@ def test_files_per_date_do_not_grow_with_the_tasks(spark, tmp_path):
     assert len(table.read().inputFiles()) == 4
 
 
+@pytest.mark.parametrize(("dates", "files"), [(2, 2 * 4), (20, 20)])
+def test_a_large_load_is_shuffled_a_second_time_only_if_it_spans_many_dates(spark, tmp_path, monkeypatch, dates, files):
+    monkeypatch.setattr(versioned, "ROWS_PER_TASK", 50, raising=False)
+    table, load = window_table(spark, str(tmp_path)), [window(at(day=n % dates), f"p{n}") for n in range(200)]
+
+    with workspace.session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(summaries(spark, load))
+
+    assert rows(table.read()) == rows(load)
+    assert len(table.read().inputFiles()) == files
+
+
 def test_the_repaired_table_holds_every_window_in_full(spark, data_dir):
     repair_late_windows(spark, data_dir)
 

@@ -44,7 +44,8 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and upsert the windows that lost readings under daily batches, and compare their findings."""
     history = LandingHistory(inputs.landed(spark, data_dir), batch_length=DAY)
     table = window_table(spark, new_folder(spark, "windows"))
-    table.upsert(history.final_windows())
+    with scratch(spark) as keep:
+        table.upsert(keep(history.final_windows()))
     before = table.read().select(
         *WINDOW_KEY, F.col("reading_count").alias("stored_count"), rule_name().alias("rule_before")
     )

@@ -22,6 +22,8 @@ from wardlight.workspace import bounded_tasks, session_settings, shuffle_tasks
 
 # How many rows one task of a merge is to sort.
 ROWS_PER_TASK = 500_000
+# Dealt over so many partitions, they still make files of a useful size.
+_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class VersionedTable:
         which must leave rows without a change as they are. Partitions without changes are not read.
         """
         current = self._current()
-        counts, key_bytes = self._measure(changes) if current else ({}, {})
+        counts, key_bytes = self._measure(changes)
         touched = sorted(counts.keys() & current.keys(), key=key_bytes.get)
         few = sum(size <= BROADCAST_LIMIT for size in accumulate(map(key_bytes.get, touched)))
         patched, rebuilt = touched[:few], touched[few:]
@@ -59,7 +61,10 @@ class VersionedTable:
         if rebuilt:
             whole = self._rows(current[name] for name in rebuilt)
             matches, sorted_rows = matches.unionByName(whole), sorted_rows + whole.count()
-        resolved = resolve(matches).select(*self.schema.names).hint("rebalance", self.partition_column)
+        resolved = resolve(matches).select(*self.schema.names)
+        # A second shuffle is worth it only against tiny files: where rows are few, or scattered over many partitions.
+        if sorted_rows <= ROWS_PER_TASK or sum(counts.values()) > _FEW_PARTITIONS * max(counts.values()):
+            resolved = resolved.hint("rebalance", self.partition_column)
 
         version = f"v{len(self._committed()):09d}-{uuid.uuid4().hex[:12]}"
         rows = unchanged.unionByName(resolved).withColumn("version", F.lit(version))
@@ -122,7 +127,7 @@ class KeyedTable:
         return self.versions.read().drop(self.versions.partition_column)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and update known ones. Unless the table is new, ``changes`` should be cheap to read."""
+        """Insert new keys and update known ones. ``changes`` should be cheap to read."""
         table, order = self.versions, [F.desc_nulls_last(column) for column in self.precedence]
         rows = changes.withColumn(table.partition_column, self.partition_value).select(*table.schema.names)
         table.merge(rows, lambda matches: first_per_key(rows.unionByName(matches), table.key, order))
