@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.build import at, body, data_files, frame, reading, summaries, table, window, write_tables
+from tests.build import at, body, data_files, delivery, frame, reading, summaries, table, window, write_tables
 from tests.compare import assert_same_rows, newest_output, rows, run_sql
 from wardlight import workspace
 from wardlight.models.forest import detect_by_group
 from wardlight.operators.readings import valid_readings
-from wardlight.plans import inputs, lateness, trends, windows
+from wardlight.plans import inputs, lateness, monitoring, trends, windows
 from wardlight.sources.daily_batches import DailyBatchTable
+from wardlight.sources.raw_files import stream_raw
 from wardlight.streaming.queries import start_query
 from wardlight.streaming.replay import Replay
 
@@ -118,3 +119,16 @@ def test_recorded_readings_are_split_into_parts_piece_by_piece(spark, ward):
 
     pieces = [pq.read_metadata(file).num_rows for file in data_files(Path(newest_output(spark, "replay")))]
     assert sum(pieces) == len(READINGS) and max(pieces) <= len(READINGS) / 4
+
+
+def test_the_monitor_reads_many_landed_files_in_one_task(spark, tmp_path, monkeypatch):
+    def one_patient_per_task(*arguments, **options):
+        return stream_raw(*arguments, **options).withColumn("patient_id", F.spark_partition_id().cast("string"))
+
+    monkeypatch.setattr(monitoring, "stream_raw", one_patient_per_task)
+    folder = write_tables(tmp_path, queue_messages=[delivery(n, body("a", at())) for n in range(4000)])
+
+    with workspace.session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        reconciled = monitoring.monitor_queue_to_alerts(spark, folder)
+
+    assert rows(reconciled, "patient_id", "reading_count") == [("0", 4000)]
