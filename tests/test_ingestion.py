@@ -1,5 +1,6 @@
 """Decoding, landing and archiving, checked against Python's own JSON parser. Keys are made up for the tests."""
 
+import gzip
 import math
 import random
 from collections import Counter
@@ -126,6 +127,16 @@ def test_encoded_readings_come_back_unchanged(spark, data_dir, tmp_path):
     assert all(list(json_value(line["body"])) == READING.names and line["field_count"] == 10 for line in result)
 
 
+def test_an_export_takes_a_fraction_of_the_room_of_its_lines(spark, tmp_path):
+    folder = write_tables(tmp_path, vital_readings=[reading(f"Zoë {n}", at(seconds=n)) for n in range(500)])
+
+    lines = [line for (line,) in rows(ingestion.encode_readings_json(spark, folder), "body")]
+
+    stored = b"".join(path.read_bytes() for path in data_files(Path(newest_output(spark, "export"))))
+    assert len(lines) == 500 and len(stored) < sum(map(len, lines)) / 4
+    assert sorted(gzip.decompress(stored).decode().splitlines()) == lines
+
+
 def test_sealed_bodies_open_only_with_the_named_key_and_unaltered(spark, capsys):
     key, other_key = b"made-up test key", b"another test key"
     texts = [*(text.encode() for text in BODIES), b'{"patient_id": "\xff"}']

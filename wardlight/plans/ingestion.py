@@ -18,7 +18,7 @@ from wardlight.streaming.admission import AdmissionLog, limit_for_backlog, with_
 from wardlight.streaming.dedup import FirstDeliveries
 from wardlight.streaming.queries import await_all
 from wardlight.streaming.replay import Replay
-from wardlight.workspace import new_folder, scratch
+from wardlight.workspace import bounded_tasks, new_folder, scratch
 
 
 def land_queue_messages(spark: SparkSession, data_dir: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
@@ -67,10 +67,17 @@ def decrypt_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("receipt_id", "status", *READING.names)
 
 
-def encode_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every landed reading as a line of JSON, for replay, and decode the written lines again."""
+def encode_readings_json(spark: SparkSession, data_dir: str, compression: str = "gzip") -> DataFrame:
+    """Export every landed reading as a line of JSON, for replay, and decode the written lines again.
+
+    Every line repeats the field names, so the files are compressed unless ``compression`` is ``none``. The readers
+    of a raw folder take them either way.
+    """
     folder = new_folder(spark, "export")
-    inputs.landed(spark, data_dir).select(json_text.reading_json()).write.text(folder)
+    lines = inputs.landed(spark, data_dir).select(json_text.reading_json())
+    # A compressed file can only be read by one task, so none may grow with the table.
+    with bounded_tasks(spark):
+        lines.write.option("zlib.compress.level", "BEST_SPEED").text(folder, compression)
     return read_raw(spark, folder).select(
         F.col("line").alias("body"), json_text.field_count(F.col("line")).alias("field_count"), *READING.names
     )
