@@ -65,11 +65,12 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     is_history = F.col("landed_at") < inputs.newest_day(spark, data_dir)
     readings = replay.stream_rows(landed, F.when(is_history, "history").otherwise("newest"))
     monitor = inputs.dry_run_monitor(spark)
-    while part := replay.release_next():
-        if part == "newest":
-            _crash_after_storing(_CrashingMonitor(spark, monitor.folder), readings)
+    with replay.sized_tasks():
+        while part := replay.release_next():
+            if part == "newest":
+                _crash_after_storing(_CrashingMonitor(spark, monitor.folder), readings)
+            await_all(monitor.start(readings))
         await_all(monitor.start(readings))
-    await_all(monitor.start(readings))
 
     rule_alerts = (
         monitor.outbox.alerts.read()
