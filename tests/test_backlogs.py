@@ -5,15 +5,16 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.build import Feed, at, reading, write_tables
+from tests.build import Feed, at, body, reading, write_tables
 from tests.compare import newest_output, rows
 from wardlight import workspace
 from wardlight.models import leaf_index
 from wardlight.models.trees import Trees
 from wardlight.plans import recovery
 from wardlight.settings import TUMBLING, MonitorSettings
-from wardlight.streaming.monitor import Monitor
-from wardlight.streaming.queries import await_all
+from wardlight.sources.raw_files import read_raw, stream_raw
+from wardlight.streaming.monitor import Monitor, monitored_windows
+from wardlight.streaming.queries import await_all, start_windowed
 
 
 def saved_state(folder: Path) -> set[str]:
@@ -59,3 +60,22 @@ def test_many_rows_get_the_scores_of_a_walk_without_one(sample_size, spread, mon
     monkeypatch.delattr(Trees, "_walk")
 
     assert indexed.scores(points).tolist() == walked.tolist()
+
+
+@pytest.mark.parametrize("read", [read_raw, stream_raw])
+def test_readings_of_raw_files_meet_before_they_are_copied_into_their_windows(spark, tmp_path, read, capsys):
+    (raw := tmp_path / "raw").mkdir()
+    for second in range(8):
+        (raw / f"{second}.json").write_text(body("a", at(seconds=second), heart_rate=70.0 + second))
+    windows, seen = monitored_windows(read(spark, str(raw))).select("avg_hr", "reading_count"), []
+
+    if windows.isStreaming:
+        writer = windows.writeStream.outputMode("update").foreachBatch(lambda batch, _: seen.extend(rows(batch)))
+        await_all(start_windowed(spark, writer, f"{tmp_path}/progress", None))
+    else:
+        seen = rows(windows)
+
+    windows.explain()
+    _, *shuffles = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert seen == [(73.5, 8)] * 5
+    assert "event_time" in shuffles[-1].splitlines()[0]
