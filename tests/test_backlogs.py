@@ -1,9 +1,11 @@
 """Working off a backlog repeats no work as it grows. All readings are made up for the tests."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import Feed, at, body, reading, write_tables
 from tests.compare import newest_output, rows
@@ -12,9 +14,12 @@ from wardlight.models import leaf_index
 from wardlight.models.trees import Trees
 from wardlight.plans import recovery
 from wardlight.settings import TUMBLING, MonitorSettings
-from wardlight.sources.raw_files import read_raw, stream_raw
+from wardlight.sources import retirement
+from wardlight.sources.parquet import replace_partitions
+from wardlight.sources.raw_files import read_lines, read_raw, stream_raw
 from wardlight.streaming.monitor import Monitor, monitored_windows
-from wardlight.streaming.queries import await_all, start_windowed
+from wardlight.streaming.queries import await_all, start_query, start_windowed
+from wardlight.streaming.replay import Replay
 
 
 def saved_state(folder: Path) -> set[str]:
@@ -79,3 +84,45 @@ def test_readings_of_raw_files_meet_before_they_are_copied_into_their_windows(sp
     _, *shuffles = capsys.readouterr().out.split("Exchange hashpartitioning")
     assert seen == [(73.5, 8)] * 5
     assert "event_time" in shuffles[-1].splitlines()[0]
+
+
+@pytest.fixture
+def due(tmp_path) -> Path:
+    """An old dated folder with three lines."""
+    (folder := tmp_path / "raw" / "received_date=2024-02-28").mkdir(parents=True)
+    (folder / "lines.txt").write_text("1\n2\n2\n")
+    return folder
+
+
+def test_a_folder_is_read_once_to_be_retired(spark, tmp_path, due, monkeypatch):
+    lines_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: lines_read.add(1) or line).asNondeterministic()
+    monkeypatch.setattr(retirement, "read_lines", lambda *place: read_lines(*place).withColumn("line", counted("line")))
+    archive = retirement.Retirement(spark, f"{tmp_path}/archive", keep_days=1)
+
+    archive.retire(str(due.parent), date(2025, 1, 1))
+
+    assert rows(archive.lines(), "line") == [("1",), ("2",), ("2",)]
+    assert lines_read.value == 3 and not due.exists()
+
+
+@pytest.mark.parametrize("damage", [lambda copy: copy.where("line != '1'"), lambda copy: copy.replace("1", "3")])
+def test_a_folder_stays_if_its_archive_lacks_a_line(spark, tmp_path, due, monkeypatch, damage):
+    monkeypatch.setattr(retirement, "replace_partitions", lambda copy, *place: replace_partitions(damage(copy), *place))
+
+    with pytest.raises(RuntimeError, match="does not hold all lines"):
+        retirement.Retirement(spark, f"{tmp_path}/archive", keep_days=1).retire(str(due.parent), date(2025, 1, 1))
+
+    assert (due / "lines.txt").exists()
+
+
+def test_a_part_that_one_task_wrote_is_played_in_several(spark, tmp_path):
+    replay, seen = Replay(spark), []
+    texts = spark.range(0, 120_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    tasks = replay.stream_rows(texts, F.lit("all")).select(F.spark_partition_id().alias("task"))
+    writer = tasks.writeStream.foreachBatch(lambda batch, _: seen.extend(rows(batch.groupBy("task").count())))
+
+    with workspace.session_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        replay.run(lambda trigger: start_query(spark, writer, str(tmp_path), trigger))
+
+    assert len(seen) > 2 and sum(count for _, count in seen) == 120_000

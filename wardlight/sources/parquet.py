@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -26,7 +26,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def checksum(rows: DataFrame) -> tuple:
     """The number of rows and a sum of their hashes, by which a copy can be checked whatever its order."""
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))).first())
+    return tuple(rows.agg(*checksum_parts(rows)).first())
+
+
+def checksum_parts(rows: DataFrame) -> list[Column]:
+    """The aggregates of a `checksum`, which can also be observed while ``rows`` are written."""
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28)")).alias("hashes")]
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -150,7 +150,8 @@ def _lines(text: DataFrame, folder: str) -> DataFrame:
 def _relative_path(file_uri: str, folder_uri: str) -> Column:
     """The path below a folder, and without escapes, of the file that the column ``file_uri`` names."""
     depth = _path_of(folder_uri).count("/")
-    path = _decoded(F.regexp_extract(file_uri, rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(.*)", 1))
+    encoded = F.regexp_extract(file_uri, rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(.*)", 1)
+    path = F.when(F.col(file_uri).contains("%"), _decoded(encoded)).otherwise(encoded)
     unescaped = _decoded(F.replace(path, F.lit(_ESCAPED)))
     return F.coalesce(F.when(F.col(file_uri).contains(_ESCAPED), unescaped), path)
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from wardlight.schema import record
 from wardlight.sources import folders
-from wardlight.sources.parquet import checksum, read_or_empty, replace_partitions
+from wardlight.sources.parquet import checksum, checksum_parts, read_or_empty, replace_partitions
 from wardlight.sources.raw_files import hidden_entries, read_lines, taken_files
 
 logger = logging.getLogger(__name__)
@@ -57,10 +57,12 @@ class Retirement:
         # A date that comes back with late deliveries starts with another batch, and so becomes another portion.
         portion = folders.name(entries[0])
         lines = lines.withColumn("file_path", F.concat(F.lit(f"{day}/"), "file_path"))
-        archive = f"{self.folder}/lines/{day}"
-        replace_partitions(lines.withColumn("portion", F.lit(portion)).hint("rebalance"), archive, "portion")
+        archive, as_read = f"{self.folder}/lines/{day}", Observation()
+        # Opening the many small files is most of the work, so one pass both copies their lines and sums them up.
+        copied = lines.observe(as_read, *checksum_parts(lines))
+        replace_partitions(copied.withColumn("portion", F.lit(portion)), archive, "portion")
         archived = read_or_empty(self.spark, archive, record(_LINE, portion=StringType()))
-        if checksum(archived.where(F.col("portion") == portion).drop("portion")) != checksum(lines):
+        if checksum(archived.where(F.col("portion") == portion).drop("portion")) != tuple(as_read.get.values()):
             raise RuntimeError(f"the archive does not hold all lines of {dated}, which stays where it is")
         folders.move(self.spark, dated, f"{self.folder}/originals/{day}/{portion}")
 

@@ -24,6 +24,8 @@ from wardlight.workspace import bounded_shuffles, bounded_tasks, new_folder, ses
 
 # After how many batches Spark rewrites its whole log of the files that a stream has taken.
 _LOG_REWRITE = "spark.sql.streaming.fileSource.log.compactInterval"
+# A task reads whole row groups, and a part may lie in very few files.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
 class Replay:
@@ -40,9 +42,10 @@ class Replay:
 
     def stream_rows(self, rows: DataFrame, part: Column) -> DataFrame:
         """Split ``rows`` by ``part`` and return the stream on which they will arrive."""
+        writer = rows.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
         # Each task sorts its rows by part.
         with bounded_tasks(self._spark):
-            rows.withColumn("part", part).write.partitionBy("part").parquet(self._waiting)
+            writer.partitionBy("part").parquet(self._waiting)
         sizes = (folders.size(self._spark, f"{self._waiting}/part={name}") for name in self._parts)
         self._largest_part = max(sizes, default=0)
         return self._spark.readStream.schema(rows.schema).parquet(self.inbox, recursiveFileLookup=True)
