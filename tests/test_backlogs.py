@@ -14,9 +14,9 @@ from wardlight.models import leaf_index
 from wardlight.models.trees import Trees
 from wardlight.plans import recovery
 from wardlight.settings import TUMBLING, MonitorSettings
-from wardlight.sources import retirement
+from wardlight.sources import folders, retirement
 from wardlight.sources.parquet import replace_partitions
-from wardlight.sources.raw_files import read_lines, read_raw, stream_raw
+from wardlight.sources.raw_files import hidden_entries, read_lines, read_raw, stream_raw
 from wardlight.streaming.monitor import Monitor, monitored_windows
 from wardlight.streaming.queries import await_all, start_query, start_windowed
 from wardlight.streaming.replay import Replay
@@ -126,3 +126,18 @@ def test_a_part_that_one_task_wrote_is_played_in_several(spark, tmp_path):
         replay.run(lambda trigger: start_query(spark, writer, str(tmp_path), trigger))
 
     assert len(seen) > 2 and sum(count for _, count in seen) == 120_000
+
+
+def test_a_mounted_raw_folder_is_not_listed_anew_for_each_of_its_levels(spark, tmp_path, monkeypatch):
+    raw = tmp_path / "raw 100%"
+    for name in ("a/b/c.json", "a/b/.c.json.crc", "a/b/_d.json", "a/.e/_f.json", "_staging/_g.json", "h.json"):
+        (raw / name).parent.mkdir(parents=True, exist_ok=True)
+        (raw / name).write_text("{}")
+    expected = [f"file:{raw}/a/.e", f"file:{raw}/a/b/_d.json"], 10
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "mounted", lambda *_: None, raising=False)
+        assert (hidden_entries(spark, str(raw)), folders.size(spark, str(raw))) == expected
+
+    monkeypatch.delattr(folders, "matching")
+
+    assert (hidden_entries(spark, str(raw)), folders.size(spark, str(raw))) == expected
