@@ -1,6 +1,6 @@
 """Working off a backlog repeats no work as it grows. All readings are made up for the tests."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,7 @@ from wardlight.sources.raw_files import hidden_entries, read_lines, read_raw, st
 from wardlight.streaming.monitor import Monitor, monitored_windows
 from wardlight.streaming.queries import await_all, start_query, start_windowed
 from wardlight.streaming.replay import Replay
+from wardlight.streaming.windows import WindowChangeLog
 
 
 def saved_state(folder: Path) -> set[str]:
@@ -141,3 +142,18 @@ def test_a_mounted_raw_folder_is_not_listed_anew_for_each_of_its_levels(spark, t
     monkeypatch.delattr(folders, "matching")
 
     assert (hidden_entries(spark, str(raw)), folders.size(spark, str(raw))) == expected
+
+
+def test_window_state_is_logged_while_following_and_saved_whole_after_a_backlog(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    log = WindowChangeLog(monitored_windows(feed.stream, MonitorSettings(TUMBLING)), str(tmp_path))
+
+    for trigger in (timedelta(0), None, timedelta(0)):
+        feed.add(reading("a", at()))
+        query = log.start(trigger)
+        query.processAllAvailable()
+        query.stop()
+
+    saved = {path.name for path in (tmp_path / "progress" / "state").rglob("*")}
+    assert rows(log.read(), "batch_id", "reading_count") == [(0, 1), (1, 2), (2, 3)]
+    assert {"1.changelog", "2.zip", "3.changelog"} <= saved and "2.changelog" not in saved

@@ -26,6 +26,11 @@ from wardlight.workspace import bounded_shuffles, bounded_tasks, new_folder, ses
 _LOG_REWRITE = "spark.sql.streaming.fileSource.log.compactInterval"
 # A task reads whole row groups, and a part may lie in very few files.
 _ROW_GROUP_BYTES = 2 * 2**20
+_SPLITTING = {
+    # A task sorts its rows by part only if it meets more parts than this. Each open file holds one row group.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 class Replay:
@@ -43,8 +48,7 @@ class Replay:
     def stream_rows(self, rows: DataFrame, part: Column) -> DataFrame:
         """Split ``rows`` by ``part`` and return the stream on which they will arrive."""
         writer = rows.withColumn("part", part).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        # Each task sorts its rows by part.
-        with bounded_tasks(self._spark):
+        with bounded_tasks(self._spark), session_settings(self._spark, _SPLITTING):
             writer.partitionBy("part").parquet(self._waiting)
         sizes = (folders.size(self._spark, f"{self._waiting}/part={name}") for name in self._parts)
         self._largest_part = max(sizes, default=0)

@@ -16,7 +16,7 @@ from wardlight.operators.keyed import join_on
 from wardlight.schema import WINDOW_KEY, record
 from wardlight.settings import SLIDING, Windowing
 from wardlight.sources.parquet import BatchTable, read_or_empty, replace_partitions
-from wardlight.streaming.queries import Trigger, start_query
+from wardlight.streaming.queries import Trigger, start_query, start_windowed
 from wardlight.workspace import caching
 
 
@@ -80,7 +80,7 @@ class WindowChangeLog:
     def start(self, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job."""
         writer = self.summaries.writeStream.outputMode("update").foreachBatch(self._log.write)
-        return start_query(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger)
+        return start_windowed(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger)
 
     def read(self) -> DataFrame:
         """All versions, with their ``batch_id``."""
