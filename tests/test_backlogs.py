@@ -20,7 +20,7 @@ from wardlight.sources.raw_files import hidden_entries, read_lines, read_raw, st
 from wardlight.streaming.monitor import Monitor, monitored_windows
 from wardlight.streaming.queries import await_all, start_query, start_windowed
 from wardlight.streaming.replay import Replay
-from wardlight.streaming.windows import WindowChangeLog
+from wardlight.streaming.windows import ClosedWindows, LiveWindows, WindowChangeLog
 
 
 def saved_state(folder: Path) -> set[str]:
@@ -157,3 +157,16 @@ def test_window_state_is_logged_while_following_and_saved_whole_after_a_backlog(
     saved = {path.name for path in (tmp_path / "progress" / "state").rglob("*")}
     assert rows(log.read(), "batch_id", "reading_count") == [(0, 1), (1, 2), (2, 3)]
     assert {"1.changelog", "2.zip", "3.changelog"} <= saved and "2.changelog" not in saved
+
+
+@pytest.mark.parametrize("job", [ClosedWindows, LiveWindows])
+def test_a_restarted_window_table_does_not_open_and_close_earlier_windows_again(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path)
+    table = job(monitored_windows(feed.stream, MonitorSettings(TUMBLING)), str(tmp_path))
+
+    for clock in ("10:01", "11:00"):
+        feed.add(reading("a", at()), reading("clock", at(clock)))
+        await_all(table.start())
+
+    assert rows(table.read().where("patient_id = 'a'"), "window_start", "reading_count") == [(at(), 2)]
+    assert saved_state(tmp_path) == {".zip"}

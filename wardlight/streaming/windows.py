@@ -16,7 +16,7 @@ from wardlight.operators.keyed import join_on
 from wardlight.schema import WINDOW_KEY, record
 from wardlight.settings import SLIDING, Windowing
 from wardlight.sources.parquet import BatchTable, read_or_empty, replace_partitions
-from wardlight.streaming.queries import Trigger, start_query, start_windowed
+from wardlight.streaming.queries import Trigger, start_windowed
 from wardlight.workspace import caching
 
 
@@ -37,7 +37,7 @@ class LiveWindows:
     def start(self, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the job."""
         writer = self.summaries.writeStream.outputMode("update").foreachBatch(self._merge)
-        return start_query(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger, flush=True)
+        return start_windowed(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger, flush=True)
 
     def read(self) -> DataFrame:
         """One row per window, as of the last batch that was stored completely."""
@@ -102,7 +102,7 @@ class ClosedWindows:
         """Start or resume the job."""
         dated = self.summaries.withColumn("window_date", utc_date("window_start"))
         writer = dated.writeStream.format("parquet").partitionBy("window_date").option("path", self._path)
-        return start_query(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger, flush=True)
+        return start_windowed(self.summaries.sparkSession, writer, f"{self.folder}/progress", trigger, flush=True)
 
     def read(self) -> DataFrame:
         """The windows closed so far."""
